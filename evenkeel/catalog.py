@@ -6,15 +6,25 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-_PACKAGES = ("sources", "plans", "quality", "history", "resolution", "analytics", "streaming", "sketches", "learning")
+_MODULES = (
+    "sources.jobs",
+    "plans.jobs",
+    "plans.steps",
+    "quality.jobs",
+    "history.jobs",
+    "resolution.jobs",
+    "analytics.jobs",
+    "streaming.jobs",
+    "sketches.jobs",
+    "learning.jobs",
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every package's ``jobs`` module."""
+    """The public functions of the modules that hold jobs."""
     jobs = {}
-    for package in _PACKAGES:
-        module = import_module(f"evenkeel.{package}.jobs")
+    for module in (import_module(f"evenkeel.{name}") for name in _MODULES):
         for name, member in vars(module).items():
-            if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_"):
+            if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_":
                 jobs[name] = member
     return jobs

@@ -35,7 +35,7 @@ DEBT_CLEANERS: Mapping[str, Cleaner] = {
 }
 
 
-def _form_requirements() -> dict[str, Column]:
+def form_requirements() -> dict[str, Column]:
     """What a form must satisfy, in order of precedence, under the reason given when it does not."""
     return {
         policy.MISSING_PERSON: F.col("person_id").isNotNull(),
@@ -45,7 +45,7 @@ def _form_requirements() -> dict[str, Column]:
     }
 
 
-def _debt_requirements() -> dict[str, Column]:
+def debt_requirements() -> dict[str, Column]:
     """What a debt must satisfy, in order of precedence, under the reason given when it does not."""
     return {
         policy.MISSING_DEBT_ID: F.col("debt_id").isNotNull(),
@@ -70,12 +70,12 @@ def _first_unmet(requirements: Mapping[str, Column]) -> Column:
 
 def form_reason() -> Column:
     """Why a staged form is quarantined; null if it is valid."""
-    return _first_unmet(_form_requirements())
+    return _first_unmet(form_requirements())
 
 
 def debt_reason() -> Column:
     """Why a staged debt is quarantined; null if it is admitted."""
-    return _first_unmet(_debt_requirements())
+    return _first_unmet(debt_requirements())
 
 
 def is_admitted() -> Column:
@@ -90,12 +90,12 @@ def normalize(rows: DataFrame, cleaners: Mapping[str, Cleaner]) -> DataFrame:
 
 def stage_forms(raw_forms: DataFrame) -> DataFrame:
     """Clean and type every form and add ``is_valid``. The department has no bearing on validity."""
-    return normalize(raw_forms, FORM_CLEANERS).withColumn("is_valid", _meets_all(_form_requirements()))
+    return normalize(raw_forms, FORM_CLEANERS).withColumn("is_valid", _meets_all(form_requirements()))
 
 
 def clean_debts(raw_debts: DataFrame) -> DataFrame:
     """Clean and type every debt and add ``is_valid``, which judges the record without regard to others."""
-    requirements = _debt_requirements()
+    requirements = debt_requirements()
     del requirements[policy.DUPLICATE_DEBT_ID]
     return normalize(raw_debts, DEBT_CLEANERS).withColumn("is_valid", _meets_all(requirements))
 
@@ -117,6 +117,20 @@ def stage_debts(raw_debts: DataFrame) -> DataFrame:
     return count_occurrences(clean_debts(raw_debts))
 
 
+def tally_defects(staged: DataFrame, requirements: Mapping[str, Column]) -> DataFrame:
+    """For each requirement, the records that miss it and those for which it is the first they miss."""
+    reason = _first_unmet(requirements)
+    tallies = [
+        F.struct(
+            F.lit(name).alias("reason"),
+            F.count_if(~met.eqNullSafe(True)).alias("failing_rows"),
+            F.count_if(reason == name).alias("quarantined_rows"),
+        )
+        for name, met in requirements.items()
+    ]
+    return staged.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+
+
 def quarantine_forms(staged_forms: DataFrame) -> DataFrame:
     """The invalid forms, each with its first ``reason``."""
     return staged_forms.where(~F.col("is_valid")).withColumn("reason", form_reason())

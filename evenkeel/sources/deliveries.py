@@ -30,23 +30,23 @@ _JSON_FILE = rf"\A{_JSON_SPACE}{_JSON_ARRAY}{_JSON_SPACE}\z"
 
 def read_folder(spark: SparkSession, path: str, batch: str) -> DataFrame:
     """The UTF-8 files at ``path`` (a folder, file or pattern) as a delivery. Each must be under 2 GB."""
-    return _as_delivery(spark.read.text(path, wholetext=True), batch)
+    contents = spark.read.load(path, "binaryFile")
+    files = contents.select("_metadata.file_name", F.col("content").cast("string").alias("body"))
+    # Spark lists files of length zero but gives no row for them, and they must not go unnoticed.
+    listed = small_table(spark, [(uri.rpartition("/")[2], "") for uri in contents.inputFiles()], "file_name string, body string")
+    return _as_delivery(files.union(listed.join(files, "file_name", "left_anti")), batch)
 
 
 def stream_folder(spark: SparkSession, path: str, batch: str) -> DataFrame:
-    """The UTF-8 files that are put into the folder ``path``, as a continuous delivery."""
-    return _as_delivery(spark.readStream.text(path, wholetext=True), batch)
+    """The non-empty UTF-8 files that are put into the folder ``path``, as a continuous delivery."""
+    texts = spark.readStream.text(path, wholetext=True)
+    return _as_delivery(texts.select("_metadata.file_name", F.col("value").alias("body")), batch)
 
 
-def _as_delivery(texts: DataFrame, batch: str) -> DataFrame:
+def _as_delivery(files: DataFrame, batch: str) -> DataFrame:
     # Spark reports names percent-encoded, but leaves a plus sign as it is.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return texts.select(
-        name.alias("file_name"),
-        F.lit(batch).alias("batch"),
-        F.col("_metadata.file_modification_time").alias("delivered_at"),
-        F.col("value").alias("body"),
-    )
+    name = F.url_decode(F.replace(F.col("file_name"), F.lit("+"), F.lit("%2B")))
+    return files.select(name.alias("file_name"), F.lit(batch).alias("batch"), "body")
 
 
 def provenance(captured_at: datetime | None = None) -> list[Column]:

@@ -9,17 +9,25 @@ from evenkeel.storage.store import Store
 from tests.awkward import write_awkward_tables, write_empty_tables
 from tests.support import settings
 
+# The tests run thousands of tiny queries, so their time goes into compiling rather than computing.
+QUICK_START = {
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "1m",
+    "spark.default.parallelism": "4",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.showConsoleProgress": "false",
+}
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = open_session(
-        {
-            "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.ui.retainedExecutions": "10",
-        }
-    )
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", QUICK_JVM)
+    session = open_session(QUICK_START)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

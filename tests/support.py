@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import math
+import os
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -127,7 +128,9 @@ def settings(spark, changed):
 
 def csv_objects(body) -> list[dict]:
     """A CSV file as read by Python's own parser."""
-    header, *lines = [line for line in csv.reader(io.StringIO(body.removeprefix("\N{BOM}"), newline="")) if line] or [[]]
+    csv.field_size_limit(len(body) + 1)
+    reader = csv.reader(io.StringIO(body.removeprefix("\N{BOM}"), newline=""))
+    header, *lines = [line for line in reader if line] or [[]]
     return [dict(zip(header, line + [None] * len(header))) for line in lines]
 
 
@@ -151,3 +154,18 @@ def parsed_files(files, dataset) -> list[tuple]:
 
 def files_of(data_dir, dataset) -> list[tuple]:
     return rows(query(data_dir, f"SELECT * FROM {dataset.removesuffix('s')}_files"))
+
+
+def clusters_of(edges) -> list[list]:
+    """The connected components of a small graph, sorted."""
+    cluster = {}
+    for a, b in edges:
+        if cluster.setdefault(a, {a}) is not cluster.setdefault(b, {b}):
+            merged = cluster[a] | cluster[b]
+            cluster.update(dict.fromkeys(merged, merged))
+    return sorted(sorted(members) for node, members in cluster.items() if node == min(members))
+
+
+def within_one_edit(a, b) -> bool:
+    same = len(os.path.commonprefix([a, b]))
+    return a[same + 1 :] in (b[same:], b[same + 1 :]) or a[same:] == b[same + 1 :]

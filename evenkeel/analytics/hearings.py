@@ -21,7 +21,8 @@ def case_documents(portfolio: Portfolio, listed_debts: int = 5) -> DataFrame:
         f"{name}_debt": money_total(F.when(F.col("creditor_type") == name, F.col("balance")))
         for name in CREDITOR_TYPES
     }
-    cases = portfolio.proposed_cases(F.count("*").alias("debts"), *(total.alias(name) for name, total in by_type.items()))
+    totals = [total.alias(name) for name, total in by_type.items()]
+    cases = portfolio.proposed_cases(F.count("*").alias("debts"), *totals)
     in_rank_order = F.sort_array(F.collect_list(F.struct("row_no", "debt_id")))["debt_id"]
     largest = (
         top_k(portfolio.debts, ["person_id"], [F.desc("balance"), "debt_id"], listed_debts)

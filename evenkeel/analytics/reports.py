@@ -1,15 +1,14 @@
 """Views of the proposals for management, creditors and case workers."""
 
-from dataclasses import replace
-from itertools import product
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.finance import money_total, whole_quotient
-from evenkeel.operators.joins import balanced_join
+from evenkeel.operators.joins import balanced_join, equi_join
 from evenkeel.operators.ordered import middle_values, number_rows, top_k
-from evenkeel.plans.indicators import allocate, summary_measures
+from evenkeel.plans.indicators import SHARE_COLUMNS, allocate, summary_measures
 from evenkeel.plans.portfolio import Portfolio, once_per_form
 from evenkeel.policy import BANDS
 from evenkeel.schema import CASE_KEY, DEBT_AMOUNTS, MONEY_TOTAL, SUMMARY_KEY
@@ -21,37 +20,33 @@ def summary_subtotals(portfolio: Portfolio) -> DataFrame:
 
     Head counts are exact at every level, and the mean burden is given both per debt and per person.
     """
-    dimensions = SUMMARY_KEY[1:]
-
-    def level(kept: tuple[bool, ...]) -> Column:
-        return F.struct(*(F.when(F.lit(keep), F.col(name)).alias(name) for keep, name in zip(kept, dimensions)))
-
-    # Exploding the levels, unlike a cube, keeps the rows partitioned by person, so counting people needs no
-    # further shuffle of them.
-    levels = F.array(*map(level, product([True, False], repeat=len(dimensions))))
-    shares = portfolio.type_shares()
-    shares = shares.select(*shares.drop(*dimensions).columns, F.inline(levels))
-    case_burden = F.when(F.col("creditor_type").isNotNull() | (F.col("share_no") == 0), F.col("burden_pct"))
-    per_person = shares.groupBy("person_id", *SUMMARY_KEY).agg(
+    month, *dimensions = SUMMARY_KEY
+    levels = [[month, *subset] for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
+    shares = materialize(portfolio.type_shares().select(*SHARE_COLUMNS, "is_first_share"))
+    people = shares.groupingSets(levels, *SUMMARY_KEY).agg(F.count_distinct("person_id").alias("people"))
+
+    # Everything but the head count adds up, so it is rolled up from the few rows of the finest level.
+    burden, debt_rows = F.col("burden_pct"), F.col("debt_rows")
+    finest = shares.groupBy(*SUMMARY_KEY, "is_first_share").agg(
         *(F.sum(name).alias(name) for name in (*DEBT_AMOUNTS, "allocated_installment", "debt_rows")),
-        (F.sum(F.col("burden_pct") * F.col("debt_rows")) / F.sum("debt_rows")).alias("burden_pct"),
-        F.sum(case_burden).alias("case_burdens"),
-        F.count(case_burden).alias("cases"),
-    )
-    return per_person.groupBy(*SUMMARY_KEY).agg(
-        F.count("*").alias("people"),
-        *summary_measures(),
-        (F.sum("case_burdens") / F.sum("cases")).alias("person_avg_burden_pct"),
+        (F.sum(burden * debt_rows) / F.sum(debt_rows)).alias("burden_pct"),
+        F.sum(burden).alias("case_burdens"),
+        F.count("*").alias("cases"),
     )
 
+    def mean_per_case(counts: Column) -> Column:
+        return F.sum(F.when(counts, F.col("case_burdens"))) / F.sum(F.when(counts, F.col("cases")))
+
+    over_all_types = F.grouping("creditor_type") == 1
+    per_case = F.when(over_all_types, mean_per_case(F.col("is_first_share"))).otherwise(mean_per_case(F.lit(True)))
+    totals = finest.groupingSets(levels, *SUMMARY_KEY).agg(*summary_measures(), per_case.alias("person_avg_burden_pct"))
+    return equi_join(people, totals, SUMMARY_KEY, null_safe=True)
+
 
 def creditor_statement(portfolio: Portfolio) -> DataFrame:
     """What each creditor is owed, collects now and would collect under the proposals, per month and type."""
     creditor = ["creditor", "creditor_type"]
-    accounts = portfolio.debts.groupBy("person_id", *creditor).agg(
-        F.count("*").alias("debts"), *(F.sum(name).alias(name) for name in DEBT_AMOUNTS)
-    )
-    portfolio = replace(portfolio, debts=accounts).materialized(*creditor, "debts")
+    portfolio = portfolio.totalled_by(*creditor).materialized(*creditor, "debts")
     cases = portfolio.proposed_cases().select(*CASE_KEY, "forms", "total_debt", "capacity")
     counted = {name: once_per_form(name) for name in DEBT_AMOUNTS}
     shares = allocate(portfolio.pair(portfolio.debts, cases).withColumns(counted))

@@ -12,7 +12,7 @@ from evenkeel.functions.finance import money_total, to_cents, whole_quotient
 from evenkeel.operators.ordered import running_totals
 from evenkeel.plans.portfolio import Portfolio, once_per_form
 from evenkeel.policy import BAND_LIMITS
-from evenkeel.schema import CASE_KEY, DEBT_AMOUNTS, MONEY, MONEY_TOTAL
+from evenkeel.schema import CASE_KEY, MONEY, MONEY_TOTAL
 
 CANDIDATE_FLOORS = tuple(Decimal(amount) for amount in range(0, 3001, 300))
 TARGET_PERCENTAGES = (50, 75, 90)
@@ -24,7 +24,8 @@ def floor_sensitivity(cases: DataFrame, floors: Sequence[Decimal] = CANDIDATE_FL
     """The proposals, and how many people could pay nothing or everything, under each of ``floors``."""
     amounts = F.array_distinct(F.array(*(F.lit(floor).cast(MONEY) for floor in floors)))
     floor = F.col("floor_amount")
-    judged = cases.withColumn("floor_amount", F.explode(amounts)).withColumn("capacity", finance.payment_capacity(floor))
+    judged = cases.withColumn("floor_amount", F.explode(amounts))
+    judged = judged.withColumn("capacity", finance.payment_capacity(floor))
     return judged.groupBy("floor_amount", *_GROUP).agg(
         F.count("*").alias("people"),
         F.count_if(F.col("basic_expense") < floor).alias("raised_to_floor"),
@@ -119,12 +120,11 @@ def burden_runoff(portfolio: Portfolio) -> DataFrame:
 
     A debt without a usable number of instalments runs for ever.
     """
-    term = F.when(F.col("installment_count") >= 1, F.col("installment_count")).alias("term")
-    by_term = portfolio.debts.groupBy("person_id", term).agg(*(F.sum(name).alias(name) for name in DEBT_AMOUNTS))
-    portfolio = replace(portfolio, debts=by_term).materialized("term")
-    steps = running_totals(
-        portfolio.debts.drop("balance"), ["person_id"], [F.asc_nulls_last("term")], {"expired": F.col("installment")}
-    )
+    term = F.when(F.col("installment_count") >= 1, F.col("installment_count"))
+    with_terms = replace(portfolio, debts=portfolio.debts.withColumn("term", term))
+    portfolio = with_terms.totalled_by("term").materialized("term")
+    terms = portfolio.debts.select("person_id", "term", "installment")
+    steps = running_totals(terms, ["person_id"], [F.asc_nulls_last("term")], {"expired": F.col("installment")})
     cases = portfolio.cases().select(*CASE_KEY, "band", "forms", "net_income", "current_installment")
     today = F.col("current_installment")
 

@@ -1,5 +1,6 @@
 -- A row is capped if the case can afford the rate at which that row reaches its cap.
-WITH caps AS (SELECT *, least(installment, balance) AS cap, cap::DOUBLE / balance::DOUBLE AS fills_at FROM ${debt_proposal}),
+WITH caps AS (SELECT *, least(installment, balance) AS cap, cap::DOUBLE / balance::DOUBLE AS fills_at
+    FROM ${debt_proposal}),
 marked AS (
     SELECT *, sum(cap) OVER so_far + fills_at * (total_debt - sum(balance) OVER so_far) <= capacity AS is_capped
     FROM caps

@@ -6,23 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.history import movements, snapshots
 from evenkeel.operators.stacking import stack
-from evenkeel.policy import MARKER_DEBT_ID, SUBSISTENCE_FLOOR
+from evenkeel.policy import AUDITED_DEBTS_VERSION, MARKER_DEBT_ID, SUBSISTENCE_FLOOR
 from evenkeel.schema import DEBTS
 from evenkeel.sources.tables import read_histories, read_history
 from evenkeel.storage.store import Store
 
-# The version of the debts that closed the first half of 2026.
-HALF_YEAR_VERSION = 6
-
 
 def read_snapshot(spark: SparkSession, data_dir: str, *, dataset: str = DEBTS, version: int | None = None) -> DataFrame:
     """A raw dataset as it stood at a version, by default the latest; an unknown version has no rows."""
     return snapshots.snapshot_or_nothing(read_history(spark, data_dir, dataset), version)
 
 
-def read_half_year_debts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw debts as they stood at the close of the first half of 2026."""
-    return read_snapshot(spark, data_dir, dataset=DEBTS, version=HALF_YEAR_VERSION)
+def read_audited_debts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw debts as they stood at the version that audits go back to."""
+    return read_snapshot(spark, data_dir, dataset=DEBTS, version=AUDITED_DEBTS_VERSION)
 
 
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:

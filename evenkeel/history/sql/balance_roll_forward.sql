@@ -1,6 +1,8 @@
 WITH admitted AS ${admitted_by_capture},
-earlier AS (SELECT next_version AS version_no, debt_id, creditor_type, balance AS was FROM admitted WHERE next_version IS NOT NULL),
-later AS (SELECT version_no, debt_id, creditor_type, balance AS became FROM admitted WHERE previous_version IS NOT NULL),
+earlier AS (SELECT next_version AS version_no, debt_id, creditor_type, balance AS was
+    FROM admitted WHERE next_version IS NOT NULL),
+later AS (SELECT version_no, debt_id, creditor_type, balance AS became
+    FROM admitted WHERE previous_version IS NOT NULL),
 moves AS (
     SELECT version_no, creditor_type, was AS opening, if(was IS NULL, became, 0) AS entered,
            greatest(became - was, 0) AS grown, greatest(was - became, 0) AS reduced,

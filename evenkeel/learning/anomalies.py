@@ -13,7 +13,7 @@ from evenkeel.functions.text import name_skeleton
 from evenkeel.operators.joins import balanced_join
 from evenkeel.operators.ordered import running_totals
 from evenkeel.schema import DEBT_FIELDS
-from evenkeel.storage.scratch import materialize
+from evenkeel.storage.scratch import materialize, materialize_all
 
 # The least spread assumed for each trait, so that a creditor with uniform terms does not flag every cent.
 _LEAST_SPREAD = {"balance": 0.1, "installment": 0.1, "term": 0.1, "interest": 0.01}
@@ -68,9 +68,11 @@ def rank_anomalies(admitted_debts: DataFrame) -> DataFrame:
     debts = materialize(admitted_debts.select(*DEBT_FIELDS, creditor_key.alias("creditor_key"), traits.alias("traits")))
 
     creditor = ["creditor_key", "creditor_type"]
-    compared = balanced_join(debts, _norms(debts, creditor, "creditor_norm"), creditor)
-    # One row for each approved creditor type.
-    compared = compared.join(F.broadcast(_norms(debts, ["creditor_type"], "type_norm")), "creditor_type")
+    # The norms are estimates that vary with the order of merging; stored, they hold still for the ranking.
+    creditor_norms, type_norms = materialize_all(
+        _norms(debts, creditor, "creditor_norm"), _norms(debts, ["creditor_type"], "type_norm")
+    )
+    compared = balanced_join(balanced_join(debts, creditor_norms, creditor), type_norms, ["creditor_type"], like=debts)
     deviations = compared.select(*DEBT_FIELDS, *(_deviation(trait).alias(f"{trait}_off") for trait in _LEAST_SPREAD))
 
     off = {trait: F.col(f"{trait}_off") for trait in _LEAST_SPREAD}

@@ -1,5 +1,6 @@
 """Segments of debtors, learnt by k-means from income, debt and burden together."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -11,6 +12,8 @@ from evenkeel.schema import CASE_KEY
 from evenkeel.session import small_table
 from evenkeel.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 AXES = ("income_score", "debt_score", "burden_score")
 
 # Cases within a cube of this width, in standard deviations, enter the iterations as one weighted point.
@@ -30,6 +33,8 @@ def segment_debtors(cases: DataFrame, segments: int = 4, seed: int = 0) -> tuple
     assigned = points.withColumn("nearest", F.array_position(distances, F.array_min(distances)))
     means = assigned.groupBy("nearest").agg(F.count("*"), *map(F.avg, AXES)).take(segments)
     by_income = sorted(means, key=lambda mean: mean[2:])
+    for no, (_, size, *centre) in enumerate(by_income, start=1):
+        log.info("segment %d has %d cases around %s", no, size, dict(zip(AXES, centre)))
     centres = small_table(
         cases.sparkSession,
         [(no, *mean[:2], mean[2:]) for no, mean in enumerate(by_income, start=1)],

@@ -44,7 +44,7 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
     batches_in_memory = _BATCHES_IN_MEMORY
 
     # Nested, so that it travels with the task and executors need not have this package installed.
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while held := list(islice(batches, batches_in_memory)):
             share = pa.Table.from_batches(held)
             ends = pa.concat_arrays(share["a"].chunks + share["b"].chunks).dictionary_encode()
@@ -65,8 +65,9 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
             yield pa.record_batch([nodes, nodes.take(root)], ["node", "root"])
 
     both_ways = edges.select(F.inline(F.array(F.struct("a", "b"), F.expr("struct(b as a, a as b)"))))
-    # Ranges keep an ordinary node's edges in one task and spread those of a hub over many.
-    shares = both_ways.repartitionByRange("a", "b").sortWithinPartitions("a")
+    # Ranges keep an ordinary node's edges in one task and spread those of a hub over many. The full
+    # sort makes a task that is run again see the same batches and so give the same roots.
+    shares = both_ways.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
     prioritized = shares.withColumns({f"{end}_priority": F.xxhash64(end, F.lit(seed)) for end in "ab"})
     node_type = dict(edges.dtypes)["a"]
-    return prioritized.mapInArrow(contract, f"node {node_type}, root {node_type}")
+    return prioritized.mapInArrow(merge_nodes, f"node {node_type}, root {node_type}")

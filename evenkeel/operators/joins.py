@@ -4,6 +4,7 @@ Adaptive execution splits a skewed join only when both inputs come straight from
 so when rows are joined back to their own aggregate. These joins salt the hot keys themselves.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ _DEFAULT_HOT_KEY_ROWS = 20_000
 _SAMPLED_ROWS_PER_HOT_KEY = 20
 # Any key beyond this many holds under 0.1% of the rows; it is joined unsalted, with the same result.
 _MAX_HOT_KEYS = 1000
+# A key that is just hot gets the first of these; hotter ones get proportionally more.
+_SALT_COUNTS = (4, 16, 256, 4096, 65_536)
 
 
 def equi_join(
@@ -78,29 +81,35 @@ def many_to_many_join(
     return equi_join(left, right, [*on, *salts]).drop(*salts)
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str], unless_small: DataFrame) -> list[int]:
-    """The hashes of the most frequent keys of ``rows``, as far as a sample shows them to be hot."""
+def _hot_keys(rows: DataFrame, on: Sequence[str], unless_small: DataFrame) -> dict[int, list[int]]:
+    """The hashes of the keys that a sample of ``rows`` shows to be hot, by the number of salts they need."""
     keys = rows.select(*on)
     if is_small(keys) or is_small(unless_small):
-        return []
+        return {}
     hot_rows = int(keys.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    counts = keys.sample(fraction, seed=0).groupBy(F.xxhash64(*on).alias("key_hash")).count()
+    counts = keys.sample(fraction, seed=0).groupBy(F.xxhash64(*on)).count()
     hottest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
-    return [row.key_hash for row in hottest.take(_MAX_HOT_KEYS)]
+
+    hot = defaultdict(list)
+    for key_hash, sampled in hottest.take(_MAX_HOT_KEYS):
+        enough = (salts for salts in _SALT_COUNTS if salts >= _SALT_COUNTS[0] * sampled / (hot_rows * fraction))
+        hot[next(enough, _SALT_COUNTS[-1])].append(key_hash)
+    return hot
 
 
 def _salt(
-    scattered: DataFrame, copied: DataFrame, on: Sequence[str], hot: list[int], salt: str
+    scattered: DataFrame, copied: DataFrame, on: Sequence[str], hot: dict[int, list[int]], salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Scatter the hot rows of one side over the salts, and copy their matches to every salt.
+    """Scatter the hot rows of one side over their key's salts, and copy their matches to each of these.
 
-    The salt is the input partition. Unlike a hash of the row it also separates identical rows, and unlike
-    a random number it comes out the same when a lost task is run again.
+    The salt mixes the input partition, which separates identical rows, with the first other column, which
+    separates rows that are stored together. Unlike a random number, it is the same when a lost task is rerun.
     """
-    ways = int(scattered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fan_out = F.when(F.xxhash64(*on).isin(hot), ways).otherwise(1)
+    key_hash = F.xxhash64(*on)
+    salts = F.coalesce(*(F.when(key_hash.isin(hashes), count) for count, hashes in hot.items()), F.lit(1))
+    other_columns = [name for name in scattered.columns if name not in on]
     return (
-        scattered.withColumn(salt, F.spark_partition_id() % fan_out),
-        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), fan_out - 1))),
+        scattered.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *other_columns[:1]), salts)),
+        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))),
     )

@@ -20,18 +20,24 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     that share such a pattern are within one edit of each other, and there are no more of them than the
     alphabet has letters, plus one. Each is linked to the least of them. Nodes are ``short_key`` values.
     """
-    text, start, covered = F.col("text"), F.col("start"), F.col("covered")
-    variants = texts.select("text", short_key(text).alias("a"), F.explode(F.lit([0, 1])).alias("covered"))
-    last_gap = F.length(text) - covered
-    blocks = variants.where(last_gap >= 0).withColumn("start", F.explode(F.sequence(F.lit(0), last_gap, F.lit(_BLOCK))))
-
-    width = covered + (_BLOCK - 1)
-    outside = F.concat_ws(":", start, F.left(text, start), F.substr(text, start + width + 1))
-    blocks = blocks.select("a", "covered", short_key(outside).alias("outside"), text.substr(start + 1, width).alias("block"))
-
-    block, gap = F.col("block"), F.col("gap")
-    gaps = blocks.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(block) - covered)))
+    # The gap covers one character of the text or none.
+    variants = texts.select("text", short_key(F.col("text")).alias("a"), F.explode(F.lit([0, 1])).alias("covered"))
+    block, gap, covered = F.col("block"), F.col("gap"), F.col("covered")
+    gaps = _in_blocks(variants).withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(block) - covered)))
     pattern = F.concat_ws(":", "outside", gap, F.left(block, gap), F.substr(block, gap + covered + 1))
     patterns = gaps.select("a", short_key(pattern).alias("pattern"))
     linked = patterns.select("a", F.min("a").over(Window.partitionBy("pattern")).alias("b"))
     return linked.where("a != b").distinct()
+
+
+def _in_blocks(variants: DataFrame) -> DataFrame:
+    """One row for each ``block`` of the text that the gap can lie in, with a key for the text ``outside`` it."""
+    text, start, covered = F.col("text"), F.col("start"), F.col("covered")
+    last_gap, width = F.length(text) - covered, covered + (_BLOCK - 1)
+    starts = F.explode(F.sequence(F.lit(0), last_gap, F.lit(_BLOCK)))
+    outside = F.concat_ws(":", start, F.left(text, start), F.substr(text, start + width + 1))
+    return (
+        variants.where(last_gap >= 0)
+        .withColumn("start", starts)
+        .select("a", "covered", short_key(outside).alias("outside"), text.substr(start + 1, width).alias("block"))
+    )

@@ -46,8 +46,9 @@ def overlapping_sets(memberships: DataFrame, min_shared: int) -> DataFrame:
 
 def _count_pairs(links: DataFrame) -> DataFrame:
     parts = F.ceil(F.col("reach") / _SETS_PER_TASK)
-    first = links.select("member", F.col("set_id").alias("set_a"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
-    second = links.select("member", F.col("set_id").alias("set_b"), F.pmod(F.xxhash64("set_id"), parts).alias("part"))
+    every_part, own_part = F.explode(F.sequence(F.lit(0), parts - 1)), F.pmod(F.xxhash64("set_id"), parts)
+    first = links.select("member", F.col("set_id").alias("set_a"), every_part.alias("part"))
+    second = links.select("member", F.col("set_id").alias("set_b"), own_part.alias("part"))
     paired = first.join(second, ["member", "part"]).where("set_a < set_b")
     return paired.groupBy("set_a", "set_b").agg(F.count("*").alias("proposers"))
 

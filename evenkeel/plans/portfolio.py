@@ -4,23 +4,24 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from evenkeel.functions.finance import money_total
 from evenkeel.operators.joins import balanced_join, many_to_many_join
 from evenkeel.plans import indicators, staging
-from evenkeel.policy import CREDITOR_TYPES, SUBSISTENCE_FLOOR
+from evenkeel.policy import SUBSISTENCE_FLOOR
 from evenkeel.schema import CASE_KEY, DEBT_AMOUNTS, FORM_FIELDS, MONEY_TOTAL
-from evenkeel.session import concurrently
 from evenkeel.sources.tables import read_raw
-from evenkeel.storage.scratch import materialize
+from evenkeel.storage.scratch import materialize_all
 
+_PERSON_TOTALS = {"total_debt": "balance", "current_installment": "installment"}
 
-def once_per_form(total: Column | str) -> Column:
+
+def once_per_form(total: str) -> Column:
     """A total over a person's debts as their case counts it: once for each of its ``forms``."""
-    total = F.col(total) if isinstance(total, str) else total
-    return (total * F.col("forms")).cast(MONEY_TOTAL)
+    # Nearly every case has one form, and multiplying wide decimals is slow.
+    repeated = (F.col(total) * F.col("forms")).cast(MONEY_TOTAL)
+    return F.when(F.col("forms") == 1, F.col(total).cast(MONEY_TOTAL)).otherwise(repeated)
 
 
 @dataclass(frozen=True)
@@ -32,47 +33,45 @@ class Portfolio:
     and the fact table is never formed.
 
     Attributes:
-        debtors: a cheap table whose ``person_id`` is spread like that of the debts, to find hot keys in.
+        unfiltered: the debts and the forms before admission, in which hot keys are much cheaper to find.
         within: columns of both inputs that keep independent portfolios apart in the aggregated results.
     """
 
     forms: DataFrame
     debts: DataFrame
     floor: Decimal = SUBSISTENCE_FLOOR
-    debtors: DataFrame | None = None
+    unfiltered: tuple[DataFrame, DataFrame] | None = None
     within: tuple[str, ...] = ()
 
     @classmethod
     def from_raw(
         cls, raw_forms: DataFrame, raw_debts: DataFrame, floor: Decimal = SUBSISTENCE_FLOOR
     ) -> "Portfolio":
-        cleaned = staging.clean_debts(raw_debts)
-        valid_forms = staging.stage_forms(raw_forms).where("is_valid")
-        return cls(valid_forms, staging.admit_debts(cleaned), floor, debtors=cleaned)
+        forms, debts = staging.stage_forms(raw_forms), staging.clean_debts(raw_debts)
+        return cls(forms.where("is_valid"), staging.admit_debts(debts), floor, unfiltered=(debts, forms))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, floor: Decimal = SUBSISTENCE_FLOOR) -> "Portfolio":
         """The portfolio of the raw tables in a data folder."""
         return cls.from_raw(*read_raw(spark, data_dir), floor)
 
+    def totalled_by(self, *columns: str) -> "Portfolio":
+        """The same portfolio with one row of totals, and their number of ``debts``, per person and ``columns``."""
+        totals = [F.sum(name).alias(name) for name in DEBT_AMOUNTS]
+        grouped = self.debts.groupBy(*self._person_key, *columns)
+        return replace(self, debts=grouped.agg(F.count("*").alias("debts"), *totals))
+
     def materialized(self, *debt_columns: str) -> "Portfolio":
         """Store both inputs for a job that reads them often; debts keep their amounts and ``debt_columns``."""
         forms = self.forms.select(*self.within, *FORM_FIELDS)
         debts = self.debts.select(*self._person_key, *DEBT_AMOUNTS, *debt_columns)
-        stored = concurrently(forms.sparkSession, lambda: materialize(forms), lambda: materialize(debts))
-        return replace(self, forms=stored[0], debts=stored[1], debtors=None)
+        forms, debts = materialize_all(forms, debts)
+        return replace(self, forms=forms, debts=debts, unfiltered=None)
 
     def cases(self, *per_person: Column) -> DataFrame:
         """``person_month`` plus the case's number of ``forms`` and further aggregates of the person's debts."""
-        declared = self.forms.groupBy(*self.within, *CASE_KEY).agg(
-            *indicators.declared_amounts(), F.count("*").alias("forms")
-        )
-        owed = self.debts.groupBy(*self._person_key).agg(
-            F.sum("balance").alias("total_debt"), F.sum("installment").alias("current_installment"), *per_person
-        )
-        cases = balanced_join(declared, owed, self._person_key, like=self.forms)
-        totals = {name: once_per_form(name) for name in ("total_debt", "current_installment")}
-        return indicators.with_indicators(cases.withColumns(totals), self.floor)
+        totals = [F.sum(amount).alias(name) for name, amount in _PERSON_TOTALS.items()]
+        return self._judge(self.debts.groupBy(*self._person_key).agg(*totals, *per_person))
 
     def proposed_cases(self, *per_person: Column) -> DataFrame:
         """The ``cases`` that get a proposal, which are those with a department."""
@@ -80,43 +79,51 @@ class Portfolio:
 
     def pair(self, debt_rows: DataFrame, case_rows: DataFrame) -> DataFrame:
         """Join rows derived from the debts to each row derived from the same person's forms."""
-        debtors = self.debts if self.debtors is None else self.debtors
-        return many_to_many_join(debt_rows, case_rows, self._person_key, like=(debtors, self.forms))
+        return many_to_many_join(debt_rows, case_rows, self._person_key, like=self._key_samples)
 
     def debt_fact(self) -> DataFrame:
+        """Each debt once for every form of its debtor."""
         return self.pair(self.debts, self.forms.select(*FORM_FIELDS)).select(*indicators.FACT_COLUMNS)
 
     def person_month(self) -> DataFrame:
+        """The indicators of every case that has a debt."""
         return self.cases().drop("forms")
 
     def debt_proposal(self) -> DataFrame:
-        """Indicators go onto the forms first, so that the far more numerous debts are joined only once."""
+        """Each fact row's instalment. Indicators go onto the forms first, so the debts are joined only once."""
         forms = indicators.attach_indicators(self.forms.select(*FORM_FIELDS), self.cases())
         pairs = self.pair(self.debts, forms).select(*indicators.FACT_COLUMNS, *indicators.CASE_INDICATORS)
         return indicators.allocate(pairs)
 
     def type_shares(self) -> DataFrame:
-        """One row per proposed case and creditor type; ``share_no`` counts a case's shares from 0."""
-        by_type = F.array_compact(F.array(*map(_totals_of_type, CREDITOR_TYPES))).alias("by_type")
-        shares = self.proposed_cases(by_type).select("*", F.posexplode("by_type").alias("share_no", "share"))
-        scaled = {
-            "creditor_type": F.col("share.creditor_type"),
-            "debt_rows": F.col("share.debts") * F.col("forms"),
-            **{name: once_per_form(f"share.{name}") for name in DEBT_AMOUNTS},
-        }
-        return indicators.allocate(shares.withColumns(scaled).drop("by_type", "share"))
+        """One share per proposed case and creditor type; ``is_first_share`` marks one of each case."""
+        # The window holds at most one row for each approved creditor type.
+        person = Window.partitionBy(*self._person_key)
+        totals = {name: F.sum(amount).over(person) for name, amount in _PERSON_TOTALS.items()}
+        is_first = F.col("creditor_type") == F.min("creditor_type").over(person)
+        owed = self.totalled_by("creditor_type").debts.withColumns({**totals, "is_first_share": is_first})
+
+        counted = {name: once_per_form(name) for name in DEBT_AMOUNTS}
+        shares = self._judge(owed).withColumns({**counted, "debt_rows": F.col("debts") * F.col("forms")})
+        return indicators.allocate(shares.where(F.col("department").isNotNull()))
 
     def settlement_summary(self) -> DataFrame:
+        """People, debt, instalments and mean burden by month, department, band and creditor type."""
         return indicators.summarize(self.type_shares(), self.within)
 
+    def _judge(self, owed: DataFrame) -> DataFrame:
+        """Set a few rows per person, each with the person's totals, against each of their cases."""
+        declared = self.forms.groupBy(*self.within, *CASE_KEY).agg(
+            *indicators.declared_amounts(), F.count("*").alias("forms")
+        )
+        cases = balanced_join(declared, owed, self._person_key, like=self._key_samples[1])
+        counted = cases.withColumns({name: once_per_form(name) for name in _PERSON_TOTALS})
+        return indicators.with_indicators(counted, self.floor)
+
+    @property
+    def _key_samples(self) -> tuple[DataFrame, DataFrame]:
+        return self.unfiltered or (self.debts, self.forms)
+
     @property
     def _person_key(self) -> Sequence[str]:
         return (*self.within, "person_id")
-
-
-def _totals_of_type(creditor_type: str) -> Column:
-    """Aggregate: the count and amounts of the debts of one type, or null if there are none."""
-    of_type = F.col("creditor_type") == creditor_type
-    debts = F.count_if(of_type)
-    amounts = [money_total(F.when(of_type, F.col(name))).alias(name) for name in DEBT_AMOUNTS]
-    return F.when(debts > 0, F.struct(F.lit(creditor_type).alias("creditor_type"), debts.alias("debts"), *amounts))

@@ -8,5 +8,6 @@ layers AS (
            list_position(['debt_fact', 'person_month', 'debt_proposal', 'settlement_summary'], layer_name) AS step
     FROM ${materialize_layers})
 SELECT layer_name, row_count,
-       CASE WHEN step > min(step) FILTER (fails) OVER () THEN 'skipped' WHEN fails THEN 'failed' ELSE 'passed' END AS outcome
+       CASE WHEN step > min(step) FILTER (fails) OVER () THEN 'skipped' WHEN fails
+           THEN 'failed' ELSE 'passed' END AS outcome
 FROM layers

@@ -1,4 +1,5 @@
-SELECT *, (person_id IS NOT NULL AND ref_month IS NOT NULL AND net_income > 0 AND basic_expense >= 0) IS TRUE AS is_valid
+SELECT *, (person_id IS NOT NULL AND ref_month IS NOT NULL AND net_income > 0 AND basic_expense >= 0) IS TRUE
+    AS is_valid
 FROM (
     SELECT * REPLACE (
         nullif(trim(person_id, ' '), '') AS person_id,

@@ -6,7 +6,9 @@ from decimal import Decimal
 # Monthly income that is never offered to creditors, however low the declared expense.
 SUBSISTENCE_FLOOR = Decimal("1200.00")
 
+# The month under report, and the version of the raw debts that audits go back to.
 REPORT_MONTH = date(2026, 8, 1)
+AUDITED_DEBTS_VERSION = 6
 
 # Approved categories, in their cleaned spelling.
 CREDITOR_TYPES = ("banco", "cartao", "varejo", "servico_publico")

@@ -15,6 +15,7 @@ from evenkeel.quality.conversions import spelling_table
 from evenkeel.quality.suite import run_checks
 from evenkeel.schema import DEBT_AMOUNTS, DEBTS, FORM_AMOUNTS, FORM_FIELDS, FORMS
 from evenkeel.sources.tables import read_files, read_raw, read_table
+from evenkeel.storage.scratch import materialize_all
 from evenkeel.storage.store import Store
 
 REQUIRED_DEBT_FIELDS = ("debt_id", "person_id", "creditor_type", "balance", "installment")
@@ -80,12 +81,11 @@ def check_within_capacity(spark: SparkSession, data_dir: str, *, floor: Decimal
 def check_quarantine_leak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined debts that a fact table still counts, be it current or left from the first batch."""
     raw_forms, raw_debts = read_raw(spark, data_dir)
-    facts = {
-        "current": Portfolio.from_raw(raw_forms, raw_debts).debt_fact(),
-        "stale": Portfolio.from_raw(raw_forms, raw_debts.where(F.col("batch") == FIRST_BATCH)).debt_fact(),
-    }
-    quarantined = staging.quarantine_debts(staging.stage_debts(raw_debts))
-    return stack("fact_state", {state: rules.quarantine_leaks(fact, quarantined) for state, fact in facts.items()})
+    debts = {"current": raw_debts, "stale": raw_debts.where(F.col("batch") == FIRST_BATCH)}
+    facts = {state: Portfolio.from_raw(raw_forms, rows).debt_fact() for state, rows in debts.items()}
+    counted = stack("fact_state", facts).select("fact_state", "debt_id", "person_id", "ref_month")
+    quarantined = staging.quarantine_debts(staging.stage_debts(raw_debts)).select("debt_id", "reason")
+    return rules.quarantine_leaks(*materialize_all(counted, quarantined))
 
 
 def check_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +96,8 @@ def check_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way in which an amount was written, with the exact amount it is read as."""
-    raw_forms, raw_debts = read_raw(spark, data_dir)
-    return union_all([spelling_table(raw_forms, FORM_AMOUNTS, "amount"), spelling_table(raw_debts, DEBT_AMOUNTS, "amount")])
+    tables = zip(read_raw(spark, data_dir), (FORM_AMOUNTS, DEBT_AMOUNTS))
+    return union_all(spelling_table(rows, columns, "amount") for rows, columns in tables)
 
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +133,8 @@ def normalize_integers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps, padding, variety and dominant value of every raw column."""
-    profiles = {name: profiling.profile_columns(read_table(spark, data_dir, name)) for name in ("raw_forms", "raw_debts")}
-    return stack("table_name", profiles)
+    tables = {name: read_table(spark, data_dir, name) for name in ("raw_forms", "raw_debts")}
+    return stack("table_name", {name: profiling.profile_columns(rows) for name, rows in tables.items()})
 
 
 def source_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     most_frequent_first = F.struct((-occurrences).alias("negated_count"), value)
     top = F.min(F.when(value.isNotNull(), most_frequent_first))
     # A zero count for each column keeps it in the profile of an empty table.
-    unseen = small_table(rows.sparkSession, [(name, 0) for name in rows.columns], "column_name string, occurrences bigint")
+    zeros = [(name, 0) for name in rows.columns]
+    unseen = small_table(rows.sparkSession, zeros, "column_name string, occurrences bigint")
     return (
         union_all([value_counts(rows, rows.columns), unseen])
         .groupBy("column_name")

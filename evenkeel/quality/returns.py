@@ -48,6 +48,7 @@ def measure_export(store: Store) -> DataFrame:
     }
     return (
         stack("dataset", lengths)
+        .fillna({"source_file": ""})
         .groupBy("dataset", "reason", "source_file")
         .agg(F.count("*").alias("row_count"), F.sum("chars").alias("text_chars"))
     )

@@ -46,6 +46,5 @@ def beyond_capacity(proposal: DataFrame, tolerance: float = CAPACITY_TOLERANCE)
 
 
 def quarantine_leaks(fact: DataFrame, quarantined_debts: DataFrame) -> DataFrame:
-    """Each pair of a fact row and a quarantined record that have the same debt ID."""
-    counted = fact.select("debt_id", "person_id", "ref_month")
-    return many_to_many_join(counted, quarantined_debts.select("debt_id", "reason"), ["debt_id"])
+    """Each fact row with the ``reason`` of every quarantined record that has the same debt ID."""
+    return many_to_many_join(fact, quarantined_debts.select("debt_id", "reason"), ["debt_id"])

@@ -1,4 +1,5 @@
-WITH filed AS (SELECT person_id, count(*) AS forms, count(*) FILTER (is_valid) AS valid_forms FROM ${stage_forms} GROUP BY ALL),
+WITH filed AS (SELECT person_id, count(*) AS forms, count(*) FILTER (is_valid) AS valid_forms
+    FROM ${stage_forms} GROUP BY ALL),
 owed AS (
     SELECT person_id, count(*) AS debts, count(*) FILTER (reason IS NULL) AS admitted_debts,
            (sum(balance) FILTER (reason IS NULL))::DECIMAL(28, 2) AS admitted_balance

@@ -1,6 +1,8 @@
-WITH forms AS (SELECT *, length(concat(person_id, ref_month, department, net_income, basic_expense)) AS chars FROM raw_forms),
+WITH forms AS (SELECT *, length(concat(person_id, ref_month, department, net_income, basic_expense)) AS chars
+    FROM raw_forms),
 debts AS (
-    SELECT *, length(concat(debt_id, person_id, creditor, creditor_type, balance, installment, installment_count)) AS chars
+    SELECT *, length(concat(debt_id, person_id, creditor, creditor_type, balance, installment, installment_count))
+        AS chars
     FROM raw_debts),
 rejected AS (
     WITH raw_forms AS (SELECT * FROM forms), raw_debts AS (SELECT * FROM debts)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.text import clean_id
-from evenkeel.operators.joins import balanced_join
 from evenkeel.plans import staging
 from evenkeel.policy import DUPLICATE_DEBT_ID
 from evenkeel.schema import DEBT_FIELDS, MONEY
@@ -40,21 +39,20 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
 def apply_corrections(store: Store, raw_debts: DataFrame, corrections: DataFrame) -> DataFrame:
     """Correct the store's debts in one new version and return them; ``raw_debts`` become version 0.
 
-    A winning correction removes every record with its ID, and a replacement adds its own, marked with its
-    ``correction_id``. Unusable corrections are kept in a table of their own. ``corrections`` is the whole
-    feed so far: applying it again changes nothing, and only the corrected records are written.
+    A winning correction removes every record with its ID. A replacement adds its own record, which has its
+    ``correction_id`` in place of the usual provenance. Unusable corrections are kept in a table of their own.
+    ``corrections`` is the whole feed so far, so applying it again changes nothing.
     """
-    columns = [*DEBT_FIELDS, "correction_id", "target_id"]
     with store.transaction() as transaction:
         steps = [
             partial(materialize, winning_corrections(corrections)),
             partial(transaction.overwrite, UNUSABLE_CORRECTIONS, corrections.where(~is_usable())),
         ]
         if CORRECTED_DEBTS not in transaction:
-            keyed = raw_debts.withColumns({"correction_id": F.lit(None).cast("long"), "target_id": clean_id("debt_id")})
-            steps.append(partial(transaction.overwrite, CORRECTED_DEBTS, keyed.select(*columns)))
+            added = {"correction_id": F.lit(None).cast("long"), "target_id": clean_id("debt_id")}
+            steps.append(partial(transaction.overwrite, CORRECTED_DEBTS, raw_debts.withColumns(added)))
         winners, *_ = concurrently(store.spark, *steps)
-        replacements = winners.where(F.col("change_kind") == REPLACE).select(*columns)
+        replacements = winners.where(F.col("change_kind") == REPLACE).to(transaction.schema(CORRECTED_DEBTS))
         transaction.merge(CORRECTED_DEBTS, replacements, winners.select("target_id"))
     return store[CORRECTED_DEBTS].drop("target_id")
 

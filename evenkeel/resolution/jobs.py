@@ -10,6 +10,7 @@ from evenkeel.plans.portfolio import Portfolio
 from evenkeel.plans.staging import clean_debts
 from evenkeel.policy import SUBSISTENCE_FLOOR
 from evenkeel.resolution import corrections, duplicates, forms, identities
+from evenkeel.schema import DEBT_FIELDS
 from evenkeel.sources.tables import read_table
 from evenkeel.storage.store import Store
 
@@ -17,7 +18,16 @@ from evenkeel.storage.store import Store
 def apply_corrections(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Store the raw debts with the creditors' corrections merged in, the latest correction winning."""
     raw_debts, feed = read_table(spark, data_dir, "raw_debts"), read_table(spark, data_dir, "debt_corrections")
-    return corrections.apply_corrections(Store(spark, store_dir), raw_debts, feed)
+    corrected = corrections.apply_corrections(Store(spark, store_dir), raw_debts, feed)
+    return corrected.select(*DEBT_FIELDS, "correction_id")
+
+
+def corrected_summary(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, floor: Decimal = SUBSISTENCE_FLOOR
+) -> DataFrame:
+    """The settlement summary as it reads once the creditors' corrections are applied."""
+    corrected = apply_corrections(spark, data_dir, store_dir=store_dir)
+    return Portfolio.from_raw(read_table(spark, data_dir, "raw_forms"), corrected, floor).settlement_summary()
 
 
 def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.schema import SUMMARY_KEY
@@ -37,10 +37,11 @@ def estimate_percentiles(
 ) -> DataFrame:
     """Percentiles of each measure per month and department. Every estimate is one of the actual values."""
     group, fractions = ["ref_month", "department"], [pct / 100 for pct in percentiles]
-    summaries = cases.groupBy(*group).agg(
-        F.count("*").alias("cases"),
-        *(F.percentile_approx(F.col(name).cast("double"), fractions, _QUANTILE_ACCURACY).alias(name) for name in measures),
-    )
+
+    def percentiles_of(name: str) -> Column:
+        return F.percentile_approx(F.col(name).cast("double"), fractions, _QUANTILE_ACCURACY).alias(name)
+
+    summaries = cases.groupBy(*group).agg(F.count("*").alias("cases"), *map(percentiles_of, measures))
     by_measure = summaries.unpivot([*group, "cases"], list(measures), "measure_name", "estimates")
     labelled = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
     estimates = by_measure.select("*", F.explode(labelled).alias("pct", "estimate"))

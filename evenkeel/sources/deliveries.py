@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.schema import DEBT_FIELDS, FORM_FIELDS
+from evenkeel.session import small_table
 
 # Every repetition below is possessive, so matching takes linear time and no stack however long the file.
 _CSV_QUOTED = r'"(?:[^"]++|"")*+"'
@@ -33,7 +34,8 @@ def read_folder(spark: SparkSession, path: str, batch: str) -> DataFrame:
     contents = spark.read.load(path, "binaryFile")
     files = contents.select("_metadata.file_name", F.col("content").cast("string").alias("body"))
     # Spark lists files of length zero but gives no row for them, and they must not go unnoticed.
-    listed = small_table(spark, [(uri.rpartition("/")[2], "") for uri in contents.inputFiles()], "file_name string, body string")
+    names = [(uri.rpartition("/")[2], "") for uri in contents.inputFiles()]
+    listed = small_table(spark, names, "file_name string, body string")
     return _as_delivery(files.union(listed.join(files, "file_name", "left_anti")), batch)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.schema import DEBTS, FORMS
-from evenkeel.sources.deliveries import parse_csv, parse_json
+from evenkeel.sources.deliveries import parse_csv, parse_json, refused_json
 from evenkeel.sources.tables import read_files
 
 
@@ -15,3 +15,8 @@ def scan_csv_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_json_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the delivered debt files as raw text, each file whole or not at all."""
     return parse_json(read_files(spark, data_dir, DEBTS))
+
+
+def list_refused_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered debt files that ``scan_json_raw`` refuses, which their senders must hand in again."""
+    return refused_json(read_files(spark, data_dir, DEBTS))

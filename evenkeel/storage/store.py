@@ -41,7 +41,6 @@ _FORMAT_OPTIONS = {
         "header": True,
         "multiLine": True,
         "escape": '"',
-        "quoteAll": True,
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     },
@@ -106,12 +105,15 @@ class Tables:
             rows = marked.where("_replaced_by is null or commit_id >= _replaced_by")
         return rows.drop("commit_id", "_replaced_by")
 
+    def schema(self, table: str) -> StructType:
+        """The columns of the table's latest version."""
+        return StructType.fromJson(self._live_writes(table, None)[0].schema)
+
     def history(self, table: str) -> History:
         """All versions of a table that is only ever overwritten and appended to."""
-        schema = StructType.fromJson(self._live_writes(table, None)[0].schema)
         writes = self.writes(table)
         commits = (Commit(w.commit_id, no, w.mode, instant(w.committed_micros)) for no, w in enumerate(writes))
-        return History(table, self._scan(writes, "rows", schema), tuple(commits))
+        return History(table, self._scan(writes, "rows", self.schema(table)), tuple(commits))
 
     def location(self, table: str) -> str:
         """The folder of the latest write, for handing exported files to other programs."""
@@ -181,8 +183,7 @@ class Transaction(Tables):
 
     def link(self, table: str, source: str) -> None:
         """Make ``table`` show the present version of ``source`` without copying it."""
-        schema = self._live_writes(source, None)[0].schema
-        shows = (source, len(self.writes(source)) - 1)
+        schema, shows = self.schema(source).jsonValue(), (source, len(self.writes(source)) - 1)
         self._writes.append(Write(table, next(self._ids), OVERWRITE, schema, shows=shows))
 
     def abandon(self) -> None:
@@ -221,7 +222,7 @@ class Transaction(Tables):
         base = self._live_writes(table, None)[0]
         if base.shows or base.file_format != "parquet":
             raise ValueError(f"{table} is a link or an export and can only be replaced as a whole")
-        stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(base.schema)}
+        stored = {field.name: field.dataType.simpleString() for field in self.schema(table)}
         if stored != dict(rows.dtypes):
             raise ValueError(f"{table} has the columns {stored}, not {dict(rows.dtypes)}")
 

@@ -6,6 +6,7 @@ aggregates cannot express. So each micro-batch recomputes just the people it con
 
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,14 +49,26 @@ def settlement_summary(raw_forms: DataFrame, raw_debts: DataFrame, floor: Decima
             lambda: admit(transaction, of_dataset(batch, DEBTS, debts.columns)),
         )
         people = materialize(debtors.union(filers.select("person_id")).distinct())
-        concerned = Portfolio(*(matching(transaction[table], people) for table in (VALID_FORMS, ADMITTED_DEBTS)), floor)
-        transaction.merge(TYPE_SHARES, concerned.type_shares().select(*SHARE_COLUMNS), people)
-        # Summing the shares afresh keeps floating-point error from building up over the micro-batches.
-        transaction.overwrite(SUMMARY, summarize(transaction[TYPE_SHARES]))
+        _refresh_summary(transaction, people, floor)
 
     return Flow("settlement_summary", stack("dataset", {FORMS: forms, DEBTS: debts}), step)
 
 
+def _refresh_summary(transaction: Transaction, people: DataFrame, floor: Decimal) -> None:
+    """Recompute the shares of ``people``, then the summary of the months and departments they filed for.
+
+    Adding and subtracting differences instead would let floating-point error build up over time.
+    """
+    forms, debts = (matching(transaction[table], people) for table in (VALID_FORMS, ADMITTED_DEBTS))
+    shares = Portfolio(forms, debts, floor).type_shares().select(*SHARE_COLUMNS)
+    groups, _ = concurrently(
+        transaction.spark,
+        partial(materialize, forms.select("ref_month", "department").distinct()),
+        partial(transaction.merge, TYPE_SHARES, shares, people),
+    )
+    transaction.merge(SUMMARY, summarize(matching(transaction[TYPE_SHARES], groups)), groups)
+
+
 def first_breaches(admitted_debts: DataFrame, capacities: DataFrame) -> DataFrame:
     """For each person whose instalments exceed their capacity, the capture with which they first did."""
     captures = admitted_debts.groupBy("person_id", "captured_at").agg(

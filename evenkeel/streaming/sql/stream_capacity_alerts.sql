@@ -1,5 +1,6 @@
 WITH running AS (
-    SELECT person_id, captured_at AS breached_at, (sum(installment) OVER so_far)::DECIMAL(28, 2) AS installment_at_breach,
+    SELECT person_id, captured_at AS breached_at, (sum(installment) OVER so_far)::DECIMAL(28, 2)
+        AS installment_at_breach,
            count(*) OVER so_far AS debts_at_breach,
            (sum(installment) OVER (PARTITION BY person_id))::DECIMAL(28, 2) AS current_installment
     FROM ${admit_records}

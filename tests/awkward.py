@@ -20,7 +20,13 @@ ODD_DEPARTMENTS = [None, None, "", "  ", "Obras", "Saúde\t", " finanças ", "a\
 ODD_CREDITORS = [None, "", " ", "---", "BANCO AZUL", "Banco Azull", "Banco Asul", "Ótica Sol", 'Loja "X",\n' * 150]
 ODD_TYPES = [None, "", "outro", "serviço_publico", " Banco ", "banco\t"]
 ODD_COUNTS = [None, "", "0", "-1", "+7", "007", " 12", "12.0", "2147483647", "2147483648"]
-ODD_TIMES = ["never", "2026-08-10T06:00:00", "2026-08-10T03:00:00-03:00", "2026-08-17T06:00:00Z", "2026-02-30T00:00:00Z"]
+ODD_TIMES = [
+    "never",
+    "2026-08-10T06:00:00",
+    "2026-08-10T03:00:00-03:00",
+    "2026-08-17T06:00:00Z",
+    "2026-02-30T00:00:00Z",
+]
 
 START = datetime(2026, 8, 1, tzinfo=UTC)
 
@@ -59,11 +65,11 @@ class Maker:
         )
 
     def corrections(self):
-        sent = [
-            (no, self.pick(["replace", "replace", "withdraw"], [None, "", "Replace"]), START + timedelta(self.pick(range(3))))
-            + self.debt(self.pick([*range(40), 5000, 5001]))
-            for no in range(120)
-        ]
+        sent = []
+        for no in range(120):
+            kind = self.pick(["replace", "replace", "withdraw"], [None, "", "Replace"])
+            sent_at = START + timedelta(self.pick(range(3)))
+            sent.append((no, kind, sent_at, *self.debt(self.pick([*range(40), 5000, 5001]))))
         return sent + self.random.sample(sent, 20)
 
     def history(self):
@@ -73,7 +79,8 @@ class Maker:
         commits += [(200 + no, "forms", no, modes[no + 1], START + timedelta(1 + 3 * no)) for no in range(3)]
         commits.append((300, "letters", 0, "overwrite", START))
         stock = [self.debt(no) for no in range(150)]
-        shares = [stock[:30], stock[:60], stock[60:100], stock[:60], stock[:60], stock[60:110], [], stock[105:120], stock[120:]]
+        shares = [stock[:30], stock[:60], stock[60:100], stock[:60], stock[:60], stock[60:110]]
+        shares += [[], stock[105:120], stock[120:]]
         debts = [
             (100 - no, *self.pick([row], [(*row[:4], "77", *row[5:]), (*row[:3], "varejo", *row[4:])], 0.2))
             for no, share in enumerate(shares)

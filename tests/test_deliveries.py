@@ -112,5 +112,6 @@ def test_file_audit(spark, as_if_large, request, folder):
             verdicts = {"refused": objects is None, "no_records": not objects, "schema_drift": any(drift), "ok": True}
             outcome = next(verdict for verdict, applies in verdicts.items() if applies)
             original = min(other[0] for other in files if other[3] == body)
-            expected.append((dataset, name, outcome, len(objects or []), *drift, None if original == name else original))
+            copy_of = None if original == name else original
+            expected.append((dataset, name, outcome, len(objects or []), *drift, copy_of))
     assert_same(source_file_audit(spark, data_dir), expected)

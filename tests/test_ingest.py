@@ -60,9 +60,9 @@ def test_publishing_is_all_or_nothing_and_for_text_only(spark, store):
     assert not Path(store.root).exists()
 
     publish(store, {"raw_debts": debts, "untyped": debts.withColumn("balance", F.lit(None))})
-    failing = debts.withColumn("debt_id", F.when(F.col("debt_id") == "D9", F.raise_error("made to fail")).otherwise("x"))
+    fails_midway = F.when(F.col("debt_id") == "D9", F.raise_error("made to fail")).otherwise("x")
     with pytest.raises(Exception, match="made to fail"):
-        publish(store, {"raw_debts": failing})
+        publish(store, {"raw_debts": debts.withColumn("debt_id", fails_midway)})
     assert_same(Store(spark, store.root)["raw_debts"], golden.DEBTS)
 
 
@@ -102,7 +102,8 @@ def test_the_files_of_each_snapshot_are_listed(spark, awkward_dir):
     for dataset, version, mode, published, records in snapshots:
         for (name, batch), count in Counter(row[-2:] for row in records).items():
             values = [value for row in records if row[-2] == name for value in row[:-2]]
-            expected.append((dataset, version, name, mode, batch, count, values.count(None), values.count(""), published))
+            gaps = values.count(None), values.count("")
+            expected.append((dataset, version, name, mode, batch, count, *gaps, published))
     assert_same(jobs.ingest_sources(spark, awkward_dir), expected)
 
     stamped = steps.stamp_provenance(spark, awkward_dir).drop("captured_at")

@@ -48,6 +48,12 @@ def test_no_task_gets_all_the_copies_of_a_hot_row(spark, skewed):
         assert largest_partition(many_to_many_join(counts, copies, ["key"])) < 200
 
 
+def test_a_hot_key_that_is_stored_together_is_split_too(spark, skewed):
+    together, counts = skewed.repartition(2, "key"), skewed.groupBy("key").count()
+    with settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+        assert largest_partition(balanced_join(together, counts, ["key"])) < 200
+
+
 def test_a_key_may_be_hot_on_both_sides(skewed):
     other = skewed.where("id % 50 < 2").selectExpr("key", "id as other_id")
     assert_same(many_to_many_join(skewed, other, ["key"]), equi_join(skewed, other, ["key"]))

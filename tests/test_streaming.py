@@ -80,7 +80,8 @@ def test_each_file_is_captured_once(in_portions, tmp_path):
     for file in rows(query(tmp_path, "SELECT * FROM debt_files")):
         parsed = parsed_files([file], "debts")
         characters = sum(len(value or "") for row in parsed for value in row[:-2])
-        expected.append((*file[:2], "refused" if json_objects(file[3]) is None else "captured", len(parsed), characters))
+        outcome = "refused" if json_objects(file[3]) is None else "captured"
+        expected.append((*file[:2], outcome, len(parsed), characters))
     assert_same(captured, expected)
 
 

@@ -26,4 +26,4 @@ def report_quality(store: Store, model: str, measures: Mapping[str, float | None
     log.info("%s on held-out rows: %s", model, dict(measures))
     rows = [(model, name, None if value is None else float(value)) for name, value in measures.items()]
     table = small_table(store.spark, rows, "model string, measure string, value double")
-    store.append(MODEL_QUALITY, table.coalesce(1))
+    store.append(MODEL_QUALITY, table.withColumn("measured_at", F.current_timestamp()))

@@ -17,7 +17,7 @@ from tests.support import add_file, debt, records, rows, specified, table
 
 def reported(store) -> dict:
     store.refresh()
-    return dict(rows(store[MODEL_QUALITY].drop("model")))
+    return dict(rows(store[MODEL_QUALITY].select("measure", "value")))
 
 
 def test_creditor_types_beat_the_commonest_type(spark, medium_dir, store):

@@ -24,7 +24,8 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     variants = texts.select("text", short_key(F.col("text")).alias("a"), F.explode(F.lit([0, 1])).alias("covered"))
     block, gap, covered = F.col("block"), F.col("gap"), F.col("covered")
     gaps = _in_blocks(variants).withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(block) - covered)))
-    pattern = F.concat_ws(":", "outside", gap, F.left(block, gap), F.substr(block, gap + covered + 1))
+    around_gap = F.left(block, gap), F.substr(block, gap + covered + 1)
+    pattern = F.concat_ws(":", F.length("outside"), gap, "outside", *around_gap)
     patterns = gaps.select("a", short_key(pattern).alias("pattern"))
     linked = patterns.select("a", F.min("a").over(Window.partitionBy("pattern")).alias("b"))
     return linked.where("a != b").distinct()

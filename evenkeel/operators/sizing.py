@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+_BYTES_WORTH_A_TASK = 256 * 1024
+
 
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -13,11 +15,10 @@ def is_small(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= limit
 
 
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
+def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a table that is too small to be read in parallel, ahead of costly work on each row.
 
-    A larger table has enough input splits already and is not shuffled.
+    A larger table has enough input splits already, and a tiny one is not worth it; neither is shuffled.
     """
-    if not is_small(rows):
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows) // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and is_small(rows) else rows

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.operators.joins import matching
+from evenkeel.operators.sizing import use_all_cores
 from evenkeel.operators.stacking import stack
 from evenkeel.plans import indicators, staging
 from evenkeel.plans.layers import register_views
@@ -36,8 +36,8 @@ def merge_debts(store: Store, raw_debts: DataFrame, floor: Decimal = SUBSISTENCE
         nobody = store["person_month"].limit(0)
         return changed_cases(nobody, nobody)
     with store.transaction(label) as transaction:
-        people = _merge_records(transaction, staging.clean_debts(raw_debts))
-        before = matching(transaction["person_month"], people)
+        people = _merge_records(transaction, staging.clean_debts(use_all_cores(raw_debts)))
+        before = transaction.read("person_month", keys=people)
         after = _refresh_people(transaction, people, floor)
         _refresh_summary(transaction, before.unionByName(after))
     register_views(store)
@@ -68,7 +68,7 @@ def _fingerprint(raw_debts: DataFrame) -> str:
 
 def _merge_records(transaction: Transaction, new_debts: DataFrame) -> DataFrame:
     """Update the staged debts, the quarantine and the fact; return the people who gain or lose a debt."""
-    earlier = materialize(matching(transaction["stage_debts"], new_debts.select("debt_id").distinct()))
+    earlier = materialize(transaction.read("stage_debts", keys=new_debts.select("debt_id").distinct()))
     restaged = materialize(staging.count_occurrences(earlier.drop("id_occurrences").unionByName(new_debts)))
     repeated_ids = earlier.select("debt_id").distinct()
     withdrawn, admitted = earlier.where(staging.is_admitted()), restaged.where(staging.is_admitted())
@@ -85,7 +85,7 @@ def _merge_records(transaction: Transaction, new_debts: DataFrame) -> DataFrame:
 
 def _refresh_people(transaction: Transaction, people: DataFrame, floor: Decimal) -> DataFrame:
     """Recompute the indicators and proposals of ``people``; return their cases."""
-    facts = materialize(matching(transaction["debt_fact"], people))
+    facts = materialize(transaction.read("debt_fact", keys=people))
     cases = transaction.merge("person_month", indicators.person_month(facts, floor), people)
     transaction.merge("debt_proposal", indicators.debt_proposal(facts, cases), people)
     return cases
@@ -97,5 +97,5 @@ def _refresh_summary(transaction: Transaction, cases: DataFrame) -> None:
     Adding and subtracting differences instead would let floating-point error build up from merge to merge.
     """
     groups = materialize(cases.select("ref_month", "department").distinct())
-    summary = indicators.settlement_summary(matching(transaction["debt_proposal"], groups))
+    summary = indicators.settlement_summary(transaction.read("debt_proposal", keys=groups))
     transaction.merge("settlement_summary", summary, groups)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.history.snapshots import list_files
+from evenkeel.operators.sizing import use_all_cores
 from evenkeel.operators.stacking import stack
 from evenkeel.plans import incremental, indicators, layers, run, staging
 from evenkeel.plans.ingest import PUBLISHED, Delivery, ingest, published_version
@@ -128,7 +129,8 @@ def gated_build(
     """
     store, forms = Store(spark, store_dir), stage_forms(spark, data_dir)
     safe_forms = choose_current(forms).where(F.col("department").isin(*DEPARTMENTS)).drop("valid_forms")
-    first = layers.describe_build(store, layers.gated_build(store, safe_forms, stage_debts(spark, data_dir), floor))
+    debts = staging.stage_debts(use_all_cores(read_table(spark, data_dir, "raw_debts")))
+    first = layers.describe_build(store, layers.gated_build(store, safe_forms, debts, floor))
     second = layers.describe_build(store, layers.gated_build(store, forms, store["stage_debts"], floor))
     return stack("build_no", {1: first, 2: second})
 

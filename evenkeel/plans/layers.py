@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.finance import money_total
+from evenkeel.operators.sizing import use_all_cores
 from evenkeel.operators.stacking import stack
 from evenkeel.plans import indicators, staging
 from evenkeel.policy import SUBSISTENCE_FLOOR
@@ -84,7 +85,7 @@ def build_layers(
     store: Store, raw_forms: DataFrame, raw_debts: DataFrame, floor: Decimal = SUBSISTENCE_FLOOR
 ) -> None:
     """Replace all eight layers in one transaction and make them available to SQL. No check blocks this."""
-    recipes = _recipes(staging.stage_forms(raw_forms), staging.stage_debts(raw_debts), floor)
+    recipes = _recipes(staging.stage_forms(raw_forms), staging.stage_debts(use_all_cores(raw_debts)), floor)
     fact, *later_layers = CHECKED_LAYERS
     with store.transaction() as transaction:
         _write_together(transaction, recipes, STAGING_LAYERS)

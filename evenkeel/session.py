@@ -13,15 +13,22 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-# No result depends on these; they make large runs steadier and plans quicker to build.
+# Recommended settings. No result depends on them.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Let adaptive execution see and split whatever skew is left, also with thousands of partitions.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # The rows compress well and are costly to work on, so even a few megabytes are worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "1m",
+    # A build generates more classes than the default cache holds, and many expressions to trace.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming state may outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

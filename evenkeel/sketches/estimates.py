@@ -16,7 +16,8 @@ _HLL_PRECISION = 14
 # Percentiles are off by at most one rank in this many.
 _QUANTILE_ACCURACY = 1000
 # Counters kept for each value that could be reported; the counts are then off by under 0.1% of the rows.
-_COUNTERS_PER_VALUE = 30
+_COUNTERS_PER_VALUE = 15
+_MERGE_LOTS = 1000
 
 
 def people_sketches(shares: DataFrame) -> DataFrame:
@@ -55,9 +56,20 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
     """
     threshold = 0.75 * share
     reported = ceil(1 / threshold)
-    sizes = F.lit(reported), F.lit(reported * _COUNTERS_PER_VALUE)
-    frequent = [F.call_function("approx_top_k", F.nullif(name, F.lit("")), *sizes).alias(name) for name in columns]
-    by_column = rows.agg(F.count("*").alias("rows"), *frequent).unpivot("rows", list(columns), "column_name", "items")
+    counters = F.lit(reported * _COUNTERS_PER_VALUE)
+
+    def sketch(name: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", F.nullif(name, F.lit("")), counters).alias(name)
+
+    def frequent(name: str) -> Column:
+        merged = F.call_function("approx_top_k_combine", F.col(name), counters)
+        return F.call_function("approx_top_k_estimate", merged, F.lit(reported)).alias(name)
+
+    # Merging in two levels keeps the sketches of all the input splits from meeting in one task.
+    lots = rows.withColumn("lot", F.spark_partition_id() % _MERGE_LOTS)
+    sketches = lots.groupBy("lot").agg(F.count("*").alias("rows"), *map(sketch, columns))
+    overall = sketches.agg(F.sum("rows").alias("rows"), *map(frequent, columns))
+    by_column = overall.unpivot("rows", list(columns), "column_name", "items")
     return (
         by_column.select("column_name", "rows", F.inline("items"))
         .where(F.col("item").isNotNull() & (F.col("count") >= F.col("rows") * threshold))

@@ -49,7 +49,7 @@ def read_raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def read_files(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     """The delivered files of ``forms`` or ``debts``, one row each."""
     table = {FORMS: "form_files", DEBTS: "debt_files"}[dataset]
-    return use_all_cores(read_table(spark, data_dir, table), "file_name")
+    return use_all_cores(read_table(spark, data_dir, table))
 
 
 def read_history(spark: SparkSession, data_dir: str, dataset: str) -> History:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from evenkeel.operators.joins import balanced_join
+from evenkeel.operators.joins import balanced_join, matching
 from evenkeel.storage.folder import ClaimedFolder, Folder
 from evenkeel.storage.scratch import shared_folder
 from evenkeel.storage.versions import APPEND, OVERWRITE, Commit, History, UnknownVersion, instant
@@ -90,14 +90,19 @@ class Tables:
         """The versions of ``table``, oldest first."""
         return [write for write in self._writes if write.table == table]
 
-    def read(self, table: str, version: int | None = None) -> DataFrame:
-        """The table at ``version``, by default the latest. Later writes do not affect the result."""
+    def read(self, table: str, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table at ``version``, by default the latest. Later writes do not affect the result.
+
+        With distinct ``keys``, only the rows that match one of them. They are picked out before merges are
+        reconciled, so a few keys never cause the whole table to be shuffled.
+        """
         live = self._live_writes(table, version)
         if live[0].shows:
-            return self.read(*live[0].shows)
+            return self.read(*live[0].shows, keys)
         rows = self._scan(live, "rows", StructType.fromJson(live[0].schema))
-        merges = [write for write in live if write.mode == MERGE]
-        if merges:
+        if keys is not None:
+            rows = matching(rows, keys)
+        if merges := [write for write in live if write.mode == MERGE]:
             key = merges[0].key
             replaced = self._scan(merges, "replaced", rows.select(*key).schema)
             last = replaced.groupBy(*key).agg(F.max("commit_id").alias("_replaced_by"))

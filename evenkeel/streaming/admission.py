@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.operators.joins import matching
 from evenkeel.operators.stacking import union_all
 from evenkeel.plans import staging
 from evenkeel.resolution.corrections import REPLACE, UNUSABLE_CORRECTIONS, is_usable, latest_word
@@ -49,7 +48,7 @@ def _earlier_records(transaction: Transaction, debts: DataFrame) -> tuple[DataFr
     if ADMITTED_DEBTS not in transaction:
         return debts.limit(0), debts.select("debt_id").limit(0)
     ids = materialize(debts.select("debt_id").dropna().distinct())
-    stored = union_all(matching(transaction[table], ids) for table in (ADMITTED_DEBTS, QUARANTINED_DEBTS))
+    stored = union_all(transaction.read(table, keys=ids) for table in (ADMITTED_DEBTS, QUARANTINED_DEBTS))
     record = F.when(~F.col("is_repeated").eqNullSafe(True), F.struct(*debts.drop("debt_id").columns))
     earlier = materialize(stored.select("debt_id", record.alias("record")).distinct())
     return (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.conversions import parse_instant
 from evenkeel.operators.joins import balanced_join, matching
 from evenkeel.operators.ordered import running_totals
-from evenkeel.operators.stacking import stack, union_all
+from evenkeel.operators.stacking import stack
 from evenkeel.plans import staging
 from evenkeel.plans.indicators import SHARE_COLUMNS, summarize
 from evenkeel.plans.portfolio import Portfolio
@@ -26,7 +26,7 @@ from evenkeel.storage.scratch import materialize
 from evenkeel.storage.store import Transaction
 from evenkeel.streaming.admission import ADMITTED_DEBTS, admit
 from evenkeel.streaming.intake import VALID_FORMS, route
-from evenkeel.streaming.sink import Flow, of_dataset, stored_matches
+from evenkeel.streaming.sink import Flow, of_dataset
 
 TYPE_SHARES = "type_shares"
 SUMMARY = "settlement_summary"
@@ -59,14 +59,14 @@ def _refresh_summary(transaction: Transaction, people: DataFrame, floor: Decimal
 
     Adding and subtracting differences instead would let floating-point error build up over time.
     """
-    forms, debts = (matching(transaction[table], people) for table in (VALID_FORMS, ADMITTED_DEBTS))
+    forms, debts = (transaction.read(table, keys=people) for table in (VALID_FORMS, ADMITTED_DEBTS))
     shares = Portfolio(forms, debts, floor).type_shares().select(*SHARE_COLUMNS)
     groups, _ = concurrently(
         transaction.spark,
         partial(materialize, forms.select("ref_month", "department").distinct()),
         partial(transaction.merge, TYPE_SHARES, shares, people),
     )
-    transaction.merge(SUMMARY, summarize(matching(transaction[TYPE_SHARES], groups)), groups)
+    transaction.merge(SUMMARY, summarize(transaction.read(TYPE_SHARES, keys=groups)), groups)
 
 
 def first_breaches(admitted_debts: DataFrame, capacities: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def capacity_alerts(raw_forms: DataFrame, raw_debts: DataFrame, floor: Decimal =
 
     def step(transaction: Transaction, batch: DataFrame) -> None:
         people = materialize(admit(transaction, materialize(batch)).distinct())
-        alerts = first_breaches(matching(transaction[ADMITTED_DEBTS], people), matching(capacities, people))
+        alerts = first_breaches(transaction.read(ADMITTED_DEBTS, keys=people), matching(capacities, people))
         transaction.merge(CAPACITY_ALERTS, alerts, people)
 
     return Flow("capacity_alerts", staging.clean_debts(raw_debts), step)
@@ -122,15 +122,21 @@ def missing_forms(raw_forms: DataFrame, raw_debts: DataFrame, grace: timedelta =
     def step(transaction: Transaction, batch: DataFrame) -> None:
         batch = materialize(batch)
         new_forms, new_debts = of_dataset(batch, FORMS, forms.columns), of_dataset(batch, DEBTS, debts.columns)
-        filers = new_forms.select("person_id").distinct()
-        filings = union_all([new_forms, *stored_matches(transaction, FIRST_FORMS, filers)])
-        earliest = filings.groupBy("person_id").agg(F.min("first_form_at").alias("first_form_at"))
-        transaction.upsert(FIRST_FORMS, earliest, ["person_id"])
-
-        waiting = union_all([new_debts, *stored_matches(transaction, UNCOVERED_DEBTS, filers)])
-        judged = balanced_join(waiting.select(*debts.columns), transaction[FIRST_FORMS], ["person_id"], "left")
-        waited_micros = F.unix_micros("first_form_at") - F.unix_micros("debt_at")
-        covered = waited_micros <= grace // timedelta(microseconds=1)
-        transaction.merge(UNCOVERED_DEBTS, judged.where(~covered.eqNullSafe(True)), filers)
+        _refresh_uncovered(transaction, new_forms, new_debts, grace)
 
     return Flow("missing_forms", stack("dataset", {FORMS: forms, DEBTS: debts}), step)
+
+
+def _refresh_uncovered(transaction: Transaction, forms: DataFrame, debts: DataFrame, grace: timedelta) -> None:
+    """Judge the new ``debts``, and once more the uncovered debts of the people who filed new ``forms``."""
+    filers = forms.select("person_id").distinct()
+    people = filers.union(debts.select("person_id")).distinct()
+    if FIRST_FORMS in transaction:
+        forms = forms.unionByName(transaction.read(FIRST_FORMS, keys=filers))
+        debts = debts.unionByName(transaction.read(UNCOVERED_DEBTS, keys=filers).drop("first_form_at"))
+    earliest = forms.groupBy("person_id").agg(F.min("first_form_at").alias("first_form_at"))
+    transaction.upsert(FIRST_FORMS, earliest, ["person_id"])
+
+    judged = balanced_join(debts, transaction.read(FIRST_FORMS, keys=people), ["person_id"], "left")
+    covered = F.unix_micros("first_form_at") - F.unix_micros("debt_at") <= grace // timedelta(microseconds=1)
+    transaction.merge(UNCOVERED_DEBTS, judged.where(~covered.eqNullSafe(True)), filers)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from evenkeel.operators.joins import matching
 from evenkeel.storage.scratch import scratch_scope
 from evenkeel.storage.store import Store, Transaction
 
@@ -52,11 +51,6 @@ class Flow:
             self.step(transaction, batch)
 
 
-def stored_matches(transaction: Transaction, table: str, keys: DataFrame) -> list[DataFrame]:
-    """The stored rows that match ``keys`` as a list of one table, or of none before the first write."""
-    return [matching(transaction[table], keys)] if table in transaction else []
-
-
 def of_dataset(batch: DataFrame, dataset: str, columns: list[str]) -> DataFrame:
     """The rows and columns of one dataset in a micro-batch of stacked streams."""
     return batch.where(F.col("dataset") == dataset).select(*columns)

@@ -16,7 +16,6 @@ QUICK_START = {
     "spark.buffer.pageSize": "1m",
     "spark.default.parallelism": "4",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
     "spark.ui.showConsoleProgress": "false",

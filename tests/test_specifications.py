@@ -3,21 +3,33 @@
 import pytest
 
 from evenkeel.catalog import all_jobs
+from evenkeel.plans import steps
+from evenkeel.plans.layers import LAYERS
 from evenkeel.specs import spec_names
-from tests.support import assert_same, specified
+from tests.support import CAPTURED, add_file, assert_same, files_of, parsed_files, specified
 
 JOBS = all_jobs()
 SPEC_OF_JOB = {name: name for name in JOBS if name in spec_names()}
 SPEC_OF_JOB["stream_settlement_summary"] = "settlement_summary"
 
+# The single steps only show parts of the layers, which meet the awkward data themselves.
+STEPS = [name for name in SPEC_OF_JOB if JOBS[name].__module__ == steps.__name__]
 
-@pytest.mark.parametrize("job", SPEC_OF_JOB)
+
+@pytest.mark.parametrize("job", [*LAYERS, "monthly_report", *STEPS])
 def test_job_on_sample_data(spark, small_dir, job):
-    assert_same(JOBS[job](spark, small_dir), specified(small_dir, SPEC_OF_JOB[job]))
+    assert_same(JOBS[job](spark, small_dir), specified(small_dir, job))
 
 
-@pytest.mark.parametrize("job", SPEC_OF_JOB)
+@pytest.mark.parametrize("job", [name for name in SPEC_OF_JOB if name not in STEPS])
 def test_job_on_awkward_data_with_keys_split(spark, as_if_large, awkward_dir, job):
     expected = specified(awkward_dir, SPEC_OF_JOB[job])
     assert expected.num_rows > 0
     assert_same(JOBS[job](spark, awkward_dir), expected)
+
+
+def test_the_whole_run_reports_on_what_the_files_hold(spark, small_dir, tmp_path):
+    for dataset in ("forms", "debts"):
+        parsed = parsed_files(files_of(small_dir, dataset), dataset)
+        add_file(tmp_path, f"raw_{dataset}", [(*row, CAPTURED) for row in parsed])
+    assert_same(JOBS["run_end_to_end"](spark, small_dir), specified(tmp_path, "monthly_report"))

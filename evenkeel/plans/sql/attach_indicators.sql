@@ -1,2 +1,3 @@
+WITH fact AS MATERIALIZED ${debt_fact}
 SELECT fact.*, total_debt, capacity, burden_pct, band
-FROM ${debt_fact} fact JOIN ${person_month} USING (person_id, ref_month, department)
+FROM fact JOIN ${person_month} USING (person_id, ref_month, department)

@@ -1,4 +1,4 @@
-WITH safe_forms AS (
+WITH safe_forms AS MATERIALIZED (
     SELECT COLUMNS(*)::VARCHAR FROM ${current_forms} WHERE department IN ('FINANCAS', 'SAUDE', 'EDUCACAO')),
 first_build AS (
     WITH raw_forms AS (SELECT * EXCLUDE (capacity, valid_forms) FROM safe_forms)

@@ -43,6 +43,7 @@ def case_documents(portfolio: Portfolio, listed_debts: int = 5) -> DataFrame:
 
 def write_case_files(store: Store, documents: DataFrame) -> None:
     """Write the documents as JSON lines, one folder per month, in place of the earlier ones."""
+    # Ranges gather a rare month into one file and spread a large one over many tasks.
+    by_month = documents.repartitionByRange("ref_month", "person_id")
     with store.transaction() as transaction:
-        # Rebalancing gathers a rare month into one file and splits a large one into several.
-        transaction.overwrite(CASE_FILES, documents.hint("rebalance", "ref_month"), "json", ["ref_month"])
+        transaction.overwrite(CASE_FILES, by_month, "json", ["ref_month"])

@@ -79,6 +79,12 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return control_totals(store)
 
 
+def _add(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge a late batch of debt files into the last run, and show the cases that changed."""
+    files = read_folder(spark, options.debts, options.batch)
+    return run.add_late_batch(Store(spark, options.store), files, options.names)
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Show a month of the last summary that passed its checks."""
     return monthly_report(Store(spark, options.store)[APPROVED_SUMMARY], options.month)
@@ -101,19 +107,23 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _delivery(spark: SparkSession, options: argparse.Namespace) -> Delivery:
     batches = (read_folder(spark, path, f"lote_{no:02d}") for no, path in enumerate(options.debts, start=1))
-    names = PORTUGUESE_NAMES if options.portuguese else None
-    return Delivery(read_folder(spark, options.forms, FIRST_BATCH), union_all(batches), names)
+    return Delivery(read_folder(spark, options.forms, FIRST_BATCH), union_all(batches), options.names)
 
 
 def _parser() -> argparse.ArgumentParser:
-    result, store, files, floor, month, statement = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(8))
+    result, store, files, late, names, floor, month, statement = groups
     result.add_argument("--output", help="write the whole result to this new Parquet folder")
     result.add_argument("--show", type=int, default=100, help="rows to print when there is no --output")
     store.add_argument("--store", required=True, help="folder on shared storage that holds the tables")
     files.add_argument("--forms", required=True, help="CSV file, folder or pattern")
     files.add_argument("--debts", required=True, nargs="+", help="JSON file, folder or pattern of each batch")
-    files.add_argument("--portuguese", action="store_true", help="the files name their fields in Portuguese")
     files.add_argument("--strict", action="store_true", help="stop before writing if any file is refused")
+    late.add_argument("--debts", required=True, help="JSON file, folder or pattern")
+    late.add_argument("--batch", required=True, help="the label of the batch, such as lote_03")
+    names.add_argument(
+        "--portuguese", dest="names", action="store_const", const=PORTUGUESE_NAMES, help="fields have Portuguese names"
+    )
     floor.add_argument("--floor", type=Decimal, default=SUBSISTENCE_FLOOR, help="the subsistence floor")
     month.add_argument("--month", type=date.fromisoformat, default=REPORT_MONTH, help="as YYYY-MM-DD")
     statement.add_argument("statement")
@@ -121,10 +131,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="evenkeel", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command, parents in (
-        ("run", _run, [files, floor, month]),
-        ("ingest", _ingest, [files]),
+        ("run", _run, [files, names, floor, month]),
+        ("ingest", _ingest, [files, names]),
         ("replay", _replay, []),
         ("build", _build, [floor]),
+        ("add", _add, [late, names]),
         ("report", _report, [month]),
         ("compare", _compare, []),
         ("sql", _sql, [statement]),

@@ -36,6 +36,11 @@ def id_number(text: Column | str) -> Column:
     return F.nullif(F.ltrim(F.regexp_replace(text, "[^0-9]+", ""), F.lit("0")), F.lit(""))
 
 
+def reversed_order(text: Column | str) -> Column:
+    """A key under which texts sort backwards by code point, for mixing directions in one struct."""
+    return F.concat(F.translate(F.hex(text), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("Z"))
+
+
 def is_filled(name: str) -> Column:
     """Whether a text column is neither null nor empty."""
     return F.col(name).isNotNull() & (F.col(name) != "")

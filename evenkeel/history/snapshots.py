@@ -1,7 +1,6 @@
 """Listing, comparing and auditing the versions of the raw datasets."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import replace
 from itertools import zip_longest
 
@@ -9,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.text import empty_fields, null_fields
+from evenkeel.operators.comparing import multiset_difference
 from evenkeel.operators.joins import equi_join
-from evenkeel.operators.stacking import stack
 from evenkeel.policy import MARKER_DEBT_ID
 from evenkeel.schema import DEBTS, SOURCE_FIELDS
 from evenkeel.session import small_table
@@ -92,13 +91,6 @@ def compare_latest(debts: History, marker: str = MARKER_DEBT_ID) -> DataFrame:
     return equi_join(sides, counts, ["version_no"], "left").fillna(0)
 
 
-def multiset_difference(previous: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The combinations of ``columns`` that occur a different number of times in two tables."""
-    sides = stack("side", {"previous": previous.select(*columns), "current": current.select(*columns)})
-    counts = [F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in ("previous", "current")]
-    return sides.groupBy(*columns).agg(*counts).where("previous_rows != current_rows")
-
-
 def reconcile_captures(history: History) -> DataFrame:
     """The raw records that differ between the latest capture and the one before, provenance aside."""
     previous = current = history.rows_of([])

@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.operators.comparing import fingerprint
 from evenkeel.operators.sizing import use_all_cores
 from evenkeel.operators.stacking import stack
 from evenkeel.plans import indicators, staging
-from evenkeel.plans.layers import register_views
-from evenkeel.policy import SUBSISTENCE_FLOOR
+from evenkeel.plans.layers import floor_of_build, register_views
 from evenkeel.schema import CASE_KEY, DEBT_FIELDS, PROVENANCE
 from evenkeel.session import concurrently
 from evenkeel.storage.scratch import materialize
@@ -23,14 +23,15 @@ log = logging.getLogger(__name__)
 _REPORTED = {"total_debt": "total_debt", "current_installment": "installment", "band": "band"}
 
 
-def merge_debts(store: Store, raw_debts: DataFrame, floor: Decimal = SUBSISTENCE_FLOOR) -> DataFrame:
-    """Merge a batch of raw debts into layers built with ``floor``, and list the cases that changed.
+def merge_debts(store: Store, raw_debts: DataFrame) -> DataFrame:
+    """Merge a batch of raw debts into the stored layers, and list the cases that changed.
 
     A new record that repeats a stored ID withdraws that debt to the quarantine. Only the rows of the IDs
     and people concerned are written, and all layers change in one transaction. A batch is recognised by
     its content, so merging it again changes nothing.
     """
-    label = f"merge of {_fingerprint(raw_debts)} into build {len(store.writes('stage_forms'))}"
+    floor = floor_of_build(store)
+    label = f"merge of {fingerprint(raw_debts, DEBT_FIELDS + PROVENANCE)} into build {len(store.writes('stage_forms'))}"
     if store.has_committed(label):
         log.info("this batch has been merged before")
         nobody = store["person_month"].limit(0)
@@ -59,13 +60,6 @@ def changed_cases(before: DataFrame, after: DataFrame) -> DataFrame:
     return changed.select(*CASE_KEY, kind.alias("change_kind"), *reported)
 
 
-def _fingerprint(raw_debts: DataFrame) -> str:
-    """Identifies a batch by its rows, provenance included, in whatever order they come."""
-    row_hash = F.xxhash64(F.to_json(F.struct(*DEBT_FIELDS, *PROVENANCE)))
-    rows, checksum = raw_debts.agg(F.count("*"), F.sum(row_hash.cast("decimal(20,0)"))).first()
-    return f"{rows} rows with checksum {checksum}"
-
-
 def _merge_records(transaction: Transaction, new_debts: DataFrame) -> DataFrame:
     """Update the staged debts, the quarantine and the fact; return the people who gain or lose a debt."""
     earlier = materialize(transaction.read("stage_debts", keys=new_debts.select("debt_id").distinct()))

@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenkeel.operators.comparing import fingerprint
 from evenkeel.policy import FIRST_BATCH
 from evenkeel.schema import DEBTS, FORMS
 from evenkeel.session import concurrently
@@ -89,9 +90,25 @@ def capture(store: Store, delivery: Delivery, *, strict: bool = False) -> None:
     log.info("%s is complete; refused files are listed in %s", label, store.location(REFUSED_FILES))
 
 
+def capture_late_batch(store: Store, debt_files: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:
+    """Append debt files to the latest capture and publish the result; return their records as preserved.
+
+    The very same files are appended to a capture only once, however often they are offered.
+    """
+    label = f"{_RUN_LABEL}{len(store.writes(FORMS))} with {fingerprint(debt_files, ['file_name', 'batch', 'body'])}"
+    if not store.has_committed(label):
+        with store.transaction(label) as transaction:
+            transaction.append(DEBTS, parse_json(debt_files, names=names))
+            transaction.append(REFUSED_FILES, refused_json(debt_files))
+            transaction.link(PUBLISHED[DEBTS], DEBTS)
+    history = store.history(DEBTS)
+    own = [commit for commit, write in zip(history.commits, store.writes(DEBTS)) if write.label == label]
+    return history.rows_of(own).drop("written_version")
+
+
 def run_number(write: Write) -> int:
     """Which of the store's captures, counted from 1, wrote this version of the forms or debts."""
-    return int(write.label.removeprefix(_RUN_LABEL))
+    return int(write.label.removeprefix(_RUN_LABEL).split()[0])
 
 
 def published_version(store: Store, dataset: str) -> int | None:

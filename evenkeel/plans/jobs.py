@@ -142,7 +142,7 @@ def incremental_refresh(
     store, (raw_forms, raw_debts) = Store(spark, store_dir), read_raw(spark, data_dir)
     in_first_batch = F.col("batch").eqNullSafe(FIRST_BATCH)
     layers.build_layers(store, raw_forms, raw_debts.where(in_first_batch), floor)
-    return incremental.merge_debts(store, raw_debts.where(~in_first_batch), floor)
+    return incremental.merge_debts(store, raw_debts.where(~in_first_batch))
 
 
 def run_end_to_end(

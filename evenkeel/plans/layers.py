@@ -17,6 +17,7 @@ from evenkeel.policy import SUBSISTENCE_FLOOR
 from evenkeel.quality.suite import SUITE, Check, run_checks
 from evenkeel.session import concurrently, small_table
 from evenkeel.storage.store import Store, Tables, Transaction
+from evenkeel.storage.versions import UnknownVersion
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +44,8 @@ _CONTROL_AMOUNTS = {
     "settlement_summary": "total_debt",
 }
 
+_BUILD_LABEL = "build with floor "
+
 Recipe = Callable[[Tables], DataFrame]
 
 
@@ -87,7 +90,7 @@ def build_layers(
     """Replace all eight layers in one transaction and make them available to SQL. No check blocks this."""
     recipes = _recipes(staging.stage_forms(raw_forms), staging.stage_debts(use_all_cores(raw_debts)), floor)
     fact, *later_layers = CHECKED_LAYERS
-    with store.transaction() as transaction:
+    with store.transaction(f"{_BUILD_LABEL}{floor}") as transaction:
         _write_together(transaction, recipes, STAGING_LAYERS)
         _write_together(transaction, recipes, (*QUARANTINE_LAYERS, fact))
         for layer in later_layers:
@@ -103,14 +106,14 @@ def gated_build(
     The failed layer stays written so that it can be inspected. The layers after it keep their earlier
     contents, and the approved summary changes only when every layer has passed.
     """
-    recipes = _recipes(staged_forms, staged_debts, floor)
-    with store.transaction() as transaction:
+    recipes, label = _recipes(staged_forms, staged_debts, floor), f"{_BUILD_LABEL}{floor}"
+    with store.transaction(label) as transaction:
         _write_together(transaction, recipes, STAGING_LAYERS)
         _write_together(transaction, recipes, QUARANTINE_LAYERS)
 
     outcomes = {layer: "skipped" if layer in CHECKED_LAYERS else "passed" for layer in LAYERS}
     for layer in CHECKED_LAYERS:
-        store.overwrite(layer, recipes[layer](store))
+        store.overwrite(layer, recipes[layer](store), label)
         violations = record_checks(store, [check for check in SUITE if check.layer == layer])
         outcomes[layer] = "failed" if violations else "passed"
         if violations:
@@ -119,6 +122,14 @@ def gated_build(
     return BuildReport(outcomes, {})
 
 
+def floor_of_build(store: Store) -> Decimal:
+    """The subsistence floor under which the stored indicators were built."""
+    builds = [write.label for write in store.writes("person_month") if (write.label or "").startswith(_BUILD_LABEL)]
+    if not builds:
+        raise UnknownVersion("the layers were never built")
+    return Decimal(builds[-1].removeprefix(_BUILD_LABEL))
+
+
 def stored_layers(tables: Tables) -> dict[str, DataFrame]:
     """The layers that have been written, by name."""
     return {layer: tables[layer] for layer in LAYERS if layer in tables}

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 
 from evenkeel.history.snapshots import compare_latest
 from evenkeel.plans import layers
+from evenkeel.plans.incremental import merge_debts
 from evenkeel.plans.indicators import monthly_report
-from evenkeel.plans.ingest import PUBLISHED, Delivery, ingest
+from evenkeel.plans.ingest import PUBLISHED, Delivery, capture_late_batch, ingest
 from evenkeel.policy import REPORT_MONTH, SUBSISTENCE_FLOOR
 from evenkeel.schema import DEBTS
 from evenkeel.session import small_table
 from evenkeel.sources.tables import TABLE_SCHEMAS
 from evenkeel.storage.store import Store
-from evenkeel.storage.versions import History
+from evenkeel.storage.versions import History, UnknownVersion
 
 log = logging.getLogger(__name__)
 
@@ -39,18 +40,20 @@ def published_tables(store: Store) -> list[DataFrame]:
     ]
 
 
-def build_and_check(store: Store, floor: Decimal = SUBSISTENCE_FLOOR) -> dict[str, int]:
-    """Rebuild the layers from the published raw tables and return the violations by failed check.
-
-    The summary is approved if there are none.
-    """
-    layers.build_layers(store, *published_tables(store), floor)
+def check_and_approve(store: Store) -> dict[str, int]:
+    """Run all checks, approve the summary if they pass, and return the violations by failed check."""
     violations = layers.record_checks(store)
     if not violations:
         layers.approve_summary(store)
     return violations
 
 
+def build_and_check(store: Store, floor: Decimal = SUBSISTENCE_FLOOR) -> dict[str, int]:
+    """Rebuild the layers from the published raw tables, then ``check_and_approve``."""
+    layers.build_layers(store, *published_tables(store), floor)
+    return check_and_approve(store)
+
+
 def run_all(
     store: Store,
     delivery: Delivery,
@@ -71,6 +74,19 @@ def run_all(
     return monthly_report(store[layers.APPROVED_SUMMARY], month)
 
 
+def add_late_batch(store: Store, debt_files: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:
+    """Take debt files that came after a run into the raw debts and the layers; return the cases that changed.
+
+    Each stage recognises what it has done before, so after a stop this is simply run again.
+    """
+    if DEBTS not in store:
+        raise UnknownVersion("there is no capture to add to")
+    changes = merge_debts(store, capture_late_batch(store, debt_files, names))
+    if violations := check_and_approve(store):
+        raise ChecksFailed(violations)
+    return changes
+
+
 def recover(
     store: Store, histories: Sequence[History] | None = None, floor: Decimal = SUBSISTENCE_FLOOR
 ) -> DataFrame:

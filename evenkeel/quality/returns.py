@@ -34,8 +34,7 @@ def export_rejected(store: Store, raw_forms: DataFrame, raw_debts: DataFrame) ->
 
         def export(dataset: str, file_format: str) -> None:
             records = rejected[dataset].select("original.*", *PROVENANCE, "reason")
-            # Rebalancing gathers a rare reason into one file and splits a common one into several.
-            transaction.overwrite(RETURNED[dataset], records.hint("rebalance", "reason"), file_format, ["reason"])
+            transaction.overwrite(RETURNED[dataset], records, file_format, ["reason"])
 
         concurrently(store.spark, partial(export, FORMS, "csv"), partial(export, DEBTS, "json"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.finance import payment_capacity
+from evenkeel.functions.text import reversed_order
 from evenkeel.policy import SUBSISTENCE_FLOOR
 from evenkeel.schema import FORM_FIELDS
 
@@ -16,17 +17,15 @@ def choose_current(staged_forms: DataFrame) -> DataFrame:
     The latest month wins, then the latest capture. Among forms captured together the most cautious one
     wins: lowest income, then highest expense, then the first department, a missing one last.
     """
-    form = F.struct(*staged_forms.columns).alias("form")
-    most_cautious = F.min(F.struct("net_income", -F.col("basic_expense"), F.isnull("department"), "department", form))
-    # Two aggregations, since the capture time is text that sorts downwards and the department upwards.
-    per_capture = (
+    precedence = ["ref_month", "captured_at", -F.col("net_income"), "basic_expense", reversed_order("department")]
+    others = staged_forms.drop("person_id", "ref_month", "captured_at", "basic_expense").columns
+    return (
         staged_forms.where("is_valid")
-        .groupBy("person_id", "ref_month", "captured_at")
-        .agg(most_cautious["form"].alias("form"), F.count("*").alias("valid_forms"))
+        .groupBy("person_id")
+        .agg(F.max(F.struct(*precedence, *others)).alias("form"), F.count("*").alias("valid_forms"))
+        .select("person_id", "form.*", "valid_forms")
+        .select(*staged_forms.columns, "valid_forms")
     )
-    latest = F.max_by("form", F.struct("ref_month", "captured_at"))
-    per_person = per_capture.groupBy("person_id").agg(latest.alias("form"), F.sum("valid_forms").alias("valid_forms"))
-    return per_person.select("form.*", "valid_forms")
 
 
 def current_forms(staged_forms: DataFrame, floor: Decimal = SUBSISTENCE_FLOOR) -> DataFrame:

@@ -78,3 +78,10 @@ def creditor_name_clusters(debts: DataFrame, min_length: int = MIN_LENGTH_FOR_TY
     most_used = F.min(F.struct(-F.col("row_count"), "creditor"))["creditor"]
     clusters = members.groupBy("cluster").agg(most_used.alias("canonical_name"), F.count("*").alias("cluster_size"))
     return balanced_join(members, clusters, ["cluster"]).drop("cluster")
+
+
+def with_canonical_creditors(debts: DataFrame) -> DataFrame:
+    """Cleaned debts with each creditor under its canonical name; names without one stay as they are."""
+    renamed = creditor_name_clusters(debts).where("creditor != canonical_name").select("creditor", "canonical_name")
+    joined = balanced_join(debts, materialize(renamed), ["creditor"], "left")
+    return joined.withColumn("creditor", F.coalesce("canonical_name", "creditor")).drop("canonical_name")

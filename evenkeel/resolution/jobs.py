@@ -5,9 +5,10 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from evenkeel.analytics.reports import creditor_statement
 from evenkeel.plans.jobs import admit_records, stage_debts, stage_forms
 from evenkeel.plans.portfolio import Portfolio
-from evenkeel.plans.staging import clean_debts
+from evenkeel.plans.staging import admit_debts, clean_debts
 from evenkeel.policy import SUBSISTENCE_FLOOR
 from evenkeel.resolution import corrections, duplicates, forms, identities
 from evenkeel.schema import DEBT_FIELDS
@@ -70,3 +71,11 @@ def identity_conflict_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def creditor_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical name for every spelling and typo of a creditor's name."""
     return identities.creditor_name_clusters(clean_debts(read_table(spark, data_dir, "raw_debts")))
+
+
+def canonical_creditor_statement(
+    spark: SparkSession, data_dir: str, *, floor: Decimal = SUBSISTENCE_FLOOR
+) -> DataFrame:
+    """The creditor statement with all spellings of a creditor merged, so that each creditor gets just one."""
+    debts = identities.with_canonical_creditors(clean_debts(read_table(spark, data_dir, "raw_debts")))
+    return creditor_statement(replace(Portfolio.read(spark, data_dir, floor), debts=admit_debts(debts)))

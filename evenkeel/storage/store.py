@@ -17,6 +17,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from itertools import count
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -240,13 +241,15 @@ class Store(Tables):
         self.root = root or shared_folder(spark).path(f"store-{uuid4().hex}")
         super().__init__(spark, Folder(spark, self.root), [])
         self._transactions = 0
+        self._refreshing = Lock()
         self.refresh()
 
     def refresh(self) -> None:
         """Take in what has been committed since the store was last looked at."""
-        while self.folder.exists(marker := self._next_marker()):
-            self._writes.extend(Write(**entry) for entry in json.loads(self.folder.read_text(marker)))
-            self._transactions += 1
+        with self._refreshing:
+            while self.folder.exists(marker := self._next_marker()):
+                self._writes += [Write(**entry) for entry in json.loads(self.folder.read_text(marker))]
+                self._transactions += 1
 
     def has_committed(self, label: str) -> bool:
         """Whether a transaction with this label is complete; this makes repeated deliveries harmless."""

@@ -10,7 +10,18 @@ import pytest
 from evenkeel.analytics import jobs as analytics
 from evenkeel.plans.jobs import admit_records
 from evenkeel.resolution import jobs as resolution
-from tests.support import add_file, assert_same, clusters_of, debt, form, records, specified, within_one_edit
+from tests.support import (
+    add_file,
+    assert_same,
+    clusters_of,
+    debt,
+    form,
+    query,
+    records,
+    rows,
+    specified,
+    within_one_edit,
+)
 
 
 @pytest.fixture(params=["small_dir", "awkward_dir"])
@@ -29,7 +40,7 @@ def test_identity_conflict_clusters(spark, data_dir):
     assert_same(resolution.identity_conflict_clusters(spark, data_dir), expected)
 
 
-def test_creditor_name_clusters(spark, data_dir):
+def name_clusters(data_dir):
     counts = Counter(row["creditor"] for row in records(specified(data_dir, "clean_debts")) if row["creditor"])
     plain = str.maketrans("ÁÀÃÂÉÊÍÓÔÕÚÜÇ", "AAAAEEIOOOUUC")
     skeletons = {name: text for name in counts if (text := re.sub("[^A-Z0-9]", "", name.upper().translate(plain)))}
@@ -38,8 +49,19 @@ def test_creditor_name_clusters(spark, data_dir):
         return a == b or (min(len(a), len(b)) >= 8 and within_one_edit(a, b))
 
     clusters = clusters_of((a, b) for a, b in product(skeletons, repeat=2) if linked(skeletons[a], skeletons[b]))
-    expected = [(name, counts[name], max(names, key=counts.get), len(names)) for names in clusters for name in names]
-    assert_same(resolution.creditor_name_clusters(spark, data_dir), expected)
+    return [(name, counts[name], max(names, key=counts.get), len(names)) for names in clusters for name in names]
+
+
+def test_creditor_name_clusters(spark, data_dir):
+    assert_same(resolution.creditor_name_clusters(spark, data_dir), name_clusters(data_dir))
+
+
+def test_canonical_statement_is_that_of_debts_spelt_right(spark, as_if_large, awkward_dir, tmp_path):
+    canonical = {name: right for name, _, right, _ in name_clusters(awkward_dir)}
+    debts = rows(query(awkward_dir, "SELECT * REPLACE (trim(creditor, ' ') AS creditor) FROM raw_debts"))
+    add_file(tmp_path, "raw_debts", [(*row[:2], canonical.get(row[2], row[2]), *row[3:]) for row in debts])
+    add_file(tmp_path, "raw_forms", rows(query(awkward_dir, "SELECT * FROM raw_forms")))
+    assert_same(resolution.canonical_creditor_statement(spark, awkward_dir), specified(tmp_path, "creditor_statement"))
 
 
 def test_break_even_floor(spark, as_if_large, data_dir):

@@ -1,4 +1,7 @@
+from decimal import Decimal
+
 from evenkeel.cli import main
+from evenkeel.plans.portfolio import Portfolio
 from evenkeel.schema import DEBT_FIELDS, FORM_FIELDS, PORTUGUESE_NAMES
 from tests import golden
 from tests.support import assert_same, rows
@@ -21,6 +24,26 @@ def test_from_portuguese_files_to_the_report(spark, tmp_path, capsys):
     assert "saldo_invalido" in capsys.readouterr().out
 
 
+def test_a_late_batch_is_added_once_under_the_floor_of_the_build(spark, store, tmp_path):
+    for name, _, _, body in golden.FORM_FILES + golden.DEBT_FILES:
+        (tmp_path / name).write_text(body, encoding="utf-8")
+
+    def command(name, *options):
+        assert main([name, "--store", store.root, *map(str, options)]) == 0
+
+    command("ingest", "--forms", tmp_path / "forms.csv", "--debts", tmp_path / "lote_01.json")
+    command("build", "--floor", "1800")
+    for _ in range(2):
+        command("add", "--debts", tmp_path / "lote_02.json", "--batch", "lote_02")
+    command("replay")
+    command("compare")
+
+    store.refresh()
+    assert_same(store["raw_debts"].drop("captured_at"), [row[:-1] for row in golden.DEBTS])
+    in_one_go = Portfolio.from_raw(store["raw_forms"], store["raw_debts"], Decimal("1800"))
+    assert_same(store["approved_summary"], in_one_go.settlement_summary())
+
+
 def test_a_job_takes_its_keywords_as_options(spark, small_dir, tmp_path):
     output = str(tmp_path / "result")
     assert main(["job", "floor_sensitivity", "--data", small_dir, "--floors", "0,1518", "--output", output]) == 0

@@ -83,18 +83,17 @@ def many_to_many_join(
 
 def _hot_keys(rows: DataFrame, on: Sequence[str], unless_small: DataFrame) -> dict[int, list[int]]:
     """The hashes of the keys that a sample of ``rows`` shows to be hot, by the number of salts they need."""
-    keys = rows.select(*on)
-    if is_small(keys) or is_small(unless_small):
+    if is_small(rows) or is_small(unless_small):
         return {}
-    hot_rows = int(keys.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    counts = keys.sample(fraction, seed=0).groupBy(F.xxhash64(*on)).count()
+    counts = rows.select(*on).sample(fraction, seed=0).groupBy(F.xxhash64(*on)).count()
     hottest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
 
     hot = defaultdict(list)
     for key_hash, sampled in hottest.take(_MAX_HOT_KEYS):
-        enough = (salts for salts in _SALT_COUNTS if salts >= _SALT_COUNTS[0] * sampled / (hot_rows * fraction))
-        hot[next(enough, _SALT_COUNTS[-1])].append(key_hash)
+        needed = min(_SALT_COUNTS[0] * sampled / (hot_rows * fraction), _SALT_COUNTS[-1])
+        hot[min(salts for salts in _SALT_COUNTS if salts >= needed)].append(key_hash)
     return hot
 
 
@@ -106,7 +105,8 @@ def _salt(
     The salt mixes the input partition, which separates identical rows, with the first other column, which
     separates rows that are stored together. Unlike a random number, it is the same when a lost task is rerun.
     """
-    key_hash = F.xxhash64(*on)
+    # Equal keys of different types, such as int and long, would hash differently on the two sides.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(scattered.schema[key].dataType) for key in on))
     salts = F.coalesce(*(F.when(key_hash.isin(hashes), count) for count, hashes in hot.items()), F.lit(1))
     other_columns = [name for name in scattered.columns if name not in on]
     return (

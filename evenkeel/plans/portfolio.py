@@ -91,8 +91,9 @@ class Portfolio:
 
     def debt_proposal(self) -> DataFrame:
         """Each fact row's instalment. Indicators go onto the forms first, so the debts are joined only once."""
-        forms = indicators.attach_indicators(self.forms.select(*FORM_FIELDS), self.cases())
-        pairs = self.pair(self.debts, forms).select(*indicators.FACT_COLUMNS, *indicators.CASE_INDICATORS)
+        stored = self.materialized("debt_id", "creditor", "creditor_type")
+        forms = indicators.attach_indicators(stored.forms, stored.cases())
+        pairs = stored.pair(stored.debts, forms).select(*indicators.FACT_COLUMNS, *indicators.CASE_INDICATORS)
         return indicators.allocate(pairs)
 
     def type_shares(self) -> DataFrame:

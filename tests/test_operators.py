@@ -54,6 +54,11 @@ def test_a_hot_key_that_is_stored_together_is_split_too(spark, skewed):
         assert largest_partition(balanced_join(together, counts, ["key"])) < 200
 
 
+def test_keys_of_different_types_still_match(spark, skewed):
+    other = small_table(spark, [(value,) for value in range(5)], "value int")
+    assert balanced_join(skewed, other, ["value"]).count() == 1200
+
+
 def test_a_key_may_be_hot_on_both_sides(skewed):
     other = skewed.where("id % 50 < 2").selectExpr("key", "id as other_id")
     assert_same(many_to_many_join(skewed, other, ["key"]), equi_join(skewed, other, ["key"]))

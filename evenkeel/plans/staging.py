@@ -144,8 +144,8 @@ def quarantine_debts(staged_debts: DataFrame) -> DataFrame:
 def one_per_id(debts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Reduce cleaned debts to one row per non-null ID, with ``id_occurrences``, in a single shuffle.
 
-    The other columns are meaningful only where the ID occurs once. IDs are counted separately for each
-    value of the ``within`` columns.
+    The other columns are those of any one of its records; in a stream, of one from the earliest
+    micro-batch. IDs are counted separately for each value of the ``within`` columns.
     """
     key = [*within, "debt_id"]
     carried = [F.first(name).alias(name) for name in debts.columns if name not in key]

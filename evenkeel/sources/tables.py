@@ -8,9 +8,6 @@ from evenkeel.operators.sizing import use_all_cores
 from evenkeel.schema import DEBT_FIELDS, DEBTS, FORM_FIELDS, FORMS, PROVENANCE
 from evenkeel.storage.versions import History
 
-# The most input that one micro-batch of a stream takes on, unless a single file is larger.
-BYTES_PER_TRIGGER = 64 * 2**30
-
 
 def _text_columns(names: Sequence[str]) -> str:
     return ", ".join(f"{name} string" for name in names)
@@ -63,10 +60,13 @@ def read_histories(spark: SparkSession, data_dir: str) -> tuple[History, History
     return read_history(spark, data_dir, FORMS), read_history(spark, data_dir, DEBTS)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_trigger: int = BYTES_PER_TRIGGER
-) -> DataFrame:
-    """One input table as a stream, which also picks up files that are added to it later."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_trigger)
+def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_trigger: int | None = None) -> DataFrame:
+    """One input table as a stream, which also picks up files that are added to it later.
+
+    A micro-batch takes all the files that have arrived, or as many as fit into ``bytes_per_trigger``.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     # A stream refuses the plain path of a single file, but a pattern may match a file or a folder.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

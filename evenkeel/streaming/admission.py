@@ -5,12 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.operators.stacking import union_all
+from evenkeel.operators.joins import balanced_join
 from evenkeel.plans import staging
 from evenkeel.resolution.corrections import REPLACE, UNUSABLE_CORRECTIONS, is_usable, latest_word
 from evenkeel.schema import DEBT_AMOUNTS
 from evenkeel.session import concurrently
-from evenkeel.storage.scratch import materialize
 from evenkeel.storage.store import Transaction
 from evenkeel.streaming.sink import Flow
 
@@ -19,47 +18,41 @@ QUARANTINED_DEBTS = "quarantine_debts"
 CORRECTION_STATE = "correction_state"
 
 
-def admit(transaction: Transaction, debts: DataFrame) -> DataFrame:
-    """Apply newly arrived cleaned debts; return the ``person_id`` of every debt admitted or withdrawn.
+def admission_streams(raw_debts: DataFrame) -> dict[str, DataFrame]:
+    """The inputs of ``admit``: the cleaned ``debts``, and the ``repeats`` that they cause.
+
+    Spark's state store keeps the count and the first record of every ID, and reports both whenever an ID comes
+    again. There is no watermark, since a duplicate counts however late it is.
+    """
+    debts = staging.clean_debts(raw_debts)
+    return {"debts": debts, "repeats": staging.one_per_id(debts).where("id_occurrences > 1")}
+
+
+def admit(transaction: Transaction, debts: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Apply one micro-batch; return the ``person_id`` of every debt that it admits or withdraws.
 
     A record that was alone with its ID is judged again when the ID comes back: if it was admitted it moves to
-    the quarantine, and if it was there already its reason may change. Records already marked ``is_repeated``
-    are settled for good, so those of a placeholder ID are not written again with every micro-batch.
+    the quarantine, and if it was there already its reason may change. No stored table has to be read.
     """
-    alone, witnesses = _earlier_records(transaction, debts)
-    pool = union_all([debts, alone, witnesses])
-    staged = materialize(staging.count_occurrences(pool).where(F.col("is_valid").isNotNull()))
-
-    admitted = staged.where(staging.is_admitted()).drop("id_occurrences")
-    withdrawn = alone.where("is_valid")
-    is_repeated = F.col("debt_id").isNotNull() & (F.col("id_occurrences") > 1)
-    rejected = staging.quarantine_debts(staged).withColumn("is_repeated", is_repeated).drop("id_occurrences")
-    rejudged = alone.where("not is_valid").select("debt_id", F.lit(False).alias("is_repeated"))
-    concurrently(
+    counts = repeats.select("debt_id", "id_occurrences")
+    staged = balanced_join(debts, counts, ["debt_id"], "left").fillna({"id_occurrences": 1})
+    arrivals = debts.groupBy("debt_id").agg(F.count("*").alias("arrivals"))
+    alone_before = repeats.join(arrivals, "debt_id").where("id_occurrences = arrivals + 1").drop("arrivals")
+    withdrawn, rejudged = alone_before.where("is_valid"), alone_before.where("not is_valid")
+
+    passed = staged.where(staging.is_admitted()).drop("id_occurrences")
+    rejected = staging.quarantine_debts(staged.unionByName(alone_before)).drop("id_occurrences")
+    admitted, _ = concurrently(
         transaction.spark,
-        partial(transaction.merge, ADMITTED_DEBTS, admitted, withdrawn.select("debt_id")),
-        partial(transaction.merge, QUARANTINED_DEBTS, rejected, rejudged),
-    )
-    return union_all([admitted, withdrawn]).select("person_id")
-
-
-def _earlier_records(transaction: Transaction, debts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """For the IDs of ``debts``: the stored records that were alone, and one bare row per ID known to repeat."""
-    if ADMITTED_DEBTS not in transaction:
-        return debts.limit(0), debts.select("debt_id").limit(0)
-    ids = materialize(debts.select("debt_id").dropna().distinct())
-    stored = union_all(transaction.read(table, keys=ids) for table in (ADMITTED_DEBTS, QUARANTINED_DEBTS))
-    record = F.when(~F.col("is_repeated").eqNullSafe(True), F.struct(*debts.drop("debt_id").columns))
-    earlier = materialize(stored.select("debt_id", record.alias("record")).distinct())
-    return (
-        earlier.where("record is not null").select("debt_id", "record.*"),
-        earlier.where("record is null").select("debt_id"),
+        partial(transaction.merge, ADMITTED_DEBTS, passed, withdrawn.select("debt_id")),
+        partial(transaction.merge, QUARANTINED_DEBTS, rejected, rejudged.select("debt_id")),
     )
+    return admitted.select("person_id").union(withdrawn.select("person_id"))
 
 
 def admit_debts(raw_debts: DataFrame) -> Flow:
     """Admit each valid debt on arrival, and withdraw it for good when its ID comes a second time."""
-    return Flow("admit_debts", staging.clean_debts(raw_debts), lambda tables, batch: admit(tables, materialize(batch)))
+    return Flow("admit_debts", admission_streams(raw_debts), admit)
 
 
 def track_corrections(corrections: DataFrame) -> Flow:
@@ -75,17 +68,17 @@ def track_corrections(corrections: DataFrame) -> Flow:
         .agg(latest_word().alias("winner"), F.count("*").alias("corrections"))
     )
     replaces = F.col("winner.change_kind") == REPLACE
-    state = F.struct(
+    latest = winners.select(
         "debt_id",
-        *(F.col("winner")[name].alias(name) for name in ("correction_id", "change_kind", "sent_at")),
+        "winner.correction_id",
+        "winner.change_kind",
+        "winner.sent_at",
         *(F.when(replaces, F.col("winner")[name]).alias(name) for name in ("person_id", *DEBT_AMOUNTS)),
         "corrections",
     )
-    unusable = corrections.where(~is_usable()).select(F.struct("*").alias("unusable"))
 
-    def step(transaction: Transaction, batch: DataFrame) -> None:
-        batch = materialize(batch)
-        transaction.upsert(CORRECTION_STATE, batch.dropna(subset="state").select("state.*"), ["debt_id"])
-        transaction.append(UNUSABLE_CORRECTIONS, batch.dropna(subset="unusable").select("unusable.*"))
+    def step(transaction: Transaction, latest: DataFrame, unusable: DataFrame) -> None:
+        transaction.upsert(CORRECTION_STATE, latest, ["debt_id"])
+        transaction.append(UNUSABLE_CORRECTIONS, unusable)
 
-    return Flow("track_corrections", union_all([winners.select(state.alias("state")), unusable]), step, "update")
+    return Flow("track_corrections", {"latest": latest, "unusable": corrections.where(~is_usable())}, step)

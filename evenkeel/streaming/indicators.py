@@ -14,24 +14,22 @@ from pyspark.sql import functions as F
 from evenkeel.functions.conversions import parse_instant
 from evenkeel.operators.joins import balanced_join, matching
 from evenkeel.operators.ordered import running_totals
-from evenkeel.operators.stacking import stack
 from evenkeel.plans import staging
 from evenkeel.plans.indicators import SHARE_COLUMNS, summarize
 from evenkeel.plans.portfolio import Portfolio
 from evenkeel.policy import SUBSISTENCE_FLOOR
 from evenkeel.resolution.forms import current_forms
-from evenkeel.schema import DEBTS, FORMS, MONEY_TOTAL
+from evenkeel.schema import MONEY_TOTAL
 from evenkeel.session import concurrently
 from evenkeel.storage.scratch import materialize
 from evenkeel.storage.store import Transaction
-from evenkeel.streaming.admission import ADMITTED_DEBTS, admit
+from evenkeel.streaming.admission import ADMITTED_DEBTS, admission_streams, admit
 from evenkeel.streaming.intake import VALID_FORMS, route
-from evenkeel.streaming.sink import Flow, of_dataset
+from evenkeel.streaming.sink import Flow
 
 TYPE_SHARES = "type_shares"
 SUMMARY = "settlement_summary"
 CAPACITY_ALERTS = "capacity_alerts"
-FIRST_FORMS = "first_forms"
 UNCOVERED_DEBTS = "uncovered_debts"
 
 FORM_GRACE = timedelta(hours=168)
@@ -39,19 +37,14 @@ FORM_GRACE = timedelta(hours=168)
 
 def settlement_summary(raw_forms: DataFrame, raw_debts: DataFrame, floor: Decimal = SUBSISTENCE_FLOOR) -> Flow:
     """Keep the stored summary equal to that of all the forms and debts that have arrived so far."""
-    forms, debts = staging.stage_forms(raw_forms), staging.clean_debts(raw_debts)
 
-    def step(transaction: Transaction, batch: DataFrame) -> None:
-        batch = materialize(batch)
+    def step(transaction: Transaction, forms: DataFrame, debts: DataFrame, repeats: DataFrame) -> None:
         filers, debtors = concurrently(
-            transaction.spark,
-            lambda: route(transaction, of_dataset(batch, FORMS, forms.columns)),
-            lambda: admit(transaction, of_dataset(batch, DEBTS, debts.columns)),
+            transaction.spark, partial(route, transaction, forms), partial(admit, transaction, debts, repeats)
         )
-        people = materialize(debtors.union(filers.select("person_id")).distinct())
-        _refresh_summary(transaction, people, floor)
+        _refresh_summary(transaction, materialize(debtors.union(filers.select("person_id")).distinct()), floor)
 
-    return Flow("settlement_summary", stack("dataset", {FORMS: forms, DEBTS: debts}), step)
+    return Flow("settlement_summary", {"forms": staging.stage_forms(raw_forms), **admission_streams(raw_debts)}, step)
 
 
 def _refresh_summary(transaction: Transaction, people: DataFrame, floor: Decimal) -> None:
@@ -98,12 +91,12 @@ def capacity_alerts(raw_forms: DataFrame, raw_debts: DataFrame, floor: Decimal =
     """Raise, revise and withdraw alerts as debts arrive, against the capacities in a static table of forms."""
     capacities = materialize(current_forms(staging.stage_forms(raw_forms), floor).select("person_id", "capacity"))
 
-    def step(transaction: Transaction, batch: DataFrame) -> None:
-        people = materialize(admit(transaction, materialize(batch)).distinct())
+    def step(transaction: Transaction, debts: DataFrame, repeats: DataFrame) -> None:
+        people = materialize(admit(transaction, debts, repeats).distinct())
         alerts = first_breaches(transaction.read(ADMITTED_DEBTS, keys=people), matching(capacities, people))
         transaction.merge(CAPACITY_ALERTS, alerts, people)
 
-    return Flow("capacity_alerts", staging.clean_debts(raw_debts), step)
+    return Flow("capacity_alerts", admission_streams(raw_debts), step)
 
 
 def missing_forms(raw_forms: DataFrame, raw_debts: DataFrame, grace: timedelta = FORM_GRACE) -> Flow:
@@ -118,25 +111,20 @@ def missing_forms(raw_forms: DataFrame, raw_debts: DataFrame, grace: timedelta =
 
     forms = timed(staging.stage_forms(raw_forms), "first_form_at", "person_id")
     debts = timed(staging.clean_debts(raw_debts), "debt_at", "debt_id", "person_id", "balance")
+    # A debt counts as a form without a time. That changes nothing, but has its debtor's state reported too.
+    mentions = forms.unionByName(debts.select("person_id"), allowMissingColumns=True)
+    first_forms = mentions.groupBy("person_id").agg(F.min("first_form_at").alias("first_form_at"))
+    streams = {"forms": forms, "debts": debts, "first_forms": first_forms}
+    return Flow("missing_forms", streams, partial(_refresh_uncovered, grace=grace))
 
-    def step(transaction: Transaction, batch: DataFrame) -> None:
-        batch = materialize(batch)
-        new_forms, new_debts = of_dataset(batch, FORMS, forms.columns), of_dataset(batch, DEBTS, debts.columns)
-        _refresh_uncovered(transaction, new_forms, new_debts, grace)
 
-    return Flow("missing_forms", stack("dataset", {FORMS: forms, DEBTS: debts}), step)
-
-
-def _refresh_uncovered(transaction: Transaction, forms: DataFrame, debts: DataFrame, grace: timedelta) -> None:
+def _refresh_uncovered(
+    transaction: Transaction, forms: DataFrame, debts: DataFrame, first_forms: DataFrame, grace: timedelta
+) -> None:
     """Judge the new ``debts``, and once more the uncovered debts of the people who filed new ``forms``."""
     filers = forms.select("person_id").distinct()
-    people = filers.union(debts.select("person_id")).distinct()
-    if FIRST_FORMS in transaction:
-        forms = forms.unionByName(transaction.read(FIRST_FORMS, keys=filers))
+    if UNCOVERED_DEBTS in transaction:
         debts = debts.unionByName(transaction.read(UNCOVERED_DEBTS, keys=filers).drop("first_form_at"))
-    earliest = forms.groupBy("person_id").agg(F.min("first_form_at").alias("first_form_at"))
-    transaction.upsert(FIRST_FORMS, earliest, ["person_id"])
-
-    judged = balanced_join(debts, transaction.read(FIRST_FORMS, keys=people), ["person_id"], "left")
+    judged = balanced_join(debts, first_forms, ["person_id"], "left")
     covered = F.unix_micros("first_form_at") - F.unix_micros("debt_at") <= grace // timedelta(microseconds=1)
     transaction.merge(UNCOVERED_DEBTS, judged.where(~covered.eqNullSafe(True)), filers)

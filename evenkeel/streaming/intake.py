@@ -34,7 +34,7 @@ def capture_files(debt_files: DataFrame) -> Flow:
             partial(transaction.append, RECEIVED_FILES, files.select("file_name", "batch", outcome.alias("outcome"))),
         )
 
-    return Flow("capture_files", debt_files, step)
+    return Flow("capture_files", {"files": debt_files}, step)
 
 
 def captured_files(store: Store) -> DataFrame:
@@ -59,7 +59,7 @@ def route(transaction: Transaction, staged_forms: DataFrame) -> DataFrame:
 
 def route_forms(raw_forms: DataFrame) -> Flow:
     """Validate forms as they arrive and store each in exactly one of two tables."""
-    return Flow("route_forms", staging.stage_forms(raw_forms), route)
+    return Flow("route_forms", {"staged_forms": staging.stage_forms(raw_forms)}, route)
 
 
 def routed_forms(store: Store) -> DataFrame:
@@ -86,4 +86,4 @@ def intake_windows(raw_debts: DataFrame, length: str = "24 hours", slide: str =
     def step(transaction: Transaction, changed: DataFrame) -> None:
         transaction.upsert(INTAKE_WINDOWS, changed, ["window_start", "batch"])
 
-    return Flow("intake_windows", updates, step, "update")
+    return Flow("intake_windows", {"changed": updates}, step)

@@ -13,6 +13,9 @@ from evenkeel.sources.tables import read_table, stream_table
 from evenkeel.storage.store import Store
 from evenkeel.streaming import admission, indicators, intake
 
+# All copies of a message meet in one task to be dropped, so micro-batches of corrections are kept this small.
+_CORRECTION_BYTES = 2**30
+
 
 def stream_capture_files(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Capture each delivered debt file exactly once, and list what is stored for it."""
@@ -41,7 +44,7 @@ def stream_admit_debts(spark: SparkSession, data_dir: str, *, store_dir: str | N
 
 def stream_corrections(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """The latest word on each corrected debt, whatever the order in which corrections arrive."""
-    flow = admission.track_corrections(stream_table(spark, data_dir, "debt_corrections"))
+    flow = admission.track_corrections(stream_table(spark, data_dir, "debt_corrections", _CORRECTION_BYTES))
     return flow.catch_up(Store(spark, store_dir))[admission.CORRECTION_STATE]
 
 

@@ -1,40 +1,49 @@
 """Applying a stream to a store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from evenkeel.storage.scratch import scratch_scope
-from evenkeel.storage.store import Store, Transaction
+from evenkeel.operators.stacking import union_all
+from evenkeel.storage.scratch import materialize, scratch_scope
+from evenkeel.storage.store import Store
+
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
 class Flow:
-    """A stream and the ``step`` that applies one micro-batch of it to the stored tables.
+    """Streams that advance together, and the ``step`` that applies a micro-batch of them to stored tables.
+
+    ``step`` is called with a transaction and, under the keys of ``streams``, the new rows of each stream; of
+    an aggregated stream, these are the groups that the micro-batch touched.
 
-    Each micro-batch is one transaction, labelled with its number. After a crash Spark offers the last
-    micro-batch again, and it is skipped if its transaction had been committed. Progress is kept in the store,
-    so starting the flow on the same store resumes it. A flow must be the only writer of its store.
+    The transaction is labelled with the number of its micro-batch. After a crash Spark offers the last one
+    again, and it is skipped if it had been committed. Progress and state are kept in the store, so starting the
+    flow on the same store resumes it. A flow must be the only writer of its store.
     """
 
     name: str
-    stream: DataFrame
-    step: Callable[[Transaction, DataFrame], None]
-    output_mode: str = "append"
+    streams: Mapping[str, DataFrame]
+    step: Callable[..., object]
 
     def start(self, store: Store, every: str | None = None) -> StreamingQuery:
         """Look for input at intervals such as ``"1 minute"``, or by default take what is there and end."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.stream.writeStream.outputMode(self.output_mode)
+        packed = union_all(rows.select(F.struct("*").alias(key)) for key, rows in self.streams.items())
+        writer = (
+            packed.writeStream.outputMode("update")
             .foreachBatch(lambda batch, batch_no: self._apply(store, batch, batch_no))
             .option("checkpointLocation", store.folder.path(f"_progress/{self.name}"))
             .trigger(**trigger)
-            .start()
         )
+        with _state_on_disk(packed.sparkSession):
+            return writer.start()
 
     def catch_up(self, store: Store) -> Store:
         """Process all the input that has arrived so far."""
@@ -43,14 +52,24 @@ class Flow:
 
     def _apply(self, store: Store, batch: DataFrame, batch_no: int) -> None:
         label = f"{self.name} micro-batch {batch_no}"
+        # Spark's state advances as the rows are consumed, which must happen once, and also for a repeat.
         if store.has_committed(label):
-            # Spark brings its own state up to date only if the rows are consumed.
             batch.write.save(format="noop", mode="append")
             return
         with scratch_scope(), store.transaction(label) as transaction:
-            self.step(transaction, batch)
+            packed = materialize(batch) if len(self.streams) > 1 else batch
+            parts = {key: packed.where(F.col(key).isNotNull()).select(f"{key}.*") for key in self.streams}
+            self.step(transaction, **parts)
 
 
-def of_dataset(batch: DataFrame, dataset: str, columns: list[str]) -> DataFrame:
-    """The rows and columns of one dataset in a micro-batch of stacked streams."""
-    return batch.where(F.col("dataset") == dataset).select(*columns)
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have queries started in the block keep their state in RocksDB, unless the session names a provider."""
+    if spark.conf.get(_STATE_PROVIDER, None):
+        yield
+        return
+    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_PROVIDER)

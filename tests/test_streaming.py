@@ -33,7 +33,15 @@ def test_admission_and_quarantine(in_portions, store, tmp_path):
     for admitted in in_portions(jobs.stream_admit_debts, "raw_debts"):
         assert_same(admitted, specified(tmp_path, "stream_admit_debts"))
     quarantined = specified(tmp_path, "quarantine_debts").drop_columns("id_occurrences")
-    assert_same(store[admission.QUARANTINED_DEBTS].drop("is_repeated"), quarantined)
+    assert_same(store[admission.QUARANTINED_DEBTS], quarantined)
+
+
+def test_one_run_may_take_many_micro_batches(spark, as_if_large, store, awkward_dir):
+    admission.admit_debts(stream_table(spark, awkward_dir, "raw_debts", bytes_per_trigger=1)).catch_up(store)
+    assert len(store.writes(admission.ADMITTED_DEBTS)) == 3
+    assert_same(store[admission.ADMITTED_DEBTS].drop("is_valid"), specified(awkward_dir, "admit_records"))
+    quarantined = specified(awkward_dir, "quarantine_debts").drop_columns("id_occurrences")
+    assert_same(store[admission.QUARANTINED_DEBTS], quarantined)
 
 
 def test_summary_after_each_portion(in_portions, store, tmp_path):
@@ -98,8 +106,8 @@ def test_a_crash_before_or_after_the_commit_loses_and_doubles_nothing(spark, sto
     add_file(tmp_path, "raw_debts", golden.DEBTS)
     flow = admission.admit_debts(stream_table(spark, str(tmp_path), "raw_debts"))
 
-    def write_and_crash(transaction, batch):
-        flow.step(transaction, batch)
+    def write_and_crash(transaction, **parts):
+        flow.step(transaction, **parts)
         raise OSError("crash made up for the test")
 
     with pytest.raises(StreamingQueryException):
@@ -110,6 +118,7 @@ def test_a_crash_before_or_after_the_commit_loses_and_doubles_nothing(spark, sto
     # Without its own record of the micro-batch, Spark takes it for unfinished and offers it again.
     for record in Path(store.root).glob("_progress/*/commits/*"):
         record.unlink()
+    add_file(tmp_path, "raw_debts", [debt("D1", "P2")])
     resumed = flow.catch_up(Store(spark, store.root))
     assert_same(resumed[admission.ADMITTED_DEBTS].drop("is_valid"), specified(tmp_path, "admit_records"))
-    assert resumed[admission.QUARANTINED_DEBTS].count() == 7
+    assert resumed[admission.QUARANTINED_DEBTS].count() == 9

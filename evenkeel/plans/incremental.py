@@ -14,11 +14,14 @@ from evenkeel.plans import indicators, staging
 from evenkeel.plans.layers import floor_of_build, register_views
 from evenkeel.schema import CASE_KEY, DEBT_FIELDS, PROVENANCE
 from evenkeel.session import concurrently
-from evenkeel.storage.scratch import materialize
+from evenkeel.storage.scratch import materialize, scratch_scope
 from evenkeel.storage.store import Store, Transaction
 
 log = logging.getLogger(__name__)
 
+# The cases that a merge changed; the table has one version for each merge.
+CASE_CHANGES = "case_changes"
+
 # The indicators that a change reports, and what they are called there after ``old_`` or ``new_``.
 _REPORTED = {"total_debt": "total_debt", "current_installment": "installment", "band": "band"}
 
@@ -34,15 +37,18 @@ def merge_debts(store: Store, raw_debts: DataFrame) -> DataFrame:
     label = f"merge of {fingerprint(raw_debts, DEBT_FIELDS + PROVENANCE)} into build {len(store.writes('stage_forms'))}"
     if store.has_committed(label):
         log.info("this batch has been merged before")
-        nobody = store["person_month"].limit(0)
-        return changed_cases(nobody, nobody)
-    with store.transaction(label) as transaction:
+        return store[CASE_CHANGES].limit(0)
+    with scratch_scope(), store.transaction(label) as transaction:
         people = _merge_records(transaction, staging.clean_debts(use_all_cores(raw_debts)))
         before = transaction.read("person_month", keys=people)
         after = _refresh_people(transaction, people, floor)
-        _refresh_summary(transaction, before.unionByName(after))
+        concurrently(
+            store.spark,
+            partial(_refresh_summary, transaction, before.unionByName(after)),
+            partial(transaction.overwrite, CASE_CHANGES, changed_cases(before, after)),
+        )
     register_views(store)
-    return changed_cases(before, after)
+    return store[CASE_CHANGES]
 
 
 def changed_cases(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -15,9 +15,8 @@ PERCENTILES = (10, 25, 50, 75, 90, 99)
 _HLL_PRECISION = 14
 # Percentiles are off by at most one rank in this many.
 _QUANTILE_ACCURACY = 1000
-# Counters kept for each value that could be reported; the counts are then off by under 0.1% of the rows.
-_COUNTERS_PER_VALUE = 15
-_MERGE_LOTS = 1000
+# Counters kept for each value that could reach the share; counts are then off by under a sixth of the share.
+_COUNTERS_PER_VALUE = 32
 
 
 def people_sketches(shares: DataFrame) -> DataFrame:
@@ -50,28 +49,21 @@ def estimate_percentiles(
 
 
 def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
-    """The non-empty values of each text column that hold an outsize share of the rows, in one pass.
+    """The non-empty values of each text column that hold an outsize share of the rows.
 
-    Every value with at least ``share`` of the rows is reported, and none with under half of that.
+    Every value with at least ``share`` of the rows is reported, and none with under half of that. Each input
+    split is reduced to a frequent-items sketch, and only the items in those sketches are shuffled and summed.
     """
-    threshold = 0.75 * share
-    reported = ceil(1 / threshold)
-    counters = F.lit(reported * _COUNTERS_PER_VALUE)
-
-    def sketch(name: str) -> Column:
-        return F.call_function("approx_top_k_accumulate", F.nullif(name, F.lit("")), counters).alias(name)
+    counters = F.lit(ceil(_COUNTERS_PER_VALUE / share))
 
     def frequent(name: str) -> Column:
-        merged = F.call_function("approx_top_k_combine", F.col(name), counters)
-        return F.call_function("approx_top_k_estimate", merged, F.lit(reported)).alias(name)
-
-    # Merging in two levels keeps the sketches of all the input splits from meeting in one task.
-    lots = rows.withColumn("lot", F.spark_partition_id() % _MERGE_LOTS)
-    sketches = lots.groupBy("lot").agg(F.count("*").alias("rows"), *map(sketch, columns))
-    overall = sketches.agg(F.sum("rows").alias("rows"), *map(frequent, columns))
-    by_column = overall.unpivot("rows", list(columns), "column_name", "items")
+        return F.call_function("approx_top_k", F.nullif(name, F.lit("")), counters, counters).alias(name)
+
+    per_split = rows.withColumn("split", F.spark_partition_id()).groupBy("split").agg(*map(frequent, columns))
     return (
-        by_column.select("column_name", "rows", F.inline("items"))
-        .where(F.col("item").isNotNull() & (F.col("count") >= F.col("rows") * threshold))
-        .selectExpr("column_name", "item as key_value", "count as rows_estimate")
+        per_split.unpivot([], list(columns), "column_name", "items")
+        .select("column_name", F.inline("items"))
+        .groupBy("column_name", F.col("item").alias("key_value"))
+        .agg(F.sum("count").alias("rows_estimate"))
+        .where(F.col("key_value").isNotNull() & (F.col("rows_estimate") >= 0.75 * share * rows.count()))
     )

@@ -39,7 +39,7 @@ def test_percentiles(spark, data_dir):
         assert first - slack <= pct * cases / 100 <= last + slack
 
 
-def test_heavy_keys(spark, data_dir):
+def test_heavy_keys(spark, as_if_large, data_dir):
     debts = records(specified(data_dir, "clean_debts"))
     exact = Counter((name, row[name]) for row in debts for name in ("debt_id", "person_id", "creditor") if row[name])
     found = {row[:2]: row[2] for row in rows(jobs.approx_heavy_keys(spark, data_dir))}

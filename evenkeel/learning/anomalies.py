@@ -13,13 +13,16 @@ from evenkeel.functions.text import name_skeleton
 from evenkeel.operators.joins import balanced_join
 from evenkeel.operators.ordered import running_totals
 from evenkeel.schema import DEBT_FIELDS
-from evenkeel.storage.scratch import materialize, materialize_all
+from evenkeel.storage.scratch import materialize
 
 # The least spread assumed for each trait, so that a creditor with uniform terms does not flag every cent.
 _LEAST_SPREAD = {"balance": 0.1, "installment": 0.1, "term": 0.1, "interest": 0.01}
 # The number of debts at which a creditor's own norm counts as much as that of its type.
 _DEBTS_FOR_EQUAL_WEIGHT = 20
 _QUARTILES_PER_DEVIATION = 1.349
+_BINS_PER_LEAST_SPREAD = 5
+
+_CREDITOR = ["creditor_key", "creditor_type"]
 
 
 def _traits() -> dict[str, Column]:
@@ -34,27 +37,51 @@ def _traits() -> dict[str, Column]:
     }
 
 
-def _norms(debts: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+def _histograms(debts: DataFrame) -> DataFrame:
+    """Debts per creditor, trait and narrow bin. The range of money and terms bounds the number of bins."""
+
+    def binned(trait: str) -> Column:
+        width = _LEAST_SPREAD[trait] / _BINS_PER_LEAST_SPREAD
+        return (F.rint(F.col("traits")[trait] / width) * width).alias(trait)
+
+    values = debts.unpivot(_CREDITOR, [binned(trait) for trait in _LEAST_SPREAD], "trait", "value")
+    return values.dropna(subset="value").groupBy(*_CREDITOR, "trait", "value").agg(F.count("*").alias("debts"))
+
+
+def _norms(histograms: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     """Per ``key``, a struct ``name`` with the ``centre``, ``spread`` and ``debts`` of each trait."""
 
     def norm(trait: str) -> Column:
-        value = F.col("traits")[trait]
-        quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], 1000)
+        debts = F.when(F.col("trait") == trait, F.col("debts")).otherwise(0)
+        quartiles = F.percentile("value", [0.25, 0.5, 0.75], debts)
         spread = (quartiles[2] - quartiles[0]) / _QUARTILES_PER_DEVIATION
-        return F.struct(quartiles[1].alias("centre"), spread.alias("spread"), F.count(value).alias("debts"))
+        return F.struct(quartiles[1].alias("centre"), spread.alias("spread"), F.sum(debts).alias("debts")).alias(trait)
 
-    return debts.groupBy(*key).agg(F.struct(*(norm(trait).alias(trait) for trait in _LEAST_SPREAD)).alias(name))
+    return histograms.groupBy(*key).agg(F.struct(*map(norm, _LEAST_SPREAD)).alias(name))
 
 
-def _deviation(trait: str) -> Column:
-    own, general = F.col("creditor_norm")[trait], F.col("type_norm")[trait]
-    trust = own["debts"] / (own["debts"] + _DEBTS_FOR_EQUAL_WEIGHT)
+def _blended_norms(debts: DataFrame) -> DataFrame:
+    """Each creditor's ``norm``: its own, drawn towards that of its type the fewer debts it has."""
+    histograms = materialize(_histograms(debts))
+    # One row for each approved creditor type.
+    type_norms = F.broadcast(_norms(histograms, ["creditor_type"], "general"))
 
-    def blended(part: str) -> Column:
-        return general[part] + F.coalesce(trust * (own[part] - general[part]), F.lit(0.0))
+    def blended(trait: str) -> Column:
+        own, general = F.col("own")[trait], F.col("general")[trait]
+        trust = own["debts"] / (own["debts"] + _DEBTS_FOR_EQUAL_WEIGHT)
+        centre, spread = (
+            general[part] + F.coalesce(trust * (own[part] - general[part]), F.lit(0.0)) for part in ("centre", "spread")
+        )
+        spread = F.greatest(spread, F.lit(_LEAST_SPREAD[trait]))
+        return F.struct(centre.alias("centre"), spread.alias("spread")).alias(trait)
 
-    spread = F.greatest(blended("spread"), F.lit(_LEAST_SPREAD[trait]))
-    return F.coalesce((F.col("traits")[trait] - blended("centre")) / spread, F.lit(0.0))
+    both = _norms(histograms, _CREDITOR, "own").join(type_norms, "creditor_type")
+    return both.select(*_CREDITOR, F.struct(*map(blended, _LEAST_SPREAD)).alias("norm"))
+
+
+def _deviation(trait: str) -> Column:
+    norm = F.col("norm")[trait]
+    return F.coalesce((F.col("traits")[trait] - norm["centre"]) / norm["spread"], F.lit(0.0)).alias(f"{trait}_off")
 
 
 def rank_anomalies(admitted_debts: DataFrame) -> DataFrame:
@@ -66,14 +93,8 @@ def rank_anomalies(admitted_debts: DataFrame) -> DataFrame:
     traits = F.struct(*(value.alias(trait) for trait, value in _traits().items()))
     creditor_key = F.coalesce(name_skeleton("creditor"), F.lit(""))
     debts = materialize(admitted_debts.select(*DEBT_FIELDS, creditor_key.alias("creditor_key"), traits.alias("traits")))
-
-    creditor = ["creditor_key", "creditor_type"]
-    # The norms are estimates that vary with the order of merging; stored, they hold still for the ranking.
-    creditor_norms, type_norms = materialize_all(
-        _norms(debts, creditor, "creditor_norm"), _norms(debts, ["creditor_type"], "type_norm")
-    )
-    compared = balanced_join(balanced_join(debts, creditor_norms, creditor), type_norms, ["creditor_type"], like=debts)
-    deviations = compared.select(*DEBT_FIELDS, *(_deviation(trait).alias(f"{trait}_off") for trait in _LEAST_SPREAD))
+    compared = balanced_join(debts, _blended_norms(debts), _CREDITOR)
+    deviations = compared.select(*DEBT_FIELDS, *map(_deviation, _LEAST_SPREAD))
 
     off = {trait: F.col(f"{trait}_off") for trait in _LEAST_SPREAD}
     furthest = F.greatest(*(F.struct(F.abs(z), F.lit(trait).alias("trait"), z.alias("z")) for trait, z in off.items()))

@@ -143,7 +143,7 @@ def register_views(store: Store) -> None:
 
 def record_checks(store: Store, checks: Sequence[Check] = SUITE) -> dict[str, int]:
     """Run checks on the stored layers, keep all results, and return the violations by failed check."""
-    results = run_checks(store.spark, stored_layers(store), checks).take(len(checks))
+    results = run_checks(store.spark, store, checks).collect()
     build_no = len(store.writes("stage_debts"))
     rows = [(build_no, *result) for result in results]
     store.append(CHECK_RESULTS, small_table(store.spark, rows, _CHECK_RESULTS_SCHEMA).coalesce(1))

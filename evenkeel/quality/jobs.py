@@ -27,7 +27,7 @@ def quality_suite(
     """Build the layers and report the violations of each of the sixteen declared checks."""
     store = Store(spark, store_dir)
     layers.build_layers(store, *read_raw(spark, data_dir), floor)
-    return run_checks(spark, layers.stored_layers(store))
+    return run_checks(spark, store)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from evenkeel.policy import BANDS, CREDITOR_TYPES, DEPARTMENTS
 from evenkeel.quality import rules
 from evenkeel.quality.conversions import failing_cases
 from evenkeel.session import small_table
+from evenkeel.storage.store import Tables
 
-Layers = Mapping[str, DataFrame]
+Layers = Mapping[str, DataFrame] | Tables
 
 
 @dataclass(frozen=True)

@@ -19,6 +19,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all the files under a folder."""
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
         try:

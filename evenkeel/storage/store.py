@@ -16,6 +16,7 @@ import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from itertools import count
 from threading import Lock
 from uuid import uuid4
@@ -25,14 +26,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenkeel.operators.joins import balanced_join, matching
+from evenkeel.session import concurrently
 from evenkeel.storage.folder import ClaimedFolder, Folder
 from evenkeel.storage.scratch import shared_folder
 from evenkeel.storage.versions import APPEND, OVERWRITE, Commit, History, UnknownVersion, instant
 
 MERGE = "merge"
 
-# After this many merges a table is written out anew, which bounds the keys that readers must reconcile.
-MERGES_BETWEEN_REWRITES = 16
+# Merges leave keys that readers must reconcile, so now and then a table is written out anew. Between these
+# numbers of merges, that is when they have written as much as it held, which keeps the cost per byte constant.
+MIN_MERGES_BEFORE_REWRITE = 16
+MAX_MERGES_BEFORE_REWRITE = 1000
 
 # Options under which any text survives being written and read back.
 _FORMAT_OPTIONS = {
@@ -66,6 +70,7 @@ class Write:
     key: Sequence[str] = ()
     shows: tuple[str, int] | None = None
     label: str | None = None
+    size_bytes: int = 0
     committed_micros: int = 0
 
 
@@ -167,9 +172,7 @@ class Transaction(Tables):
         self, table: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> None:
         """Start a version that holds only ``rows``."""
-        write = Write(table, next(self._ids), OVERWRITE, rows.schema.jsonValue(), file_format)
-        self._save(write, "rows", rows, partition_by)
-        self._writes.append(write)
+        self._record(Write(table, next(self._ids), OVERWRITE, rows.schema.jsonValue(), file_format), rows, partition_by)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows``, which must have the table's columns, and return them as stored."""
@@ -200,22 +203,29 @@ class Transaction(Tables):
     def _merge(self, table: str, rows: DataFrame, key: list[str], replacing: DataFrame | None) -> DataFrame:
         if table not in self:
             return self.append(table, rows)
-        earlier = [write for write in self._live_writes(table, None) if write.mode == MERGE]
-        if earlier and earlier[0].key != key:
-            raise ValueError(f"{table} is merged by {earlier[0].key}, not by {key}")
-        if len(earlier) >= MERGES_BETWEEN_REWRITES:
+        base, *later = self._live_writes(table, None)
+        if any(write.mode == MERGE and write.key != key for write in later):
+            raise ValueError(f"{table} has been merged by other columns than {key}")
+        has_doubled = sum(write.size_bytes for write in later) >= base.size_bytes
+        if len(later) >= MAX_MERGES_BEFORE_REWRITE or (has_doubled and len(later) >= MIN_MERGES_BEFORE_REWRITE):
             self.overwrite(table, self[table])
         write = Write(table, next(self._ids), MERGE, rows.schema.jsonValue(), key=key)
-        stored = self._extend(write, rows)
-        self._save(write, "replaced", stored.select(*key) if replacing is None else replacing)
+        add_rows, save_keys = partial(self._extend, write, rows), partial(self._save, write, "replaced")
+        if replacing is not None:
+            return concurrently(self.spark, add_rows, partial(save_keys, replacing))[0]
+        stored = add_rows()
+        save_keys(stored.select(*key))
         return stored
 
     def _extend(self, write: Write, rows: DataFrame) -> DataFrame:
         self._require_same_columns(write.table, rows)
-        self._save(write, "rows", rows)
-        self._writes.append(write)
+        self._record(write, rows)
         return self._scan([write], "rows", rows.schema).drop("commit_id")
 
+    def _record(self, write: Write, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        self._save(write, "rows", rows, partition_by)
+        self._writes.append(replace(write, size_bytes=self.folder.size(_folder_name(write, "rows"))))
+
     def _save(self, write: Write, kind: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         folder = self.folder.claim(_folder_name(write, kind))
         self._claimed.append(folder)

@@ -1,11 +1,12 @@
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from evenkeel.session import small_table
 from evenkeel.storage import store as store_module
-from evenkeel.storage.scratch import materialize, scratch_scope
+from evenkeel.storage.scratch import materialize, scratch_scope, shared_folder
 from evenkeel.storage.store import Store
 from evenkeel.storage.versions import UnknownVersion
 from tests.support import rows
@@ -63,7 +64,7 @@ def test_the_second_of_two_simultaneous_writers_is_turned_away(spark, store, pai
 
 
 def test_merges_insert_update_and_delete_across_rewrites(store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MERGES_BETWEEN_REWRITES", 2)
+    monkeypatch.setattr(store_module, "MAX_MERGES_BEFORE_REWRITE", 2)
     store.overwrite("t", pairs(("a", "1"), ("a", "2"), ("b", "1"), (None, "1"), ("kept", "1")))
     with store.transaction() as transaction:
         transaction.merge("t", pairs(("a", "3"), ("c", "1")), pairs(("a", ""), ("b", "")).select("key"))
@@ -74,6 +75,16 @@ def test_merges_insert_update_and_delete_across_rewrites(store, pairs, monkeypat
     assert [write.mode for write in store.writes("t")] == ["overwrite", "merge", "merge", "overwrite", "merge"]
 
 
+def test_a_table_is_rewritten_only_once_merges_have_doubled_it(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MIN_MERGES_BEFORE_REWRITE", 1)
+    store.overwrite("t", spark.range(100_000))
+    with store.transaction() as transaction:
+        for size in (1, 1, 200_000, 1):
+            transaction.upsert("t", spark.range(size), ["id"])
+    assert [write.mode for write in store.writes("t")] == ["overwrite", *["merge"] * 3, "overwrite", "merge"]
+    assert store["t"].count() == 200_000
+
+
 def test_a_link_keeps_showing_its_version(store, pairs):
     store.overwrite("t", pairs(("a", "1")))
     with store.transaction() as transaction:
@@ -91,6 +102,12 @@ def test_exported_text_survives(store, pairs, file_format):
     assert list(Path(store.location("t")).glob(f"key=k/*.{file_format}"))
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    session = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+
+
 def test_scratch_tables_end_with_their_scope(pairs):
     with scratch_scope():
         [file] = materialize(pairs(("a", "1"))).inputFiles()

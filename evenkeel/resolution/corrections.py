@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.text import clean_id
 from evenkeel.plans import staging
 from evenkeel.policy import DUPLICATE_DEBT_ID
-from evenkeel.schema import DEBT_FIELDS, MONEY
+from evenkeel.schema import DEBT_FIELDS, MONEY, PROVENANCE
 from evenkeel.session import concurrently
 from evenkeel.storage.scratch import materialize
 from evenkeel.storage.store import Store
@@ -52,8 +52,9 @@ def apply_corrections(store: Store, raw_debts: DataFrame, corrections: DataFrame
             added = {"correction_id": F.lit(None).cast("long"), "target_id": clean_id("debt_id")}
             steps.append(partial(transaction.overwrite, CORRECTED_DEBTS, raw_debts.withColumns(added)))
         winners, *_ = concurrently(store.spark, *steps)
-        replacements = winners.where(F.col("change_kind") == REPLACE).to(transaction.schema(CORRECTED_DEBTS))
-        transaction.merge(CORRECTED_DEBTS, replacements, winners.select("target_id"))
+        replacements = winners.where(F.col("change_kind") == REPLACE).drop("change_kind", "sent_at")
+        no_provenance = dict.fromkeys(PROVENANCE, F.lit(None).cast("string"))
+        transaction.merge(CORRECTED_DEBTS, replacements.withColumns(no_provenance), winners.select("target_id"))
     return store[CORRECTED_DEBTS].drop("target_id")
 
 

@@ -22,7 +22,8 @@ DEFAULT_SETTINGS = {
     # The rows compress well and are costly to work on, so even a few megabytes are worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "1m",
-    # A build generates more classes than the default cache holds, and many expressions to trace.
+    # A build runs many short queries, so the time spent declaring and compiling them counts.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

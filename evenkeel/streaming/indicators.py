@@ -1,7 +1,7 @@
 """Flows that bring forms and debts together: the summary, capacity alerts and missing forms.
 
 A late record can take back an earlier result, which stream-to-stream joins and chained streaming
-aggregates cannot express. So each micro-batch recomputes just the people it concerns, from stored tables.
+aggregates cannot express. So each micro-batch recomputes just the people it concerns.
 """
 
 from datetime import timedelta

@@ -95,7 +95,7 @@ def summary_by_version(forms: History, debts: History, floor: Decimal = SUBSISTE
     for commit in debts.commits:
         if known := [form.version_no for form in forms.commits if form.committed_at <= commit.committed_at]:
             forms_version[commit.version_no] = max(known)
-    valid_forms = replace(forms, rows=staging.stage_forms(forms.rows).where("is_valid"))
+    valid_forms = replace(forms, rows=staging.admit_forms(staging.stage_forms(forms.rows)))
     portfolio = Portfolio(
         valid_forms.snapshots("debts_version", forms_version),
         _admitted_in(debts, "debts_version", {no: no for no in forms_version}),

@@ -45,6 +45,11 @@ def quarantine_debts(spark: SparkSession, data_dir: str, *, store_dir: str | Non
     return Store(spark, store_dir).overwrite("quarantine_debts", staging.quarantine_debts(stage_debts(spark, data_dir)))
 
 
+def admit_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forms that count, whether or not the person has debts: all that are valid, repeated ones too."""
+    return staging.admit_forms(stage_forms(spark, data_dir))
+
+
 def admit_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The debts that count: those that are valid and the only record with their ID."""
     return staging.admit_debts(staging.clean_debts(read_table(spark, data_dir, "raw_debts")))

@@ -48,7 +48,7 @@ class Portfolio:
         cls, raw_forms: DataFrame, raw_debts: DataFrame, floor: Decimal = SUBSISTENCE_FLOOR
     ) -> "Portfolio":
         forms, debts = staging.stage_forms(raw_forms), staging.clean_debts(raw_debts)
-        return cls(forms.where("is_valid"), staging.admit_debts(debts), floor, unfiltered=(debts, forms))
+        return cls(staging.admit_forms(forms), staging.admit_debts(debts), floor, unfiltered=(debts, forms))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, floor: Decimal = SUBSISTENCE_FLOOR) -> "Portfolio":

@@ -58,10 +58,21 @@ def debt_requirements() -> dict[str, Column]:
 
 
 def _meets_all(requirements: Mapping[str, Column]) -> Column:
-    met = F.coalesce(reduce(and_, requirements.values()), F.lit(False))
-    # The second term is always true. It keeps a filter on the flag from being pushed below the conversions,
-    # where it could not prune the scan and would make every amount be parsed twice.
-    return met & (F.spark_partition_id() >= 0)
+    return F.coalesce(reduce(and_, requirements.values()), F.lit(False))
+
+
+def _keep(staged: DataFrame, condition: Column) -> DataFrame:
+    """Filter by emitting each row once or not at all.
+
+    Spark would push a plain filter below the conversions, where it prunes nothing and has every amount parsed
+    twice. This one stays in place, and still lets filters on other columns through to the scan.
+    """
+    return staged.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
+def valid_records(staged: DataFrame) -> DataFrame:
+    """The staged forms or cleaned debts that are valid."""
+    return _keep(staged, F.col("is_valid"))
 
 
 def _first_unmet(requirements: Mapping[str, Column]) -> Column:
@@ -133,7 +144,7 @@ def tally_defects(staged: DataFrame, requirements: Mapping[str, Column]) -> Data
 
 def quarantine_forms(staged_forms: DataFrame) -> DataFrame:
     """The invalid forms, each with its first ``reason``."""
-    return staged_forms.where(~F.col("is_valid")).withColumn("reason", form_reason())
+    return _keep(staged_forms, ~F.col("is_valid")).withColumn("reason", form_reason())
 
 
 def quarantine_debts(staged_debts: DataFrame) -> DataFrame:
@@ -144,8 +155,8 @@ def quarantine_debts(staged_debts: DataFrame) -> DataFrame:
 def one_per_id(debts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Reduce cleaned debts to one row per non-null ID, with ``id_occurrences``, in a single shuffle.
 
-    The other columns are those of any one of its records; in a stream, of one from the earliest
-    micro-batch. IDs are counted separately for each value of the ``within`` columns.
+    The other columns are meaningful only where the ID occurs once. IDs are counted separately for each value of
+    the ``within`` columns.
     """
     key = [*within, "debt_id"]
     carried = [F.first(name).alias(name) for name in debts.columns if name not in key]
@@ -153,6 +164,11 @@ def one_per_id(debts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return identified.groupBy(*key).agg(*carried, F.count("*").alias("id_occurrences"))
 
 
+def admit_forms(staged_forms: DataFrame) -> DataFrame:
+    """The forms that count: all valid ones. Unlike a debt, a form is never rejected for repeating."""
+    return valid_records(staged_forms).drop("is_valid")
+
+
 def admit_debts(debts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The admitted ones among cleaned debts; cheaper than staging when the rejected rows are not needed."""
     return one_per_id(debts, within).where(is_admitted()).drop("id_occurrences", "is_valid")

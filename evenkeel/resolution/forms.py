@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.finance import payment_capacity
 from evenkeel.functions.text import reversed_order
+from evenkeel.plans.staging import valid_records
 from evenkeel.policy import SUBSISTENCE_FLOOR
 from evenkeel.schema import FORM_FIELDS
 
@@ -20,7 +21,7 @@ def choose_current(staged_forms: DataFrame) -> DataFrame:
     precedence = ["ref_month", "captured_at", -F.col("net_income"), "basic_expense", reversed_order("department")]
     others = staged_forms.drop("person_id", "ref_month", "captured_at", "basic_expense").columns
     return (
-        staged_forms.where("is_valid")
+        valid_records(staged_forms)
         .groupBy("person_id")
         .agg(F.max(F.struct(*precedence, *others)).alias("form"), F.count("*").alias("valid_forms"))
         .select("person_id", "form.*", "valid_forms")

@@ -106,7 +106,7 @@ def missing_forms(raw_forms: DataFrame, raw_debts: DataFrame, grace: timedelta =
     """
 
     def timed(records: DataFrame, time_column: str, *columns: str) -> DataFrame:
-        valid = records.where("is_valid").select(*columns, parse_instant("captured_at").alias(time_column))
+        valid = staging.valid_records(records).select(*columns, parse_instant("captured_at").alias(time_column))
         return valid.dropna(subset=time_column)
 
     forms = timed(staging.stage_forms(raw_forms), "first_form_at", "person_id")

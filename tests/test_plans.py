@@ -5,7 +5,9 @@ import re
 import pytest
 
 from evenkeel.catalog import all_jobs
+from evenkeel.history.movements import change_history
 from evenkeel.session import small_table
+from evenkeel.sources.tables import read_history
 from tests.support import settings
 
 JOBS = all_jobs()
@@ -40,8 +42,19 @@ def test_top_rows_are_picked_before_the_shuffle(spark, small_dir, plan_of, job):
     assert re.search("WindowGroupLimit .* Partial", plan_of(JOBS[job](spark, small_dir)))
 
 
-def test_a_snapshot_is_selected_in_the_scan(spark, small_dir, plan_of):
-    assert "In(commit_id" in plan_of(JOBS["read_snapshot"](spark, small_dir))
+@pytest.mark.parametrize("job", ["read_snapshot", "balance_roll_forward", "summary_by_version"])
+def test_snapshots_are_selected_in_the_scan(spark, small_dir, plan_of, job):
+    scans = re.findall("PushedFilters: .*", plan_of(JOBS[job](spark, small_dir)))
+    assert scans and all("In(commit_id" in scan for scan in scans)
+
+
+def test_the_change_history_reads_only_complete_captures(spark, small_dir, plan_of):
+    assert "In(commit_id" in plan_of(change_history(read_history(spark, small_dir, "debts")))
+
+
+@pytest.mark.parametrize("job", ["stage_forms", "stage_debts", "admit_forms"])
+def test_a_filter_on_provenance_reaches_the_scan(spark, small_dir, plan_of, job):
+    assert "EqualTo(batch,lote_01)" in plan_of(JOBS[job](spark, small_dir).where("batch = 'lote_01'"))
 
 
 def test_each_file_is_parsed_once(spark, small_dir, plan_of):

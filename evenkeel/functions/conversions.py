@@ -20,9 +20,13 @@ _UP_TO_CENTS = r"\A[+-]?(?=\.?[0-9])0*+[0-9]{0,16}+(?:\z|\.[0-9]{0,2}+(?=[0-9]*+
 _BEYOND_CENTS = r"\.[0-9]{2}0*+[1-9]"
 _INTEGER = r"\A[+-]?(?=[0-9])0*+[0-9]{0,10}+\z"
 _INSTANT = (
-    r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:[T ]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:\.[0-9]+)?)?(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?\z"
+    r"\A(?<year>[0-9]{4})(?<dash>-?)"
+    r"(?:(?<month>[0-9]{2})\k<dash>(?<day>[0-9]{2})|W(?<week>[0-9]{2})\k<dash>(?<weekday>[1-7])|(?<ordinal>[0-9]{3}))"
+    r"(?:[Tt ](?<hour>[0-9]{2})(?::?(?<minute>[0-5][0-9])(?::?(?<second>[0-5][0-9]))?)?(?:[.,](?<fraction>[0-9]+))?"
+    r"(?:[Zz]|(?<sign>[+-])(?<zoneHour>[01][0-9]|2[0-3])(?::?(?<zoneMinute>[0-5][0-9]))?)?)?\z"
 )
+_INSTANT_PARTS = re.findall(r"\(\?<(\w+)>", _INSTANT)
+_SECOND, _MINUTE, _HOUR, _DAY = (seconds * 10**6 for seconds in (1, 60, 3600, 86_400))
 _FULL_INSTANT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?[+-][0-9]{2}:[0-9]{2}\z"
 
 
@@ -68,11 +72,37 @@ def parse_integer(text: Column | str) -> Column:
 
 
 def parse_instant(text: Column | str) -> Column:
-    """Read an ISO-8601 instant. Without an offset it is UTC, whatever the session's time zone."""
-    text = _column(text)
-
-    def part(group: int, default: str) -> Column:
-        return F.coalesce(F.nullif(F.regexp_extract(text, _INSTANT, group), F.lit("")), F.lit(default))
+    """Read an ISO-8601 instant. Without an offset it is UTC, whatever the session's time zone.
 
-    completed = F.concat(text.substr(1, 10), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
-    return F.when(text.rlike(_FULL_INSTANT), text).when(text.rlike(_INSTANT), completed).try_cast("timestamp")
+    The date may be a calendar, week or ordinal date, with or without separators. The time is optional, may stop at
+    the hour or minute, and may give its last part a fraction after a point or a comma.
+    """
+    text = _column(text)
+    usual = F.when(text.rlike(_FULL_INSTANT), text).try_cast("timestamp")
+    return F.coalesce(usual, F.when(text.rlike(_INSTANT), _assemble_instant(text)))
+
+
+def _assemble_instant(text: Column) -> Column:
+    def part(name: str) -> Column:
+        return F.regexp_extract(text, _INSTANT, _INSTANT_PARTS.index(name) + 1)
+
+    def number(name: str) -> Column:
+        return F.concat(F.lit("0"), part(name)).cast("long")
+
+    def day_of_year(number_from_one: Column) -> Column:
+        return F.date_add(part("year").cast("date"), (number_from_one - 1).cast("int"))
+
+    # Week 1 is the one that holds 4 January.
+    by_week = day_of_year(7 * number("week") + number("weekday") - 4 - F.weekday(day_of_year(F.lit(4))))
+    by_ordinal = day_of_year(number("ordinal"))
+    day = F.coalesce(
+        F.concat_ws("-", part("year"), part("month"), part("day")).try_cast("date"),
+        F.when(F.weekofyear(by_week) == number("week"), by_week),
+        F.when(F.dayofyear(by_ordinal) == number("ordinal"), by_ordinal),
+    )
+    last_unit = F.when(part("second") != "", _SECOND).when(part("minute") != "", _MINUTE).otherwise(_HOUR)
+    fraction = F.concat(F.lit("0."), F.rpad(part("fraction"), 12, "0")).cast("decimal(12,12)")
+    time = number("hour") * _HOUR + number("minute") * _MINUTE + number("second") * _SECOND
+    time += (fraction * last_unit).cast("long")
+    zone = (number("zoneHour") * _HOUR + number("zoneMinute") * _MINUTE) * F.when(part("sign") == "-", -1).otherwise(1)
+    return F.when(time <= _DAY, F.timestamp_micros(F.unix_date(day) * _DAY + time - zone))

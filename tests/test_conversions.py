@@ -1,5 +1,5 @@
 import re
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -92,6 +92,26 @@ def test_instants_do_not_depend_on_the_session_time_zone(spark):
         check(spark, parse_instant, readable, ["", "now", "2026", "12:00:00", "2026-02-30T00:00:00Z"])
 
 
+def test_every_form_of_an_instant_is_read(spark):
+    day = datetime(2026, 8, 3, tzinfo=UTC)
+    seconds = {
+        "20260803T112233Z": 40_953,
+        "2026-08-03T11Z": 39_600,
+        "2026-08-03T11:22:33,5Z": 40_953.5,
+        "2026-08-03T11:22:33.2500009": 40_953.25,
+        "20260803T1122.5-0330": 40_950 + 12_600,
+        "2026-08-03T11,25+01": 40_500 - 3600,
+        "2026-08-02T24:00:00+00:00": 0,
+        "2026-W32-1": 0,
+        "2026W322T01": 90_000,
+        "2026-215T00:01": 60,
+        "2026215": 0,
+    }
+    readable = {text: day + timedelta(seconds=offset) for text, offset in seconds.items()}
+    unreadable = ["2026-0803", "2026-366", "2026-000", "2025-W53-1", "2026-W00-1", "20260803T24:01", "20260803T1160"]
+    check(spark, parse_instant, readable, unreadable)
+
+
 def test_text_is_folded_only_as_far_as_the_rules_say(spark):
     check(spark, clean_id, {" a B ": "a B", "\ta": "\ta"}, ["", "  "])
     check(spark, fold_name, {" educação ": "EDUCACAO", "Saùde": "SAÙDE", "Saúde\t": "SAUDE\t", " ": ""})

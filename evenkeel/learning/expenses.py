@@ -1,8 +1,8 @@
 """The basic expense that is usual for an income and a department.
 
 Expense is modelled as a power of income with a factor per department. The curve is fitted to the medians of
-narrow income brackets, which takes one pass over the people and ignores amounts that were misread by
-orders of magnitude.
+narrow income brackets, which takes one pass over the people. The medians withstand misread expenses, and a
+Cauchy loss withstands the brackets of incomes that were misread by orders of magnitude.
 """
 
 from dataclasses import dataclass
@@ -17,8 +17,10 @@ from evenkeel.storage.scratch import materialize
 
 # With amounts between a cent and 10^16, this gives fewer than 420 brackets for each department.
 _BRACKETS_PER_LOG_UNIT = 10
-# An income this many times above or below the median is taken for a slip and says nothing about expense.
-_IMPLAUSIBLE_RATIO = 20
+# A bracket whose log expense is this far off the curve counts half.
+_LOSS_SCALE = 0.2
+_REWEIGHTINGS = 30
+_LOG_OF_LARGEST_AMOUNT = float(np.log(1e16))
 _REVIEW_RATIO = 2
 
 
@@ -46,21 +48,25 @@ class ExpenseModel:
             return cls()
         department, _, people, income, expense = table[np.argsort(table[:, 3])].T
         typical = income[np.searchsorted(np.cumsum(people), people.sum() / 2)]
-        weight = np.sqrt(people) * (np.abs(income - typical) <= np.log(_IMPLAUSIBLE_RATIO))
 
         # Each department's deviation from the common level is held towards zero with one person's weight.
         groups = np.eye(len(DEPARTMENTS) + 1)
         design = np.column_stack([income - typical, np.ones_like(income), groups[department.astype(int)]])
         restraint = np.column_stack([np.zeros((len(groups), 2)), groups])
-        targets = np.concatenate([expense * weight, np.zeros(len(groups))])
-        elasticity, level, *deviations = np.linalg.lstsq(np.vstack([design * weight[:, None], restraint]), targets)[0]
+        # The first fit leans on the incomes near the median, and each later one on the brackets that fit.
+        residual = income - typical
+        for _ in range(_REWEIGHTINGS):
+            weight = np.sqrt(people / (1 + (residual / _LOSS_SCALE) ** 2))
+            targets = np.concatenate([expense * weight, np.zeros(len(groups))])
+            solution = np.linalg.lstsq(np.vstack([design * weight[:, None], restraint]), targets)[0]
+            residual = expense - design @ solution
+        elasticity, level, *deviations = solution
         return cls(float(typical), float(elasticity), tuple(float(level + shift) for shift in deviations))
 
     def expected_expense(self) -> Column:
         offset = F.log("net_income") - self.typical_log_income
-        trusted = F.when(F.abs(offset) <= float(np.log(_IMPLAUSIBLE_RATIO)), offset).otherwise(0.0)
-        level = F.lit(list(self.levels))[_department_no()]
-        return F.greatest(F.expm1(level + trusted * self.elasticity), F.lit(0.0))
+        log_expense = F.lit(list(self.levels))[_department_no()] + offset * self.elasticity
+        return F.expm1(F.least(F.greatest(log_expense, F.lit(0.0)), F.lit(_LOG_OF_LARGEST_AMOUNT)))
 
 
 def review_expenses(current_forms: DataFrame) -> tuple[DataFrame, dict[str, float]]:

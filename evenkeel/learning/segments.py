@@ -1,11 +1,10 @@
 """Segments of debtors, learnt by k-means from income, debt and burden together."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from evenkeel.schema import CASE_KEY
@@ -16,9 +15,6 @@ log = logging.getLogger(__name__)
 
 AXES = ("income_score", "debt_score", "burden_score")
 
-# Cases within a cube of this width, in standard deviations, enter the iterations as one weighted point.
-_CELL_WIDTH = 0.1
-
 
 def segment_debtors(cases: DataFrame, segments: int = 4, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """Each case with its segment and its distance from the centre, and each segment's size and centre.
@@ -28,10 +24,7 @@ def segment_debtors(cases: DataFrame, segments: int = 4, seed: int = 0) -> tuple
     logs = (F.log("net_income"), F.log("total_debt"), F.log1p("burden_pct"))
     points = _standardize(materialize(cases.select(*CASE_KEY, "band", *(v.alias(a) for v, a in zip(logs, AXES)))))
 
-    seeds = _find_centres(points, segments, seed)
-    distances = F.array(*(_distance(F.lit(centre)) for centre in seeds))
-    assigned = points.withColumn("nearest", F.array_position(distances, F.array_min(distances)))
-    means = assigned.groupBy("nearest").agg(F.count("*"), *map(F.avg, AXES)).take(segments)
+    assigned, means = _assign(points, _find_centres(points, segments, seed), segments)
     by_income = sorted(means, key=lambda mean: mean[2:])
     for no, (_, size, *centre) in enumerate(by_income, start=1):
         log.info("segment %d has %d cases around %s", no, size, dict(zip(AXES, centre)))
@@ -57,17 +50,30 @@ def _standardize(points: DataFrame) -> DataFrame:
     return points.withColumns(scaled)
 
 
-def _find_centres(points: DataFrame, segments: int, seed: int) -> Sequence[list[float]]:
-    """Run k-means on weighted grid cells, so that its many passes are not made over all the cases."""
-    cell = [F.floor(F.col(axis) / _CELL_WIDTH).alias(f"{axis}_cell") for axis in AXES]
-    cells = points.groupBy(*cell).agg(F.count("*").alias("weight"), F.array(*map(F.avg, AXES)).alias("mean"))
-    cells = materialize(cells.sortWithinPartitions(*cells.columns))
-    if cells.isEmpty():
+def _find_centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    if points.isEmpty():
         return [[0.0] * len(AXES)]
-    kmeans = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=50, tol=0.005)
-    model = kmeans.fit(cells.select("weight", array_to_vector("mean").alias("features")))
+    kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3)
+    model = kmeans.fit(points.select(array_to_vector(F.array(*AXES)).alias("features")))
     return [centre.tolist() for centre in model.clusterCenters()]
 
 
+def _assign(points: DataFrame, centres: list[list[float]], segments: int) -> tuple[DataFrame, list[Row]]:
+    """Give each point its ``nearest`` centre, and return the size and mean of each segment too.
+
+    While a segment is empty and some point lies off its centre, the furthest point becomes a centre.
+    """
+    while True:
+        distances = F.array(*(_distance(F.lit(centre)) for centre in centres))
+        assigned = points.withColumn("nearest", F.array_position(distances, F.array_min(distances)))
+        means = assigned.groupBy("nearest").agg(F.count("*"), *map(F.avg, AXES)).take(segments)
+        if len(means) in (0, segments):
+            return assigned, means
+        gap, *furthest = points.agg(F.max(F.struct(F.array_min(distances), *AXES))).first()[0]
+        if gap == 0:
+            return assigned, means
+        centres = [*(centres[mean.nearest - 1] for mean in means), furthest]
+
+
 def _distance(centre: Column) -> Column:
     return F.sqrt(sum((F.col(axis) - centre[no]) ** 2 for no, axis in enumerate(AXES)))

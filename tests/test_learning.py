@@ -7,12 +7,12 @@ from statistics import median
 import numpy as np
 import pytest
 
-from evenkeel.learning import jobs
+from evenkeel.learning import jobs, segments
 from evenkeel.learning.creditor_types import suggest_creditor_types
 from evenkeel.learning.holdout import MODEL_QUALITY
 from evenkeel.plans.staging import clean_debts
 from evenkeel.policy import CREDITOR_TYPES
-from tests.support import add_file, debt, records, rows, specified, table
+from tests.support import add_file, debt, form, records, rows, specified, table
 
 
 def reported(store) -> dict:
@@ -53,6 +53,28 @@ def test_expected_expense_beats_the_median(spark, medium_dir, store):
     assert reported(store)["median_error"] == pytest.approx(error, rel=0.02)
 
 
+def test_expected_expense_follows_any_income_and_withstands_misread_ones(spark, tmp_path):
+    incomes = [*range(2000, 8000, 20), 50_000, 100_000, 120_000, 1_000_000]
+    forms = [form(f"P{no}", str(income), str(income * 2 // 5)) for no, income in enumerate(incomes)]
+    misread = [form(f"M{no}", "3.50" if no % 2 else "350000", "1400") for no in range(30)]
+    add_file(tmp_path, "raw_forms", forms + misread)
+    people = records(jobs.expected_expense(spark, str(tmp_path)).where("person_id like 'P%'"))
+    assert [row["expected_expense"] / float(row["net_income"]) for row in people] == pytest.approx([0.4] * 304, 0.1)
+    assert not any(row["needs_review"] for row in people)
+
+
+def test_one_misread_income_leaves_no_segment_empty(spark, tmp_path):
+    incomes = [*range(3000, 3300), 300_000_000]
+    add_file(tmp_path, "raw_forms", [form(f"P{income}", str(income)) for income in incomes])
+    add_file(tmp_path, "raw_debts", [debt(f"D{income}", f"P{income}") for income in incomes])
+    assert rows(jobs.debtor_segments(spark, str(tmp_path)).select("segment_no").distinct()) == [(1,), (2,), (3,), (4,)]
+
+
+def test_a_centre_without_points_is_replaced(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(segments, "_find_centres", lambda *_: [[0.0] * 3, [99.0] * 3])
+    assert jobs.debtor_segments(spark, small_dir).select("segment_no").distinct().count() == 4
+
+
 def test_segments_are_tighter_than_the_bands(spark, medium_dir, store):
     def key(row):
         return row["person_id"], row["ref_month"], row["department"]

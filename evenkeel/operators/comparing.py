@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.operators.stacking import stack
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A hash of the JSON form, which tells apart rows that differ only in which of their columns are null."""
+    return F.xxhash64(F.to_json(F.struct(*columns)))
+
+
 def fingerprint(rows: DataFrame, columns: Sequence[str]) -> str:
     """A short text that is the same for tables with the same rows in ``columns``, and almost surely only then."""
-    # Hashing the JSON form tells apart rows that differ only in which of their columns are null.
-    row_hash = F.xxhash64(F.to_json(F.struct(*columns)))
-    count, checksum = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first()
+    count, checksum = rows.agg(F.count("*"), F.sum(row_hash(columns).cast("decimal(28,0)"))).first()
     return f"{count} rows of checksum {checksum}"
 
 

@@ -2,14 +2,17 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.operators.comparing import row_hash
 from evenkeel.operators.joins import balanced_join
+from evenkeel.operators.stacking import union_all
 from evenkeel.plans import staging
 from evenkeel.resolution.corrections import REPLACE, UNUSABLE_CORRECTIONS, is_usable, latest_word
 from evenkeel.schema import DEBT_AMOUNTS
 from evenkeel.session import concurrently
+from evenkeel.storage.scratch import materialize
 from evenkeel.storage.store import Transaction
 from evenkeel.streaming.sink import Flow
 
@@ -21,23 +24,56 @@ CORRECTION_STATE = "correction_state"
 def admission_streams(raw_debts: DataFrame) -> dict[str, DataFrame]:
     """The inputs of ``admit``: the cleaned ``debts``, and the ``repeats`` that they cause.
 
-    Spark's state store keeps the count and the first record of every ID, and reports both whenever an ID comes
-    again. There is no watermark, since a duplicate counts however late it is.
+    For every ID, Spark's state store keeps its count, a checksum of all its records and the record that arrived
+    first, and reports them whenever the ID comes again. None of these depends on the order of rows. There is no
+    watermark, since a duplicate counts however late it is.
     """
     debts = staging.clean_debts(raw_debts)
-    return {"debts": debts, "repeats": staging.one_per_id(debts).where("id_occurrences > 1")}
+    arrival = F.struct(_micro_batch_time().alias("time"), F.struct(*debts.columns).alias("record"))
+    seen = (
+        debts.where("debt_id is not null")
+        .withColumn("arrival", arrival)
+        .groupBy("debt_id")
+        .agg(
+            F.count("*").alias("id_occurrences"),
+            F.bit_xor(row_hash(debts.columns)).alias("checksum"),
+            F.min("arrival")["record"].alias("first"),
+        )
+    )
+    return {"debts": debts, "repeats": seen.where("id_occurrences > 1")}
+
+
+def _micro_batch_time() -> Column:
+    return F.unix_micros(F.current_timestamp())
+
+
+def _alone_before(transaction: Transaction, debts: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The earlier record, with its new ``id_occurrences``, of each ID that had only one before this micro-batch.
+
+    The checksum proves that the state holds that very record. It can hold another only if the clock was set back,
+    and only then are the stored tables read.
+    """
+    arrivals = debts.groupBy("debt_id").agg(F.count("*").alias("n"), F.bit_xor(row_hash(debts.columns)).alias("added"))
+    alone = repeats.join(arrivals, "debt_id").where("id_occurrences = n + 1")
+    alone = materialize(alone.selectExpr("first.*", "id_occurrences", "checksum ^ added as checksum"))
+    is_proven = row_hash(debts.columns) == F.col("checksum")
+    proven, doubtful = alone.where(is_proven).drop("checksum"), alone.where(~is_proven)
+    if doubtful.isEmpty():
+        return proven
+    ids, counts = doubtful.select("debt_id"), doubtful.select("debt_id", "id_occurrences")
+    stored = union_all(transaction.read(table, keys=ids) for table in (ADMITTED_DEBTS, QUARANTINED_DEBTS))
+    return proven.unionByName(stored.drop("reason").join(counts, "debt_id"))
 
 
 def admit(transaction: Transaction, debts: DataFrame, repeats: DataFrame) -> DataFrame:
     """Apply one micro-batch; return the ``person_id`` of every debt that it admits or withdraws.
 
     A record that was alone with its ID is judged again when the ID comes back: if it was admitted it moves to
-    the quarantine, and if it was there already its reason may change. No stored table has to be read.
+    the quarantine, and if it was there already its reason may change.
     """
     counts = repeats.select("debt_id", "id_occurrences")
     staged = balanced_join(debts, counts, ["debt_id"], "left").fillna({"id_occurrences": 1})
-    arrivals = debts.groupBy("debt_id").agg(F.count("*").alias("arrivals"))
-    alone_before = repeats.join(arrivals, "debt_id").where("id_occurrences = arrivals + 1").drop("arrivals")
+    alone_before = _alone_before(transaction, debts, repeats)
     withdrawn, rejudged = alone_before.where("is_valid"), alone_before.where("not is_valid")
 
     passed = staged.where(staging.is_admitted()).drop("id_occurrences")

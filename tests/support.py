@@ -6,7 +6,7 @@ import json
 import math
 import os
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
@@ -19,6 +19,7 @@ from evenkeel.session import small_table
 from evenkeel.sources.tables import TABLE_SCHEMAS
 from evenkeel.specs import sql_spec
 
+AUGUST = date(2026, 8, 1)
 CAPTURED = "2026-08-03T11:22:33.000000+00:00"
 DELIVERED = datetime(2026, 9, 1, tzinfo=UTC)
 
@@ -126,6 +127,17 @@ def settings(spark, changed):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def spilling_sorts(spark, most_rows):
+    """Make every sort of a local session spill to disk after ``most_rows`` rows."""
+    key, running = "spark.shuffle.spill.numElementsForceSpillThreshold", spark._jvm.org.apache.spark.SparkEnv.get()
+    running.conf().set(key, str(most_rows))
+    try:
+        yield
+    finally:
+        running.conf().remove(key)
+
+
 def csv_objects(body) -> list[dict]:
     """A CSV file as read by Python's own parser."""
     csv.field_size_limit(len(body) + 1)

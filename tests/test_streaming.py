@@ -11,7 +11,22 @@ from evenkeel.sources.tables import stream_table
 from evenkeel.storage.store import Store
 from evenkeel.streaming import admission, intake, jobs
 from tests import golden
-from tests.support import add_file, assert_same, debt, form, json_objects, parsed_files, query, records, rows, specified
+from tests.support import (
+    AUGUST,
+    CAPTURED,
+    add_file,
+    assert_same,
+    debt,
+    form,
+    json_objects,
+    parsed_files,
+    query,
+    records,
+    rows,
+    settings,
+    specified,
+    spilling_sorts,
+)
 
 
 @pytest.fixture
@@ -44,6 +59,36 @@ def test_one_run_may_take_many_micro_batches(spark, as_if_large, store, awkward_
     assert_same(store[admission.QUARANTINED_DEBTS], quarantined)
 
 
+@pytest.mark.parametrize(
+    ("job", "clock", "expected"),
+    [
+        (jobs.stream_admit_debts, 1, [("kept", "P0", "banco", 1000, 2400, "lote_01")]),
+        (jobs.stream_admit_debts, -1, [("kept", "P0", "banco", 1000, 2400, "lote_01")]),
+        (jobs.stream_settlement_summary, 1, [(AUGUST, "SAUDE", "acima de 60%", "banco", 1, 1000, 2400, 1000, 80)]),
+        (jobs.stream_capacity_alerts, 1, [("P0", 1800, CAPTURED, 2400, 1, 2400)]),
+    ],
+)
+def test_repeats_are_withdrawn_though_sorts_spill_or_time_runs_back(
+    spark, store, tmp_path, monkeypatch, job, clock, expected
+):
+    time = admission._micro_batch_time
+    monkeypatch.setattr(admission, "_micro_batch_time", lambda: time() * clock)
+    add_file(tmp_path, "raw_forms", [form(f"P{no}") for no in range(2000)])
+    deliveries = [
+        [debt("kept", "P0", installment="2400"), *(debt(f"D{no}", f"P{no}", installment="2400") for no in range(2000))],
+        [debt(f"D{no}", f"A{no}", balance="invalid") for no in range(1500)],
+        [debt(f"D{no}", f"Z{no}", balance="invalid") for no in range(1000, 2000)],
+    ]
+    with spilling_sorts(spark, 101), settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        for delivery in deliveries:
+            add_file(tmp_path, "raw_debts", delivery)
+            result = job(spark, str(tmp_path), store_dir=store.root)
+    assert_same(result, expected)
+    store.refresh()
+    rejected = [(*row[:2], "divida_id_duplicado") for delivery in deliveries for row in delivery if row[0] != "kept"]
+    assert_same(store[admission.QUARANTINED_DEBTS].select("debt_id", "person_id", "reason"), rejected)
+
+
 def test_summary_after_each_portion(in_portions, store, tmp_path):
     for summary in in_portions(jobs.stream_settlement_summary, "raw_forms", "raw_debts"):
         assert_same(summary, specified(tmp_path, "settlement_summary"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.text import clean_id
+from evenkeel.operators.comparing import fingerprint
 from evenkeel.plans import staging
 from evenkeel.policy import DUPLICATE_DEBT_ID
 from evenkeel.schema import DEBT_FIELDS, MONEY, PROVENANCE
@@ -37,18 +38,20 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
 
 
 def apply_corrections(store: Store, raw_debts: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Correct the store's debts in one new version and return them; ``raw_debts`` become version 0.
+    """Store the corrected ``raw_debts`` as one new version and return them.
 
+    The uncorrected debts are stored as a version before it, unless they are those of the previous call.
     A winning correction removes every record with its ID. A replacement adds its own record, which has its
     ``correction_id`` in place of the usual provenance. Unusable corrections are kept in a table of their own.
     ``corrections`` is the whole feed so far, so applying it again changes nothing.
     """
-    with store.transaction() as transaction:
+    label = f"corrections of {fingerprint(raw_debts, raw_debts.columns)}"
+    with store.transaction(label) as transaction:
         steps = [
             partial(materialize, winning_corrections(corrections)),
             partial(transaction.overwrite, UNUSABLE_CORRECTIONS, corrections.where(~is_usable())),
         ]
-        if CORRECTED_DEBTS not in transaction:
+        if CORRECTED_DEBTS not in transaction or transaction.writes(CORRECTED_DEBTS)[-1].label != label:
             added = {"correction_id": F.lit(None).cast("long"), "target_id": clean_id("debt_id")}
             steps.append(partial(transaction.overwrite, CORRECTED_DEBTS, raw_debts.withColumns(added)))
         winners, *_ = concurrently(store.spark, *steps)

@@ -50,13 +50,20 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables")
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_dir(sample_root):
+    return str(sample_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(sample_root):
+    return str(sample_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")

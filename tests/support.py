@@ -5,6 +5,7 @@ import io
 import json
 import math
 import os
+import re
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -97,15 +98,29 @@ def rows(result) -> list[tuple]:
 
 
 def assert_same(actual, expected) -> None:
-    """Equal as multisets of rows; doubles may differ by floating-point error."""
+    """Equal as multisets of rows, up to floating-point error, and against a table also in columns and their kinds."""
     if isinstance(expected, pa.Table):
-        assert actual.columns == expected.column_names
+        actual = actual.toArrow()
+        assert _kinds(actual) == _kinds(expected), f"{_kinds(actual)} are not {_kinds(expected)}"
     actual_rows, expected_rows = rows(actual), rows(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"{got} is not {wanted}"
     assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows, not {len(expected_rows)}"
 
 
+def _kinds(result: pa.Table) -> list[tuple[str, str]]:
+    """Each column with its type, but for the widths and time zones in which engines differ."""
+
+    def kind(column_type: pa.DataType) -> str:
+        if pa.types.is_decimal(column_type) and column_type.scale:
+            return f"{column_type.scale} decimals"
+        if pa.types.is_decimal(column_type) or pa.types.is_integer(column_type):
+            return "whole number"
+        return re.match("[a-z]+", str(column_type))[0]
+
+    return [(column.name, kind(column.type)) for column in result.schema]
+
+
 def _close(got, wanted) -> bool:
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)

@@ -12,9 +12,6 @@ from evenkeel.session import small_table
 OVERWRITE = "overwrite"
 APPEND = "append"
 
-# A commit log has one row per write, whatever the size of the data. More than this is not a commit log.
-MAX_COMMITS = 100_000
-
 
 class UnknownVersion(LookupError):
     """A table or dataset was asked for at a version that was never committed."""
@@ -49,12 +46,10 @@ class History:
 
     @classmethod
     def from_log(cls, dataset: str, rows: DataFrame, commit_log: DataFrame) -> "History":
-        """Pair ``rows`` with the dataset's entries in a table of commits."""
+        """Pair ``rows`` with the dataset's entries in a table of commits, which has one row per write of any size."""
         own = commit_log.where(F.col("dataset") == dataset)
         entries = own.select("commit_id", "version_no", "write_mode", F.unix_micros("committed_at"))
-        commits = [Commit(*entry[:3], instant(entry[3])) for entry in entries.take(MAX_COMMITS + 1)]
-        if len(commits) > MAX_COMMITS:
-            raise ValueError(f"the log of {dataset} has more than {MAX_COMMITS} commits")
+        commits = [Commit(*entry[:3], instant(entry[3])) for entry in entries.collect()]
         return cls(dataset, rows, tuple(sorted(commits, key=lambda commit: commit.version_no)))
 
     @property

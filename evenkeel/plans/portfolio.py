@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.operators.joins import balanced_join, many_to_many_join
 from evenkeel.plans import indicators, staging
-from evenkeel.policy import SUBSISTENCE_FLOOR
+from evenkeel.policy import CREDITOR_TYPES, SUBSISTENCE_FLOOR
 from evenkeel.schema import CASE_KEY, DEBT_AMOUNTS, FORM_FIELDS, MONEY_TOTAL
 from evenkeel.sources.tables import read_raw
 from evenkeel.storage.scratch import materialize_all
@@ -48,7 +48,7 @@ class Portfolio:
         cls, raw_forms: DataFrame, raw_debts: DataFrame, floor: Decimal = SUBSISTENCE_FLOOR
     ) -> "Portfolio":
         forms, debts = staging.stage_forms(raw_forms), staging.clean_debts(raw_debts)
-        return cls(staging.admit_forms(forms), staging.admit_debts(debts), floor, unfiltered=(debts, forms))
+        return cls(staging.valid_records(forms), staging.admit_debts(debts), floor, unfiltered=(debts, forms))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, floor: Decimal = SUBSISTENCE_FLOOR) -> "Portfolio":
@@ -98,22 +98,28 @@ class Portfolio:
 
     def type_shares(self) -> DataFrame:
         """One share per proposed case and creditor type; ``is_first_share`` marks one of each case."""
-        # The window holds at most one row for each approved creditor type.
-        person = Window.partitionBy(*self._person_key)
-        totals = {name: F.sum(amount).over(person) for name, amount in _PERSON_TOTALS.items()}
-        is_first = F.col("creditor_type") == F.min("creditor_type").over(person)
-        owed = self.totalled_by("creditor_type").debts.withColumns({**totals, "is_first_share": is_first})
+
+        def of_type(kind: str) -> Column:
+            has_type = F.col("creditor_type") == kind
+            amounts = (F.sum(F.when(has_type, F.col(name))).alias(name) for name in DEBT_AMOUNTS)
+            return F.struct(F.lit(kind).alias("creditor_type"), F.count_if(has_type).alias("debts"), *amounts)
+
+        # A person stays one row through the shuffle and the join, and only then gets one for each type.
+        cases = self.proposed_cases(F.array(*map(of_type, CREDITOR_TYPES)).alias("types"))
+        first = F.coalesce(*(F.when(F.col("types")[no].debts > 0, kind) for no, kind in enumerate(CREDITOR_TYPES)))
+        owed = cases.select("*", first.alias("first_type"), F.inline_outer("types")).where("debts > 0")
+        owed = owed.withColumn("is_first_share", F.col("creditor_type") == F.col("first_type"))
 
         counted = {name: once_per_form(name) for name in DEBT_AMOUNTS}
-        shares = self._judge(owed).withColumns({**counted, "debt_rows": F.col("debts") * F.col("forms")})
-        return indicators.allocate(shares.where(F.col("department").isNotNull()))
+        shares = owed.withColumns({**counted, "debt_rows": F.col("debts") * F.col("forms")})
+        return indicators.allocate(shares.drop("types", "first_type"))
 
     def settlement_summary(self) -> DataFrame:
         """People, debt, instalments and mean burden by month, department, band and creditor type."""
         return indicators.summarize(self.type_shares(), self.within)
 
     def _judge(self, owed: DataFrame) -> DataFrame:
-        """Set a few rows per person, each with the person's totals, against each of their cases."""
+        """Set each person's totals against each of their cases."""
         declared = self.forms.groupBy(*self.within, *CASE_KEY).agg(
             *indicators.declared_amounts(), F.count("*").alias("forms")
         )

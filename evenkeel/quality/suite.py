@@ -1,12 +1,13 @@
 """The checks that a build must pass, declared by table, column and rule."""
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.operators.stacking import stack
+from evenkeel.operators.stacking import union_all
 from evenkeel.policy import BANDS, CREDITOR_TYPES, DEPARTMENTS
 from evenkeel.quality import rules
 from evenkeel.quality.conversions import failing_cases
@@ -18,15 +19,20 @@ Layers = Mapping[str, DataFrame] | Tables
 
 @dataclass(frozen=True)
 class Check:
-    """A named query for violations. ``layer`` is the table whose build it gates."""
+    """A named query for violations. ``layer`` is the table whose build it gates.
+
+    A check with a ``tally`` can count its violations by that aggregate, in one pass with others on the same layer.
+    """
 
     name: str
     layer: str | None
     violations: Callable[[Layers], DataFrame]
+    tally: Callable[[], Column] | None = None
 
 
 def not_null(layer: str, column: str) -> Check:
-    return Check(f"{layer}.{column}.not_null", layer, lambda t: t[layer].where(F.col(column).isNull()))
+    name = f"{layer}.{column}.not_null"
+    return Check(name, layer, lambda t: t[layer].where(F.isnull(column)), lambda: F.count_if(F.isnull(column)))
 
 
 def unique(layer: str, column: str) -> Check:
@@ -34,8 +40,12 @@ def unique(layer: str, column: str) -> Check:
 
 
 def accepted_values(layer: str, column: str, accepted: Sequence[str]) -> Check:
-    name = f"{layer}.{column}.accepted_values"
-    return Check(name, layer, lambda t: rules.unaccepted_values(t[layer], column, accepted))
+    return Check(
+        f"{layer}.{column}.accepted_values",
+        layer,
+        lambda t: rules.unaccepted_values(t[layer], column, accepted),
+        lambda: F.count_distinct(F.when(~F.col(column).isin(*accepted), F.col(column))),
+    )
 
 
 def relationships(layer: str, column: str, parent: str) -> Check:
@@ -64,7 +74,14 @@ SUITE = (
 
 def run_checks(spark: SparkSession, layers: Layers, checks: Sequence[Check] = SUITE) -> DataFrame:
     """Count the violations of every check in a single query, so that a failure never hides another."""
-    found = stack("check_name", {c.name: c.violations(layers).select(F.lit(1).alias("found")) for c in checks})
-    declared = small_table(spark, [(check.name, 0) for check in checks], "check_name string, found int")
-    counts = found.unionByName(declared).groupBy("check_name").agg(F.sum("found").alias("violations"))
+    found = [small_table(spark, [(check.name, 0) for check in checks], "check_name string, found bigint")]
+    tallies = defaultdict(list)
+    for check in checks:
+        name = F.lit(check.name).alias("check_name")
+        if check.tally:
+            tallies[check.layer].append(F.struct(name, check.tally().alias("found")))
+        else:
+            found.append(check.violations(layers).select(name, F.lit(1).alias("found")))
+    found += [layers[layer].agg(F.array(*own).alias("all")).select(F.inline("all")) for layer, own in tallies.items()]
+    counts = union_all(found).groupBy("check_name").agg(F.sum("found").alias("violations"))
     return counts.withColumn("passed", F.col("violations") == 0)

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evenkeel.analytics import allocation, debts, hearings, reports, scenarios
+from evenkeel.analytics import allocation, debts, hearings, lineage, reports, scenarios
 from evenkeel.plans.jobs import admit_records
 from evenkeel.plans.portfolio import Portfolio
 from evenkeel.policy import SUBSISTENCE_FLOOR
@@ -23,6 +23,11 @@ def capped_allocation(spark: SparkSession, data_dir: str, *, floor: Decimal = SU
     return allocation.capped_allocation(Portfolio.read(spark, data_dir, floor))
 
 
+def summary_lineage(spark: SparkSession, data_dir: str, *, floor: Decimal = SUBSISTENCE_FLOOR) -> DataFrame:
+    """For auditors: the form and debt files behind each summary row, with the amounts that rest on each."""
+    return lineage.summary_lineage(Portfolio.read(spark, data_dir, floor))
+
+
 def summary_subtotals(spark: SparkSession, data_dir: str, *, floor: Decimal = SUBSISTENCE_FLOOR) -> DataFrame:
     """Every subtotal of the summary, with true head counts."""
     return reports.summary_subtotals(Portfolio.read(spark, data_dir, floor))

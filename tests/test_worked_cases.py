@@ -86,6 +86,18 @@ def test_summary_subtotals_count_a_person_once_at_every_level(run):
     assert_same(over_all, [*totals, ("cartao", 1, 1000, 100, 200, 10, 10)])
 
 
+def test_summary_lineage_credits_each_row_to_both_of_its_files(run):
+    refiled = (*form("P")[:5], "again.csv", *form("P")[6:])
+    forms = [form("P"), form("P"), refiled, form("Q", department=None)]
+    debts = [debt("A", "P", "1000"), debt("B", "P", "3000", batch="lote_02"), debt("C", "Q")]
+    types = "date string string string string string bigint bigint total total double"
+    found = run("summary_lineage", types, raw_forms=forms, raw_debts=debts)
+    # Three forms repeat each debt three times, and P can pay 1800 in all.
+    files = [("debts", "lote_01.json", 3, 1, 3000, 300, 450), ("debts", "lote_02.json", 3, 1, 9000, 300, 1350)]
+    files += [("forms", "forms.csv", 4, 2, 8000, 400, 1200), ("forms", "again.csv", 2, 1, 4000, 200, 600)]
+    assert_same(found, [(*CASE, "0-20%", "banco", *file) for file in files])
+
+
 def test_income_deciles_split_equal_incomes_by_person(run):
     incomes = dict(zip("ABCDEFGHIJK", ["1000", "2000", "2000", *["4000"] * 8]))
     forms, debts = [form(*entry) for entry in incomes.items()], [debt(person, person) for person in incomes]

@@ -72,9 +72,10 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Rebuild and check all layers from the published raw tables."""
+    """Rebuild the layers from the published raw tables, stopping at the first that fails a check."""
     store = Store(spark, options.store)
-    if violations := run.build_and_check(store, options.floor):
+    build = run.build_and_check if options.no_gate else run.build_behind_checks
+    if violations := build(store, options.floor):
         raise run.ChecksFailed(violations)
     return control_totals(store)
 
@@ -111,8 +112,8 @@ def _delivery(spark: SparkSession, options: argparse.Namespace) -> Delivery:
 
 
 def _parser() -> argparse.ArgumentParser:
-    groups = (argparse.ArgumentParser(add_help=False) for _ in range(8))
-    result, store, files, late, names, floor, month, statement = groups
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(9))
+    result, store, files, late, names, floor, gate, month, statement = groups
     result.add_argument("--output", help="write the whole result to this new Parquet folder")
     result.add_argument("--show", type=int, default=100, help="rows to print when there is no --output")
     store.add_argument("--store", required=True, help="folder on shared storage that holds the tables")
@@ -125,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
         "--portuguese", dest="names", action="store_const", const=PORTUGUESE_NAMES, help="fields have Portuguese names"
     )
     floor.add_argument("--floor", type=Decimal, default=SUBSISTENCE_FLOOR, help="the subsistence floor")
+    gate.add_argument("--no-gate", action="store_true", help="replace all layers first and check them afterwards")
     month.add_argument("--month", type=date.fromisoformat, default=REPORT_MONTH, help="as YYYY-MM-DD")
     statement.add_argument("statement")
 
@@ -134,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
         ("run", _run, [files, names, floor, month]),
         ("ingest", _ingest, [files, names]),
         ("replay", _replay, []),
-        ("build", _build, [floor]),
+        ("build", _build, [floor, gate]),
         ("add", _add, [late, names]),
         ("report", _report, [month]),
         ("compare", _compare, []),

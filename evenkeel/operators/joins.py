@@ -6,18 +6,21 @@ so when rows are joined back to their own aggregate. These joins salt the hot ke
 
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from evenkeel.operators.sizing import is_small
+from evenkeel.operators.sizing import estimated_bytes, is_small
+from evenkeel.storage.scratch import materialize
 
 # Session setting: the number of rows from which a key counts as hot.
 HOT_KEY_ROWS = "spark.evenkeel.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 20_000
 _SAMPLED_ROWS_PER_HOT_KEY = 20
-# Any key beyond this many holds under 0.1% of the rows; it is joined unsalted, with the same result.
-_MAX_HOT_KEYS = 1000
+# Up to this many hot keys are written into the plan. More are looked up in a table.
+_MOST_LISTED_KEYS = 1000
 # A key that is just hot gets the first of these; hotter ones get proportionally more.
 _SALT_COUNTS = (4, 16, 256, 4096, 65_536)
 
@@ -45,8 +48,8 @@ def balanced_join(
 ) -> DataFrame:
     """``equi_join`` in which no task receives all the ``rows`` of a hot key; ``other`` has few per key.
 
-    Hot keys are found in a sample when the join is declared. That is skipped when either side is small:
-    a small ``other`` is broadcast by Spark, and small ``rows`` cannot overload a task.
+    Hot keys are found in a sample, once for each table and key, when a join is declared. That is skipped when
+    either side is small: a small ``other`` is broadcast by Spark, and small ``rows`` cannot overload a task.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -54,7 +57,7 @@ def balanced_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted {how} join would repeat the unmatched rows of its right side")
-    hot = _hot_keys(rows if like is None else like, on, unless_small=other)
+    hot = not is_small(other) and hot_keys(rows if like is None else like, on)
     if not hot:
         return equi_join(rows, other, on, how, null_safe=null_safe)
     rows, other = _salt(rows, other, on, hot, "_salt")
@@ -72,33 +75,65 @@ def many_to_many_join(
     """Inner ``balanced_join`` for keys that may be hot on either side or on both."""
     left_like, right_like = like or (left, right)
     salts = []
-    if hot := _hot_keys(left_like, on, unless_small=right):
+    if hot := not is_small(right) and hot_keys(left_like, on):
         salts.append("_left_salt")
         left, right = _salt(left, right, on, hot, "_left_salt")
-    if hot := _hot_keys(right_like, on, unless_small=left):
+    if hot := not is_small(left) and hot_keys(right_like, on):
         salts.append("_right_salt")
         right, left = _salt(right, left, on, hot, "_right_salt")
     return equi_join(left, right, [*on, *salts]).drop(*salts)
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str], unless_small: DataFrame) -> dict[int, list[int]]:
-    """The hashes of the keys that a sample of ``rows`` shows to be hot, by the number of salts they need."""
-    if is_small(rows) or is_small(unless_small):
-        return {}
+@dataclass(frozen=True)
+class HotKeys:
+    """The number of salts that each hot key needs, by its hash: as a list if they are few, or else as a table."""
+
+    salts: list[Row] | DataFrame
+
+    def mark(self, rows: DataFrame, key_hash: Column) -> DataFrame:
+        """Add ``_salts``, which is 1 for a key that is not hot."""
+        if isinstance(self.salts, DataFrame):
+            # Spark broadcasts this table if its size allows, and otherwise splits the join where it is skewed.
+            marked = rows.join(self.salts, key_hash == F.col("_key_hash"), "left")
+            return marked.drop("_key_hash").withColumn("_salts", F.coalesce("_salts", F.lit(1)))
+        hashes = defaultdict(list)
+        for hot_hash, salts in self.salts:
+            hashes[salts].append(hot_hash)
+        listed = (F.when(key_hash.isin(own), salts) for salts, own in hashes.items())
+        return rows.withColumn("_salts", F.coalesce(*listed, F.lit(1)))
+
+
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys | None:
+    """The keys that a sample of ``rows`` shows to be hot, if there are any and the table is not small."""
+    if is_small(rows):
+        return None
+    keys = rows.select(*on)
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    counts = rows.select(*on).sample(fraction, seed=0).groupBy(F.xxhash64(*on)).count()
-    hottest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
+    counts = keys.sample(fraction, seed=0).groupBy(F.xxhash64(*on).alias("_key_hash")).count()
+    needed = F.col("count") * _SALT_COUNTS[0] / (hot_rows * fraction)
+    salts = F.coalesce(*(F.when(needed <= count, count) for count in _SALT_COUNTS), F.lit(_SALT_COUNTS[-1]))
+    hot = counts.where(needed >= _SALT_COUNTS[0]).select("_key_hash", salts.alias("_salts"))
+
+    listed = _first_rows(_Sample((keys.semanticHash(), estimated_bytes(keys), hot_rows), hot), _MOST_LISTED_KEYS + 1)
+    return HotKeys(listed if len(listed) <= _MOST_LISTED_KEYS else materialize(hot)) if listed else None
+
+
+@dataclass(frozen=True)
+class _Sample:
+    """A query for hot keys, known by the plan and size of what it samples. A mix-up could only cost time."""
+
+    identity: tuple[int, int, int]
+    hot: DataFrame = field(compare=False)
+
 
-    hot = defaultdict(list)
-    for key_hash, sampled in hottest.take(_MAX_HOT_KEYS):
-        needed = min(_SALT_COUNTS[0] * sampled / (hot_rows * fraction), _SALT_COUNTS[-1])
-        hot[min(salts for salts in _SALT_COUNTS if salts >= needed)].append(key_hash)
-    return hot
+@lru_cache(maxsize=64)
+def _first_rows(sample: _Sample, count: int) -> list[Row]:
+    return sample.hot.orderBy("_key_hash").take(count)
 
 
 def _salt(
-    scattered: DataFrame, copied: DataFrame, on: Sequence[str], hot: dict[int, list[int]], salt: str
+    scattered: DataFrame, copied: DataFrame, on: Sequence[str], hot: HotKeys, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Scatter the hot rows of one side over their key's salts, and copy their matches to each of these.
 
@@ -107,9 +142,10 @@ def _salt(
     """
     # Equal keys of different types, such as int and long, would hash differently on the two sides.
     key_hash = F.xxhash64(*(F.col(key).try_cast(scattered.schema[key].dataType) for key in on))
-    salts = F.coalesce(*(F.when(key_hash.isin(hashes), count) for count, hashes in hot.items()), F.lit(1))
     other_columns = [name for name in scattered.columns if name not in on]
+    own_salt = F.pmod(F.hash(F.spark_partition_id(), *other_columns[:1]), "_salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     return (
-        scattered.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *other_columns[:1]), salts)),
-        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))),
+        hot.mark(scattered, key_hash).withColumn(salt, own_salt).drop("_salts"),
+        hot.mark(copied, key_hash).withColumn(salt, every_salt).drop("_salts"),
     )

@@ -1,16 +1,18 @@
 """Ordered computations within groups of any size.
 
-A window function sorts a whole group in one task. Here the rows are first cut into even slices along the
-order of group and sort key, so a large group spans many slices. Windows run within a slice, and the few
-groups that cross a cut are put right from a table of at most two rows per slice.
+A window function sorts a whole group in one task, which suits all groups but the hot ones. Their rows are first
+cut into even slices along the order of group and sort key, so a large group spans many slices. Windows run
+within a slice, and the groups that cross a cut are put right from a table of at most two rows per slice.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from evenkeel.operators.joins import equi_join
+from evenkeel.operators.joins import equi_join, hot_keys
+from evenkeel.operators.sizing import is_small
 from evenkeel.storage.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -19,6 +21,22 @@ Order = Sequence[Column | str]
 _POSITION_BITS = 33
 
 
+@dataclass(frozen=True)
+class _Windowed:
+    """Window columns, and how to put them right when a group is computed in slices.
+
+    Attributes:
+        per_slice: for each column, an aggregate of a group's rows in one slice.
+        from_other_slices: a window function over those aggregates.
+        combined: a column's final value, from its value in the slice and what the other slices carry over, if any.
+    """
+
+    columns: Callable[[WindowSpec], dict[str, Column]]
+    per_slice: Mapping[str, Column]
+    from_other_slices: Callable[[str, WindowSpec], Column]
+    combined: Callable[[Column, Column], Column]
+
+
 def running_totals(
     rows: DataFrame,
     group: Sequence[str],
@@ -37,16 +55,13 @@ def running_totals(
         last = Window.unboundedFollowing if name in overall else Window.currentRow
         return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, last))
 
-    stitched = _stitch(
-        rows,
-        group,
-        order,
-        within_slice=lambda window: {name: total(name, value, window) for name, value in values.items()},
+    windowed = _Windowed(
+        columns=lambda window: {name: total(name, value, window) for name, value in values.items()},
         per_slice={name: F.sum(value) for name, value in values.items()},
         from_other_slices=lambda name, window: total(name, F.col(name), window) - F.col(name),
+        combined=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
     )
-    corrected = {name: F.col(name) + F.coalesce(F.col("_carried")[name], F.lit(0)) for name in values}
-    return stitched.withColumns(corrected).drop("_carried")
+    return _apply(rows, group, order, windowed)
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
@@ -57,15 +72,13 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFram
 def with_previous(rows: DataFrame, group: Sequence[str], order: Order, columns: Sequence[str]) -> DataFrame:
     """Add a struct ``previous`` with the ``columns`` of the row before, null for the first of a group."""
     values = F.struct(*columns)
-    stitched = _stitch(
-        rows,
-        group,
-        order,
-        within_slice=lambda window: {"previous": F.lag(values).over(window)},
+    windowed = _Windowed(
+        columns=lambda window: {"previous": F.lag(values).over(window)},
         per_slice={"previous": F.max_by(values, "_position")},
         from_other_slices=lambda name, window: F.lag(name).over(window),
+        combined=F.coalesce,
     )
-    return stitched.withColumn("previous", F.coalesce("previous", "_carried.previous")).drop("_carried")
+    return _apply(rows, group, order, windowed)
 
 
 def middle_values(rows: DataFrame, group: Sequence[str], column: str) -> DataFrame:
@@ -92,21 +105,21 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFr
     return numbered.where(F.col("row_no") <= k).withColumn("row_no", F.col("row_no").cast("int"))
 
 
-def _stitch(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Order,
-    within_slice: Callable[[WindowSpec], dict[str, Column]],
-    per_slice: Mapping[str, Column],
-    from_other_slices: Callable[[str, WindowSpec], Column],
-) -> DataFrame:
-    """Add the window columns ``within_slice``, and in ``_carried`` what the group's other slices add.
-
-    ``per_slice`` aggregates a group's rows in one slice, and ``from_other_slices`` is a window function
-    over those aggregates. ``_carried`` is null for most rows of groups that lie within one slice.
-    """
+def _apply(rows: DataFrame, group: Sequence[str], order: Order, windowed: _Windowed) -> DataFrame:
+    """Add the window columns: slice by slice for hot groups, and with one plain window for all others."""
     if not group:
-        rows, group = rows.withColumn("_everything", F.lit(0)), ["_everything"]
+        return _stitch(rows.withColumn("_everything", F.lit(0)), ["_everything"], order, windowed).drop("_everything")
+    columns = windowed.columns(Window.partitionBy(*group).orderBy(*order))
+    rows = rows if is_small(rows) else materialize(rows)
+    if not (hot := hot_keys(rows, group)):
+        return rows.withColumns(columns)
+    marked = hot.mark(rows, F.xxhash64(*group))
+    plain = marked.where("_salts = 1").withColumns(columns)
+    return plain.unionByName(_stitch(marked.where("_salts > 1"), group, order, windowed)).drop("_salts")
+
+
+def _stitch(rows: DataFrame, group: Sequence[str], order: Order, windowed: _Windowed) -> DataFrame:
+    per_slice, from_other_slices = windowed.per_slice, windowed.from_other_slices
     sliced = _slice(rows, [*group, *order])
     piece = [*group, "_slice"]
 
@@ -119,9 +132,13 @@ def _stitch(
     carried = F.struct(*(from_other_slices(name, slices_of_group).alias(name) for name in per_slice))
     corrections = F.broadcast(pieces.select(*piece, carried.alias("_carried")))
 
-    local = sliced.withColumns(within_slice(Window.partitionBy(*piece).orderBy("_position")))
+    local = sliced.withColumns(windowed.columns(Window.partitionBy(*piece).orderBy("_position")))
     stitched = equi_join(local, corrections, piece, "left", null_safe=True)
-    return stitched.drop("_slice", "_position", "_everything")
+    combined = {
+        name: windowed.combined(F.col(name), F.col("_carried")[name]).cast(dict(local.dtypes)[name])
+        for name in per_slice
+    }
+    return stitched.withColumns(combined).drop("_slice", "_position", "_carried")
 
 
 def _slice(rows: DataFrame, order: Order) -> DataFrame:

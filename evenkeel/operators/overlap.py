@@ -70,7 +70,7 @@ def _add_members_set_aside(pairs: DataFrame, links: DataFrame) -> DataFrame:
         F.inline_outer(F.concat(look_for("a", "b"), look_for("b", "a"))),
     )
     return (
-        lookups.join(links, ["set_id", "member"], "left")
+        balanced_join(materialize(lookups), links, ["set_id", "member"], "left")
         .groupBy("set_a", "set_b")
         .agg(
             (F.max("known") + F.count("reach")).alias("shared"),

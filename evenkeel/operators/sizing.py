@@ -2,23 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-_BYTES_WORTH_A_TASK = 256 * 1024
 
-
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= limit
-
-
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a table that is too small to be read in parallel, ahead of costly work on each row.
-
-    A larger table has enough input splits already, and a tiny one is not worth it; neither is shuffled.
-    """
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows) // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 1 and is_small(rows) else rows
+    return estimated_bytes(rows) <= limit

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.operators.comparing import fingerprint
-from evenkeel.operators.sizing import use_all_cores
 from evenkeel.operators.stacking import stack
 from evenkeel.plans import indicators, staging
 from evenkeel.plans.layers import floor_of_build, register_views
+from evenkeel.plans.summary import adjust_summary
 from evenkeel.schema import CASE_KEY, DEBT_FIELDS, PROVENANCE
 from evenkeel.session import concurrently
 from evenkeel.storage.scratch import materialize, scratch_scope
@@ -30,8 +30,8 @@ def merge_debts(store: Store, raw_debts: DataFrame) -> DataFrame:
     """Merge a batch of raw debts into the stored layers, and list the cases that changed.
 
     A new record that repeats a stored ID withdraws that debt to the quarantine. Only the rows of the IDs
-    and people concerned are written, and all layers change in one transaction. A batch is recognised by
-    its content, so merging it again changes nothing.
+    and people concerned are shuffled and written, the summary is adjusted by their difference, and all layers
+    change in one transaction. A batch is recognised by its content, so merging it again changes nothing.
     """
     floor = floor_of_build(store)
     label = f"merge of {fingerprint(raw_debts, DEBT_FIELDS + PROVENANCE)} into build {len(store.writes('stage_forms'))}"
@@ -39,14 +39,7 @@ def merge_debts(store: Store, raw_debts: DataFrame) -> DataFrame:
         log.info("this batch has been merged before")
         return store[CASE_CHANGES].limit(0)
     with scratch_scope(), store.transaction(label) as transaction:
-        people = _merge_records(transaction, staging.clean_debts(use_all_cores(raw_debts)))
-        before = transaction.read("person_month", keys=people)
-        after = _refresh_people(transaction, people, floor)
-        concurrently(
-            store.spark,
-            partial(_refresh_summary, transaction, before.unionByName(after)),
-            partial(transaction.overwrite, CASE_CHANGES, changed_cases(before, after)),
-        )
+        _merge_records(transaction, staging.clean_debts(raw_debts), floor)
     register_views(store)
     return store[CASE_CHANGES]
 
@@ -66,36 +59,40 @@ def changed_cases(before: DataFrame, after: DataFrame) -> DataFrame:
     return changed.select(*CASE_KEY, kind.alias("change_kind"), *reported)
 
 
-def _merge_records(transaction: Transaction, new_debts: DataFrame) -> DataFrame:
-    """Update the staged debts, the quarantine and the fact; return the people who gain or lose a debt."""
+def _merge_records(transaction: Transaction, new_debts: DataFrame, floor: Decimal) -> None:
+    """Judge the new debts together with the stored records of their IDs, and update every layer."""
     earlier = materialize(transaction.read("stage_debts", keys=new_debts.select("debt_id").distinct()))
     restaged = materialize(staging.count_occurrences(earlier.drop("id_occurrences").unionByName(new_debts)))
     repeated_ids = earlier.select("debt_id").distinct()
     withdrawn, admitted = earlier.where(staging.is_admitted()), restaged.where(staging.is_admitted())
-    new_facts = indicators.debt_fact(transaction["stage_forms"].where("is_valid"), admitted)
-    people, *_ = concurrently(
+    concurrently(
         transaction.spark,
-        partial(materialize, withdrawn.unionByName(admitted).select("person_id").distinct()),
+        partial(_refresh_facts, transaction, withdrawn, admitted, floor),
         partial(transaction.merge, "stage_debts", restaged, repeated_ids),
         partial(transaction.merge, "quarantine_debts", staging.quarantine_debts(restaged), repeated_ids),
-        partial(transaction.merge, "debt_fact", new_facts, withdrawn.select("debt_id")),
     )
-    return people
 
 
-def _refresh_people(transaction: Transaction, people: DataFrame, floor: Decimal) -> DataFrame:
-    """Recompute the indicators and proposals of ``people``; return their cases."""
-    facts = materialize(transaction.read("debt_fact", keys=people))
-    cases = transaction.merge("person_month", indicators.person_month(facts, floor), people)
-    transaction.merge("debt_proposal", indicators.debt_proposal(facts, cases), people)
-    return cases
-
-
-def _refresh_summary(transaction: Transaction, cases: DataFrame) -> None:
-    """Recompute the summary for the months and departments of ``cases``.
-
-    Adding and subtracting differences instead would let floating-point error build up from merge to merge.
-    """
-    groups = materialize(cases.select("ref_month", "department").distinct())
-    summary = indicators.settlement_summary(transaction.read("debt_proposal", keys=groups))
-    transaction.merge("settlement_summary", summary, groups)
+def _refresh_facts(transaction: Transaction, withdrawn: DataFrame, admitted: DataFrame, floor: Decimal) -> None:
+    """Update the fact, and all that follows from it for the people who gain or lose a debt."""
+    spark, withdrawn_ids = transaction.spark, withdrawn.select("debt_id")
+    people = materialize(withdrawn.unionByName(admitted).select("person_id").distinct())
+    gained = indicators.debt_fact(transaction["stage_forms"].where("is_valid"), admitted)
+    old_facts, gained = concurrently(
+        spark,
+        partial(materialize, transaction.read("debt_fact", keys=people)),
+        partial(transaction.merge, "debt_fact", gained, withdrawn_ids),
+    )
+    new_facts = old_facts.join(withdrawn_ids, "debt_id", "left_anti").unionByName(gained)
+    old_cases, new_cases = concurrently(
+        spark,
+        partial(materialize, indicators.person_month(old_facts, floor)),
+        partial(transaction.merge, "person_month", indicators.person_month(new_facts, floor), people),
+    )
+    old, new = indicators.debt_proposal(old_facts, old_cases), indicators.debt_proposal(new_facts, new_cases)
+    concurrently(
+        spark,
+        partial(adjust_summary, transaction, indicators.type_shares(old), indicators.type_shares(new)),
+        partial(transaction.merge, "debt_proposal", new, people),
+        partial(transaction.overwrite, CASE_CHANGES, changed_cases(old_cases, new_cases)),
+    )

@@ -74,13 +74,16 @@ def debt_proposal(fact: DataFrame, cases: DataFrame) -> DataFrame:
 
 
 def type_shares(proposal: DataFrame) -> DataFrame:
-    """Condense proposal rows to one share per case and creditor type; ``debt_rows`` counts them."""
-    return proposal.groupBy("person_id", *SUMMARY_KEY).agg(
+    """Condense proposal rows to one share per case and creditor type; ``debt_rows`` counts them.
+
+    The allocation is worked out from the exact balance, not summed, so the same rows always give the same share.
+    """
+    shares = proposal.groupBy("person_id", *SUMMARY_KEY).agg(
         F.count("*").alias("debt_rows"),
         *(money_total(name).alias(name) for name in DEBT_AMOUNTS),
-        F.sum("allocated_installment").alias("allocated_installment"),
-        F.max("burden_pct").alias("burden_pct"),
+        *(F.max(name).alias(name) for name in ("total_debt", "capacity", "burden_pct")),
     )
+    return allocate(shares)
 
 
 def summary_measures() -> list[Column]:
@@ -98,11 +101,6 @@ def summarize(shares: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return shares.groupBy(*within, *SUMMARY_KEY).agg(F.count("*").alias("people"), *summary_measures())
 
 
-def settlement_summary(proposal: DataFrame) -> DataFrame:
-    """People, debt, instalments and mean burden by month, department, band and creditor type."""
-    return summarize(type_shares(proposal))
-
-
 def monthly_report(summary: DataFrame, month: date = REPORT_MONTH) -> DataFrame:
     """The summary rows of exactly this date, in report order."""
     return summary.where(F.col("ref_month") == month).orderBy("department", "band", "creditor_type")

@@ -1,7 +1,8 @@
 """The raw layer: deliveries preserved as versions, and the published tables that the build reads.
 
 A store keeps the versions of each dataset under its name (``forms``, ``debts``) and publishes one of them
-as ``raw_forms`` and ``raw_debts``. Nothing is cleaned, typed or deduplicated here.
+as ``raw_forms`` and ``raw_debts``. Nothing is cleaned, typed or deduplicated here, and fields that the
+schema does not know are kept with their records.
 """
 
 import logging
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.operators.comparing import fingerprint
 from evenkeel.policy import FIRST_BATCH
-from evenkeel.schema import DEBTS, FORMS
+from evenkeel.schema import BEYOND_SCHEMA, DEBTS, FORMS
 from evenkeel.session import concurrently
 from evenkeel.sources.deliveries import parse_csv, parse_json, refused_json
 from evenkeel.sources.tables import read_files
@@ -72,12 +73,13 @@ def capture(store: Store, delivery: Delivery, *, strict: bool = False) -> None:
     Raises:
         RefusedFiles: in ``strict`` mode, before anything is written.
     """
-    refused = refused_json(delivery.debt_files)
+    unreadable_forms = delivery.form_files.where("body is null").select("file_name", "batch")
+    refused = refused_json(delivery.debt_files).union(unreadable_forms)
     if strict and (examples := refused.take(5)):
-        raise RefusedFiles(f"unreadable debt files, among them {[row.file_name for row in examples]}")
+        raise RefusedFiles(f"unreadable files, among them {[row.file_name for row in examples]}")
 
     label = f"{_RUN_LABEL}{len(store.writes(FORMS)) + 1}"
-    options = {"names": delivery.names, "captured_at": datetime.now(UTC)}
+    options = {"names": delivery.names, "captured_at": datetime.now(UTC), "keep_unknown": True}
     opens_capture = F.col("batch") == FIRST_BATCH
     with store.transaction(label) as transaction:
         concurrently(
@@ -98,12 +100,18 @@ def capture_late_batch(store: Store, debt_files: DataFrame, names: Mapping[str,
     label = f"{_RUN_LABEL}{len(store.writes(FORMS))} with {fingerprint(debt_files, ['file_name', 'batch', 'body'])}"
     if not store.has_committed(label):
         with store.transaction(label) as transaction:
-            transaction.append(DEBTS, parse_json(debt_files, names=names))
+            records = parse_json(debt_files, names=names, keep_unknown=True)
+            transaction.append(DEBTS, records.select(transaction.schema(DEBTS).names))
             transaction.append(REFUSED_FILES, refused_json(debt_files))
             transaction.link(PUBLISHED[DEBTS], DEBTS)
     history = store.history(DEBTS)
     own = [commit for commit, write in zip(history.commits, store.writes(DEBTS)) if write.label == label]
-    return history.rows_of(own).drop("written_version")
+    return history.rows_of(own).drop("written_version", *BEYOND_SCHEMA)
+
+
+def unknown_fields(captured: DataFrame) -> DataFrame:
+    """One row for each field that a captured record was delivered with and that the schema does not know."""
+    return captured.select("source_file", "record_no", F.inline("unknown_fields"), "person_id")
 
 
 def run_number(write: Write) -> int:
@@ -140,7 +148,7 @@ def publish(store: Store, tables: Mapping[str, DataFrame]) -> None:
 
 
 def _require_text(table: str, rows: DataFrame) -> None:
-    typed = {name: kind for name, kind in rows.dtypes if kind not in ("string", "void")}
+    typed = {name: kind for name, kind in rows.drop(*BEYOND_SCHEMA).dtypes if kind not in ("string", "void")}
     if typed:
         raise TypeError(f"{table} holds raw text only, but was offered {typed}")
 

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.history.snapshots import list_files
-from evenkeel.operators.sizing import use_all_cores
 from evenkeel.operators.stacking import stack
 from evenkeel.plans import incremental, indicators, layers, run, staging
-from evenkeel.plans.ingest import PUBLISHED, Delivery, ingest, published_version
+from evenkeel.plans.ingest import PUBLISHED, Delivery, ingest, published_version, unknown_fields
 from evenkeel.plans.portfolio import Portfolio
 from evenkeel.policy import DEPARTMENTS, FIRST_BATCH, REPORT_MONTH, SUBSISTENCE_FLOOR
 from evenkeel.resolution.forms import choose_current
@@ -96,6 +95,13 @@ def ingest_sources(
     return stack("dataset", {dataset: files_of(dataset) for dataset in PUBLISHED})
 
 
+def capture_unknown_fields(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Capture the delivered files, and recover from the store alone every field that lies outside the schema."""
+    store = Store(spark, store_dir)
+    ingest(store, Delivery.read(spark, data_dir))
+    return stack("dataset", {dataset: unknown_fields(store[table]) for dataset, table in PUBLISHED.items()})
+
+
 def replay_raw(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Restore the published raw tables from the preserved history, and return the rows of both."""
     store, histories = Store(spark, store_dir), read_histories(spark, data_dir)
@@ -134,7 +140,7 @@ def gated_build(
     """
     store, forms = Store(spark, store_dir), stage_forms(spark, data_dir)
     safe_forms = choose_current(forms).where(F.col("department").isin(*DEPARTMENTS)).drop("valid_forms")
-    debts = staging.stage_debts(use_all_cores(read_table(spark, data_dir, "raw_debts")))
+    debts = staging.stage_debts(read_table(spark, data_dir, "raw_debts"))
     first = layers.describe_build(store, layers.gated_build(store, safe_forms, debts, floor))
     second = layers.describe_build(store, layers.gated_build(store, forms, store["stage_debts"], floor))
     return stack("build_no", {1: first, 2: second})

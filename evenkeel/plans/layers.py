@@ -2,17 +2,18 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from evenkeel.functions.finance import money_total
-from evenkeel.operators.sizing import use_all_cores
 from evenkeel.operators.stacking import stack
 from evenkeel.plans import indicators, staging
+from evenkeel.plans.summary import SUMMARY, replace_summary
 from evenkeel.policy import SUBSISTENCE_FLOOR
 from evenkeel.quality.suite import SUITE, Check, run_checks
 from evenkeel.session import concurrently, small_table
@@ -23,7 +24,7 @@ log = logging.getLogger(__name__)
 
 STAGING_LAYERS = ("stage_forms", "stage_debts")
 QUARANTINE_LAYERS = ("quarantine_forms", "quarantine_debts")
-CHECKED_LAYERS = ("debt_fact", "person_month", "debt_proposal", "settlement_summary")
+CHECKED_LAYERS = ("debt_fact", "person_month", "debt_proposal", SUMMARY)
 LAYERS = STAGING_LAYERS + QUARANTINE_LAYERS + CHECKED_LAYERS
 
 # The result of every check that ever ran. Builds and merges are numbered together, from 1.
@@ -61,8 +62,12 @@ class BuildReport:
         return not self.violations
 
 
+class _Withheld(Exception):
+    """Abandons the transaction of a summary that has failed a check."""
+
+
 def _recipes(staged_forms: DataFrame, staged_debts: DataFrame, floor: Decimal) -> dict[str, Recipe]:
-    """How each layer follows from the stored ones before it."""
+    """How each layer up to the proposal follows from the stored ones before it."""
     return {
         "stage_forms": lambda t: staged_forms,
         "stage_debts": lambda t: staged_debts,
@@ -73,13 +78,15 @@ def _recipes(staged_forms: DataFrame, staged_debts: DataFrame, floor: Decimal) -
         ),
         "person_month": lambda t: indicators.person_month(t["debt_fact"], floor),
         "debt_proposal": lambda t: indicators.debt_proposal(t["debt_fact"], t["person_month"]),
-        "settlement_summary": lambda t: indicators.settlement_summary(t["debt_proposal"]),
     }
 
 
 def _write_together(transaction: Transaction, recipes: dict[str, Recipe], layers: Sequence[str]) -> None:
     def write(layer: str) -> None:
-        transaction.overwrite(layer, recipes[layer](transaction))
+        if layer == SUMMARY:
+            replace_summary(transaction, indicators.type_shares(transaction["debt_proposal"]))
+        else:
+            transaction.overwrite(layer, recipes[layer](transaction))
 
     concurrently(transaction.spark, *(partial(write, layer) for layer in layers))
 
@@ -88,13 +95,13 @@ def build_layers(
     store: Store, raw_forms: DataFrame, raw_debts: DataFrame, floor: Decimal = SUBSISTENCE_FLOOR
 ) -> None:
     """Replace all eight layers in one transaction and make them available to SQL. No check blocks this."""
-    recipes = _recipes(staging.stage_forms(raw_forms), staging.stage_debts(use_all_cores(raw_debts)), floor)
+    recipes = _recipes(staging.stage_forms(raw_forms), staging.stage_debts(raw_debts), floor)
     fact, *later_layers = CHECKED_LAYERS
     with store.transaction(f"{_BUILD_LABEL}{floor}") as transaction:
         _write_together(transaction, recipes, STAGING_LAYERS)
         _write_together(transaction, recipes, (*QUARANTINE_LAYERS, fact))
         for layer in later_layers:
-            transaction.overwrite(layer, recipes[layer](transaction))
+            _write_together(transaction, recipes, [layer])
     register_views(store)
 
 
@@ -103,8 +110,8 @@ def gated_build(
 ) -> BuildReport:
     """Write and check one layer after the other, stopping at the first that fails.
 
-    The failed layer stays written so that it can be inspected. The layers after it keep their earlier
-    contents, and the approved summary changes only when every layer has passed.
+    The stored summary is replaced only once it has passed, like every layer before it. Any other layer that
+    fails stays written so that it can be inspected, and those after it keep their earlier contents.
     """
     recipes, label = _recipes(staged_forms, staged_debts, floor), f"{_BUILD_LABEL}{floor}"
     with store.transaction(label) as transaction:
@@ -113,8 +120,12 @@ def gated_build(
 
     outcomes = {layer: "skipped" if layer in CHECKED_LAYERS else "passed" for layer in LAYERS}
     for layer in CHECKED_LAYERS:
-        store.overwrite(layer, recipes[layer](store), label)
-        violations = record_checks(store, [check for check in SUITE if check.layer == layer])
+        with suppress(_Withheld), store.transaction(label) as transaction:
+            _write_together(transaction, recipes, [layer])
+            results = run_checks(store.spark, transaction, [check for check in SUITE if check.layer == layer]).collect()
+            if layer == SUMMARY and not all(result.passed for result in results):
+                raise _Withheld
+        violations = _keep_results(store, results)
         outcomes[layer] = "failed" if violations else "passed"
         if violations:
             return BuildReport(outcomes, violations)
@@ -123,11 +134,14 @@ def gated_build(
 
 
 def floor_of_build(store: Store) -> Decimal:
-    """The subsistence floor under which the stored indicators were built."""
-    builds = [write.label for write in store.writes("person_month") if (write.label or "").startswith(_BUILD_LABEL)]
-    if not builds:
-        raise UnknownVersion("the layers were never built")
-    return Decimal(builds[-1].removeprefix(_BUILD_LABEL))
+    """The subsistence floor under which the stored layers were built; they must all be of one build."""
+    started, completed = (
+        [write for write in store.writes(layer) if (write.label or "").startswith(_BUILD_LABEL)]
+        for layer in (LAYERS[0], SUMMARY)
+    )
+    if not completed or completed[-1].commit_id < started[-1].commit_id:
+        raise UnknownVersion("the layers were never built, or a check stopped their last build")
+    return Decimal(completed[-1].label.removeprefix(_BUILD_LABEL))
 
 
 def stored_layers(tables: Tables) -> dict[str, DataFrame]:
@@ -143,7 +157,10 @@ def register_views(store: Store) -> None:
 
 def record_checks(store: Store, checks: Sequence[Check] = SUITE) -> dict[str, int]:
     """Run checks on the stored layers, keep all results, and return the violations by failed check."""
-    results = run_checks(store.spark, store, checks).collect()
+    return _keep_results(store, run_checks(store.spark, store, checks).collect())
+
+
+def _keep_results(store: Store, results: Sequence[Row]) -> dict[str, int]:
     build_no = len(store.writes("stage_debts"))
     rows = [(build_no, *result) for result in results]
     store.append(CHECK_RESULTS, small_table(store.spark, rows, _CHECK_RESULTS_SCHEMA).coalesce(1))
@@ -156,7 +173,7 @@ def record_checks(store: Store, checks: Sequence[Check] = SUITE) -> dict[str, in
 def approve_summary(store: Store) -> None:
     """Release the present settlement summary to the reports."""
     with store.transaction() as transaction:
-        transaction.link(APPROVED_SUMMARY, "settlement_summary")
+        transaction.link(APPROVED_SUMMARY, SUMMARY)
 
 
 def control_totals(store: Store) -> DataFrame:

@@ -8,12 +8,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from evenkeel.history.snapshots import compare_latest
-from evenkeel.plans import layers
+from evenkeel.plans import layers, staging
 from evenkeel.plans.incremental import merge_debts
 from evenkeel.plans.indicators import monthly_report
 from evenkeel.plans.ingest import PUBLISHED, Delivery, capture_late_batch, ingest
 from evenkeel.policy import REPORT_MONTH, SUBSISTENCE_FLOOR
-from evenkeel.schema import DEBTS
+from evenkeel.schema import BEYOND_SCHEMA, DEBTS
 from evenkeel.session import small_table
 from evenkeel.sources.tables import TABLE_SCHEMAS
 from evenkeel.storage.store import Store
@@ -33,9 +33,9 @@ class ChecksFailed(RuntimeError):
 
 
 def published_tables(store: Store) -> list[DataFrame]:
-    """The published raw forms and raw debts; one that was never published is empty."""
+    """The known fields of the published raw forms and raw debts; a table that was never published is empty."""
     return [
-        store[table] if table in store else small_table(store.spark, [], TABLE_SCHEMAS[table])
+        store[table].drop(*BEYOND_SCHEMA) if table in store else small_table(store.spark, [], TABLE_SCHEMAS[table])
         for table in PUBLISHED.values()
     ]
 
@@ -54,6 +54,12 @@ def build_and_check(store: Store, floor: Decimal = SUBSISTENCE_FLOOR) -> dict[st
     return check_and_approve(store)
 
 
+def build_behind_checks(store: Store, floor: Decimal = SUBSISTENCE_FLOOR) -> dict[str, int]:
+    """Rebuild the layers from the published raw tables until one fails a check, and return its violations."""
+    raw_forms, raw_debts = published_tables(store)
+    return layers.gated_build(store, staging.stage_forms(raw_forms), staging.stage_debts(raw_debts), floor).violations
+
+
 def run_all(
     store: Store,
     delivery: Delivery,

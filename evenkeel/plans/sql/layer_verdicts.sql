@@ -9,5 +9,6 @@ layers AS (
     FROM ${materialize_layers})
 SELECT layer_name, row_count,
        CASE WHEN step > min(step) FILTER (fails) OVER () THEN 'skipped' WHEN fails
-           THEN 'failed' ELSE 'passed' END AS outcome
+           THEN 'failed' ELSE 'passed' END AS outcome,
+       outcome = 'passed' OR (outcome = 'failed' AND layer_name <> 'settlement_summary') AS is_stored
 FROM layers

@@ -15,6 +15,8 @@ DEBT_FIELDS = (
 )
 SOURCE_FIELDS = {FORMS: FORM_FIELDS, DEBTS: DEBT_FIELDS}
 PROVENANCE = ("source_file", "batch", "captured_at")
+# What a capture keeps besides: each record's place in its file, and its fields that are not source fields.
+BEYOND_SCHEMA = ("record_no", "unknown_fields")
 
 FORM_AMOUNTS = ("net_income", "basic_expense")
 DEBT_AMOUNTS = ("balance", "installment")

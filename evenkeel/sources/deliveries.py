@@ -1,6 +1,8 @@
 """Delivered files as raw text rows with provenance.
 
-A delivery is a table with one row per file: ``file_name``, ``batch`` and the whole text as ``body``.
+A delivery is a table with one row per file: ``file_name``, ``batch`` and the whole text as ``body``,
+which is null for a file that cannot be read.
+
 Files are parsed in parallel, one task each, by built-in functions that also work on streams. Spark's file
 readers are not used for this because they cannot keep the source as written: the CSV reader binds columns
 by position and confuses empty with missing fields, and the JSON reader turns numbers into text and keeps
@@ -9,12 +11,20 @@ the readable part of a broken file.
 
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
+from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.schema import DEBT_FIELDS, FORM_FIELDS
 from evenkeel.session import small_table
+from evenkeel.storage.folder import Folder
+
+# The names that Spark's readers pass over, and the most bytes that one of its values can hold.
+_HIDDEN_NAMES = "{.*,_*,*._COPYING_}"
+_LARGEST_FILE = 2**31 - 2**20
+_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+_NO_LENGTH_LIMIT = {"maxStringLen": str(2**31 - 1)}
 
 # Every repetition below is possessive, so matching takes linear time and no stack however long the file.
 _CSV_QUOTED = r'"(?:[^"]++|"")*+"'
@@ -30,25 +40,49 @@ _JSON_FILE = rf"\A{_JSON_SPACE}{_JSON_ARRAY}{_JSON_SPACE}\z"
 
 
 def read_folder(spark: SparkSession, path: str, batch: str) -> DataFrame:
-    """The UTF-8 files at ``path`` (a folder, file or pattern) as a delivery. Each must be under 2 GB."""
-    contents = spark.read.load(path, "binaryFile")
-    files = contents.select("_metadata.file_name", F.col("content").cast("string").alias("body"))
-    # Spark lists files of length zero but gives no row for them, and they must not go unnoticed.
-    names = [(uri.rpartition("/")[2], "") for uri in contents.inputFiles()]
-    listed = small_table(spark, names, "file_name string, body string")
-    return _as_delivery(files.union(listed.join(files, "file_name", "left_anti")), batch)
+    """Every UTF-8 file at ``path`` (a folder, file or pattern) as a delivery, the ``unread_files`` included."""
+    return _contents(spark.read.load(path, "binaryFile"), batch).union(unread_files(spark, path, batch))
 
 
 def stream_folder(spark: SparkSession, path: str, batch: str) -> DataFrame:
-    """The non-empty UTF-8 files that are put into the folder ``path``, as a continuous delivery."""
-    texts = spark.readStream.text(path, wholetext=True)
-    return _as_delivery(texts.select("_metadata.file_name", F.col("value").alias("body")), batch)
+    """The UTF-8 files that are put into the folder ``path`` as a continuous delivery, but for ``unread_files``."""
+    return _contents(spark.readStream.load(path, "binaryFile", _BINARY_FILES), batch)
+
+
+def unread_files(spark: SparkSession, path: str, batch: str) -> DataFrame:
+    """The files at ``path`` for which Spark gives no content, so that none goes unnoticed.
+
+    An empty file has the body ``''``. One with a hidden name, such as ``_a.json``, or of 2 GB has a null body.
+    """
+    visible = spark.read.load(path, "binaryFile")
+    sized = visible.select(_decoded(F.col("_metadata.file_name")), "length")
+    listed = small_table(spark, [(uri.rpartition("/")[2],) for uri in visible.inputFiles()], "name string")
+    empty = listed.select(_decoded(F.col("name"))).exceptAll(sized.select("file_name")).withColumn("body", F.lit(""))
+
+    parent, _, last = path.rstrip("/").rpartition("/")
+    beside = [name for name in Folder(spark, parent or ".").files_matching(_HIDDEN_NAMES) if fnmatchcase(name, last)]
+    names = sorted({*beside, *Folder(spark, path).files_matching(_HIDDEN_NAMES)})
+    hidden = small_table(spark, zip(names), "file_name string").exceptAll(listed.select(_decoded(F.col("name"))))
+    unreadable = hidden.union(sized.where(F.col("length") > _LARGEST_FILE).select("file_name"))
+    unread = empty.unionByName(unreadable, allowMissingColumns=True)
+    return unread.select("file_name", F.lit(batch).alias("batch"), "body")
+
 
+def _contents(files: DataFrame, batch: str) -> DataFrame:
+    return files.where(F.col("length") <= _LARGEST_FILE).select(
+        _decoded(F.col("_metadata.file_name")), F.lit(batch).alias("batch"), F.expr("string(content) as body")
+    )
 
-def _as_delivery(files: DataFrame, batch: str) -> DataFrame:
+
+def _decoded(name: Column) -> Column:
     # Spark reports names percent-encoded, but leaves a plus sign as it is.
-    name = F.url_decode(F.replace(F.col("file_name"), F.lit("+"), F.lit("%2B")))
-    return files.select(name.alias("file_name"), F.lit(batch).alias("batch"), "body")
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def _beyond_schema(unknown_fields: Column) -> list[Column]:
+    """The ``record_no``, from the position ``pos``, and the names and values of a record's ``unknown_fields``."""
+    named = unknown_fields.cast("array<struct<field_name: string, field_value: string>>")
+    return [(F.col("pos").cast("long") + 1).alias("record_no"), named.alias("unknown_fields")]
 
 
 def provenance(captured_at: datetime | None = None) -> list[Column]:
@@ -81,31 +115,53 @@ def parse_csv(
     fields: Sequence[str] = FORM_FIELDS,
     names: Mapping[str, str] | None = None,
     captured_at: datetime | None = None,
+    *,
+    keep_unknown: bool = False,
 ) -> DataFrame:
     """One row per CSV record, with ``fields`` bound by each file's own header.
 
     An empty field is ``''``; one that the header or a short record lacks is null. ``names`` gives the
-    header name of any field that the files call differently.
+    header name of any field that the files call differently. ``keep_unknown`` adds each record's number and the
+    other fields that the header names.
     """
-    names = names or {}
+    known = [(names or {}).get(name, name) for name in fields]
     split = files.select("file_name", "batch", csv_records().alias("records"))
     headed = split.withColumn("header", csv_header("records"))
-    positions = F.array(*(F.array_position("header", names.get(name, name)).cast("int") - 1 for name in fields))
-    located = headed.select("file_name", "batch", "records", positions.alias("positions"))
-    records = located.withColumn("record", F.explode(F.slice("records", 2, F.size("records"))))
+    positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in known))
+    columns = F.transform("header", lambda name, at: F.struct(name.alias("name"), at.alias("at")))
+    others = F.filter(columns, lambda column: ~column["name"].isin(known))
+    located = headed.select("file_name", "batch", "records", positions.alias("positions"), others.alias("others"))
+    records = located.select("*", F.posexplode(F.slice("records", 2, F.size("records"))).alias("pos", "record"))
     cells = records.withColumn("cells", _csv_cells(F.col("record")))
     values = [_unquote(F.get("cells", F.col("positions")[no])).alias(name) for no, name in enumerate(fields)]
-    return cells.select(*values, *provenance(captured_at))
+    unknown = F.transform("others", lambda column: F.struct(column["name"], _unquote(F.get("cells", column["at"]))))
+    return cells.select(*values, *provenance(captured_at), *(_beyond_schema(unknown) if keep_unknown else []))
 
 
 def is_accepted_json() -> Column:
     """Whether ``body`` is one well-formed JSON array of objects whose values are all text or null."""
-    return F.is_valid_utf8("body") & F.col("body").rlike(_JSON_FILE)
+    return F.isnotnull("body") & F.is_valid_utf8("body") & F.col("body").rlike(_JSON_FILE)
 
 
 def json_objects() -> Column:
-    """The objects of a JSON ``body`` as maps; null for a refused file."""
-    return F.when(is_accepted_json(), F.from_json("body", "array<map<string,string>>"))
+    """The objects of a JSON ``body`` as maps; null for a refused file, and never for an accepted one."""
+    parsed = F.from_json("body", "array<map<string,string>>", _NO_LENGTH_LIMIT)
+    by_token = F.transform(F.regexp_extract_all("body", F.lit(_JSON_OBJECT), 0), _object_from_tokens)
+    return F.when(is_accepted_json(), F.coalesce(parsed, by_token))
+
+
+def _object_from_tokens(text: Column) -> Column:
+    """Decode an object's names as if they were values, for Spark's parser gives up on a very long name."""
+    tokens = F.array_join(F.regexp_extract_all(text, F.lit(f"{_JSON_STRING}|null"), 0), ",")
+    strict = {**_NO_LENGTH_LIMIT, "mode": "FAILFAST"}
+    decoded = F.from_json(F.concat(F.lit("[["), tokens, F.lit("]]")), "array<array<string>>", strict)
+
+    def as_map(parts: Column) -> Column:
+        names = F.filter(parts, lambda _, at: at % 2 == 0)
+        values = F.transform(F.array_distinct(names), lambda name: parts[2 * F.array_position(names, name) - 1])
+        return F.map_from_arrays(F.array_distinct(names), values)
+
+    return F.transform(decoded, as_map)[0]
 
 
 def parse_json(
@@ -113,15 +169,19 @@ def parse_json(
     fields: Sequence[str] = DEBT_FIELDS,
     names: Mapping[str, str] | None = None,
     captured_at: datetime | None = None,
+    *,
+    keep_unknown: bool = False,
 ) -> DataFrame:
     """One row per object of every accepted JSON file; a refused file gives none at all.
 
     A null or absent field is null. ``names`` gives the name of any field that the files call differently.
+    ``keep_unknown`` adds each object's number and its other fields.
     """
-    names = names or {}
-    objects = files.select("file_name", "batch", F.explode(json_objects()).alias("object"))
-    values = [F.col("object")[names.get(name, name)].alias(name) for name in fields]
-    return objects.select(*values, *provenance(captured_at))
+    known = [(names or {}).get(name, name) for name in fields]
+    objects = files.select("file_name", "batch", F.posexplode(json_objects()).alias("pos", "object"))
+    values = [F.col("object")[source].alias(name) for source, name in zip(known, fields)]
+    unknown = F.filter(F.map_entries("object"), lambda entry: ~entry["key"].isin(known))
+    return objects.select(*values, *provenance(captured_at), *(_beyond_schema(unknown) if keep_unknown else []))
 
 
 def refused_json(files: DataFrame) -> DataFrame:

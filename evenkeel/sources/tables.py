@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evenkeel.operators.sizing import use_all_cores
 from evenkeel.schema import DEBT_FIELDS, DEBTS, FORM_FIELDS, FORMS, PROVENANCE
 from evenkeel.storage.versions import History
 
@@ -46,7 +45,7 @@ def read_raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def read_files(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     """The delivered files of ``forms`` or ``debts``, one row each."""
     table = {FORMS: "form_files", DEBTS: "debt_files"}[dataset]
-    return use_all_cores(read_table(spark, data_dir, table))
+    return read_table(spark, data_dir, table)
 
 
 def read_history(spark: SparkSession, data_dir: str, dataset: str) -> History:

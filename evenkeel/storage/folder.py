@@ -23,6 +23,11 @@ class Folder:
         """The bytes in a file, or in all the files under a folder."""
         return self._fs.getContentSummary(self._resolve(name)).getLength()
 
+    def files_matching(self, pattern: str) -> list[str]:
+        """The names of the files that match a glob pattern."""
+        entries = self._fs.globStatus(self._resolve(pattern)) or []
+        return [entry.getPath().getName() for entry in entries if entry.isFile()]
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
         try:

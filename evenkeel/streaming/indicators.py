@@ -15,8 +15,9 @@ from evenkeel.functions.conversions import parse_instant
 from evenkeel.operators.joins import balanced_join, matching
 from evenkeel.operators.ordered import running_totals
 from evenkeel.plans import staging
-from evenkeel.plans.indicators import SHARE_COLUMNS, summarize
+from evenkeel.plans.indicators import SHARE_COLUMNS
 from evenkeel.plans.portfolio import Portfolio
+from evenkeel.plans.summary import adjust_summary, replace_summary
 from evenkeel.policy import SUBSISTENCE_FLOOR
 from evenkeel.resolution.forms import current_forms
 from evenkeel.schema import MONEY_TOTAL
@@ -28,7 +29,6 @@ from evenkeel.streaming.intake import VALID_FORMS, route
 from evenkeel.streaming.sink import Flow
 
 TYPE_SHARES = "type_shares"
-SUMMARY = "settlement_summary"
 CAPACITY_ALERTS = "capacity_alerts"
 UNCOVERED_DEBTS = "uncovered_debts"
 
@@ -48,18 +48,14 @@ def settlement_summary(raw_forms: DataFrame, raw_debts: DataFrame, floor: Decima
 
 
 def _refresh_summary(transaction: Transaction, people: DataFrame, floor: Decimal) -> None:
-    """Recompute the shares of ``people``, then the summary of the months and departments they filed for.
-
-    Adding and subtracting differences instead would let floating-point error build up over time.
-    """
+    """Recompute the shares of ``people``, and adjust the summary by the difference."""
     forms, debts = (transaction.read(table, keys=people) for table in (VALID_FORMS, ADMITTED_DEBTS))
     shares = Portfolio(forms, debts, floor).type_shares().select(*SHARE_COLUMNS)
-    groups, _ = concurrently(
-        transaction.spark,
-        partial(materialize, forms.select("ref_month", "department").distinct()),
-        partial(transaction.merge, TYPE_SHARES, shares, people),
-    )
-    transaction.merge(SUMMARY, summarize(transaction.read(TYPE_SHARES, keys=groups)), groups)
+    if TYPE_SHARES in transaction:
+        before = transaction.read(TYPE_SHARES, keys=people)
+        adjust_summary(transaction, before, transaction.merge(TYPE_SHARES, shares, people))
+    else:
+        replace_summary(transaction, transaction.append(TYPE_SHARES, shares))
 
 
 def first_breaches(admitted_debts: DataFrame, capacities: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from evenkeel.operators.stacking import union_all
 from evenkeel.plans import staging
 from evenkeel.schema import DEBT_FIELDS
 from evenkeel.session import concurrently
-from evenkeel.sources.deliveries import is_accepted_json, parse_json
+from evenkeel.sources.deliveries import is_accepted_json, parse_json, stream_folder, unread_files
 from evenkeel.storage.store import Store, Transaction
 from evenkeel.streaming.sink import Flow
 
@@ -30,13 +30,25 @@ def capture_files(debt_files: DataFrame) -> Flow:
         outcome = F.when(is_accepted_json(), "captured").otherwise("refused")
         concurrently(
             transaction.spark,
-            partial(transaction.append, CAPTURED_DEBTS, parse_json(files)),
+            partial(transaction.append, CAPTURED_DEBTS, parse_json(files, keep_unknown=True)),
             partial(transaction.append, RECEIVED_FILES, files.select("file_name", "batch", outcome.alias("outcome"))),
         )
 
     return Flow("capture_files", {"files": debt_files}, step)
 
 
+def capture_folder(store: Store, path: str, batch: str) -> Store:
+    """Capture the files that are new in a folder, and note as refused those that a stream passes over."""
+    flow = capture_files(stream_folder(store.spark, path, batch))
+    flow.catch_up(store)
+    unread = unread_files(store.spark, path, batch)
+    if RECEIVED_FILES in store:
+        unread = unread.join(store[RECEIVED_FILES], ["file_name", "batch"], "left_anti")
+    with store.transaction() as transaction:
+        flow.step(transaction, unread)
+    return store
+
+
 def captured_files(store: Store) -> DataFrame:
     """Every received file with its outcome and the rows and characters that are stored for it."""
     stored = (

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from evenkeel.plans.summary import SUMMARY
 from evenkeel.policy import SUBSISTENCE_FLOOR
 from evenkeel.sources.tables import read_table, stream_table
 from evenkeel.storage.store import Store
@@ -53,7 +54,7 @@ def stream_settlement_summary(
 ) -> DataFrame:
     """The settlement summary, kept current while forms and debts keep arriving."""
     forms, debts = stream_table(spark, data_dir, "raw_forms"), stream_table(spark, data_dir, "raw_debts")
-    return indicators.settlement_summary(forms, debts, floor).catch_up(Store(spark, store_dir))[indicators.SUMMARY]
+    return indicators.settlement_summary(forms, debts, floor).catch_up(Store(spark, store_dir))[SUMMARY]
 
 
 def stream_capacity_alerts(

@@ -1,10 +1,11 @@
 from decimal import Decimal
 
 from evenkeel.cli import main
+from evenkeel.plans.ingest import publish
 from evenkeel.plans.portfolio import Portfolio
-from evenkeel.schema import DEBT_FIELDS, FORM_FIELDS, PORTUGUESE_NAMES
+from evenkeel.schema import BEYOND_SCHEMA, DEBT_FIELDS, FORM_FIELDS, PORTUGUESE_NAMES
 from tests import golden
-from tests.support import assert_same, rows
+from tests.support import assert_same, debt, form, rows, table
 
 
 def test_from_portuguese_files_to_the_report(spark, tmp_path, capsys):
@@ -39,11 +40,24 @@ def test_a_late_batch_is_added_once_under_the_floor_of_the_build(spark, store, t
     command("compare")
 
     store.refresh()
-    assert_same(store["raw_debts"].drop("captured_at"), [row[:-1] for row in golden.DEBTS])
+    assert_same(store["raw_debts"].drop("captured_at", *BEYOND_SCHEMA), [row[:-1] for row in golden.DEBTS])
     in_one_go = Portfolio.from_raw(store["raw_forms"], store["raw_debts"], Decimal("1800"))
     assert_same(store["approved_summary"], in_one_go.settlement_summary())
 
 
+def test_a_build_that_fails_a_check_leaves_the_summary_unless_told_otherwise(spark, store):
+    def build(forms, *options):
+        publish(store, {"raw_forms": table(spark, "raw_forms", forms)})
+        status = main(["build", "--store", store.root, *options])
+        store.refresh()
+        return status, rows(store["settlement_summary"].select("department"))
+
+    publish(store, {"raw_debts": table(spark, "raw_debts", [debt("A", "P")])})
+    assert build([form("P")]) == (0, [("SAUDE",)])
+    assert build([form("P", department="Obras")]) == (1, [("SAUDE",)])
+    assert build([form("P", department="Obras")], "--no-gate") == (1, [("OBRAS",)])
+
+
 def test_a_job_takes_its_keywords_as_options(spark, small_dir, tmp_path):
     output = str(tmp_path / "result")
     assert main(["job", "floor_sensitivity", "--data", small_dir, "--floors", "0,1518", "--output", output]) == 0

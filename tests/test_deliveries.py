@@ -5,10 +5,13 @@ from datetime import UTC, datetime
 
 import pytest
 
+from evenkeel.plans.ingest import ingest, unknown_fields
+from evenkeel.plans.jobs import capture_unknown_fields
 from evenkeel.quality.jobs import source_file_audit
 from evenkeel.schema import SOURCE_FIELDS
-from evenkeel.sources import jobs
+from evenkeel.sources import deliveries, jobs
 from evenkeel.sources.deliveries import parse_csv, parse_json, read_folder, refused_json
+from evenkeel.storage.store import Store
 from tests.support import assert_same, csv_objects, delivered, files_of, json_objects, parsed_files, rows, table
 
 CSV_BODIES = [
@@ -100,6 +103,46 @@ def test_empty_and_misencoded_files_in_a_folder_are_refused(spark, tmp_path):
     assert rows(parse_json(delivery).select("creditor", "source_file")) == [("Ótica", "good.json")]
 
 
+def test_every_file_in_a_folder_is_read_or_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "_LARGEST_FILE", 10)
+    for name, body in {"good.json": "[{}]", "_a.json": "[{}]", ".b.json": "[{}]", "large.json": "[]" + " " * 9}.items():
+        (tmp_path / name).write_text(body)
+    for path in (str(tmp_path), f"{tmp_path}/*.json"):
+        delivery = read_folder(spark, path, "lote_01")
+        assert rows(refused_json(delivery).select("file_name")) == [(".b.json",), ("_a.json",), ("large.json",)]
+        assert rows(parse_json(delivery).select("source_file")) == [("good.json",)]
+    assert rows(read_folder(spark, f"{tmp_path}/_a.json", "lote_01")) == [("_a.json", "lote_01", None)]
+    assert rows(read_folder(spark, f"{tmp_path}/good.json", "lote_01")) == [("good.json", "lote_01", "[{}]")]
+
+
+def test_no_name_or_value_is_too_long(spark):
+    tricky = {"debt_id": 'null "}{,:\\ é', "creditor": None, "balance": ""}
+    bodies = [[tricky, {}, {"n" * 60_000: "x", **tricky}, tricky], [{"creditor": "v" * 20_000_001}]]
+    files = [delivered(f"{no}.json", json.dumps(objects)) for no, objects in enumerate(bodies)]
+    assert_same(parse_json(table(spark, "debt_files", files)).drop("captured_at"), parsed_files(files, "debts"))
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
+def test_unknown_fields_are_captured_and_replayed(spark, store, request, folder):
+    data_dir, expected = request.getfixturevalue(folder), []
+    for dataset, parse in (("forms", csv_objects), ("debts", json_objects)):
+        for name, _, _, body in files_of(data_dir, dataset):
+            for no, record in enumerate(parse(body) or [], start=1):
+                unknown = record.keys() - set(SOURCE_FIELDS[dataset])
+                expected += [(dataset, name, no, field, record[field], record.get("person_id")) for field in unknown]
+    assert expected
+    assert_same(capture_unknown_fields(spark, data_dir, store_dir=store.root), expected)
+    other = Store(spark)
+    ingest(other, [Store(spark, store.root).history("debts")])
+    assert_same(unknown_fields(other["raw_debts"]), [row[1:] for row in expected if row[0] == "debts"])
+
+
+def test_a_delivered_field_never_displaces_the_provenance(spark):
+    files = table(spark, "debt_files", [delivered("a.json", '[{"batch": "mine"}]')])
+    [record] = parse_json(files, keep_unknown=True).collect()
+    assert (record.batch, record.unknown_fields) == ("lote_01", [("batch", "mine")])
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 def test_file_audit(spark, as_if_large, request, folder):
     data_dir, expected = request.getfixturevalue(folder), []

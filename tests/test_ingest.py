@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from evenkeel.history.snapshots import compare_latest, interruptions, snapshot_or_nothing
 from evenkeel.plans import jobs, run, steps
 from evenkeel.plans.ingest import REFUSED_FILES, Delivery, RefusedFiles, ingest, publish, run_number
+from evenkeel.schema import BEYOND_SCHEMA
 from evenkeel.storage.store import Store, Transaction
 from tests import golden
 from tests.support import add_file, assert_same, delivered, files_of, form, parsed_files, rows, table
@@ -20,7 +21,7 @@ def delivery_of(spark, form_files=golden.FORM_FILES, debt_files=golden.DEBT_FILE
 
 
 def assert_holds(stored, expected):
-    assert_same(stored.drop("captured_at"), [row[:-1] for row in expected])
+    assert_same(stored.drop("captured_at", *BEYOND_SCHEMA), [row[:-1] for row in expected])
 
 
 def test_a_stopped_capture_is_repeated_without_loss_or_doubling(spark, store, monkeypatch):

@@ -9,7 +9,8 @@ from evenkeel.plans.indicators import monthly_report
 from evenkeel.plans.portfolio import Portfolio
 from evenkeel.quality.suite import SUITE, run_checks
 from evenkeel.sources.tables import read_raw
-from evenkeel.storage.store import Store
+from evenkeel.storage.store import Store, Tables, Transaction
+from evenkeel.storage.versions import UnknownVersion
 from tests import golden
 from tests.support import assert_same, debt, form, rows, specified, table
 
@@ -104,7 +105,10 @@ def test_a_failed_check_keeps_bad_data_from_the_reports(spark, store):
     assert_same(store["settlement_summary"], golden.REPORT)
 
     assert build([form("P1", department="Obras")]).outcomes["settlement_summary"] == "failed"
+    assert_same(store["settlement_summary"], golden.REPORT)
     assert_same(store[layers.APPROVED_SUMMARY], golden.REPORT)
+    with pytest.raises(UnknownVersion, match="a check stopped"):
+        merge_debts(store, raw(spark)[1])
     assert rows(store[layers.CHECK_RESULTS].groupBy("build_no").count()) == [(1, 15), (2, 7), (3, 15)]
 
 
@@ -118,3 +122,18 @@ def test_merged_batches_leave_every_layer_as_a_full_refresh_would(spark, store,
     store.refresh()
     for layer in layers.LAYERS:
         assert_same(store[layer], specified(awkward_dir, layer))
+
+
+def test_a_merge_reads_no_stored_indicators_and_a_withdrawn_giant_leaves_no_trace(spark, store, monkeypatch):
+    layers.build_layers(store, *raw(spark, [form("P"), form("giant", "9" * 16)], [debt("A", "P", "1000.01", "33.33")]))
+    before, read, tables_read = rows(store["settlement_summary"]), Tables.read, set()
+
+    def noted_read(tables, name, *arguments, **options):
+        tables_read.add(name)
+        return read(tables, name, *arguments, **options)
+
+    monkeypatch.setattr(Transaction, "read", noted_read)
+    for balance in ("7" * 15, "invalid"):
+        merge_debts(store, table(spark, "raw_debts", [debt("B", "giant", balance)]))
+    assert tables_read == {"stage_forms", "stage_debts", "debt_fact", "summary_totals"}
+    assert rows(store["settlement_summary"]) == before

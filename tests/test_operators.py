@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from evenkeel.operators import near_matches, overlap
+from evenkeel.operators import joins, near_matches, overlap
 from evenkeel.operators.bloom import build_filter, probe_filter
 from evenkeel.operators.components import connected_components
 from evenkeel.operators.joins import balanced_join, equi_join, many_to_many_join
@@ -48,6 +48,23 @@ def test_no_task_gets_all_the_copies_of_a_hot_row(spark, skewed):
         assert largest_partition(many_to_many_join(counts, copies, ["key"])) < 200
 
 
+def test_any_number_of_hot_keys_is_split(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "_MOST_LISTED_KEYS", 1)
+    counts = skewed.groupBy("key").count()
+    with settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+        joined = balanced_join(skewed, counts, ["key"], null_safe=True)
+        assert largest_partition(joined) < 150
+        assert_same(joined, equi_join(skewed, counts, ["key"], null_safe=True))
+
+
+def test_a_table_is_sampled_once_for_each_key(store, skewed):
+    store.overwrite("skewed", skewed)
+    samples = joins._first_rows.cache_info().misses
+    for key in ("key", "value", "key", "value"):
+        balanced_join(store["skewed"], skewed.groupBy(key).count(), [key])
+    assert joins._first_rows.cache_info().misses == samples + 2
+
+
 def test_a_hot_key_that_is_stored_together_is_split_too(spark, skewed):
     together, counts = skewed.repartition(2, "key"), skewed.groupBy("key").count()
     with settings(spark, {"spark.sql.shuffle.partitions": "20"}):

@@ -59,7 +59,9 @@ def test_a_filter_on_provenance_reaches_the_scan(spark, small_dir, plan_of, job)
 
 def test_each_file_is_parsed_once(spark, small_dir, plan_of):
     assert plan_of(JOBS["scan_csv_raw"](spark, small_dir)).count("regexp_extract_all(body") == 1
-    assert plan_of(JOBS["scan_json_raw"](spark, small_dir)).count("from_json(") == 1
+    plan = plan_of(JOBS["scan_json_raw"](spark, small_dir))
+    # The second parser stands behind the first, and runs only on a file that the first gives up on.
+    assert plan.count("coalesce(from_json(") == 1 and plan.count("from_json(") == 2
 
 
 def test_looking_up_a_few_keys_does_not_shuffle_the_table(spark, store, plan_of):

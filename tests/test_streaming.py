@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from evenkeel.sources.deliveries import stream_folder
+from evenkeel.schema import BEYOND_SCHEMA
 from evenkeel.sources.tables import stream_table
 from evenkeel.storage.store import Store
 from evenkeel.streaming import admission, intake, jobs
@@ -141,10 +141,15 @@ def test_each_file_is_captured_once(in_portions, tmp_path):
 def test_files_are_captured_from_a_folder(spark, store, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
+    (inbox / "empty.json").write_text("")
+    (inbox / "_hidden.json").write_text("[]")
     for name, _, _, body in golden.DEBT_FILES:
         (inbox / name).write_text(body)
-        intake.capture_files(stream_folder(spark, str(inbox), "lote_01")).catch_up(store)
-    assert_same(store[intake.CAPTURED_DEBTS].drop("batch", "captured_at"), [row[:-2] for row in golden.DEBTS])
+        intake.capture_folder(store, str(inbox), "lote_01")
+    captured = store[intake.CAPTURED_DEBTS].drop("batch", "captured_at", *BEYOND_SCHEMA)
+    assert_same(captured, [row[:-2] for row in golden.DEBTS])
+    refused = store[intake.RECEIVED_FILES].where("outcome = 'refused'")
+    assert rows(refused.select("file_name")) == [("_hidden.json",), ("empty.json",)]
 
 
 def test_a_crash_before_or_after_the_commit_loses_and_doubles_nothing(spark, store, tmp_path):

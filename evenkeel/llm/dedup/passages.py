@@ -78,7 +78,9 @@ def remove_repeated_passages(
     texts = texts.withColumn("id", F.coalesce(F.col("given_id").cast("long"), F.lit(_AFTER_ALL_IDS)))
     texts = texts.withColumn("doc", F.xxhash64("id", "text"))
 
-    anchors = texts.select("doc", "text").mapInArrow(partial(_list_anchors, length, crowded), _ANCHORS)
+    # A task that is run again must cut the same segments, in whatever order its rows arrive.
+    ordered = texts.select("doc", "text").sortWithinPartitions("doc")
+    anchors = ordered.mapInArrow(partial(_list_anchors, length, crowded), _ANCHORS)
     shared = anchors.withColumn("total", F.sum("occurrences").over(Window.partitionBy("anchor"))).where("total > 1")
     place = F.struct(F.when(F.col("total") < crowded, F.col("anchor")).alias("anchor"), "start", "windows")
     places = settle(shared.repartition("doc").groupBy("doc").agg(F.collect_set(place).alias("places")))

@@ -51,7 +51,7 @@ _SORTED_BYTES = 1 << 19
 _AFTER_ALL_IDS = 2**63 - 1
 
 _ANCHORS = "anchor long, doc long, start int, windows int, occurrences int"
-_SEGMENTS = "anchor long, id long, doc long, start int, windows int, bytes binary"
+_SEGMENTS = "anchor int, id long, doc long, start int, windows int, bytes binary"
 _REPEATS = "id long, doc long, start int, windows int"
 
 
@@ -82,11 +82,12 @@ def remove_repeated_passages(
     ordered = texts.select("doc", "text").sortWithinPartitions("doc")
     anchors = ordered.mapInArrow(partial(_list_anchors, length, crowded), _ANCHORS)
     shared = anchors.withColumn("total", F.sum("occurrences").over(Window.partitionBy("anchor"))).where("total > 1")
-    place = F.struct(F.when(F.col("total") < crowded, F.col("anchor")).alias("anchor"), "start", "windows")
+    # From here on an anchor only brings segments together, for which half its bits will do.
+    place = F.struct(F.when(F.col("total") < crowded, F.hash("anchor")).alias("anchor"), "start", "windows")
     places = settle(shared.repartition("doc").groupBy("doc").agg(F.collect_set(place).alias("places")))
 
     segments = texts.drop("given_id").join(places, "doc").mapInArrow(partial(_cut_segments, length), _SEGMENTS)
-    route = F.when(F.isnull("bytes"), F.xxhash64("doc", "start")).otherwise(F.coalesce("anchor", F.xxhash64("bytes")))
+    route = F.when(F.isnull("bytes"), F.hash("doc", "start")).otherwise(F.coalesce("anchor", F.hash("bytes")))
     gathered = segments.withColumn("anchor", route).repartition("anchor").sortWithinPartitions("anchor")
     found = gathered.mapInArrow(partial(_find_repeats, length), _REPEATS).repartition("doc")
     repeats = settle(found.groupBy("doc").agg(F.collect_list(F.struct("id", "start", "windows")).alias("repeats")))
@@ -160,12 +161,27 @@ def _cut_segments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _send_once(segments: pa.RecordBatch) -> pa.RecordBatch:
-    """Blank the bytes of a segment that has an earlier twin in the batch, so that a hot passage is not shuffled."""
+    """Reduce segments with an earlier twin in the batch to runs without bytes, so no hot passage is shuffled."""
     codes = segments["bytes"].dictionary_encode().indices.to_numpy()
     order = np.argsort(codes)
-    later = _after_the_earliest(_corpus_positions(segments), order, run_offsets(codes[order]))
-    blanked = pc.if_else(later, None, segments["bytes"]).cast(pa.binary())
-    return segments.drop_columns("bytes").append_column("bytes", blanked)
+    positions = _corpus_positions(segments)
+    later = _after_the_earliest(positions, order, run_offsets(codes[order]))
+
+    twins = np.flatnonzero(later)
+    opening, lengths = _unite(positions[twins], segments["windows"].to_numpy()[twins])
+    runs = segments.take(twins[opening]).drop_columns(["windows", "bytes"])
+    runs = runs.append_column("windows", pa.array(lengths, pa.int32()))
+    runs = runs.append_column("bytes", pa.nulls(len(lengths), pa.binary()))
+    return pa.concat_batches([segments.filter(~later).cast(runs.schema), runs])
+
+
+def _unite(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join the ranges that overlap or touch. Returns which of them opens each union, and the union's length."""
+    order = np.argsort(starts)
+    starts, reach = starts[order], np.maximum.accumulate((starts + lengths)[order])
+    opens = np.ones(len(order), bool)
+    opens[1:] = starts[1:] > reach[:-1]
+    return order[opens], reach[np.roll(opens, -1)] - starts[opens]
 
 
 def _find_repeats(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,10 +252,8 @@ def _covered_ranges(docs: pa.RecordBatch, offsets: np.ndarray, length: int) -> t
     """The row, start and stop of each maximal range of bytes that the documents' repeated windows cover."""
     row = pc.list_parent_indices(docs["repeats"]).to_numpy()
     ids, start, count = (field.to_numpy() for field in docs["repeats"].flatten().flatten())
-    start = offsets[row] + start
-    own = np.flatnonzero(ids == docs["id"].to_numpy()[row])
-    own = own[np.argsort(start[own])]
-    row, start, reach = row[own], start[own], np.maximum.accumulate(start[own] + count[own] + length - 1)
-    opens = changes(row)
-    opens[1:] |= start[1:] > reach[:-1]
-    return row[opens], start[opens], reach[np.roll(opens, -1)]
+    own = ids == docs["id"].to_numpy()[row]
+    row, start = row[own], start[own]
+    opening, lengths = _unite((row << 32) + start, count[own] + length - 1)
+    row, start = row[opening], offsets[row[opening]] + start[opening]
+    return row, start, start + lengths

@@ -141,7 +141,7 @@ def _salt(
     separates rows that are stored together. Unlike a random number, it is the same when a lost task is rerun.
     """
     # Equal keys of different types, such as int and long, would hash differently on the two sides.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(scattered.schema[key].dataType) for key in on))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(scattered.schema[key].dataType.simpleString()) for key in on))
     other_columns = [name for name in scattered.columns if name not in on]
     own_salt = F.pmod(F.hash(F.spark_partition_id(), *other_columns[:1]), "_salts")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))

@@ -76,6 +76,11 @@ def test_keys_of_different_types_still_match(spark, skewed):
     assert balanced_join(skewed, other, ["value"]).count() == 1200
 
 
+def test_a_struct_key_matches_its_stored_form(store, skewed):
+    keyed = skewed.select(F.struct(F.hash("value").alias("hashed")).alias("key"))
+    assert balanced_join(keyed, store.overwrite("keys", keyed.distinct()), ["key"]).count() == 1200
+
+
 def test_a_key_may_be_hot_on_both_sides(skewed):
     other = skewed.where("id % 50 < 2").selectExpr("key", "id as other_id")
     assert_same(many_to_many_join(skewed, other, ["key"]), equi_join(skewed, other, ["key"]))

@@ -6,6 +6,7 @@ precision only where the error bounds (see ``quantised``) leave it a possible pa
 recomputed. A pair of tiles reports each node's number of links and a spanning forest, never the links themselves.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -16,11 +17,12 @@ from pyspark.sql import functions as F
 
 from evenkeel.llm.common.arrays import as_values
 from evenkeel.llm.common.frames import settle, with_smallest_reachable
-from evenkeel.llm.dedup.quantised import Quantised, cosine_bounds, quantise, rescaled
+from evenkeel.llm.dedup.quantised import Quantised, possible_pairs, quantise, rescaled
 from evenkeel.operators.joins import balanced_join
 
 _RECOMPUTED_VALUES = 1 << 18
-_TILE_PAIRS_PER_TASK = 256
+_SMALL_TILE = 256
+_TILE_PAIRS_PER_TASK = 64
 
 _TILE = "space binary, tile long, tiles long, packed struct<nodes binary, codes binary, scales binary, errors binary>"
 _SUSPECTS = "left_tile long, right_tile long, is_left boolean, node long"
@@ -31,7 +33,7 @@ def similar_vectors(
     threshold: float = 0.93,
     *,
     group_col: str | None = None,
-    tile_size: int = 1024,
+    tile_size: int = 4096,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
@@ -45,7 +47,7 @@ def similar_vectors(
 
     Args:
         group_col: if given, only rows with the same non-null value in it are compared.
-        tile_size: the mean number of distinct vectors in a tile. It has no bearing on the result.
+        tile_size: the most distinct vectors that a tile holds on average. It has no bearing on the result.
     """
     if not -1 <= threshold <= 1 or tile_size < 1:
         raise ValueError("threshold must lie between -1 and 1, and tile_size be at least 1")
@@ -74,7 +76,7 @@ def similar_vectors(
 
 
 def _keyed_rows(embeddings: DataFrame, group_col: str | None, id_col: str, vector_col: str) -> DataFrame:
-    """Each row with the ``space`` in which it is compared and, if it can link, a ``key`` that its copies share."""
+    """Each row with the ``space`` in which it is compared and, if it can link, the 128-bit ``key`` of its copies."""
     group = F.col(group_col) if group_col else F.lit(0)
     rows = embeddings.select(
         F.col(id_col).alias("id"), group.alias("label"), F.col(vector_col).cast("array<double>").alias("vector")
@@ -83,13 +85,17 @@ def _keyed_rows(embeddings: DataFrame, group_col: str | None, id_col: str, vecto
     magnitude = F.greatest(F.array_max("vector"), -F.array_min("vector"))
     usable = F.isnotnull("label") & (magnitude > 0) & (magnitude < float("inf")) & ~F.exists("vector", F.isnull)
     space = F.unhex(F.sha2(F.to_json(F.struct("label", F.size("vector"))), 256))
-    key = F.unhex(F.sha2(F.to_json(F.struct("label", "vector")), 256))
+    key = F.struct(*(F.xxhash64(F.lit(half), "label", "vector").alias(half) for half in ("upper", "lower")))
     return rows.select("id", "vector", space.alias("space"), F.when(usable, key).alias("key"))
 
 
 def _tile_pairs(nodes: DataFrame, tile_size: int) -> DataFrame:
     """The ``left`` and ``right`` codes of every two tiles of a space, and of every tile with itself."""
-    spaces = settle(nodes.groupBy("space").agg(F.ceil(F.count("*") / tile_size).alias("tiles")))
+    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Large tiles are copied less often, but a space should have enough pairs of them to occupy every task.
+    for_all_tasks = F.least(F.ceil(F.count("*") / _SMALL_TILE), F.lit(math.isqrt(2 * partitions)))
+    needed = F.greatest(F.ceil(F.count("*") / tile_size), for_all_tasks)
+    spaces = settle(nodes.groupBy("space").agg(needed.alias("tiles")))
     dealt = balanced_join(nodes.select("node", "space", "vector"), spaces, ["space"])
     tiles = dealt.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles")).groupBy("space", "tile")
     tiles = settle(tiles.applyInArrow(_pack, _TILE))
@@ -97,7 +103,7 @@ def _tile_pairs(nodes: DataFrame, tile_size: int) -> DataFrame:
     left = tiles.selectExpr("space", "tile as i", "explode(sequence(tile, tiles - 1)) as j", "packed as left")
     right = tiles.selectExpr("space", "explode(sequence(0, tile)) as i", "tile as j", "packed as right")
     pairs = spaces.selectExpr("sum(tiles * (tiles - 1) div 2)").first()[0] or 0
-    tasks = max(pairs // _TILE_PAIRS_PER_TASK, int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(pairs // _TILE_PAIRS_PER_TASK, partitions)
     pair = ["space", "i", "j"]
     return left.repartition(tasks, *pair).join(right.repartition(tasks, *pair), pair).select("left", "right")
 
@@ -123,10 +129,11 @@ def _screen(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     for batch in batches:
         for pair in zip(batch["left"], batch["right"]):
             (left_nodes, left), (right_nodes, right) = (_unpack(tile.as_py()) for tile in pair)
-            possible = cosine_bounds(left, right) >= threshold
-            if left_nodes[0] == right_nodes[0]:
-                np.fill_diagonal(possible, False)
-            sides = left_nodes[possible.any(axis=1)], right_nodes[possible.any(axis=0)]
+            in_left, in_right = np.zeros(len(left_nodes), bool), np.zeros(len(right_nodes), bool)
+            for i, j in possible_pairs(left, right, threshold):
+                distinct = left_nodes[i] != right_nodes[j]
+                in_left[i[distinct]] = in_right[j[distinct]] = True
+            sides = left_nodes[in_left], right_nodes[in_right]
             if count := sum(map(len, sides)):
                 yield pa.record_batch(
                     {
@@ -144,32 +151,32 @@ def _recompute(threshold: float, pair: pa.Table) -> pa.Table:
     nodes, numbers = np.unique(pair["node"].to_numpy(), return_inverse=True)
     is_left = pair["is_left"].to_numpy()
     left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
-    i, j = np.nonzero(cosine_bounds(quantise(vectors[left]), quantise(vectors[right])) >= threshold)
-    a, b = left[i], right[j]
-    if pair["left_tile"][0] == pair["right_tile"][0]:
-        once = numbers[a] < numbers[b]
-        a, b = a[once], b[once]
-    linked = _cosines(vectors, a, b) >= threshold
-    a, b = a[linked], b[linked]
-
-    copies = pair["copies"].to_numpy()
-    links = np.bincount(numbers[a], copies[b], len(nodes)) + np.bincount(numbers[b], copies[a], len(nodes))
-    roots = nodes[_roots(len(nodes), numbers[a], numbers[b])]
-    return pa.table({"node": nodes, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
-
-
-def _cosines(vectors: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    squares = np.einsum("ij,ij->i", vectors, vectors)
+    is_one_tile = pair["left_tile"][0] == pair["right_tile"][0]
+    squares, copies = np.einsum("ij,ij->i", vectors, vectors), pair["copies"].to_numpy()
+
+    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for i, j in possible_pairs(quantise(vectors[left]), quantise(vectors[right]), threshold):
+        a, b = left[i], right[j]
+        if is_one_tile:
+            a, b = (end[numbers[a] < numbers[b]] for end in (a, b))
+        linked = _dots(vectors, a, b) / np.sqrt(squares[a] * squares[b]) >= threshold
+        a, b = a[linked], b[linked]
+        np.add.at(links, numbers[np.append(a, b)], copies[np.append(b, a)])
+        roots = _connect(roots, numbers[a], numbers[b])
+    return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
+
+
+def _dots(vectors: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     dots = np.empty(len(a))
     step = max(_RECOMPUTED_VALUES // vectors.shape[1], 1)
     for part in (slice(at, at + step) for at in range(0, len(a), step)):
         dots[part] = np.einsum("ij,ij->i", vectors[a[part]], vectors[b[part]])
-    return dots / np.sqrt(squares[a] * squares[b])
+    return dots
 
 
-def _roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``size`` nodes, the smallest that the edges ``(a, b)`` connect it with."""
-    roots = np.arange(size)
+def _connect(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The root of each node once the edges ``(a, b)`` have been added to the forest ``roots``."""
+    a, b = roots[a], roots[b]
     while (apart := a != b).any():
         a, b = a[apart], b[apart]
         np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))

@@ -4,6 +4,7 @@ Write a unit vector as ``u = q + r``, with ``q`` its rounded form and ``e`` the
 ``u.v - q_u.q_v = r_u.v + q_u.r_v``, and by the Cauchy-Schwarz inequality that is at most ``e_u + (1 + e_u) e_v``.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,7 @@ _LEVELS = 127
 _EXACT_IN_SINGLE = 2**24 // _LEVELS**2
 # Far more than rounding can take from a bound of about 1 that is evaluated in single precision.
 _ROUNDING = 1e-5
+_STRIP_PAIRS = 1 << 19
 
 
 class Quantised(NamedTuple):
@@ -48,3 +50,12 @@ def cosine_bounds(left: Quantised, right: Quantised) -> np.ndarray:
     bounds += left.errors[:, None]
     bounds += np.outer(1 + left.errors, right.errors)
     return bounds
+
+
+def possible_pairs(left: Quantised, right: Quantised, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The left and right positions of the pairs whose cosine may reach ``threshold``, a bounded strip at a time."""
+    step = max(_STRIP_PAIRS // len(right.codes), 1)
+    for first in range(0, len(left.codes), step):
+        strip = Quantised(*(part[first : first + step] for part in left))
+        rows, columns = np.divmod(np.flatnonzero(cosine_bounds(strip, right) >= threshold), len(right.codes))
+        yield first + rows, columns

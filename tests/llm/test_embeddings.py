@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from evenkeel.llm import jobs
+from evenkeel.llm.dedup import quantised
 from evenkeel.llm.dedup.embeddings import similar_vectors
 from evenkeel.llm.dedup.quantised import cosine_bounds, quantise
 from evenkeel.llm.statements import EMBEDDING_DEDUP_SQL
@@ -28,7 +29,8 @@ def test_the_bound_is_never_below_the_cosine_and_not_far_above(dimensions):
     assert 0 <= margin.min() and margin.max() < 0.03
 
 
-def test_many_tiles_give_the_links_of_all_pairs(spark, as_if_large):
+def test_many_tiles_give_the_links_of_all_pairs(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(quantised, "_STRIP_PAIRS", 100)
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(12, 16))[np.minimum(rng.integers(0, 18, 300), 11)]
     vectors = centres + rng.normal(size=centres.shape) * rng.choice([0, 0.25, 0.35], (300, 1))

@@ -80,11 +80,17 @@ def _links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     labelled = postings.join(families, F.col("text.node") == F.col("member"), "left").select(
         "shingle", "salts", F.col("text").withField("family", F.coalesce("family", "text.node")).alias("text")
     )
-    sizes = labelled.groupBy("shingle", "salts", "text.family").count()
-    largest = sizes.groupBy("shingle", "salts").agg(F.max(F.struct("count", "family")).alias("text"))
+    by_family = labelled.groupBy("shingle", "salts", "text.family").agg(
+        F.count("*").alias("texts"), F.min("text.size").alias("size")
+    )
+    overview = F.struct(F.max(F.struct("texts", "family"))["family"].alias("family"), F.min("size").alias("size"))
+    compared = _meet(labelled, by_family.groupBy("shingle", "salts").agg(overview.alias("text")))
+    # A text stays under a shingle only if it could still be similar to the smallest set there.
+    most_shared = F.expr("least(x.remaining + x.matches - 1, x.size - x.unshared)")
+    hopeful = compared.where(_suffices(most_shared, F.col("x.size") + F.col("y.size"), threshold))
     # A pair from two families has at least one text outside the shingle's largest family, and that one looks.
     looking = F.col("x").withField("looks", F.col("x.family") != F.col("y.family"))
-    marked = settle(_meet(labelled, largest).select("shingle", "salts", looking.alias("text")))
+    marked = settle(hopeful.select("shingle", "salts", looking.alias("text")))
     met = _meet(marked, marked.where("text.looks")).where("x.family != y.family and (not x.looks or x.node < y.node)")
     return seeds.union(_verify(_candidates(met, threshold), sets, threshold)).select("a", "b")
 

@@ -41,9 +41,9 @@ def fit_quality(
 
 
 def quality_score(model: AdditiveModel, text_col: str = "text") -> Column:
-    """The probability of label 1 for each whole text.
+    """The probability of label 1 for each whole text, however long.
 
     A null text scores like the empty one. The score depends on the text alone, so repeated rows get equal scores,
-    no other column can interfere, and no shuffle is needed.
+    no other column can interfere, an empty table stays empty, and no shuffle is needed.
     """
     return apply_to_texts(lambda texts: pa.array(model.probabilities(text_features(texts))), text_col, "double")

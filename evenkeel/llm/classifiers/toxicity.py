@@ -95,12 +95,12 @@ def fit_severity(
 
 
 def severity(model: SeverityModel, text_col: str = "text") -> Column:
-    """Judge each whole text.
+    """Judge each whole text, however long.
 
     The result is a struct of the ``expected`` severity, the median ``grade``, the ``score`` (the probability of a
     grade above 0) and the ``probabilities`` of the model's grades. A null or empty text is judged as having no
     telling term. The result depends on the text alone, so repeated rows get equal results, no other column can
-    interfere, and no shuffle is needed.
+    interfere, an empty table stays empty, and no shuffle is needed.
     """
     return apply_to_texts(model.judge, text_col, _SEVERITY)
 

@@ -24,7 +24,7 @@ _SURVIVOR = {"smallest": F.array_min, "largest": F.array_max}
 def exact_copies(
     docs: DataFrame, *, keep: str = "smallest", fan_in: int = 8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Group the texts that are identical once A-Z are lower-cased, and name the row of each group that stays.
+    """Group the whole texts that are identical once A-Z are lower-cased, and name the row of each group that stays.
 
     Returns one row per input row: its ID, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``, the digest of
     the lower-cased text. A null text equals the empty one. A null ID stays only if its group has no other. Rows

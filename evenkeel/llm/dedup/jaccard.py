@@ -29,8 +29,9 @@ def similar_documents(
 ) -> DataFrame:
     """Group the documents that are connected by a Jaccard similarity of at least ``threshold``.
 
-    A document's set holds its distinct shingles of ``width`` words, which are split at ASCII white space with A-Z
-    lower-cased and compared by 64-bit hash. Fewer words make one shingle. A similarity equal to the threshold links.
+    A document's set holds the distinct shingles of ``width`` words in its whole text, however long. Words are split
+    at ASCII white space with A-Z lower-cased, fewer words make one shingle, and shingles are compared by 64-bit hash.
+    A similarity equal to the threshold links.
 
     Returns one row per input row: its ID, ``n_shingles``, and ``component_id``, the smallest ID that links reach. A
     null, empty or blank text has no shingles and links with nothing. A null ID names a component only if that has

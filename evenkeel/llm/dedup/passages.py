@@ -61,7 +61,7 @@ def remove_repeated_passages(
     """Remove every byte that is covered by a string of ``length`` UTF-8 bytes which also starts earlier.
 
     Earlier means in a document with a smaller integer ID, or further up in the same one. Matches may overlap, never
-    cross documents, and are judged on the input.
+    cross documents, and are judged on the whole input texts, however long.
 
     Returns one row per input row: its ID, ``n_bytes``, ``removed`` (the maximal removed runs, as byte offsets
     ``start`` and ``stop``) and ``kept`` (the remaining bytes; a cut may fall inside a character). A null text counts

@@ -127,3 +127,17 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.selectExpr(
         "doc_id", "s.grade > 0 as toxic", "s.score", "s.expected as expected_severity", "s.grade", "held_out"
     )
+
+
+JOBS = (
+    sentence_pieces,
+    quality_scores,
+    exact_dedup,
+    warc_round_trip,
+    jaccard_join,
+    embedding_dedup,
+    passage_dedup,
+    token_counts,
+    source_mixing,
+    toxicity_grades,
+)

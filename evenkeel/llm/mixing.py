@@ -120,8 +120,8 @@ def assign_rates(
     """Add, or replace, each row's ``n_tokens``, its ``posteriors``, its ``rate`` and its number of ``copies``.
 
     ``copies`` is the rate rounded up or down by a hash of ID and text, so that it equals the rate on average and is
-    the same in every run. A null or empty text has no tokens and is rated by its source and the priors. Repeated
-    rows count separately and get equal results. An empty table stays empty.
+    the same in every run. Tokens are the words of the whole text; a null or empty one has none and is rated by its
+    source and the priors. Repeated rows count separately and get equal results. An empty table stays empty.
     """
     rated = spare_name()
     judged = docs.withColumn(rated, _rating(mixture, source_col, text_col))

@@ -26,7 +26,7 @@ def page_records(
     url_col: str = "url",
     html_col: str = "html",
 ) -> DataFrame:
-    """One record per row of ``pages``, ready for ``write_warc``, whose payload is the HTML in UTF-8.
+    """One record per row of ``pages``, ready for ``write_warc``, whose payload is the whole HTML in UTF-8.
 
     Among equal payloads of at least ``min_revisit_bytes``, the page with the largest ID is the ``response``, and
     the others are ``revisit`` records that refer to it and hold no payload. A null ID is the smallest, and the URL

@@ -1,5 +1,4 @@
 import random
-from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -89,9 +88,9 @@ def test_without_examples_nothing_is_presumed(spark):
     assert rows(none.select(quality, toxicity)) == []
 
 
-def test_the_jobs_are_accurate_on_held_out_labels(spark, medium_dir):
+def test_the_jobs_are_accurate_on_held_out_labels(spark, sample_root):
     # Smaller folders hold too few examples of the toxic words of the rarer languages.
-    data_dir = str(Path(medium_dir).with_name("sf0.1"))
+    data_dir = str(sample_root / "sf0.1")
     labels = jobs.read_table(spark, data_dir, "labels").withColumnRenamed("toxic", "flagged")
     quality = jobs.quality_scores(spark, data_dir)
     assert quality.dtypes == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]

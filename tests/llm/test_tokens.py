@@ -1,4 +1,5 @@
 import json
+import os
 import random
 from pathlib import Path
 
@@ -17,6 +18,9 @@ from evenkeel.llm.tokens.vocabulary import SPACE_MARK, load_vocabulary
 from tests.llm.support import prose, run_sql, table, with_clashing_columns
 from tests.support import assert_same, rows
 
+if "TOKENIZER_DIR" not in os.environ:
+    pytest.skip("TOKENIZER_DIR does not name a folder of tokenizers", allow_module_level=True)
+
 MODEL = jobs.tokenizer_file(jobs.PIECE_MODEL)
 TOKENIZER = jobs.tokenizer_file(jobs.BYTE_TOKENIZER)
 

@@ -1,6 +1,8 @@
 """From raw documents to token IDs: filter by quality, drop exact and near copies, mix, and encode.
 
-Each stage takes all that the one before it kept. All but the last return the columns that they were given.
+Each stage takes all that the one before it kept. All but the last return the columns that they were given,
+extra ones too, whatever their names. Every stage reads whole texts, takes a null text as empty, accepts null in any
+other column, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from evenkeel.llm.tokens.pieces import encode_pieces
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the quality classifier accepts. A null text is judged as empty."""
+    """Keep the documents that the quality classifier accepts, a score at the limit and repeated rows too."""
     return docs.where(jobs.learnt_quality(spark, docs, sf_dir) >= jobs.LEAST_QUALITY)
 
 

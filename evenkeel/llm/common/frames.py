@@ -13,7 +13,7 @@ from evenkeel.operators.joins import balanced_join
 from evenkeel.storage.scratch import materialize
 
 # The bytes of text that a task works on at a time, whatever the size of Spark's Arrow batches.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

@@ -40,9 +40,10 @@ from evenkeel.llm.common.arrays import (
     window_minima,
     windows,
 )
-from evenkeel.llm.common.frames import SLICE_BYTES, settle, whole_text
+from evenkeel.llm.common.frames import settle, whole_text
 from evenkeel.llm.dedup.prefix_free import suffix_order
 
+_SLICE_BYTES = 4 << 20
 # Windows hashed at a time, few enough to stay in the processor's cache. No segment has more.
 _BLOCK_WINDOWS = 1 << 15
 # An anchor with this many segments in one slice of a task's input is crowded without being counted further.
@@ -101,7 +102,7 @@ def remove_repeated_passages(
 def _list_anchors(length: int, crowded: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each segment. Of an anchor that is plainly crowded, one row reports so and the rest scatter."""
     for batch in batches:
-        for part in text_slices(batch["text"], SLICE_BYTES):
+        for part in text_slices(batch["text"], _SLICE_BYTES):
             data, offsets = as_bytes(batch["text"][part])
             if len(data) < length:
                 continue
@@ -146,7 +147,7 @@ def _cut_segments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         # Two documents with one hash receive each other's places, which is harmless where they fit.
         fits = offsets[row] + start + count + length - 1 <= offsets[row + 1]
         pieces, piece_windows = np.where(split, count, 1) * fits, np.where(split, 1, count)
-        for part in bounded_slices(pieces * (piece_windows + length - 1), SLICE_BYTES):
+        for part in bounded_slices(pieces * (piece_windows + length - 1), _SLICE_BYTES):
             place = part.start + owners(offsets_of(pieces[part]))
             piece_starts = spans(start[part], pieces[part])
             segments = {
@@ -236,7 +237,7 @@ def _runs(segments: pa.RecordBatch, repeated: np.ndarray) -> pa.RecordBatch:
 
 def _remove_repeats(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for docs in (batch[part] for part in text_slices(batch["text"], SLICE_BYTES)):
+        for docs in (batch[part] for part in text_slices(batch["text"], _SLICE_BYTES)):
             data, offsets = as_bytes(docs["text"])
             row, start, stop = _covered_ranges(docs, offsets, length)
             bounds = np.concatenate([[0], np.column_stack([start, stop]).ravel(), [len(data)]])

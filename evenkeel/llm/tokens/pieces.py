@@ -19,8 +19,8 @@ from evenkeel.llm.common.frames import spare_name, whole_text
 from evenkeel.llm.tokens.lattice import LatticeEncoder
 from evenkeel.llm.tokens.vocabulary import Vocabulary, load_vocabulary
 
-_ENCODED_BYTES = 8 << 20
-_DECODED_PIECES = 1 << 20
+_ENCODED_BYTES = 4 << 20
+_DECODED_PIECES = 1 << 18
 _ENCODED = "piece_ids array<int>, n_pieces long, round_trip boolean"
 
 

@@ -67,10 +67,8 @@ def add_file(data_dir, name, rows) -> None:
 def query(data_dir, statement) -> pa.Table:
     """Run SQL in DuckDB over the input tables of a data folder. It fails rather than spill to disk."""
     with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

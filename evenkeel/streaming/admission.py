@@ -95,11 +95,14 @@ def track_corrections(corrections: DataFrame) -> Flow:
     """Keep the winning correction of each debt from a feed that is late, unordered and repeats itself.
 
     Spark's state store holds the IDs seen and the winners, so a micro-batch costs what it brings. There is no
-    watermark, since a correction counts however late it is.
+    watermark, since a correction counts however late it is. The copies of a message are first reduced to one for
+    each input partition, so a sender that repeats itself endlessly does not overload a task.
     """
     usable = staging.normalize(corrections.where(is_usable()), staging.DEBT_CLEANERS)
     winners = (
-        usable.dropDuplicates(["correction_id"])
+        usable.withColumn("_salt", F.spark_partition_id())
+        .dropDuplicates(["correction_id", "_salt"])
+        .dropDuplicates(["correction_id"])
         .groupBy("debt_id")
         .agg(latest_word().alias("winner"), F.count("*").alias("corrections"))
     )

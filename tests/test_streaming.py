@@ -1,6 +1,7 @@
 """Streams fed in portions, with a restart between each two, must agree with a batch over the same rows."""
 
 from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -115,6 +116,18 @@ def test_corrections_and_those_set_aside(in_portions, store, tmp_path):
     assert_same(store["unusable_corrections"], query(tmp_path, f"SELECT * FROM debt_corrections WHERE {unusable}"))
 
 
+def test_the_copies_of_a_correction_count_once_and_never_all_meet(spark, store, tmp_path):
+    message = (1, "withdraw", datetime(2026, 9, 1, tzinfo=UTC), "D1", *[None] * 6)
+    for _ in range(2):
+        for _ in range(4):
+            add_file(tmp_path, "debt_corrections", [message] * 500)
+        flow = admission.track_corrections(stream_table(spark, str(tmp_path), "debt_corrections")).start(store)
+        flow.awaitTermination()
+        assert rows(store[admission.CORRECTION_STATE].select("debt_id", "corrections")) == [("D1", 1)]
+        _, overall, per_partition = (state.customMetrics for state in flow.recentProgress[0].stateOperators)
+        assert overall["numDroppedDuplicateRows"] <= 4 and per_partition["numDroppedDuplicateRows"] >= 1996
+
+
 def test_an_alert_is_raised_moved_and_withdrawn(spark, store, tmp_path):
     def alerts_after(*debts):
         add_file(tmp_path, "raw_debts", debts)

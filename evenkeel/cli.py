@@ -16,9 +16,10 @@ from evenkeel.plans import run
 from evenkeel.plans.indicators import monthly_report
 from evenkeel.plans.ingest import Delivery, RefusedFiles, ingest
 from evenkeel.plans.layers import APPROVED_SUMMARY, control_totals, register_views
+from evenkeel.plans.upkeep import arrange
 from evenkeel.policy import FIRST_BATCH, REPORT_MONTH, SUBSISTENCE_FLOOR
 from evenkeel.schema import DEBTS, PORTUGUESE_NAMES
-from evenkeel.session import open_session
+from evenkeel.session import open_session, small_table
 from evenkeel.sources.deliveries import read_folder
 from evenkeel.storage.store import Store
 from evenkeel.storage.versions import UnknownVersion
@@ -86,6 +87,11 @@ def _add(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run.add_late_batch(Store(spark, options.store), files, options.names)
 
 
+def _arrange(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Sort the stored tables by key, so that small late batches and micro-batches read little of them."""
+    return small_table(spark, arrange(Store(spark, options.store)).items(), "table_name string, sorted_by string")
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Show a month of the last summary that passed its checks."""
     return monthly_report(Store(spark, options.store)[APPROVED_SUMMARY], options.month)
@@ -138,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
         ("replay", _replay, []),
         ("build", _build, [floor, gate]),
         ("add", _add, [late, names]),
+        ("arrange", _arrange, []),
         ("report", _report, [month]),
         ("compare", _compare, []),
         ("sql", _sql, [statement]),

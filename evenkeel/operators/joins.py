@@ -21,6 +21,8 @@ _DEFAULT_HOT_KEY_ROWS = 20_000
 _SAMPLED_ROWS_PER_HOT_KEY = 20
 # Up to this many hot keys are written into the plan. More are looked up in a table.
 _MOST_LISTED_KEYS = 1000
+# Up to this many wanted keys are also put to the scan as a filter. More leave it little to skip.
+_MOST_PUSHED_KEYS = 256
 # A key that is just hot gets the first of these; hotter ones get proportionally more.
 _SALT_COUNTS = (4, 16, 256, 4096, 65_536)
 
@@ -60,15 +62,37 @@ def balanced_join(
     hot = not is_small(other) and hot_keys(rows if like is None else like, on)
     if not hot:
         return equi_join(rows, other, on, how, null_safe=null_safe)
-    rows, other = _salt(rows, other, on, hot, "_salt")
-    return equi_join(rows, other, [*on, "_salt"], how, null_safe=null_safe).drop("_salt")
+    salt = _unused("_salt", rows, other)
+    rows, other = _salt(rows, other, on, hot, salt)
+    return equi_join(rows, other, [*on, salt], how, null_safe=null_safe).drop(salt)
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with one of the distinct ``keys`` on all its columns; null matches null."""
+    """The rows that agree with one of the distinct ``keys`` on all its columns; null matches null.
+
+    A few keys reach the scan of a large table, which then skips the blocks and pages that cannot hold them.
+    """
+    if not is_small(rows):
+        leading = keys.columns[0]
+        wanted = [value for (value,) in keys.select(leading).take(_MOST_PUSHED_KEYS + 1)]
+        if len(wanted) <= _MOST_PUSHED_KEYS and all(map(_is_exact_literal, wanted)):
+            rows = rows.where(_is_one_of(F.col(leading), wanted))
     return balanced_join(rows, keys, keys.columns, "left_semi", null_safe=True)
 
 
+def _is_exact_literal(value: object) -> bool:
+    """Whether a collected value is sure to equal the stored one. Invalid UTF-8, for one, comes back altered."""
+    return "\N{REPLACEMENT CHARACTER}" not in value if isinstance(value, str) else isinstance(value, int | None)
+
+
+def _is_one_of(column: Column, values: Sequence) -> Column:
+    """A balanced tree of comparisons. Parquet would skip by only the least and greatest value of an ``IN`` list."""
+    if len(values) <= 1:
+        return column.eqNullSafe(values[0]) if values else F.lit(False)
+    half = len(values) // 2
+    return _is_one_of(column, values[:half]) | _is_one_of(column, values[half:])
+
+
 def many_to_many_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], *, like: tuple[DataFrame, DataFrame] | None = None
 ) -> DataFrame:
@@ -76,11 +100,11 @@ def many_to_many_join(
     left_like, right_like = like or (left, right)
     salts = []
     if hot := not is_small(right) and hot_keys(left_like, on):
-        salts.append("_left_salt")
-        left, right = _salt(left, right, on, hot, "_left_salt")
+        salts.append(_unused("_left_salt", left, right))
+        left, right = _salt(left, right, on, hot, salts[-1])
     if hot := not is_small(left) and hot_keys(right_like, on):
-        salts.append("_right_salt")
-        right, left = _salt(right, left, on, hot, "_right_salt")
+        salts.append(_unused("_right_salt", left, right))
+        right, left = _salt(right, left, on, hot, salts[-1])
     return equi_join(left, right, [*on, *salts]).drop(*salts)
 
 
@@ -90,17 +114,18 @@ class HotKeys:
 
     salts: list[Row] | DataFrame
 
-    def mark(self, rows: DataFrame, key_hash: Column) -> DataFrame:
-        """Add ``_salts``, which is 1 for a key that is not hot."""
+    def mark(self, rows: DataFrame, key_hash: Column, name: str = "_salts") -> DataFrame:
+        """Add each row's number of salts as the column ``name``; it is 1 for a key that is not hot."""
         if isinstance(self.salts, DataFrame):
             # Spark broadcasts this table if its size allows, and otherwise splits the join where it is skewed.
-            marked = rows.join(self.salts, key_hash == F.col("_key_hash"), "left")
-            return marked.drop("_key_hash").withColumn("_salts", F.coalesce("_salts", F.lit(1)))
+            known = _unused("_key_hash", rows)
+            marked = rows.join(self.salts.toDF(known, name), key_hash == F.col(known), "left")
+            return marked.drop(known).withColumn(name, F.coalesce(name, F.lit(1)))
         hashes = defaultdict(list)
         for hot_hash, salts in self.salts:
             hashes[salts].append(hot_hash)
         listed = (F.when(key_hash.isin(own), salts) for salts, own in hashes.items())
-        return rows.withColumn("_salts", F.coalesce(*listed, F.lit(1)))
+        return rows.withColumn(name, F.coalesce(*listed, F.lit(1)))
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys | None:
@@ -142,10 +167,19 @@ def _salt(
     """
     # Equal keys of different types, such as int and long, would hash differently on the two sides.
     key_hash = F.xxhash64(*(F.col(key).try_cast(scattered.schema[key].dataType.simpleString()) for key in on))
-    other_columns = [name for name in scattered.columns if name not in on]
-    own_salt = F.pmod(F.hash(F.spark_partition_id(), *other_columns[:1]), "_salts")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    other_columns = [name for name in scattered.columns if name not in on and name.isidentifier()]
+    salts = _unused("_salts", scattered, copied)
+    own_salt = F.pmod(F.hash(F.spark_partition_id(), *other_columns[:1]), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), F.col(salts) - 1))
     return (
-        hot.mark(scattered, key_hash).withColumn(salt, own_salt).drop("_salts"),
-        hot.mark(copied, key_hash).withColumn(salt, every_salt).drop("_salts"),
+        hot.mark(scattered, key_hash, salts).withColumn(salt, own_salt).drop(salts),
+        hot.mark(copied, key_hash, salts).withColumn(salt, every_salt).drop(salts),
     )
+
+
+def _unused(name: str, *tables: DataFrame) -> str:
+    """``name``, lengthened until none of the tables has such a column."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from evenkeel.operators.comparing import fingerprint
 from evenkeel.operators.stacking import stack
 from evenkeel.plans import indicators, staging
-from evenkeel.plans.layers import floor_of_build, register_views
+from evenkeel.plans.layers import builds_of, floor_of_build, register_views
 from evenkeel.plans.summary import adjust_summary
 from evenkeel.schema import CASE_KEY, DEBT_FIELDS, PROVENANCE
 from evenkeel.session import concurrently
@@ -33,8 +33,8 @@ def merge_debts(store: Store, raw_debts: DataFrame) -> DataFrame:
     and people concerned are shuffled and written, the summary is adjusted by their difference, and all layers
     change in one transaction. A batch is recognised by its content, so merging it again changes nothing.
     """
-    floor = floor_of_build(store)
-    label = f"merge of {fingerprint(raw_debts, DEBT_FIELDS + PROVENANCE)} into build {len(store.writes('stage_forms'))}"
+    floor, build_no = floor_of_build(store), len(builds_of(store, "stage_forms"))
+    label = f"merge of {fingerprint(raw_debts, DEBT_FIELDS + PROVENANCE)} into build {build_no}"
     if store.has_committed(label):
         log.info("this batch has been merged before")
         return store[CASE_CHANGES].limit(0)
@@ -77,7 +77,7 @@ def _refresh_facts(transaction: Transaction, withdrawn: DataFrame, admitted: Dat
     """Update the fact, and all that follows from it for the people who gain or lose a debt."""
     spark, withdrawn_ids = transaction.spark, withdrawn.select("debt_id")
     people = materialize(withdrawn.unionByName(admitted).select("person_id").distinct())
-    gained = indicators.debt_fact(transaction["stage_forms"].where("is_valid"), admitted)
+    gained = indicators.debt_fact(transaction.read("stage_forms", keys=people).where("is_valid"), admitted)
     old_facts, gained = concurrently(
         spark,
         partial(materialize, transaction.read("debt_fact", keys=people)),

@@ -17,7 +17,7 @@ from evenkeel.plans.summary import SUMMARY, replace_summary
 from evenkeel.policy import SUBSISTENCE_FLOOR
 from evenkeel.quality.suite import SUITE, Check, run_checks
 from evenkeel.session import concurrently, small_table
-from evenkeel.storage.store import Store, Tables, Transaction
+from evenkeel.storage.store import MERGE, Store, Tables, Transaction, Write
 from evenkeel.storage.versions import UnknownVersion
 
 log = logging.getLogger(__name__)
@@ -133,12 +133,14 @@ def gated_build(
     return BuildReport(outcomes, {})
 
 
+def builds_of(store: Store, layer: str) -> list[Write]:
+    """The versions of a layer that full builds wrote, oldest first."""
+    return [write for write in store.writes(layer) if (write.label or "").startswith(_BUILD_LABEL)]
+
+
 def floor_of_build(store: Store) -> Decimal:
     """The subsistence floor under which the stored layers were built; they must all be of one build."""
-    started, completed = (
-        [write for write in store.writes(layer) if (write.label or "").startswith(_BUILD_LABEL)]
-        for layer in (LAYERS[0], SUMMARY)
-    )
+    started, completed = builds_of(store, LAYERS[0]), builds_of(store, SUMMARY)
     if not completed or completed[-1].commit_id < started[-1].commit_id:
         raise UnknownVersion("the layers were never built, or a check stopped their last build")
     return Decimal(completed[-1].label.removeprefix(_BUILD_LABEL))
@@ -161,7 +163,7 @@ def record_checks(store: Store, checks: Sequence[Check] = SUITE) -> dict[str, in
 
 
 def _keep_results(store: Store, results: Sequence[Row]) -> dict[str, int]:
-    build_no = len(store.writes("stage_debts"))
+    build_no = len(builds_of(store, "stage_debts")) + sum(write.mode == MERGE for write in store.writes("stage_debts"))
     rows = [(build_no, *result) for result in results]
     store.append(CHECK_RESULTS, small_table(store.spark, rows, _CHECK_RESULTS_SCHEMA).coalesce(1))
     violations = {result.check_name: result.violations for result in results if not result.passed}

@@ -57,7 +57,7 @@ class Write:
     """One version of one table.
 
     Attributes:
-        key: for a merge, the columns by which it replaces earlier rows.
+        key: for a merge, the columns by which it replaces earlier rows; for an overwrite, those it is sorted by.
         shows: for a link, the table and version whose rows it shows.
         label: the label of its transaction.
     """
@@ -190,6 +190,18 @@ class Transaction(Tables):
         """A ``merge`` in which ``rows`` replace the stored rows that have the same ``key``."""
         return self._merge(table, rows, list(key), None)
 
+    def rewrite(self, table: str, key: Sequence[str] = ()) -> None:
+        """Write the same rows as one new version. Sorted by ``key``, a few keys are found without reading the rest.
+
+        The rewrites that merges bring about keep that order.
+        """
+        rows = self[table]
+        if key:
+            # The second sort column lets a hot key span many files.
+            spread = rows.withColumn("_spread", F.hash(F.spark_partition_id(), *rows.columns))
+            rows = spread.repartitionByRange(*key, "_spread").drop("_spread").sortWithinPartitions(*key)
+        self._record(Write(table, next(self._ids), OVERWRITE, rows.schema.jsonValue(), key=key), rows)
+
     def link(self, table: str, source: str) -> None:
         """Make ``table`` show the present version of ``source`` without copying it."""
         schema, shows = self.schema(source).jsonValue(), (source, len(self.writes(source)) - 1)
@@ -208,7 +220,7 @@ class Transaction(Tables):
             raise ValueError(f"{table} has been merged by other columns than {key}")
         has_doubled = sum(write.size_bytes for write in later) >= base.size_bytes
         if len(later) >= MAX_MERGES_BEFORE_REWRITE or (has_doubled and len(later) >= MIN_MERGES_BEFORE_REWRITE):
-            self.overwrite(table, self[table])
+            self.rewrite(table, base.key)
         write = Write(table, next(self._ids), MERGE, rows.schema.jsonValue(), key=key)
         add_rows, save_keys = partial(self._extend, write, rows), partial(self._save, write, "replaced")
         if replacing is not None:

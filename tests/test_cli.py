@@ -35,6 +35,7 @@ def test_a_late_batch_is_added_once_under_the_floor_of_the_build(spark, store, t
     command("ingest", "--forms", tmp_path / "forms.csv", "--debts", tmp_path / "lote_01.json")
     command("build", "--floor", "1800")
     for _ in range(2):
+        command("arrange")
         command("add", "--debts", tmp_path / "lote_02.json", "--batch", "lote_02")
     command("replay")
     command("compare")
@@ -43,6 +44,7 @@ def test_a_late_batch_is_added_once_under_the_floor_of_the_build(spark, store, t
     assert_same(store["raw_debts"].drop("captured_at", *BEYOND_SCHEMA), [row[:-1] for row in golden.DEBTS])
     in_one_go = Portfolio.from_raw(store["raw_forms"], store["raw_debts"], Decimal("1800"))
     assert_same(store["approved_summary"], in_one_go.settlement_summary())
+    assert rows(store["check_results"].select("build_no").distinct()) == [(1,), (2,)]
 
 
 def test_a_build_that_fails_a_check_leaves_the_summary_unless_told_otherwise(spark, store):

@@ -57,6 +57,26 @@ def test_any_number_of_hot_keys_is_split(spark, skewed, monkeypatch):
         assert_same(joined, equi_join(skewed, counts, ["key"], null_safe=True))
 
 
+@pytest.mark.parametrize("most_listed", [1, 1000])
+def test_columns_named_like_the_working_ones_pass_through(spark, skewed, monkeypatch, most_listed):
+    monkeypatch.setattr(joins, "_MOST_LISTED_KEYS", most_listed)
+    own = skewed.select(*(F.col("value").alias(name) for name in ("a.b", "_salt", "_SALTS", "_key_hash")), "key")
+    counts = skewed.groupBy("key").count()
+    assert_same(balanced_join(own, counts, ["key"]), equi_join(own, counts, ["key"]))
+
+
+@pytest.mark.parametrize("count", [0, 3, 256, 257])
+def test_any_number_of_keys_can_be_looked_up(spark, skewed, count):
+    keys = small_table(spark, zip([None, "hot", *map(str, range(400))][:count]), "key string")
+    assert_same(joins.matching(skewed, keys), equi_join(skewed, keys, ["key"], "left_semi", null_safe=True))
+
+
+def test_a_key_that_is_not_valid_text_is_found(spark):
+    # Bytes made up for the test; the first two keys are not UTF-8.
+    stored = spark.sql("select string(col1) as key from values (x'41e7'), (x'41e8'), (x'41')")
+    assert rows(joins.matching(stored, stored.where("hex(key) = '41E7'")).select(F.hex("key"))) == [("41E7",)]
+
+
 def test_a_table_is_sampled_once_for_each_key(store, skewed):
     store.overwrite("skewed", skewed)
     samples = joins._first_rows.cache_info().misses

@@ -4,12 +4,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from evenkeel.operators.joins import HOT_KEY_ROWS
 from evenkeel.session import small_table
 from evenkeel.storage import store as store_module
 from evenkeel.storage.scratch import materialize, scratch_scope, shared_folder
 from evenkeel.storage.store import Store
 from evenkeel.storage.versions import UnknownVersion
-from tests.support import rows
+from tests.support import rows, settings
 
 
 @pytest.fixture
@@ -114,3 +115,24 @@ def test_scratch_tables_end_with_their_scope(pairs):
         path = Path(file.removeprefix("file://"))
         assert path.exists()
     assert not path.parent.exists()
+
+
+def test_a_few_keys_are_found_in_a_sorted_table_without_reading_the_rest(spark, as_if_large, store, monkeypatch):
+    def scanned_for(*keys):
+        with settings(spark, {"spark.sql.adaptive.enabled": "false", HOT_KEY_ROWS: "1000000"}):
+            found = store.read("t", keys=small_table(spark, zip(keys), "key string"))
+            assert {row.key for row in found.collect()} == set(keys)
+        return found._jdf.queryExecution().executedPlan().collectLeaves().head().longMetric("numOutputRows").value()
+
+    key = F.expr("case when id % 3 = 0 then 'hot' when id > 1 then string(id * 7919 % 60000) end")
+    store.overwrite("t", spark.range(60_000).withColumn("key", key))
+    assert scanned_for("2", "50000", None) == 60_000
+    monkeypatch.setattr(store_module, "MAX_MERGES_BEFORE_REWRITE", 1)
+    with settings(spark, {"spark.sql.shuffle.partitions": "30"}), store.transaction() as transaction:
+        transaction.rewrite("t", ["key"])
+        for added in ("new", "newer"):
+            transaction.upsert("t", small_table(spark, [(-1, added)], "id long, key string"), ["key"])
+    assert [write.mode for write in store.writes("t")][-2:] == ["overwrite", "merge"]
+    assert store["t"].count() == 60_002
+    assert scanned_for("2", "50000", None, "new", "newer") < 12_000
+    assert store.read("t", 1).groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 4000

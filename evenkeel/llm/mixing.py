@@ -6,67 +6,63 @@ fitted by least squares on these totals, with accelerated projected gradient ste
 and a maximum (Beck and Teboulle, 2009).
 
 Residuals are weighted by the inverse Gram matrix of the memberships, so that a step of length 1 suits large and
-small domains alike. The gradient by a document's rate is then its memberships times one short vector. These
-vectors are the whole state of the fit: a task replays them to get its documents' rates, so each step is one scan
-of a narrow table, and a lost task is simply run again.
+small groups alike. No document has two sources, so their block of that matrix is diagonal and is eliminated: only
+a matrix over the domains is inverted, and the sources, however many, stay in a table.
+
+A step moves a document's rate by its posteriors times one short vector, plus one number for its source. These are
+the whole state of the fit: a task replays them to get its documents' rates, so each step is one scan of a narrow
+table, and a lost task is simply run again.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.llm.classifiers.domains import DomainModel, membership
 from evenkeel.llm.common.arrays import as_values, text_slices
 from evenkeel.llm.common.frames import SLICE_BYTES, spare_name, whole_text
-from evenkeel.storage.scratch import materialize, scratch_scope
+from evenkeel.operators.joins import balanced_join, equi_join
+from evenkeel.session import small_table
+from evenkeel.storage.scratch import materialize
 
 _RATED = "struct<n_tokens: long, posteriors: array<double>, rate: double>"
 _DRAWS = 1 << 53
+# The steps of up to this many sources are written into the plan. Those of more are joined, with the same result.
+_MOST_LISTED_SOURCES = 64
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates. ``targets`` and ``expected`` hold tokens for the domains, the sources and all other sources."""
+    """Fitted rates.
+
+    Attributes:
+        steps, targets, expected: by domain of the ``classifier``; the last two count tokens.
+        sources: each ``source`` that has ``tokens``, with its own ``steps``, ``target`` and ``expected``.
+    """
 
     classifier: DomainModel
-    sources: tuple[str, ...]
     first_rate: float
     max_rate: float
     steps: tuple[np.ndarray, ...]
     targets: np.ndarray
     expected: np.ndarray
-
-    def memberships(self, posteriors: pa.Array, sources: pa.Array) -> np.ndarray:
-        domains = len(self.classifier.domains)
-        source = pc.index_in(sources, pa.array(self.sources, sources.type)).fill_null(len(self.sources)).to_numpy()
-        matrix = np.zeros((len(sources), len(self.targets)))
-        matrix[:, :domains] = as_values(posteriors)[0].reshape(-1, domains)
-        matrix[np.arange(len(sources)), domains + source] = 1
-        return matrix
-
-    def rates(self, memberships: np.ndarray) -> np.ndarray:
-        rates = before = np.full(len(memberships), self.first_rate)
-        for number, step in enumerate(self.steps):
-            ahead = _extrapolate(rates, before, number)
-            rates, before = np.clip(ahead + memberships @ step, 0, self.max_rate), rates
-        return rates
+    sources: DataFrame
 
 
 def fit_mixture(
     docs: DataFrame,
     classifier: DomainModel,
     domain_weights: Mapping[str, float],
-    source_weights: Mapping[str, float] | None = None,
+    source_weights: Mapping[str | None, float] | None = None,
     *,
     source_exponent: float = 1.0,
     size: float = 1.0,
     max_rate: float = 4.0,
-    max_sources: int = 256,
     tolerance: float = 1e-4,
     max_steps: int = 60,
     source_col: str = "source",
@@ -74,38 +70,35 @@ def fit_mixture(
 ) -> Mixture:
     """Find the rates at which all ``docs`` together are expected to give each domain and source its share of tokens.
 
-    Weights are relative. A domain or source without a weight gets 0, and the weight of one without tokens goes to
-    the others in proportion. If no weighted one has tokens, the shares stay as they are. Targets that cannot be met
-    within ``max_rate`` are approached as closely as possible; compare ``expected`` with ``targets``.
+    Weights are relative. Every source has a target of its own, the null source too. A domain or source without a
+    weight gets 0, and the weight of one without tokens goes to the others in proportion. If no weighted one has
+    tokens, the shares stay as they are. Where the sources decide the domains, theirs are the targets that count.
+    Targets that cannot be met within ``max_rate`` are approached; compare ``expected`` with them.
 
     Args:
         source_weights: if absent, each source weighs its tokens to the power of ``source_exponent``.
         size: the tokens of the mixture as a multiple of those in ``docs``.
         max_rate: how often a document may be used at most.
-        max_sources: how many of the largest sources get a weight of their own by the exponent. All others, and
-            the null source, share one.
-        tolerance: the miss, or the progress of a step, at which to stop, as a share of all tokens.
+        tolerance: the share of all tokens that may end in the wrong domain or source. The fit also stops when a
+            step moves less than a tenth of that.
     """
     if size <= 0 or max_rate <= 0 or min([0, *domain_weights.values(), *(source_weights or {}).values()]) < 0:
         raise ValueError("size and max_rate must be positive, and no weight negative")
     judged = docs.select(F.col(source_col).cast("string").alias("source"), membership(classifier, text_col).alias("m"))
-    with scratch_scope():
-        rows = materialize(judged.select("source", "m.*"))
-        sources = tuple(source_weights) if source_weights else _largest_sources(rows, max_sources)
-        domains = len(classifier.domains)
-        nothing = np.zeros(domains + len(sources) + 1)
-        mixture = Mixture(classifier, sources, float(min(size, max_rate)), max_rate, (), nothing, nothing)
-
-        gram = _sum_over(rows, mixture, lambda tokens, members: (members.T * tokens) @ members)
-        by_domain, by_source = np.split(gram[:, :domains].sum(axis=1), [domains])
-        weights = [*source_weights.values(), 0] if source_weights else by_source**source_exponent
-        targets = np.append(
-            _apportion([domain_weights.get(domain, 0) for domain in classifier.domains], by_domain),
-            _apportion(weights, by_source),
-        )
-        at_first = mixture.first_rate * np.append(by_domain, by_source)
-        mixture = replace(mixture, targets=size * targets, expected=at_first)
-        return _descend(rows, mixture, gram, tolerance * size * by_domain.sum(), max_steps)
+    rows = materialize(judged.select("source", "m.*")).where("tokens > 0")
+    domains, first_rate = len(classifier.domains), float(min(size, max_rate))
+
+    sources = _weighted_sources(rows, domains, source_weights, source_exponent)
+    weight, by_domain = sources.agg(F.sum("weight"), _weighted_sum("posteriors", F.col("tokens"), domains)).first()
+    by_domain = np.array(by_domain)
+    share = F.col("weight") * (by_domain.sum() / weight) if weight else F.col("tokens")
+    at_first = F.col("tokens") * first_rate
+    sources = sources.withColumns(
+        {"target": share * size, "expected": at_first, "before": at_first, "steps": _numbers([])}
+    )
+    targets = size * _apportion([domain_weights.get(domain, 0) for domain in classifier.domains], by_domain)
+    start = Mixture(classifier, first_rate, max_rate, (), targets, first_rate * by_domain, sources)
+    return _descend(rows, start, tolerance * targets.sum(), max_steps) if by_domain.any() else start
 
 
 def assign_rates(
@@ -121,10 +114,11 @@ def assign_rates(
 
     ``copies`` is the rate rounded up or down by a hash of ID and text, so that it equals the rate on average and is
     the same in every run. Tokens are the words of the whole text; a null or empty one has none and is rated by its
-    source and the priors. Repeated rows count separately and get equal results. An empty table stays empty.
+    source and the priors. A row whose source had no tokens in the fit is rated by its posteriors alone. Repeated
+    rows count separately and get equal results. An empty table stays empty.
     """
     rated = spare_name()
-    judged = docs.withColumn(rated, _rating(mixture, source_col, text_col))
+    judged = _with_rating(docs, mixture, rated, source_col, text_col)
     added = {name: F.col(rated)[name] for name in ("n_tokens", "posteriors", "rate")}
     return judged.withColumns(added | {"copies": _copies(added["rate"], seed, id_col, text_col)}).drop(rated)
 
@@ -138,69 +132,139 @@ def resample(
     source_col: str = "source",
     text_col: str = "text",
 ) -> DataFrame:
-    """Each row of ``docs``, unchanged, as often as ``assign_rates`` gives it ``copies``. Nothing is shuffled."""
-    copy = spare_name()
-    copies = _copies(_rating(mixture, source_col, text_col)["rate"], seed, id_col, text_col)
-    return docs.withColumn(copy, F.explode(F.array_repeat(F.lit(True), copies))).drop(copy)
+    """Each row of ``docs``, unchanged, as often as ``assign_rates`` gives it ``copies``.
+
+    The rows are shuffled only if the sources are too many for Spark to broadcast.
+    """
+    rated, copy = spare_name(), spare_name()
+    judged = _with_rating(docs, mixture, rated, source_col, text_col)
+    copies = _copies(F.col(rated)["rate"], seed, id_col, text_col)
+    return judged.withColumn(copy, F.explode(F.array_repeat(F.lit(True), copies))).drop(rated, copy)
 
 
-def _largest_sources(rows: DataFrame, most: int) -> tuple[str, ...]:
-    totals = rows.where("source is not null").groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    return tuple(row.source for row in totals.orderBy(F.desc("tokens"), "source").take(most))
+def _weighted_sources(
+    rows: DataFrame, domains: int, weights: Mapping[str | None, float] | None, exponent: float
+) -> DataFrame:
+    """Each ``source`` with its ``tokens``, their mean ``posteriors`` and its ``weight``."""
+    sums = _weighted_sum("posteriors", F.col("tokens"), domains)
+    totals = rows.groupBy("source").agg(F.sum("tokens").alias("tokens"), sums.alias("posteriors"))
+    sources = totals.withColumn("posteriors", F.transform("posteriors", lambda total: total / F.col("tokens")))
+    if not weights:
+        return materialize(sources.withColumn("weight", F.pow("tokens", exponent)))
+    given = small_table(rows.sparkSession, weights.items(), "source string, weight double")
+    return materialize(equi_join(sources, given, ["source"], "left", null_safe=True).fillna({"weight": 0}))
 
 
-def _apportion(weights: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+def _apportion(weights: Sequence[float], tokens: np.ndarray) -> np.ndarray:
     """Divide all ``tokens`` by ``weights`` among the groups that have any."""
     weights = np.where(tokens > 0, weights, 0)
     return tokens.sum() * weights / weights.sum() if weights.any() else tokens
 
 
-def _extrapolate(now: np.ndarray, before: np.ndarray, step_number: int) -> np.ndarray:
-    return now + max(step_number - 1, 0) / (step_number + 2) * (now - before)
+def _descend(rows: DataFrame, mixture: Mixture, slack: float, max_steps: int) -> Mixture:
+    """Take projected gradient steps until no more than ``slack`` tokens are misplaced, or the totals stop moving."""
+    domains = len(mixture.targets)
+    weighting = _domain_weighting(rows, mixture.sources, domains)
+    sources = mixture.sources.withColumn("taken", F.transform("posteriors", lambda mean: mean * F.col("expected")))
+    for number in count():
+        residual = F.col("target") - _extrapolate(F.col("expected"), F.col("before"), number)
+        totals = sources.agg(
+            _weighted_sum("taken", F.lit(1), domains).alias("taken"),
+            _weighted_sum("posteriors", residual, domains).alias("through_sources"),
+            F.expr("sum(abs(target - expected))").alias("missed"),
+            F.expr("sum(abs(expected - before))").alias("moved"),
+        ).first()
+        before, mixture = mixture.expected, replace(mixture, expected=np.array(totals.taken), sources=sources)
+        # A token in the wrong group shows twice: there, and where it is lacking.
+        missed = max(totals.missed, np.abs(mixture.targets - mixture.expected).sum()) / 2
+        moved = max(totals.moved, np.abs(mixture.expected - before).sum()) / 2
+        if missed <= slack or (number and moved <= slack / 10) or number >= max_steps:
+            return mixture
+
+        step = weighting @ (mixture.targets - _extrapolate(mixture.expected, before, number) - totals.through_sources)
+        through_domains = sum(F.col("posteriors")[at] * value for at, value in enumerate(step.tolist()))
+        sources = sources.withColumn("steps", F.array_append("steps", residual / F.col("tokens") - through_domains))
+        mixture = replace(mixture, steps=(*mixture.steps, step), sources=sources)
+        sources = _recount(rows, mixture)
+
+
+def _domain_weighting(rows: DataFrame, sources: DataFrame, domains: int) -> np.ndarray:
+    """The inverse of the scatter of the posteriors within their sources, which is the Schur complement."""
 
+    def gram(table: DataFrame) -> np.ndarray:
+        by_domain = table.select("tokens", "posteriors", F.posexplode("posteriors")).groupBy("pos")
+        products = by_domain.agg(_weighted_sum("posteriors", F.col("tokens") * F.col("col"), domains))
+        return np.array([values for _, values in sorted(products.collect())])
 
-def _descend(rows: DataFrame, mixture: Mixture, gram: np.ndarray, slack: float, max_steps: int) -> Mixture:
-    """Take projected gradient steps until the totals are within ``slack`` of their targets or stop moving."""
-    weighting = np.linalg.pinv(gram, rcond=1e-10, hermitian=True)
-    before = mixture.expected
-    for number in range(max_steps):
-        if np.abs(mixture.targets - mixture.expected).max() <= slack:
-            break
-        step = weighting @ (mixture.targets - _extrapolate(mixture.expected, before, number))
-        before, moved = mixture.expected, replace(mixture, steps=(*mixture.steps, step))
-        mixture = replace(moved, expected=_expected_tokens(rows, moved))
-        if np.abs(mixture.expected - before).max() <= slack / 10:
-            break
-    return mixture
+    overall = gram(rows)
+    spreads, directions = np.linalg.eigh(overall - gram(sources))
+    real = spreads > 1e-10 * overall.sum()
+    return (directions[:, real] / spreads[real]) @ directions[:, real].T
 
 
-def _expected_tokens(rows: DataFrame, mixture: Mixture) -> np.ndarray:
-    return _sum_over(rows, mixture, lambda tokens, members: (tokens * mixture.rates(members)) @ members)
+def _recount(rows: DataFrame, mixture: Mixture) -> DataFrame:
+    """The sources, with the tokens that the present rates take from each: ``taken`` by domain, and ``expected``."""
+    rate = F.arrow_udf(_replay(mixture), "double")("posteriors", "steps")
+    rated = _with_source_steps(rows, mixture, "steps", "source").withColumn("taken", F.col("tokens") * rate)
+    by_domain = _weighted_sum("posteriors", F.col("taken"), len(mixture.targets))
+    taken = rated.groupBy("source").agg(F.sum("taken").alias("expected"), by_domain.alias("taken"))
+    earlier = mixture.sources.drop("before", "taken").withColumnRenamed("expected", "before")
+    return materialize(equi_join(earlier, taken, ["source"], null_safe=True))
+
+
+def _weighted_sum(vectors: str, weight: Column, length: int) -> Column:
+    """Aggregate: the sum of an array column, each row counting ``weight`` times."""
+    return F.array(*(F.coalesce(F.sum(F.col(vectors)[at] * weight), F.lit(0.0)) for at in range(length)))
+
+
+def _numbers(values: Sequence[float]) -> Column:
+    return F.expr(f"array({', '.join(f'{value!r}D' for value in values)})").cast("array<double>")
+
+
+def _extrapolate(now: np.ndarray | Column, before: np.ndarray | Column, step_number: int) -> np.ndarray | Column:
+    return now + max(step_number - 1, 0) / (step_number + 2) * (now - before)
+
+
+def _replay(mixture: Mixture) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    """The function by which a task gets rates from posteriors and the steps of sources."""
+    first_rate, max_rate, steps, domains = mixture.first_rate, mixture.max_rate, mixture.steps, len(mixture.targets)
+
+    def rates_of(posteriors: pa.Array, source_steps: pa.Array) -> pa.Array:
+        memberships = as_values(posteriors)[0].reshape(len(posteriors), domains)
+        own = as_values(source_steps)[0].reshape(len(posteriors), len(steps))
+        rates = before = np.full(len(posteriors), first_rate)
+        for number, step in enumerate(steps):
+            ahead = _extrapolate(rates, before, number)
+            rates, before = np.clip(ahead + memberships @ step + own[:, number], 0, max_rate), rates
+        return pa.array(rates)
 
+    return rates_of
 
-def _sum_over(rows: DataFrame, mixture: Mixture, term: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of ``term(tokens, memberships)`` over all batches of ``rows``, added up by Spark."""
-    total = term(np.empty(0), np.empty((0, len(mixture.targets))))
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = (term(b["tokens"].to_numpy(), mixture.memberships(b["posteriors"], b["source"])) for b in batches)
-        values = np.ravel(sum(terms, 0.0))
-        yield pa.record_batch({"cell": np.flatnonzero(values), "value": values[values != 0]})
+def _with_source_steps(rows: DataFrame, mixture: Mixture, name: str, source_col: str) -> DataFrame:
+    """Add the steps of each row's source as the column ``name``; all are 0 for a source that was not fitted."""
+    source, sources = F.col(source_col).cast("string"), mixture.sources.select("source", "steps")
+    unmoved = _numbers([0.0] * len(mixture.steps))
+    listed = sources.take(_MOST_LISTED_SOURCES + 1)
+    if len(listed) <= _MOST_LISTED_SOURCES:
+        cases = (F.when(source.eqNullSafe(own.source), _numbers(own.steps)) for own in listed)
+        return rows.withColumn(name, F.coalesce(*cases, unmoved))
+    key = spare_name()
+    joined = balanced_join(rows.withColumn(key, source), sources.toDF(key, name), [key], "left", null_safe=True)
+    return joined.withColumn(name, F.coalesce(name, unmoved)).drop(key)
 
-    sums = rows.mapInArrow(partial_sums, "cell long, value double").groupBy("cell").sum("value")
-    for cell, value in sums.collect():
-        total.flat[cell] = value
-    return total
 
+def _with_rating(docs: DataFrame, mixture: Mixture, name: str, source_col: str, text_col: str) -> DataFrame:
+    judge, rates_of = mixture.classifier.judge, _replay(mixture)
 
-def _rating(mixture: Mixture, source_col: str, text_col: str) -> Column:
-    def rate(texts: pa.Array, sources: pa.Array) -> pa.Array:
-        judged = pa.concat_arrays([mixture.classifier.judge(texts[part]) for part in text_slices(texts, SLICE_BYTES)])
+    def rate(texts: pa.Array, source_steps: pa.Array) -> pa.Array:
+        judged = pa.concat_arrays([judge(texts[part]) for part in text_slices(texts, SLICE_BYTES)])
         tokens, posteriors = judged.flatten()
-        rates = mixture.rates(mixture.memberships(posteriors, sources))
+        rates = rates_of(posteriors, source_steps)
         return pa.StructArray.from_arrays([tokens, posteriors, rates], ["n_tokens", "posteriors", "rate"])
 
-    return F.arrow_udf(rate, _RATED)(F.make_valid_utf8(whole_text(text_col)), F.col(source_col).cast("string"))
+    rating = F.arrow_udf(rate, _RATED)(F.make_valid_utf8(whole_text(text_col)), name)
+    return _with_source_steps(docs, mixture, name, source_col).withColumn(name, rating)
 
 
 def _copies(rate: Column, seed: int, id_col: str, text_col: str) -> Column:

@@ -3,12 +3,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from evenkeel.llm import jobs
+from evenkeel.llm import jobs, mixing
 from evenkeel.llm.classifiers.domains import fit_domains
 from evenkeel.llm.mixing import assign_rates, fit_mixture, resample
 from tests.llm.support import prose, table, with_clashing_columns
-from tests.support import records, rows
+from tests.support import assert_same, records, rows
 
 SCHEMA = "doc_id long, text string, source string, domain string"
 SYLLABLES = {"law": "lex ius par dom", "art": "col hue ink oil"}
@@ -73,9 +74,37 @@ def test_without_labels_or_rows_nothing_changes(spark, docs):
     assert rows(resample(none, fit_mixture(none, unlearnt, {"law": 1}))) == []
 
 
-def test_sources_beyond_the_largest_share_one_weight(docs, classifier):
-    mixture = fit_mixture(docs, classifier, {}, source_exponent=0, max_sources=1)
-    assert shares(records(assign_rates(docs, mixture)))[1]["big"] == pytest.approx(0.5, abs=1e-3)
+def test_each_of_many_sources_meets_its_own_target(spark, as_if_large, classifier):
+    rng = random.Random(0)
+    sources = ["hot"] * 600 + [None] * 3 + [f"site {at // 3}" for at in range(1200)]
+    texts = (prose(rng, rng.randint(20, 40), SYLLABLES["law" if at % 3 else "art"]) for at in range(len(sources)))
+    docs = table(spark, [(at, *row, None) for at, row in enumerate(zip(texts, sources))], SCHEMA)
+    docs = with_clashing_columns(docs).withColumns({"_salt": F.lit("mine"), "_salts": F.lit("mine")})
+    rated = records(assign_rates(docs, fit_mixture(docs, classifier, {"law": 1, "art": 1}, source_exponent=0.5)))
+    tokens = Counter()
+    for row in rated:
+        tokens[row["source"]] += row["n_tokens"]
+    weight = sum(total**0.5 for total in tokens.values())
+    by_domain, by_source = shares(rated)
+    assert by_domain == pytest.approx([0.5, 0.5], abs=1e-3)
+    assert by_source == pytest.approx({source: total**0.5 / weight for source, total in tokens.items()}, rel=1e-3)
+    assert len(rated) == len(sources) and all(row["_salt"] == row["_salts"] == "mine" for row in rated)
+
+
+def test_rates_are_the_same_whether_sources_are_listed_or_joined(docs, classifier, monkeypatch):
+    fitted = docs.where("source is distinct from 'small'")
+    mixture = fit_mixture(fitted, classifier, {"law": 2, "art": 1}, {None: 1, "big": 2}, max_steps=1)
+    listed = rows(assign_rates(docs, mixture).select("doc_id", "source", "rate"))
+    unseen = records(assign_rates(docs.where("source = 'small'"), mixture))
+    assert unseen and all(row["rate"] == pytest.approx(1 + mixture.steps[0] @ row["posteriors"]) for row in unseen)
+    monkeypatch.setattr(mixing, "_MOST_LISTED_SOURCES", 0)
+    assert_same(assign_rates(docs, mixture).select("doc_id", "source", "rate"), listed)
+
+
+def test_sources_that_decide_the_domains_keep_their_targets(spark, classifier):
+    docs = table(spark, [(at, SYLLABLES[name], name, None) for at, name in enumerate(["law", "art"] * 5)], SCHEMA)
+    mixture = fit_mixture(docs, classifier, {"law": 1, "art": 3}, {"law": 3, "art": 1})
+    assert shares(records(assign_rates(docs, mixture)))[1] == pytest.approx({"law": 0.75, "art": 0.25})
 
 
 def test_the_job_gives_the_recorded_languages_their_weights(spark, medium_dir):

@@ -9,6 +9,7 @@ import operator
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import chain
 from uuid import uuid4
@@ -88,7 +89,8 @@ def read_warc(
 def write_warc(records: DataFrame, path: str, *, gzip_level: int | None = 1, file_bytes: int = 1 << 30) -> None:
     """Add ``records``, which have any of the columns of ``RECORDS``, to a folder as new archives.
 
-    A null header is left out and a null payload is empty. Nothing that is in the folder is changed.
+    A null header is left out and a null payload is empty. Nothing that is in the folder is changed, and a job whose
+    tasks fail adds no archive.
 
     Args:
         gzip_level: how hard to compress each record, or None for plain files.
@@ -189,18 +191,23 @@ class WarcWriter(ds.DataSourceArrowWriter):
         self._file_bytes = int(options.get("fileBytes", 1 << 30))
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Files:
-        """Write drafts. Those of an attempt that fails or is lost are never published."""
+        """Write drafts. An attempt that fails removes its own, and those of a lost one are never published."""
         filesystem, root = _locate(self._path)
         filesystem.create_dir(root)
         records = (self._encode(row) for batch in iterator for row in _rows_of(batch))
-        drafts = []
-        for first in records:
-            drafts.append(f"{root}/{uuid4().hex}.warc{'' if self._gzip_level is None else '.gz'}.open")
-            with filesystem.open_output_stream(drafts[-1], compression=None, buffer_size=1 << 20) as file:
-                size = file.write(first)
-                while size < self._file_bytes and (record := next(records, None)):
-                    size += file.write(record)
-        return Files(drafts)
+        drafts = Files([])
+        try:
+            for first in records:
+                path = f"{root}/{uuid4().hex}.warc{'' if self._gzip_level is None else '.gz'}.open"
+                with filesystem.open_output_stream(path, compression=None, buffer_size=1 << 20) as file:
+                    drafts.paths.append(path)
+                    size = file.write(first)
+                    while size < self._file_bytes and (record := next(records, None)):
+                        size += file.write(record)
+        except BaseException:
+            self.abort([drafts])
+            raise
+        return drafts
 
     def commit(self, messages: list[Files]) -> None:
         filesystem, root = _locate(self._path)
@@ -208,6 +215,13 @@ class WarcWriter(ds.DataSourceArrowWriter):
         for draft in (path for message in messages for path in message.paths):
             filesystem.move(draft, draft.removesuffix(".open"))
 
+    def abort(self, messages: list[Files | None]) -> None:
+        """Remove the drafts that this job's tasks have reported; a task that did not finish has no message."""
+        filesystem, _ = _locate(self._path)
+        for draft in (path for message in messages if message for path in message.paths):
+            with suppress(FileNotFoundError):
+                filesystem.delete_file(draft)
+
     def _encode(self, row: dict) -> bytes:
         headers = [(name, row.get(column)) for column, name in HEADER_COLUMNS.items()]
         headers += row.get("other_headers") or []

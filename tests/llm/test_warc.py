@@ -3,6 +3,7 @@ import io
 import random
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql.datasource import EqualTo, IsNotNull
 
@@ -10,7 +11,7 @@ from evenkeel.llm import jobs
 from evenkeel.llm.statements import WARC_ROUND_TRIP_SQL
 from evenkeel.llm.warc.pages import page_records, read_pages
 from evenkeel.llm.warc.records import format_record, gzip_member, scan_records, split_http
-from evenkeel.llm.warc.source import WarcReader, read_warc, write_warc
+from evenkeel.llm.warc.source import WarcReader, WarcWriter, read_warc, write_warc
 from tests.llm.support import run_sql, table, with_clashing_columns
 from tests.support import assert_same, rows
 
@@ -123,3 +124,30 @@ def test_odd_pages_come_back_whole_and_repeats_are_stored_once(spark, as_if_larg
 def test_no_pages_make_an_empty_archive(spark, tmp_path):
     write_warc(page_records(table(spark, [], PAGES)), str(tmp_path / "none"))
     assert rows(read_pages(spark, str(tmp_path / "none"))) == []
+
+
+def test_an_attempt_that_fails_removes_its_drafts(tmp_path):
+    def batches():
+        yield pa.record_batch({"payload": [b"one", b"two"]})
+        raise OSError("the input is lost")
+
+    with pytest.raises(OSError, match="the input is lost"):
+        WarcWriter({"path": str(tmp_path), "fileBytes": "1"}).write(batches())
+    assert not list(tmp_path.iterdir())
+
+
+def test_an_aborted_job_removes_its_own_drafts_and_no_other_file(tmp_path):
+    writer, batch = WarcWriter({"path": str(tmp_path)}), pa.record_batch({"payload": [b"one"]})
+    writer.commit([writer.write(iter([batch]))])
+    writer.write(iter([batch]))
+    others = sorted(tmp_path.iterdir())
+    writer.abort([writer.write(iter([batch])), None])
+    assert len(others) == 2 and sorted(tmp_path.iterdir()) == others
+
+
+def test_a_job_that_fails_adds_no_record(spark, tmp_path):
+    (tmp_path / "earlier.warc").write_bytes(LAYOUTS["plain"])
+    failing = spark.range(0, 4, 1, 4).selectExpr("if(id = 3, raise_error('broken'), 'resource') as record_type")
+    with pytest.raises(Exception, match="broken"):
+        write_warc(failing, str(tmp_path))
+    assert read_warc(spark, str(tmp_path), payloads=False).count() == len(RECORDS)

@@ -4,7 +4,9 @@ When someone's debts change, their old shares are subtracted and their new ones
 doubles are totalled as wide decimals, so a share leaves exactly as it came and no error builds up.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.operators.stacking import union_all
@@ -27,20 +29,20 @@ _TOTALS = {
 
 def replace_summary(transaction: Transaction, shares: DataFrame) -> None:
     """Store the summary of exactly these ``shares``."""
-    transaction.overwrite(SUMMARY_TOTALS, _add_up(_signed(shares, 1)))
+    transaction.overwrite(SUMMARY_TOTALS, _add_up(_signed(shares)))
     transaction.overwrite(SUMMARY, _summary_of(transaction[SUMMARY_TOTALS]))
 
 
 def adjust_summary(transaction: Transaction, removed: DataFrame, added: DataFrame) -> None:
     """Insert, update and delete the summary rows of the ``removed`` and ``added`` shares, reading no others."""
     before = transaction[SUMMARY_TOTALS].where("people > 0").withColumn("changed", F.lit(False))
-    transaction.overwrite(SUMMARY_TOTALS, _add_up(union_all([before, _signed(removed, -1), _signed(added, 1)])))
+    transaction.overwrite(SUMMARY_TOTALS, _add_up(union_all([before, _signed(removed, F.negative), _signed(added)])))
     changed = transaction[SUMMARY_TOTALS].where("changed")
     transaction.merge(SUMMARY, _summary_of(changed), changed.select(*SUMMARY_KEY))
 
 
-def _signed(shares: DataFrame, sign: int) -> DataFrame:
-    terms = ((F.expr(term) * sign).cast(kind).alias(name) for name, (term, kind) in _TOTALS.items())
+def _signed(shares: DataFrame, sign: Callable[[Column], Column] = F.positive) -> DataFrame:
+    terms = (sign(F.expr(term)).cast(kind).alias(name) for name, (term, kind) in _TOTALS.items())
     return shares.select(*SUMMARY_KEY, *terms, F.lit(True).alias("changed"))
 
 

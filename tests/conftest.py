@@ -15,7 +15,6 @@ QUICK_START = {
     "spark.sql.shuffle.partitions": "8",
     "spark.buffer.pageSize": "1m",
     "spark.default.parallelism": "4",
-    "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -2,18 +2,20 @@
 
 Each document has a row of memberships: its posterior for each domain, and 1 for its source. Taken at a rate ``r``,
 it is expected to add ``r * tokens * memberships`` to the token totals of the domains and sources. The rates are
-fitted by least squares on these totals, with accelerated projected gradient steps that keep each rate between 0
-and a maximum (Beck and Teboulle, 2009).
+fitted by least squares on these totals, with accelerated projected gradient steps that keep each rate nonnegative
+(Beck and Teboulle, 2009). Rates have no maximum unless the caller sets one.
 
 Residuals are weighted by the inverse Gram matrix of the memberships, so that a step of length 1 suits large and
 small groups alike. No document has two sources, so their block of that matrix is diagonal and is eliminated: only
 a matrix over the domains is inverted, and the sources, however many, stay in a table.
 
-A step moves a document's rate by its posteriors times one short vector, plus one number for its source. These are
-the whole state of the fit: a task replays them to get its documents' rates, so each step is one scan of a narrow
-table, and a lost task is simply run again.
+A step moves a document's rate by its posteriors times one short vector, plus one number for its source. These and
+a last factor for each source are the whole state of the fit: a task replays them to get its documents' rates, so each
+step is one scan of a narrow table, and a lost task is simply run again.
 """
 
+import logging
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import count
@@ -30,6 +32,8 @@ from evenkeel.operators.joins import balanced_join, equi_join
 from evenkeel.session import small_table
 from evenkeel.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _RATED = "struct<n_tokens: long, posteriors: array<double>, rate: double>"
 _DRAWS = 1 << 53
 # The steps of up to this many sources are written into the plan. Those of more are joined, with the same result.
@@ -42,7 +46,7 @@ class Mixture:
 
     Attributes:
         steps, targets, expected: by domain of the ``classifier``; the last two count tokens.
-        sources: each ``source`` that has ``tokens``, with its own ``steps``, ``target`` and ``expected``.
+        sources: each ``source`` that has ``tokens``, with its own ``steps``, ``scale``, ``target`` and ``expected``.
     """
 
     classifier: DomainModel
@@ -62,7 +66,7 @@ def fit_mixture(
     *,
     source_exponent: float = 1.0,
     size: float = 1.0,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-4,
     max_steps: int = 60,
     source_col: str = "source",
@@ -73,12 +77,13 @@ def fit_mixture(
     Weights are relative. Every source has a target of its own, the null source too. A domain or source without a
     weight gets 0, and the weight of one without tokens goes to the others in proportion. If no weighted one has
     tokens, the shares stay as they are. Where the sources decide the domains, theirs are the targets that count.
-    Targets that cannot be met within ``max_rate`` are approached; compare ``expected`` with them.
+    Targets out of reach are approached, and a warning is logged; compare ``expected`` with them.
 
     Args:
         source_weights: if absent, each source weighs its tokens to the power of ``source_exponent``.
         size: the tokens of the mixture as a multiple of those in ``docs``.
-        max_rate: how often a document may be used at most.
+        max_rate: how often a document may be used at most; by default, as often as the targets need. The target of
+            a source is held at this multiple of its tokens, and the excess goes to the others in proportion.
         tolerance: the share of all tokens that may end in the wrong domain or source. The fit also stops when a
             step moves less than a tenth of that.
     """
@@ -91,10 +96,10 @@ def fit_mixture(
     sources = _weighted_sources(rows, domains, source_weights, source_exponent)
     weight, by_domain = sources.agg(F.sum("weight"), _weighted_sum("posteriors", F.col("tokens"), domains)).first()
     by_domain = np.array(by_domain)
-    share = F.col("weight") * (by_domain.sum() / weight) if weight else F.col("tokens")
     at_first = F.col("tokens") * first_rate
+    target = _source_target(sources, size * by_domain.sum(), weight, max_rate) if weight else at_first
     sources = sources.withColumns(
-        {"target": share * size, "expected": at_first, "before": at_first, "steps": _numbers([])}
+        {"target": target, "expected": at_first, "before": at_first, "steps": _numbers([]), "scale": F.lit(1.0)}
     )
     targets = size * _apportion([domain_weights.get(domain, 0) for domain in classifier.domains], by_domain)
     start = Mixture(classifier, first_rate, max_rate, (), targets, first_rate * by_domain, sources)
@@ -155,6 +160,20 @@ def _weighted_sources(
     return materialize(equi_join(sources, given, ["source"], "left", null_safe=True).fillna({"weight": 0}))
 
 
+def _source_target(sources: DataFrame, tokens: float, total_weight: float, max_rate: float) -> Column:
+    """Divide ``tokens`` among the ``sources`` by weight, giving none more than ``max_rate`` times its own."""
+    most, share, held = F.col("tokens") * max_rate, F.col("weight") * (tokens / total_weight), 0
+    while math.isfinite(max_rate):
+        is_full = share > most
+        full, given, open_weight = sources.agg(
+            F.count_if(is_full), F.sum(F.when(is_full, most)), F.sum(F.when(~is_full, F.col("weight")))
+        ).first()
+        if full <= held or not open_weight:
+            break
+        share, held = F.col("weight") * ((tokens - given) / open_weight), full
+    return F.least(share, most)
+
+
 def _apportion(weights: Sequence[float], tokens: np.ndarray) -> np.ndarray:
     """Divide all ``tokens`` by ``weights`` among the groups that have any."""
     weights = np.where(tokens > 0, weights, 0)
@@ -178,8 +197,10 @@ def _descend(rows: DataFrame, mixture: Mixture, slack: float, max_steps: int) ->
         # A token in the wrong group shows twice: there, and where it is lacking.
         missed = max(totals.missed, np.abs(mixture.targets - mixture.expected).sum()) / 2
         moved = max(totals.moved, np.abs(mixture.expected - before).sum()) / 2
-        if missed <= slack or (number and moved <= slack / 10) or number >= max_steps:
+        if missed <= slack:
             return mixture
+        if (number and moved <= slack / 10) or number >= max_steps:
+            return _settle_for_sources(mixture, slack)
 
         step = weighting @ (mixture.targets - _extrapolate(mixture.expected, before, number) - totals.through_sources)
         through_domains = sum(F.col("posteriors")[at] * value for at, value in enumerate(step.tolist()))
@@ -188,6 +209,33 @@ def _descend(rows: DataFrame, mixture: Mixture, slack: float, max_steps: int) ->
         sources = _recount(rows, mixture)
 
 
+def _settle_for_sources(mixture: Mixture, slack: float) -> Mixture:
+    """End a fit that has not met its targets: scale each source down to its own, and report what is still missed.
+
+    A step puts every source on its target before negative rates are raised to 0. That adds tokens, and where the
+    targets of the domains are out of reach, it adds many.
+    """
+    scale = F.when(F.col("expected") > F.col("target"), F.col("target") / F.col("expected")).otherwise(1.0)
+    sources = (
+        mixture.sources.withColumn("scale", scale)
+        .withColumn("expected", F.col("expected") * F.col("scale"))
+        .withColumn("taken", F.transform("taken", lambda tokens: tokens * F.col("scale")))
+    )
+    by_domain, missed = sources.agg(
+        _weighted_sum("taken", F.lit(1), len(mixture.targets)), F.expr("sum(abs(target - expected))")
+    ).first()
+    expected = np.array(by_domain)
+    if max(missed, np.abs(mixture.targets - expected).sum()) / 2 > slack:
+        log.warning(
+            "the mixture misses its targets: the domains %s get %s of %s tokens, and the sources lack %.0f",
+            mixture.classifier.domains,
+            expected.round(),
+            mixture.targets.round(),
+            missed,
+        )
+    return replace(mixture, expected=expected, sources=sources)
+
+
 def _domain_weighting(rows: DataFrame, sources: DataFrame, domains: int) -> np.ndarray:
     """The inverse of the scatter of the posteriors within their sources, which is the Schur complement."""
 
@@ -231,20 +279,21 @@ def _replay(mixture: Mixture) -> Callable[[pa.Array, pa.Array], pa.Array]:
 
     def rates_of(posteriors: pa.Array, source_steps: pa.Array) -> pa.Array:
         memberships = as_values(posteriors)[0].reshape(len(posteriors), domains)
-        own = as_values(source_steps)[0].reshape(len(posteriors), len(steps))
+        own = as_values(source_steps)[0].reshape(len(posteriors), len(steps) + 1)
         rates = before = np.full(len(posteriors), first_rate)
         for number, step in enumerate(steps):
             ahead = _extrapolate(rates, before, number)
             rates, before = np.clip(ahead + memberships @ step + own[:, number], 0, max_rate), rates
-        return pa.array(rates)
+        return pa.array(rates * own[:, -1])
 
     return rates_of
 
 
 def _with_source_steps(rows: DataFrame, mixture: Mixture, name: str, source_col: str) -> DataFrame:
-    """Add the steps of each row's source as the column ``name``; all are 0 for a source that was not fitted."""
-    source, sources = F.col(source_col).cast("string"), mixture.sources.select("source", "steps")
-    unmoved = _numbers([0.0] * len(mixture.steps))
+    """Add the steps of each row's source, then its scale, as the column ``name``; 0s and 1 if it was not fitted."""
+    source = F.col(source_col).cast("string")
+    sources = mixture.sources.select("source", F.array_append("steps", F.col("scale")).alias("steps"))
+    unmoved = _numbers([0.0] * len(mixture.steps) + [1.0])
     listed = sources.take(_MOST_LISTED_SOURCES + 1)
     if len(listed) <= _MOST_LISTED_SOURCES:
         cases = (F.when(source.eqNullSafe(own.source), _numbers(own.steps)) for own in listed)

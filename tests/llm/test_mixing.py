@@ -33,6 +33,27 @@ def classifier(docs):
     return fit_domains(docs, docs, ["law", "art", "absent"])
 
 
+@pytest.fixture(scope="module")
+def long_tail(spark):
+    """One source with a third of the tokens, 20 middle ones, and 100 small ones with 1% together."""
+    rng = random.Random(0)
+    sizes = [("hot", 200, 200), *((f"middle {at}", 20, 200) for at in range(20))]
+    sizes += [(f"small {at}", 2, 6) for at in range(100)]
+    made = [
+        (prose(rng, words, SYLLABLES["law" if at % 3 else "art"]), source)
+        for source, texts, words in sizes
+        for at in range(texts)
+    ]
+    return table(spark, [(at, *row, None) for at, row in enumerate(made)], SCHEMA)
+
+
+def tokens_by_source(rated, amount=None):
+    tokens = Counter()
+    for row in rated:
+        tokens[row["source"]] += row["n_tokens"] * (row[amount] if amount else 1)
+    return tokens
+
+
 def shares(rated, amount="rate"):
     """The share of the tokens that each domain and each source is given."""
     tokens = np.array([row["n_tokens"] * row[amount] for row in rated])
@@ -91,6 +112,41 @@ def test_each_of_many_sources_meets_its_own_target(spark, as_if_large, classifie
     assert len(rated) == len(sources) and all(row["_salt"] == row["_salts"] == "mine" for row in rated)
 
 
+def test_a_long_tail_of_sources_is_repeated_as_often_as_its_targets_need(long_tail, classifier, caplog):
+    mixture = fit_mixture(long_tail, classifier, {"law": 1, "art": 1}, source_exponent=0.3)
+    rated = records(assign_rates(long_tail, mixture))
+    given, taken = tokens_by_source(rated), tokens_by_source(rated, "rate")
+    per_weight = given.total() / sum(tokens**0.3 for tokens in given.values())
+    assert taken.total() == pytest.approx(given.total(), rel=1e-3)
+    assert taken == pytest.approx({source: tokens**0.3 * per_weight for source, tokens in given.items()}, rel=1e-3)
+    assert shares(rated)[0] == pytest.approx([0.5, 0.5], abs=1e-3)
+    assert mixture.expected == pytest.approx(mixture.targets, rel=1e-3) and "misses" not in caplog.text
+
+    drawn = Counter(doc_id for (doc_id,) in rows(resample(long_tail, mixture).select("doc_id")))
+    assert drawn == Counter({row["doc_id"]: row["copies"] for row in rated}) and max(drawn.values()) > 40
+
+
+def test_what_a_chosen_maximum_holds_back_goes_to_the_other_sources(long_tail, classifier):
+    mixture = fit_mixture(long_tail, classifier, {"law": 1, "art": 1}, source_exponent=0.3, max_rate=4)
+    rated = records(assign_rates(long_tail, mixture))
+    given, taken = tokens_by_source(rated), tokens_by_source(rated, "rate")
+    assert taken.total() == pytest.approx(given.total(), rel=1e-3)
+    assert taken["small 0"] == pytest.approx(4 * given["small 0"], rel=1e-2) and all(row["rate"] <= 4 for row in rated)
+    assert taken["hot"] / taken["middle 0"] == pytest.approx(10**0.3, rel=1e-3)
+    assert shares(rated)[0] == pytest.approx([0.5, 0.5], abs=1e-3)
+
+
+def test_domains_out_of_reach_are_reported_and_do_not_swell_the_sources(spark, classifier, caplog):
+    made = [(at, SYLLABLES[name], name, None) for at, name in enumerate(["law", "art"] * 50)]
+    docs = table(spark, [*made, (-1, "unknown", "law", None)], SCHEMA)
+    mixture = fit_mixture(docs, classifier, {"law": 1, "art": 3}, {"law": 3, "art": 1}, max_steps=4)
+    rated = records(assign_rates(docs, mixture))
+    total, taken = tokens_by_source(rated).total(), tokens_by_source(rated, "rate")
+    assert taken == pytest.approx({"law": 0.75 * total, "art": 0.25 * total})
+    assert taken == pytest.approx(dict(rows(mixture.sources.select("source", "expected"))))
+    assert mixture.expected == pytest.approx(shares(rated)[0] * total) and "misses" in caplog.text
+
+
 def test_rates_are_the_same_whether_sources_are_listed_or_joined(docs, classifier, monkeypatch):
     fitted = docs.where("source is distinct from 'small'")
     mixture = fit_mixture(fitted, classifier, {"law": 2, "art": 1}, {None: 1, "big": 2}, max_steps=1)

@@ -4,15 +4,17 @@ import logging
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.operators.comparing import fingerprint
-from evenkeel.operators.stacking import stack
+from evenkeel.operators.joins import matching
+from evenkeel.operators.sieve import sparse_join
 from evenkeel.plans import indicators, staging
 from evenkeel.plans.layers import builds_of, floor_of_build, register_views
 from evenkeel.plans.summary import adjust_summary
-from evenkeel.schema import CASE_KEY, DEBT_FIELDS, PROVENANCE
+from evenkeel.policy import CREDITOR_TYPES
+from evenkeel.schema import CASE_KEY, DEBT_FIELDS, MONEY_TOTAL, PROVENANCE
 from evenkeel.session import concurrently
 from evenkeel.storage.scratch import materialize, scratch_scope
 from evenkeel.storage.store import Store, Transaction
@@ -24,6 +26,7 @@ CASE_CHANGES = "case_changes"
 
 # The indicators that a change reports, and what they are called there after ``old_`` or ``new_``.
 _REPORTED = {"total_debt": "total_debt", "current_installment": "installment", "band": "band"}
+_STATES = ("old", "new")
 
 
 def merge_debts(store: Store, raw_debts: DataFrame) -> DataFrame:
@@ -44,55 +47,82 @@ def merge_debts(store: Store, raw_debts: DataFrame) -> DataFrame:
     return store[CASE_CHANGES]
 
 
-def changed_cases(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The cases that were inserted, updated or deleted between two states of ``person_month``."""
-    states = stack("state", {"old": before, "new": after})
-    measures = F.struct(*before.drop(*CASE_KEY).columns)
-    sides = [F.max(F.when(F.col("state") == state, measures)).alias(state) for state in ("old", "new")]
-    changed = states.groupBy(*CASE_KEY).agg(*sides).where(~F.col("old").eqNullSafe(F.col("new")))
+def changed_cases(cases: DataFrame) -> DataFrame:
+    """The cases that were inserted, updated or deleted, from their ``old`` and ``new`` indicators, null if none."""
+    changed = cases.where(~F.col("old").eqNullSafe(F.col("new")))
     kind = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
     reported = [
         F.col(f"{state}.{column}").alias(f"{state}_{name}")
         for column, name in _REPORTED.items()
-        for state in ("old", "new")
+        for state in _STATES
     ]
     return changed.select(*CASE_KEY, kind.alias("change_kind"), *reported)
 
 
 def _merge_records(transaction: Transaction, new_debts: DataFrame, floor: Decimal) -> None:
     """Judge the new debts together with the stored records of their IDs, and update every layer."""
-    earlier = materialize(transaction.read("stage_debts", keys=new_debts.select("debt_id").distinct()))
-    restaged = materialize(staging.count_occurrences(earlier.drop("id_occurrences").unionByName(new_debts)))
-    repeated_ids = earlier.select("debt_id").distinct()
+    # Which IDs are stored already is settled on the IDs alone, so that only their records are moved.
+    known = transaction.read("stage_debts", keys=new_debts.select("debt_id").distinct())
+    repeated_ids = materialize(known.select("debt_id").distinct())
+    earlier = materialize(matching(transaction.read("stage_debts", keys=repeated_ids, exact=False), repeated_ids))
+    restaged = staging.count_occurrences(earlier.drop("id_occurrences").unionByName(new_debts))
+    restaged = transaction.merge("stage_debts", restaged, repeated_ids)
     withdrawn, admitted = earlier.where(staging.is_admitted()), restaged.where(staging.is_admitted())
     concurrently(
         transaction.spark,
         partial(_refresh_facts, transaction, withdrawn, admitted, floor),
-        partial(transaction.merge, "stage_debts", restaged, repeated_ids),
         partial(transaction.merge, "quarantine_debts", staging.quarantine_debts(restaged), repeated_ids),
     )
 
 
 def _refresh_facts(transaction: Transaction, withdrawn: DataFrame, admitted: DataFrame, floor: Decimal) -> None:
-    """Update the fact, and all that follows from it for the people who gain or lose a debt."""
-    spark, withdrawn_ids = transaction.spark, withdrawn.select("debt_id")
+    """Update the fact, and all that follows from it for the people who gain or lose a debt.
+
+    The rows of other people that are read along with theirs belong to no touched case, and so drop out.
+    """
+    withdrawn_ids = withdrawn.select("debt_id")
     people = materialize(withdrawn.unionByName(admitted).select("person_id").distinct())
-    gained = indicators.debt_fact(transaction.read("stage_forms", keys=people).where("is_valid"), admitted)
-    old_facts, gained = concurrently(
-        spark,
-        partial(materialize, transaction.read("debt_fact", keys=people)),
-        partial(transaction.merge, "debt_fact", gained, withdrawn_ids),
-    )
-    new_facts = old_facts.join(withdrawn_ids, "debt_id", "left_anti").unionByName(gained)
-    old_cases, new_cases = concurrently(
-        spark,
-        partial(materialize, indicators.person_month(old_facts, floor)),
-        partial(transaction.merge, "person_month", indicators.person_month(new_facts, floor), people),
-    )
-    old, new = indicators.debt_proposal(old_facts, old_cases), indicators.debt_proposal(new_facts, new_cases)
+    forms, stored = (transaction.read(table, keys=people, exact=False) for table in ("stage_forms", "debt_fact"))
+    gained = transaction.merge("debt_fact", indicators.debt_fact(forms.where("is_valid"), admitted), withdrawn_ids)
+    stored = sparse_join(stored, withdrawn_ids.withColumn("in_new", F.lit(False)), ["debt_id"])
+    facts = stored.unionByName(gained.withColumn("in_old", F.lit(False)), allowMissingColumns=True)
+    facts = facts.fillna(True, ["in_old", "in_new"])
+
+    cases = _judge_states(materialize(_touched_cases(facts)), floor)
+    new_cases = transaction.merge("person_month", cases.where("new is not null").select(*CASE_KEY, "new.*"), people)
+    proposal = indicators.debt_proposal(facts.where("in_new").select(*indicators.FACT_COLUMNS), new_cases)
     concurrently(
-        spark,
-        partial(adjust_summary, transaction, indicators.type_shares(old), indicators.type_shares(new)),
-        partial(transaction.merge, "debt_proposal", new, people),
-        partial(transaction.overwrite, CASE_CHANGES, changed_cases(old_cases, new_cases)),
+        transaction.spark,
+        partial(adjust_summary, transaction, _shares(cases, "old"), _shares(cases, "new")),
+        partial(transaction.merge, "debt_proposal", proposal, people),
+        partial(transaction.overwrite, CASE_CHANGES, changed_cases(cases)),
     )
+
+
+def _touched_cases(facts: DataFrame) -> DataFrame:
+    """Each case that gains or loses a fact row, with its totals by creditor type in both states, from one shuffle."""
+    types = (indicators.totals_by_type(F.col(f"in_{state}")).alias(f"{state}_types") for state in _STATES)
+    touched = F.bool_or(F.col("in_old") != F.col("in_new")).alias("touched")
+    cases = facts.groupBy(*CASE_KEY).agg(*indicators.declared_amounts(), *types, touched)
+    return cases.where("touched").drop("touched")
+
+
+def _judge_states(cases: DataFrame, floor: Decimal) -> DataFrame:
+    """Add the structs ``old`` and ``new``: the case's measures in ``person_month``, or null if it has no debt."""
+
+    def total(state: str, name: str) -> Column:
+        return sum(F.col(f"{state}_types")[no][name] for no in range(len(CREDITOR_TYPES)))
+
+    for state in _STATES:
+        owed = {"total_debt": total(state, "balance"), "current_installment": total(state, "installment")}
+        consolidated = cases.withColumns({name: amount.cast(MONEY_TOTAL) for name, amount in owed.items()})
+        judged = indicators.with_indicators(consolidated, floor)
+        measures = F.struct(*judged.drop(*CASE_KEY, *_STATES, "old_types", "new_types").columns)
+        cases = judged.select(*cases.columns, F.when(total(state, "debt_rows") > 0, measures).alias(state))
+    return cases
+
+
+def _shares(cases: DataFrame, state: str) -> DataFrame:
+    """The ``type_shares`` of the cases in one state. Those without a department get no proposal."""
+    shares = cases.where("department is not null").select(*CASE_KEY, f"{state}.*", F.inline(f"{state}_types"))
+    return indicators.allocate(shares.where("debt_rows > 0"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions import finance
 from evenkeel.functions.finance import money_total
 from evenkeel.operators.joins import balanced_join, many_to_many_join
-from evenkeel.policy import REPORT_MONTH, SUBSISTENCE_FLOOR
+from evenkeel.policy import CREDITOR_TYPES, REPORT_MONTH, SUBSISTENCE_FLOOR
 from evenkeel.schema import CASE_KEY, DEBT_AMOUNTS, FORM_AMOUNTS, FORM_FIELDS, SUMMARY_KEY
 
 FACT_COLUMNS = ("debt_id", *CASE_KEY, "creditor", "creditor_type", *DEBT_AMOUNTS, *FORM_AMOUNTS)
@@ -73,6 +73,17 @@ def debt_proposal(fact: DataFrame, cases: DataFrame) -> DataFrame:
     return allocate(attach_indicators(fact, cases))
 
 
+def totals_by_type(counts: Column | bool = True) -> Column:
+    """Aggregate: an array of every ``creditor_type`` with the number and amounts of its rows that ``counts``."""
+
+    def of_type(kind: str) -> Column:
+        belongs = (F.col("creditor_type") == kind) & counts
+        amounts = (money_total(F.when(belongs, F.col(name))).alias(name) for name in DEBT_AMOUNTS)
+        return F.struct(F.lit(kind).alias("creditor_type"), F.count_if(belongs).alias("debt_rows"), *amounts)
+
+    return F.array(*map(of_type, CREDITOR_TYPES))
+
+
 def type_shares(proposal: DataFrame) -> DataFrame:
     """Condense proposal rows to one share per case and creditor type; ``debt_rows`` counts them.
 

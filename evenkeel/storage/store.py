@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenkeel.operators.joins import balanced_join, matching
+from evenkeel.operators.sieve import sift
 from evenkeel.operators.skipping import skip_to
 from evenkeel.session import concurrently
 from evenkeel.storage.folder import ClaimedFolder, Folder
@@ -97,20 +98,30 @@ class Tables:
         """The versions of ``table``, oldest first."""
         return [write for write in self._writes if write.table == table]
 
-    def read(self, table: str, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        table: str,
+        version: int | None = None,
+        keys: DataFrame | None = None,
+        *,
+        exact: bool = True,
+    ) -> DataFrame:
         """The table at ``version``, by default the latest. Later writes do not affect the result.
 
         With distinct ``keys``, only the rows that match one of them. They are picked out before merges are
         reconciled, so a few keys never cause the whole table to be shuffled, or a sorted one to be scanned.
+
+        Args:
+            exact: if false, some rows of other keys may come too, which saves a shuffle where a join follows anyway.
         """
         live = self._live_writes(table, version)
         if live[0].shows:
-            return self.read(*live[0].shows, keys)
+            return self.read(*live[0].shows, keys, exact=exact)
         rows = self._scan(live, "rows", StructType.fromJson(live[0].schema))
         if keys is not None:
             if live[0].key and live[0].key[0] in keys.columns:
                 rows = skip_to(rows, keys, live[0].key[0])
-            rows = matching(rows, keys)
+            rows = matching(rows, keys) if exact else sift(rows, keys)
         if merges := [write for write in live if write.mode == MERGE]:
             key = merges[0].key
             replaced = self._scan(merges, "replaced", rows.select(*key).schema)

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from evenkeel.functions.conversions import parse_instant
 from evenkeel.operators.joins import balanced_join, matching
 from evenkeel.operators.ordered import running_totals
+from evenkeel.operators.stacking import union_all
 from evenkeel.plans import staging
 from evenkeel.plans.indicators import SHARE_COLUMNS
 from evenkeel.plans.portfolio import Portfolio
 from evenkeel.plans.summary import adjust_summary, replace_summary
 from evenkeel.policy import SUBSISTENCE_FLOOR
 from evenkeel.resolution.forms import current_forms
-from evenkeel.schema import MONEY_TOTAL
+from evenkeel.schema import MONEY, MONEY_TOTAL
 from evenkeel.session import concurrently
 from evenkeel.storage.scratch import materialize
 from evenkeel.storage.store import Transaction
@@ -60,24 +61,28 @@ def _refresh_summary(transaction: Transaction, people: DataFrame, floor: Decimal
 
 def first_breaches(admitted_debts: DataFrame, capacities: DataFrame) -> DataFrame:
     """For each person whose instalments exceed their capacity, the capture with which they first did."""
-    captures = admitted_debts.groupBy("person_id", "captured_at").agg(
-        F.count("*").alias("debts"), F.sum("installment").alias("installment")
-    )
+    # A capacity travels as one more row of its person, so that a single shuffle both orders and compares the debts.
+    debts = admitted_debts.select("person_id", "captured_at", "installment", F.lit(1).alias("debts"))
+    limits = capacities.select("person_id", F.col("capacity").alias("declared"), F.lit(1).alias("forms"))
+    # The input partition breaks ties, so that even one capture of a catch-all debtor is cut into slices.
     running = running_totals(
-        captures,
+        union_all([debts, limits]).fillna(0).withColumn("part", F.spark_partition_id()),
         ["person_id"],
-        ["captured_at"],
+        ["captured_at", "part"],
         running={"installment_so_far": F.col("installment"), "debts_so_far": F.col("debts")},
+        overall={"capacity": F.col("declared"), "capacities": F.col("forms")},
     )
-    # No instalment is negative, so the totals only rise: the least is the first and the greatest the last.
+    # No instalment is negative, so the totals only rise. Debts captured together count up to the last of them.
+    breach = F.min(F.struct("captured_at", -F.col("debts_so_far"), "debts_so_far", "installment_so_far"))
+    beyond = running.where("capacities > 0 and installment_so_far > capacity")
     return (
-        balanced_join(running, capacities, ["person_id"], like=admitted_debts)
-        .where("installment_so_far > capacity")
-        .groupBy("person_id", "capacity")
+        materialize(beyond.select("person_id", "capacity", "captured_at", "installment_so_far", "debts_so_far"))
+        .groupBy("person_id")
         .agg(
+            F.max("capacity").cast(MONEY).alias("capacity"),
             F.min("captured_at").alias("breached_at"),
-            F.min("installment_so_far").cast(MONEY_TOTAL).alias("installment_at_breach"),
-            F.min("debts_so_far").alias("debts_at_breach"),
+            breach["installment_so_far"].cast(MONEY_TOTAL).alias("installment_at_breach"),
+            breach["debts_so_far"].alias("debts_at_breach"),
             F.max("installment_so_far").cast(MONEY_TOTAL).alias("current_installment"),
         )
     )
@@ -89,7 +94,8 @@ def capacity_alerts(raw_forms: DataFrame, raw_debts: DataFrame, floor: Decimal =
 
     def step(transaction: Transaction, debts: DataFrame, repeats: DataFrame) -> None:
         people = materialize(admit(transaction, debts, repeats).distinct())
-        alerts = first_breaches(transaction.read(ADMITTED_DEBTS, keys=people), matching(capacities, people))
+        owed = transaction.read(ADMITTED_DEBTS, keys=people, exact=False)
+        alerts = first_breaches(owed, matching(capacities, people))
         transaction.merge(CAPACITY_ALERTS, alerts, people)
 
     return Flow("capacity_alerts", admission_streams(raw_debts), step)

@@ -89,12 +89,12 @@ def type_shares(proposal: DataFrame) -> DataFrame:
 
     The allocation is worked out from the exact balance, not summed, so the same rows always give the same share.
     """
-    shares = proposal.groupBy("person_id", *SUMMARY_KEY).agg(
-        F.count("*").alias("debt_rows"),
-        *(money_total(name).alias(name) for name in DEBT_AMOUNTS),
+    # A case stays one row through the shuffle, and only then gets one for each type.
+    cases = proposal.groupBy(*CASE_KEY, "band").agg(
+        totals_by_type().alias("types"),
         *(F.max(name).alias(name) for name in ("total_debt", "capacity", "burden_pct")),
     )
-    return allocate(shares)
+    return allocate(cases.select("*", F.inline("types")).drop("types").where("debt_rows > 0"))
 
 
 def summary_measures() -> list[Column]:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.operators.joins import balanced_join, many_to_many_join
+from evenkeel.operators.sieve import may_match
+from evenkeel.operators.sizing import is_small
 from evenkeel.policy import CAPACITY_TOLERANCE
 
 
@@ -47,4 +49,6 @@ def beyond_capacity(proposal: DataFrame, tolerance: float = CAPACITY_TOLERANCE)
 
 def quarantine_leaks(fact: DataFrame, quarantined_debts: DataFrame) -> DataFrame:
     """Each fact row with the ``reason`` of every quarantined record that has the same debt ID."""
-    return many_to_many_join(fact, quarantined_debts.select("debt_id", "reason"), ["debt_id"])
+    reasons = quarantined_debts.select("debt_id", "reason")
+    suspects = fact if is_small(fact) or is_small(reasons) else fact.where(may_match(reasons.select("debt_id")))
+    return many_to_many_join(suspects, reasons, ["debt_id"], like=(fact, reasons))

@@ -105,6 +105,7 @@ class Tables:
         keys: DataFrame | None = None,
         *,
         exact: bool = True,
+        since_micros: int | None = None,
     ) -> DataFrame:
         """The table at ``version``, by default the latest. Later writes do not affect the result.
 
@@ -113,11 +114,14 @@ class Tables:
 
         Args:
             exact: if false, some rows of other keys may come too, which saves a shuffle where a join follows anyway.
+            since_micros: leave unread what was written by transactions that began before this time.
         """
         live = self._live_writes(table, version)
         if live[0].shows:
-            return self.read(*live[0].shows, keys, exact=exact)
+            return self.read(*live[0].shows, keys, exact=exact, since_micros=since_micros)
         rows = self._scan(live, "rows", StructType.fromJson(live[0].schema))
+        if since_micros is not None:
+            rows = rows.where(F.col("commit_id") >= since_micros)
         if keys is not None:
             if live[0].key and live[0].key[0] in keys.columns:
                 rows = skip_to(rows, keys, live[0].key[0])

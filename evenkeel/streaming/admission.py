@@ -5,8 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.operators.comparing import row_hash
-from evenkeel.operators.joins import balanced_join
+from evenkeel.operators.joins import balanced_join, equi_join
 from evenkeel.operators.stacking import union_all
 from evenkeel.plans import staging
 from evenkeel.resolution.corrections import REPLACE, UNUSABLE_CORRECTIONS, is_usable, latest_word
@@ -24,21 +23,16 @@ CORRECTION_STATE = "correction_state"
 def admission_streams(raw_debts: DataFrame) -> dict[str, DataFrame]:
     """The inputs of ``admit``: the cleaned ``debts``, and the ``repeats`` that they cause.
 
-    For every ID, Spark's state store keeps its count, a checksum of all its records and the record that arrived
-    first, and reports them whenever the ID comes again. None of these depends on the order of rows. There is no
+    For every ID, Spark's state store keeps its count and the time of its first micro-batch, and reports them
+    whenever the ID comes again. The records themselves are neither shuffled nor kept in the state. There is no
     watermark, since a duplicate counts however late it is.
     """
     debts = staging.clean_debts(raw_debts)
-    arrival = F.struct(_micro_batch_time().alias("time"), F.struct(*debts.columns).alias("record"))
     seen = (
         debts.where("debt_id is not null")
-        .withColumn("arrival", arrival)
+        .withColumn("arrival", _micro_batch_time())
         .groupBy("debt_id")
-        .agg(
-            F.count("*").alias("id_occurrences"),
-            F.bit_xor(row_hash(debts.columns)).alias("checksum"),
-            F.min("arrival")["record"].alias("first"),
-        )
+        .agg(F.count("*").alias("id_occurrences"), F.min("arrival").alias("first_seen"))
     )
     return {"debts": debts, "repeats": seen.where("id_occurrences > 1")}
 
@@ -47,22 +41,25 @@ def _micro_batch_time() -> Column:
     return F.unix_micros(F.current_timestamp())
 
 
-def _alone_before(transaction: Transaction, debts: DataFrame, repeats: DataFrame) -> DataFrame:
+def _alone_before(transaction: Transaction, staged: DataFrame) -> DataFrame:
     """The earlier record, with its new ``id_occurrences``, of each ID that had only one before this micro-batch.
 
-    The checksum proves that the state holds that very record. It can hold another only if the clock was set back,
-    and only then are the stored tables read.
+    They are looked up in what was stored since the first of them arrived. One can be missing there only if the
+    clock was set back, and only then are the older writes read.
     """
-    arrivals = debts.groupBy("debt_id").agg(F.count("*").alias("n"), F.bit_xor(row_hash(debts.columns)).alias("added"))
-    alone = repeats.join(arrivals, "debt_id").where("id_occurrences = n + 1")
-    alone = materialize(alone.selectExpr("first.*", "id_occurrences", "checksum ^ added as checksum"))
-    is_proven = row_hash(debts.columns) == F.col("checksum")
-    proven, doubtful = alone.where(is_proven).drop("checksum"), alone.where(~is_proven)
-    if doubtful.isEmpty():
-        return proven
-    ids, counts = doubtful.select("debt_id"), doubtful.select("debt_id", "id_occurrences")
-    stored = union_all(transaction.read(table, keys=ids) for table in (ADMITTED_DEBTS, QUARANTINED_DEBTS))
-    return proven.unionByName(stored.drop("reason").join(counts, "debt_id"))
+    arrivals = staged.where("id_occurrences > 1").groupBy("debt_id", "id_occurrences", "first_seen").count()
+    alone = materialize(arrivals.where("id_occurrences = count + 1").drop("count"))
+    wanted, first_seen = alone.agg(F.count("*"), F.min("first_seen")).first()
+    if not wanted:
+        return staged.limit(0)
+
+    def stored_since(micros: int | None) -> DataFrame:
+        read = partial(transaction.read, keys=alone.select("debt_id"), exact=False, since_micros=micros)
+        stored = union_all(map(read, (ADMITTED_DEBTS, QUARANTINED_DEBTS))).drop("reason")
+        return materialize(equi_join(stored, alone, ["debt_id"]))
+
+    found = stored_since(first_seen)
+    return found if found.count() == wanted else stored_since(None)
 
 
 def admit(transaction: Transaction, debts: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -71,13 +68,12 @@ def admit(transaction: Transaction, debts: DataFrame, repeats: DataFrame) -> Dat
     A record that was alone with its ID is judged again when the ID comes back: if it was admitted it moves to
     the quarantine, and if it was there already its reason may change.
     """
-    counts = repeats.select("debt_id", "id_occurrences")
-    staged = balanced_join(debts, counts, ["debt_id"], "left").fillna({"id_occurrences": 1})
-    alone_before = _alone_before(transaction, debts, repeats)
+    staged = balanced_join(debts, repeats, ["debt_id"], "left").fillna({"id_occurrences": 1})
+    alone_before = _alone_before(transaction, staged)
     withdrawn, rejudged = alone_before.where("is_valid"), alone_before.where("not is_valid")
 
-    passed = staged.where(staging.is_admitted()).drop("id_occurrences")
-    rejected = staging.quarantine_debts(staged.unionByName(alone_before)).drop("id_occurrences")
+    passed = staged.where(staging.is_admitted()).drop("id_occurrences", "first_seen")
+    rejected = staging.quarantine_debts(staged.unionByName(alone_before)).drop("id_occurrences", "first_seen")
     admitted, _ = concurrently(
         transaction.spark,
         partial(transaction.merge, ADMITTED_DEBTS, passed, withdrawn.select("debt_id")),

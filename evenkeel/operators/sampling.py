@@ -1,10 +1,15 @@
 """Random samples that depend only on the rows and a seed, not on row order or partitioning."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.operators.joins import equi_join
 from evenkeel.operators.ordered import top_k
+from evenkeel.operators.sieve import may_match
+from evenkeel.operators.sizing import is_small
+from evenkeel.storage.scratch import materialize
 
 
 def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int = 0) -> DataFrame:
@@ -15,15 +20,33 @@ def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int = 0) -
     ``n`` copies follow from exponential gaps of rates ``n``, ``n - 1``, and so on.
     """
     columns = rows.columns
-    distinct = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    contenders = rows if is_small(rows) else _contenders(rows := materialize(rows), stratum, size, seed)
+    distinct = contenders.groupBy(*columns).agg(F.count("*").alias("_copies"))
     last_copy = F.least(F.col("_copies"), F.lit(size)) - 1
     copies = distinct.withColumn("_copy_no", F.explode(F.sequence(F.lit(0), last_copy)))
 
-    random_bits = F.xxhash64(F.lit(seed), "_copy_no", *columns, *map(F.isnull, columns))
-    uniform = (F.shiftrightunsigned(random_bits, 12) + 0.5) / 2**52
-    gap = -F.log(uniform) / (F.col("_copies") - F.col("_copy_no"))
+    gap = _waiting_time(columns, F.col("_copy_no"), seed) / (F.col("_copies") - F.col("_copy_no"))
     timed = copies.withColumn("_arrival", F.sum(gap).over(Window.partitionBy(*columns).orderBy("_copy_no")))
 
     drawn = top_k(timed, [stratum], ["_arrival", *columns], size).select(*columns)
-    sizes = distinct.groupBy(stratum).agg(F.sum("_copies").alias("stratum_rows"))
+    sizes = rows.groupBy(stratum).agg(F.count("*").alias("stratum_rows"))
     return equi_join(drawn, sizes, [stratum], null_safe=True)
+
+
+def _waiting_time(columns: Sequence[str], copy_no: Column, seed: int) -> Column:
+    random_bits = F.xxhash64(F.lit(seed), copy_no.cast("long"), *columns, *map(F.isnull, columns))
+    return -F.log((F.shiftrightunsigned(random_bits, 12) + 0.5) / 2**52)
+
+
+def _contenders(rows: DataFrame, stratum: str, size: int, seed: int) -> DataFrame:
+    """Leave out the rows that have no copy and that ``size`` others of their stratum are sure to arrive before.
+
+    Their waiting times are counted by powers of two, of which there are about sixty, so no row is sorted.
+    """
+    hashed = rows.withColumn("_content", F.xxhash64(*rows.columns))
+    may_repeat = may_match(materialize(hashed.groupBy("_content").count().where("count > 1").select("_content")))
+    timed = hashed.withColumn("_octave", F.floor(F.log2(_waiting_time(rows.columns, F.lit(0), seed))))
+    counts = timed.where(~may_repeat).groupBy(stratum, "_octave").agg(F.count("*").alias("_rows"))
+    reached = counts.withColumn("_reached", F.sum("_rows").over(Window.partitionBy(stratum).orderBy("_octave")))
+    early = reached.where(F.col("_reached") - F.col("_rows") < size).select(stratum, "_octave")
+    return timed.where(may_repeat | may_match(materialize(early))).select(*rows.columns)

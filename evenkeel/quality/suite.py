@@ -11,7 +11,7 @@ from evenkeel.operators.stacking import union_all
 from evenkeel.policy import BANDS, CREDITOR_TYPES, DEPARTMENTS
 from evenkeel.quality import rules
 from evenkeel.quality.conversions import failing_cases
-from evenkeel.session import small_table
+from evenkeel.session import concurrently, small_table
 from evenkeel.storage.store import Tables
 
 Layers = Mapping[str, DataFrame] | Tables
@@ -73,15 +73,19 @@ SUITE = (
 
 
 def run_checks(spark: SparkSession, layers: Layers, checks: Sequence[Check] = SUITE) -> DataFrame:
-    """Count the violations of every check in a single query, so that a failure never hides another."""
-    found = [small_table(spark, [(check.name, 0) for check in checks], "check_name string, found bigint")]
+    """Count the violations of every check, so that a failure never hides another.
+
+    A check without a tally is counted right away, in a query of its own. As branches of one query they would
+    share its partitions, and each be left with a few very large ones.
+    """
+    queried = [check for check in checks if not check.tally]
+    counted = concurrently(spark, *(check.violations(layers).count for check in queried))
+    known = [(check.name, 0) for check in checks] + [(check.name, count) for check, count in zip(queried, counted)]
+    found = [small_table(spark, known, "check_name string, found bigint")]
     tallies = defaultdict(list)
     for check in checks:
-        name = F.lit(check.name).alias("check_name")
         if check.tally:
-            tallies[check.layer].append(F.struct(name, check.tally().alias("found")))
-        else:
-            found.append(check.violations(layers).select(name, F.lit(1).alias("found")))
+            tallies[check.layer].append(F.struct(F.lit(check.name).alias("check_name"), check.tally().alias("found")))
     found += [layers[layer].agg(F.array(*own).alias("all")).select(F.inline("all")) for layer, own in tallies.items()]
     counts = union_all(found).groupBy("check_name").agg(F.sum("found").alias("violations"))
     return counts.withColumn("passed", F.col("violations") == 0)

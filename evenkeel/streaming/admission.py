@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.operators.joins import balanced_join, equi_join
+from evenkeel.operators.joins import equi_join
+from evenkeel.operators.sieve import sparse_join
 from evenkeel.operators.stacking import union_all
 from evenkeel.plans import staging
 from evenkeel.resolution.corrections import REPLACE, UNUSABLE_CORRECTIONS, is_usable, latest_word
@@ -68,7 +69,7 @@ def admit(transaction: Transaction, debts: DataFrame, repeats: DataFrame) -> Dat
     A record that was alone with its ID is judged again when the ID comes back: if it was admitted it moves to
     the quarantine, and if it was there already its reason may change.
     """
-    staged = balanced_join(debts, repeats, ["debt_id"], "left").fillna({"id_occurrences": 1})
+    staged = sparse_join(debts, repeats, ["debt_id"]).fillna({"id_occurrences": 1})
     alone_before = _alone_before(transaction, staged)
     withdrawn, rejudged = alone_before.where("is_valid"), alone_before.where("not is_valid")
 

@@ -4,6 +4,7 @@ Pairing up all the sets of each member would be ruined by a member that is in ne
 with ``k`` common members still have one in common after each has set aside its ``k - 1`` most widespread
 ones. So only the remaining members propose pairs, and those set aside are merely looked up for the pairs
 proposed (prefix filtering: Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity joins", 2006).
+Only members of many sets are set aside, so most pairs have nothing left to look up and are settled by their count.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from evenkeel.storage.scratch import materialize
 
 # A member that still is in more sets than this has its work shared out among several tasks.
 _SETS_PER_TASK = 500
+# A member of up to this many sets is cheaper to pair than to look up.
+_ORDINARY_REACH = 100
 
 
 def overlapping_sets(memberships: DataFrame, min_shared: int) -> DataFrame:
@@ -33,24 +36,38 @@ def overlapping_sets(memberships: DataFrame, min_shared: int) -> DataFrame:
     shared_links = materialize(balanced_join(links, reach, ["member"]))
 
     sizes = links.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
-    widest = top_k(shared_links, ["set_id"], [F.desc("reach"), "member"], min_shared - 1)
-    sets = materialize(widest.groupBy("set_id").agg(F.collect_list("member").alias("aside")).join(sizes, "set_id"))
+    widespread = shared_links.where(F.col("reach") > _ORDINARY_REACH)
+    widest = top_k(widespread, ["set_id"], [F.desc("reach"), "member"], min_shared - 1)
+    sets = sizes.join(widest.groupBy("set_id").agg(F.collect_list("member").alias("aside")), "set_id", "left")
+    # Pairs far outnumber sets, so they are counted under short numbers, which storing the sets makes final.
+    numbered = {"aside": F.coalesce("aside", F.array()), "set_no": F.monotonically_increasing_id()}
+    sets = materialize(sets.withColumns(numbered))
 
     proposing = balanced_join(shared_links, sets, ["set_id"]).where(~F.array_contains("aside", F.col("member")))
-    pairs = described = materialize(_count_pairs(proposing))
+    proposing = materialize(proposing.select("member", "reach", "set_no", F.size("aside").alias("set_aside")))
+    pairs = described = materialize(_count_pairs(proposing).where(F.col("proposers") + F.col("unseen") >= min_shared))
     for side in "ab":
-        of_side = sets.selectExpr(f"set_id as set_{side}", f"size as size_{side}", f"aside as aside_{side}")
-        described = balanced_join(described, of_side, [f"set_{side}"], like=pairs)
-    return _add_members_set_aside(described, shared_links).where(F.col("shared") >= min_shared)
+        columns = (f"set_no as no_{side}", f"set_id as set_{side}", f"size as size_{side}", f"aside as aside_{side}")
+        described = balanced_join(described, sets.selectExpr(*columns), [f"no_{side}"], like=pairs)
+    found = _add_members_set_aside(described, widespread).where(F.col("shared") >= min_shared)
+    sides = [F.struct(F.col(f"set_{side}").alias("id"), F.col(f"size_{side}").alias("size")) for side in "ab"]
+    first, second = F.least(*sides), F.greatest(*sides)
+    return found.withColumns({"set_a": first.id, "set_b": second.id, "size_a": first.size, "size_b": second.size})
 
 
 def _count_pairs(links: DataFrame) -> DataFrame:
+    """Each proposed pair with its ``proposers``, and the most common members that can be ``unseen`` among these.
+
+    All sets put members aside in the same order, so the unseen ones have all been set aside by one of the two.
+    They are widespread members of the other too, which has set aside either as many or all that it has.
+    """
     parts = F.ceil(F.col("reach") / _SETS_PER_TASK)
-    every_part, own_part = F.explode(F.sequence(F.lit(0), parts - 1)), F.pmod(F.xxhash64("set_id"), parts)
-    first = links.select("member", F.col("set_id").alias("set_a"), every_part.alias("part"))
-    second = links.select("member", F.col("set_id").alias("set_b"), own_part.alias("part"))
-    paired = first.join(second, ["member", "part"]).where("set_a < set_b")
-    return paired.groupBy("set_a", "set_b").agg(F.count("*").alias("proposers"))
+    every_part, own_part = F.explode(F.sequence(F.lit(0), parts - 1)), F.pmod(F.xxhash64("set_no"), parts)
+    first = links.withColumn("part", every_part).selectExpr("member", "part", "set_no as no_a", "set_aside as aside_a")
+    second = links.withColumn("part", own_part).selectExpr("member", "part", "set_no as no_b", "set_aside as aside_b")
+    paired = first.join(second, ["member", "part"]).where("no_a < no_b")
+    unseen = F.max(F.least("aside_a", "aside_b")).alias("unseen")
+    return paired.groupBy("no_a", "no_b").agg(F.count("*").alias("proposers"), unseen)
 
 
 def _add_members_set_aside(pairs: DataFrame, links: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from evenkeel.session import concurrently
 from evenkeel.storage.folder import ClaimedFolder, Folder
 
+# About a third smaller than with Spark's default codec.
+PARQUET_OPTIONS = {"compression": "zstd"}
+
 _scope: ContextVar[list[ClaimedFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -36,7 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = shared_folder(spark).claim(f"scratch-{uuid4().hex}")
     try:
-        rows.write.parquet(folder.path)
+        rows.write.parquet(folder.path, **PARQUET_OPTIONS)
     finally:
         if (scope := _scope.get()) is None:
             folder.discard_on_exit()

@@ -30,7 +30,7 @@ from evenkeel.operators.sieve import sift
 from evenkeel.operators.skipping import skip_to
 from evenkeel.session import concurrently
 from evenkeel.storage.folder import ClaimedFolder, Folder
-from evenkeel.storage.scratch import shared_folder
+from evenkeel.storage.scratch import PARQUET_OPTIONS, shared_folder
 from evenkeel.storage.versions import APPEND, OVERWRITE, Commit, History, UnknownVersion, instant
 
 MERGE = "merge"
@@ -42,7 +42,7 @@ MAX_MERGES_BEFORE_REWRITE = 1000
 
 # Options under which any text survives being written and read back.
 _FORMAT_OPTIONS = {
-    "parquet": {},
+    "parquet": PARQUET_OPTIONS,
     "json": {"ignoreNullFields": False},
     "csv": {
         "header": True,

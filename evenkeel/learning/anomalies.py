@@ -92,9 +92,12 @@ def rank_anomalies(admitted_debts: DataFrame) -> DataFrame:
     """
     traits = F.struct(*(value.alias(trait) for trait, value in _traits().items()))
     creditor_key = F.coalesce(name_skeleton("creditor"), F.lit(""))
-    debts = materialize(admitted_debts.select(*DEBT_FIELDS, creditor_key.alias("creditor_key"), traits.alias("traits")))
-    compared = balanced_join(debts, _blended_norms(debts), _CREDITOR)
-    deviations = compared.select(*DEBT_FIELDS, *map(_deviation, _LEAST_SPREAD))
+    debts = materialize(admitted_debts.select(*DEBT_FIELDS, creditor_key.alias("creditor_key")))
+    # Only a debt's own fields are shuffled: norms are joined by spelling, and the traits are worked out anew.
+    spellings = debts.select("creditor", *_CREDITOR).distinct()
+    norms = balanced_join(spellings, _blended_norms(debts.withColumn("traits", traits)), _CREDITOR).drop("creditor_key")
+    compared = balanced_join(debts, materialize(norms), ["creditor", "creditor_type"], null_safe=True)
+    deviations = compared.withColumn("traits", traits).select(*DEBT_FIELDS, *map(_deviation, _LEAST_SPREAD))
 
     off = {trait: F.col(f"{trait}_off") for trait in _LEAST_SPREAD}
     furthest = F.greatest(*(F.struct(F.abs(z), F.lit(trait).alias("trait"), z.alias("z")) for trait, z in off.items()))
@@ -104,4 +107,4 @@ def rank_anomalies(admitted_debts: DataFrame) -> DataFrame:
         F.when(furthest["z"] >= 0, "high").otherwise("low").alias("direction"),
         F.sqrt(sum(z * z for z in off.values())).alias("anomaly_score"),
     )
-    return running_totals(scored, [], [F.desc("anomaly_score"), "debt_id"], {"anomaly_rank": F.lit(1)})
+    return running_totals(scored, [], [F.desc("anomaly_score"), "debt_id"], {"anomaly_rank": 1})

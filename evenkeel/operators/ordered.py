@@ -41,15 +41,18 @@ def running_totals(
     rows: DataFrame,
     group: Sequence[str],
     order: Order,
-    running: Mapping[str, Column],
+    running: Mapping[str, Column | int],
     overall: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add sums over each row's group: ``running`` ones up to and including the row, and ``overall`` ones.
 
     Null is a group like any other, the values must not be null, and rows that tie are taken in some order.
+    Plain numbers that run over the whole table follow from a row's position, which saves a shuffle.
     """
+    if not group and not overall and all(isinstance(step, int) for step in running.values()):
+        return _count_along(rows, order, running)
     overall = overall or {}
-    values = {**running, **overall}
+    values = {name: F.lit(value) for name, value in {**running, **overall}.items()}
 
     def total(name: str, value: Column, window: WindowSpec) -> Column:
         last = Window.unboundedFollowing if name in overall else Window.currentRow
@@ -141,6 +144,16 @@ def _stitch(rows: DataFrame, group: Sequence[str], order: Order, windowed: _Wind
     return stitched.withColumns(combined).drop("_slice", "_position", "_carried")
 
 
+def _count_along(rows: DataFrame, order: Order, steps: Mapping[str, int]) -> DataFrame:
+    sliced = _slice(rows, order)
+    # One row per slice.
+    earlier = F.sum("count").over(Window.orderBy("_slice")) - F.col("count")
+    offsets = F.broadcast(sliced.groupBy("_slice").count().select("_slice", earlier.alias("_earlier")))
+    row_no = F.col("_earlier") + F.col("_position") + 1
+    counted = equi_join(sliced, offsets, ["_slice"]).withColumns({name: row_no * step for name, step in steps.items()})
+    return counted.drop("_slice", "_position", "_earlier")
+
+
 def _slice(rows: DataFrame, order: Order) -> DataFrame:
     """Sort the rows into ranges. They are stored, because another evaluation would cut them elsewhere."""
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)

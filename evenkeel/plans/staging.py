@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from evenkeel import policy
 from evenkeel.functions.conversions import parse_date, parse_integer, parse_money
 from evenkeel.functions.text import clean_creditor_type, clean_id, fold_name
-from evenkeel.operators.joins import balanced_join
+from evenkeel.operators.sieve import sparse_join
 
 Cleaner = Callable[[str], Column]
 
@@ -115,10 +115,10 @@ def count_occurrences(debts: DataFrame) -> DataFrame:
     """Add to cleaned debts how many rows share their ID, valid or not. Null IDs count as one group.
 
     A window would send all missing and placeholder IDs to one task each. Instead the IDs are counted
-    map-side, and only the repeated ones are joined back.
+    map-side, and only the repeated ones are joined back, so the other records are not shuffled.
     """
     repeated = debts.groupBy("debt_id").count().where("count > 1")
-    counted = balanced_join(debts, repeated, ["debt_id"], "left", null_safe=True)
+    counted = sparse_join(debts, repeated, ["debt_id"], null_safe=True)
     occurrences = F.coalesce("count", F.lit(1)).alias("id_occurrences")
     return counted.select(*debts.drop("is_valid").columns, occurrences, "is_valid")
 

@@ -39,7 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = shared_folder(spark).claim(f"scratch-{uuid4().hex}")
     try:
-        rows.write.parquet(folder.path, **PARQUET_OPTIONS)
+        rows.write.options(**PARQUET_OPTIONS).parquet(folder.path)
     finally:
         if (scope := _scope.get()) is None:
             folder.discard_on_exit()

@@ -25,6 +25,16 @@ _MOST_LISTED_KEYS = 1000
 _SALT_COUNTS = (4, 16, 256, 4096, 65_536)
 
 
+@dataclass(frozen=True)
+class KeyCounts:
+    """A table's ``count`` of rows by key, which shows its hot keys without a scan. Rare keys may be left out."""
+
+    counts: DataFrame
+
+
+KeySpread = DataFrame | KeyCounts
+
+
 def equi_join(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", *, null_safe: bool = False
 ) -> DataFrame:
@@ -44,7 +54,7 @@ def balanced_join(
     how: str = "inner",
     *,
     null_safe: bool = False,
-    like: DataFrame | None = None,
+    like: KeySpread | None = None,
 ) -> DataFrame:
     """``equi_join`` in which no task receives all the ``rows`` of a hot key; ``other`` has few per key.
 
@@ -53,7 +63,7 @@ def balanced_join(
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        like: a table with the same spread of keys that is cheaper to sample than ``rows``.
+        like: a table with the same spread of keys that is cheaper to sample than ``rows``, or their ``KeyCounts``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted {how} join would repeat the unmatched rows of its right side")
@@ -65,13 +75,13 @@ def balanced_join(
     return equi_join(rows, other, [*on, salt], how, null_safe=null_safe).drop(salt)
 
 
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def matching(rows: DataFrame, keys: DataFrame, *, like: KeySpread | None = None) -> DataFrame:
     """The rows that agree with one of the distinct ``keys`` on all its columns; null matches null."""
-    return balanced_join(rows, keys, keys.columns, "left_semi", null_safe=True)
+    return balanced_join(rows, keys, keys.columns, "left_semi", null_safe=True, like=like)
 
 
 def many_to_many_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], *, like: tuple[DataFrame, DataFrame] | None = None
+    left: DataFrame, right: DataFrame, on: Sequence[str], *, like: tuple[KeySpread, KeySpread] | None = None
 ) -> DataFrame:
     """Inner ``balanced_join`` for keys that may be hot on either side or on both."""
     left_like, right_like = like or (left, right)
@@ -105,17 +115,19 @@ class HotKeys:
         return rows.withColumn(name, F.coalesce(*listed, F.lit(1)))
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys | None:
-    """The keys that a sample of ``rows`` shows to be hot, if there are any and the table is not small."""
-    if is_small(rows):
+def hot_keys(rows: KeySpread, on: Sequence[str]) -> HotKeys | None:
+    """The keys that are hot by their counts, or by a sample of a table that is not small, if there are any."""
+    is_counted = isinstance(rows, KeyCounts)
+    if not is_counted and is_small(rows):
         return None
-    keys = rows.select(*on)
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    counts = keys.sample(fraction, seed=0).groupBy(F.xxhash64(*on).alias("_key_hash")).count()
+    keys = rows.counts.select(*on, "count") if is_counted else rows.select(*on)
+    hot_rows = int(keys.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    fraction = 1.0 if is_counted else min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    key_hash = F.xxhash64(*on).alias("_key_hash")
+    counts = keys.select(key_hash, "count") if is_counted else keys.sample(fraction, seed=0).groupBy(key_hash).count()
     needed = F.col("count") * _SALT_COUNTS[0] / (hot_rows * fraction)
     salts = F.coalesce(*(F.when(needed <= count, count) for count in _SALT_COUNTS), F.lit(_SALT_COUNTS[-1]))
-    hot = counts.where(needed >= _SALT_COUNTS[0]).select("_key_hash", salts.alias("_salts"))
+    hot = counts.where(F.col("count") >= round(hot_rows * fraction)).select("_key_hash", salts.alias("_salts"))
 
     listed = _first_rows(_Sample((keys.semanticHash(), estimated_bytes(keys), hot_rows), hot), _MOST_LISTED_KEYS + 1)
     return HotKeys(listed if len(listed) <= _MOST_LISTED_KEYS else materialize(hot)) if listed else None

@@ -4,7 +4,7 @@ The keys are condensed into a Bloom filter of bounded size, which every task hol
 are read. It never misses a key and an exact join follows, so a crowded filter costs time but changes no result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.operators.joins import balanced_join, matching
+from evenkeel.operators.joins import KeyCounts, balanced_join, matching
 from evenkeel.operators.sizing import is_small
 from evenkeel.storage.scratch import materialize
 
@@ -23,6 +23,8 @@ _BIT_CHOICES = (46, 52, 58)
 _FEWEST_WORDS = 2**10
 _MOST_WORDS = 2**21
 
+Sieve = Callable[[DataFrame], Column]
+
 
 def may_match(keys: DataFrame) -> Column:
     """A test that holds for every row that equals one of ``keys`` in their columns, and for few others.
@@ -42,15 +44,28 @@ def may_match(keys: DataFrame) -> Column:
     return F.get(unset.scalar(), word_no).bitwiseAND(bits) == 0
 
 
-def sift(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """At least the ``rows`` that are ``matching`` the distinct ``keys``, and few others, without a shuffle."""
-    return matching(rows, keys) if is_small(rows) or is_small(keys) else rows.where(may_match(keys))
+def sift(rows: DataFrame, keys: DataFrame, sieve: Sieve | None = may_match) -> DataFrame:
+    """At least the ``rows`` that are ``matching`` the distinct ``keys``, and few others, without a shuffle.
+
+    Tables that are sifted by the same keys share one filter if they are given the same ``cache(may_match)``.
+    Without a ``sieve``, all rows pass unless one side is small.
+    """
+    if is_small(rows) or is_small(keys):
+        return matching(rows, keys)
+    return rows.where(sieve(keys)) if sieve else rows
 
 
-def sparse_join(rows: DataFrame, other: DataFrame, on: Sequence[str], *, null_safe: bool = False) -> DataFrame:
-    """A left ``balanced_join`` for an ``other`` that matches few of the ``rows``. These are read twice."""
+def sparse_join(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], *, null_safe: bool = False, counted: bool = False
+) -> DataFrame:
+    """A left ``balanced_join`` for an ``other`` that matches few of the ``rows``. These are read twice.
+
+    Args:
+        counted: whether ``other`` has the ``count`` of rows for every key that repeats, which saves sampling them.
+    """
     if is_small(rows) or is_small(other) or is_small(other := materialize(other)):
         return balanced_join(rows, other, on, "left", null_safe=null_safe)
     is_candidate = may_match(other.select(*(F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in on)))
-    joined = balanced_join(rows.where(is_candidate), other, on, "left", null_safe=null_safe, like=rows)
+    spread = KeyCounts(other) if counted else rows
+    joined = balanced_join(rows.where(is_candidate), other, on, "left", null_safe=null_safe, like=spread)
     return joined.unionByName(rows.where(~is_candidate), allowMissingColumns=True)

@@ -2,19 +2,20 @@
 
 import logging
 from decimal import Decimal
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.operators.comparing import fingerprint
-from evenkeel.operators.joins import matching
-from evenkeel.operators.sieve import sparse_join
+from evenkeel.operators.joins import KeyCounts, matching
+from evenkeel.operators.sieve import may_match, sparse_join
+from evenkeel.operators.stacking import stack
 from evenkeel.plans import indicators, staging
 from evenkeel.plans.layers import builds_of, floor_of_build, register_views
 from evenkeel.plans.summary import adjust_summary
 from evenkeel.policy import CREDITOR_TYPES
-from evenkeel.schema import CASE_KEY, DEBT_FIELDS, MONEY_TOTAL, PROVENANCE
+from evenkeel.schema import CASE_KEY, DEBT_FIELDS, FORM_AMOUNTS, MONEY_TOTAL, PROVENANCE
 from evenkeel.session import concurrently
 from evenkeel.storage.scratch import materialize, scratch_scope
 from evenkeel.storage.store import Store, Transaction
@@ -43,7 +44,7 @@ def merge_debts(store: Store, raw_debts: DataFrame) -> DataFrame:
         return store[CASE_CHANGES].limit(0)
     with scratch_scope(), store.transaction(label) as transaction:
         _merge_records(transaction, staging.clean_debts(raw_debts), floor)
-    register_views(store)
+    register_views(store, salted=False)
     return store[CASE_CHANGES]
 
 
@@ -62,10 +63,11 @@ def changed_cases(cases: DataFrame) -> DataFrame:
 def _merge_records(transaction: Transaction, new_debts: DataFrame, floor: Decimal) -> None:
     """Judge the new debts together with the stored records of their IDs, and update every layer."""
     # Which IDs are stored already is settled on the IDs alone, so that only their records are moved.
-    known = transaction.read("stage_debts", keys=new_debts.select("debt_id").distinct())
-    repeated_ids = materialize(known.select("debt_id").distinct())
-    earlier = materialize(matching(transaction.read("stage_debts", keys=repeated_ids, exact=False), repeated_ids))
-    restaged = staging.count_occurrences(earlier.drop("id_occurrences").unionByName(new_debts))
+    repeats = materialize(_count_repeats(transaction, new_debts.select("debt_id")))
+    repeated_ids = repeats.where("stored > 0").select("debt_id")
+    candidates = transaction.read("stage_debts", keys=repeated_ids, exact=False)
+    earlier = materialize(matching(candidates, repeated_ids, like=KeyCounts(repeats)))
+    restaged = staging.count_occurrences(earlier.drop("id_occurrences").unionByName(new_debts), repeats.drop("stored"))
     restaged = transaction.merge("stage_debts", restaged, repeated_ids)
     withdrawn, admitted = earlier.where(staging.is_admitted()), restaged.where(staging.is_admitted())
     concurrently(
@@ -75,22 +77,37 @@ def _merge_records(transaction: Transaction, new_debts: DataFrame, floor: Decima
     )
 
 
+def _count_repeats(transaction: Transaction, new_ids: DataFrame) -> DataFrame:
+    """The new IDs that occur more than once, with their ``count`` of records and how many of these are ``stored``."""
+    # A filter would take two more passes over the batch, and IDs alone are cheap to shuffle.
+    known = transaction.read("stage_debts", keys=new_ids.distinct(), exact=False, sieve=None)
+    ids = stack("is_stored", {True: known.select("debt_id"), False: new_ids})
+    counts = ids.groupBy("debt_id").agg(F.count("*").alias("count"), F.count_if("is_stored").alias("stored"))
+    return counts.where("count > 1 and count > stored")
+
+
 def _refresh_facts(transaction: Transaction, withdrawn: DataFrame, admitted: DataFrame, floor: Decimal) -> None:
     """Update the fact, and all that follows from it for the people who gain or lose a debt.
 
     The rows of other people that are read along with theirs belong to no touched case, and so drop out.
     """
     withdrawn_ids = withdrawn.select("debt_id")
-    people = materialize(withdrawn.unionByName(admitted).select("person_id").distinct())
-    forms, stored = (transaction.read(table, keys=people, exact=False) for table in ("stage_forms", "debt_fact"))
-    gained = transaction.merge("debt_fact", indicators.debt_fact(forms.where("is_valid"), admitted), withdrawn_ids)
+    debts_by_person = materialize(withdrawn.unionByName(admitted).groupBy("person_id").count())
+    people = debts_by_person.select("person_id")
+    read_for_people = partial(transaction.read, keys=people, exact=False, sieve=cache(may_match))
+    forms, stored = read_for_people("stage_forms"), read_for_people("debt_fact")
+    gained = indicators.debt_fact(forms.where("is_valid"), admitted, KeyCounts(debts_by_person))
+    gained = transaction.merge("debt_fact", gained, withdrawn_ids)
     stored = sparse_join(stored, withdrawn_ids.withColumn("in_new", F.lit(False)), ["debt_id"])
     facts = stored.unionByName(gained.withColumn("in_old", F.lit(False)), allowMissingColumns=True)
     facts = facts.fillna(True, ["in_old", "in_new"])
 
-    cases = _judge_states(materialize(_touched_cases(facts)), floor)
+    # Stored with their indicators, which each of the tables below would otherwise work out anew.
+    judged = _judge_states(_touched_cases(facts), floor).drop(*FORM_AMOUNTS)
+    cases = materialize(judged.withColumn("count", _total("new", "debt_rows")))
     new_cases = transaction.merge("person_month", cases.where("new is not null").select(*CASE_KEY, "new.*"), people)
-    proposal = indicators.debt_proposal(facts.where("in_new").select(*indicators.FACT_COLUMNS), new_cases)
+    new_facts = facts.where("in_new").select(*indicators.FACT_COLUMNS)
+    proposal = indicators.debt_proposal(new_facts, new_cases, KeyCounts(cases))
     concurrently(
         transaction.spark,
         partial(adjust_summary, transaction, _shares(cases, "old"), _shares(cases, "new")),
@@ -107,18 +124,19 @@ def _touched_cases(facts: DataFrame) -> DataFrame:
     return cases.where("touched").drop("touched")
 
 
-def _judge_states(cases: DataFrame, floor: Decimal) -> DataFrame:
-    """Add the structs ``old`` and ``new``: the case's measures in ``person_month``, or null if it has no debt."""
+def _total(state: str, name: str) -> Column:
+    """A case's total over all creditor types in one state."""
+    return sum(F.col(f"{state}_types")[no][name] for no in range(len(CREDITOR_TYPES)))
 
-    def total(state: str, name: str) -> Column:
-        return sum(F.col(f"{state}_types")[no][name] for no in range(len(CREDITOR_TYPES)))
 
+def _judge_states(cases: DataFrame, floor: Decimal) -> DataFrame:
+    """Add the structs ``old`` and ``new``: the case's measures in ``person_month``, or null if it has no debt."""
     for state in _STATES:
-        owed = {"total_debt": total(state, "balance"), "current_installment": total(state, "installment")}
+        owed = {"total_debt": _total(state, "balance"), "current_installment": _total(state, "installment")}
         consolidated = cases.withColumns({name: amount.cast(MONEY_TOTAL) for name, amount in owed.items()})
         judged = indicators.with_indicators(consolidated, floor)
         measures = F.struct(*judged.drop(*CASE_KEY, *_STATES, "old_types", "new_types").columns)
-        cases = judged.select(*cases.columns, F.when(total(state, "debt_rows") > 0, measures).alias(state))
+        cases = judged.select(*cases.columns, F.when(_total(state, "debt_rows") > 0, measures).alias(state))
     return cases
 
 

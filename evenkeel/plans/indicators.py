@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions import finance
 from evenkeel.functions.finance import money_total
-from evenkeel.operators.joins import balanced_join, many_to_many_join
+from evenkeel.operators.joins import KeyCounts, balanced_join, many_to_many_join
 from evenkeel.policy import CREDITOR_TYPES, REPORT_MONTH, SUBSISTENCE_FLOOR
 from evenkeel.schema import CASE_KEY, DEBT_AMOUNTS, FORM_AMOUNTS, FORM_FIELDS, SUMMARY_KEY
 
@@ -18,13 +18,14 @@ CASE_INDICATORS = ("total_debt", "capacity", "burden_pct", "band")
 SHARE_COLUMNS = ("person_id", *SUMMARY_KEY, "debt_rows", *DEBT_AMOUNTS, "allocated_installment", "burden_pct")
 
 
-def debt_fact(valid_forms: DataFrame, admitted_debts: DataFrame) -> DataFrame:
+def debt_fact(valid_forms: DataFrame, admitted_debts: DataFrame, debts_by_person: KeyCounts | None = None) -> DataFrame:
     """Pair each admitted debt with every valid form of its debtor; debts have no month of their own.
 
     Forms are not deduplicated: the uniqueness checks are there to expose people who filed twice.
     """
     forms = valid_forms.select(*FORM_FIELDS)
-    return many_to_many_join(admitted_debts, forms, ["person_id"]).select(*FACT_COLUMNS)
+    spreads = (debts_by_person or admitted_debts, forms)
+    return many_to_many_join(admitted_debts, forms, ["person_id"], like=spreads).select(*FACT_COLUMNS)
 
 
 def declared_amounts() -> list[Column]:
@@ -58,9 +59,9 @@ def person_month(fact: DataFrame, floor: Decimal = SUBSISTENCE_FLOOR) -> DataFra
     return with_indicators(consolidate(fact), floor)
 
 
-def attach_indicators(rows: DataFrame, cases: DataFrame) -> DataFrame:
+def attach_indicators(rows: DataFrame, cases: DataFrame, rows_by_case: KeyCounts | None = None) -> DataFrame:
     """Put its case's indicators on each row. Rows without a department match nothing and drop out."""
-    return balanced_join(rows, cases.select(*CASE_KEY, *CASE_INDICATORS), CASE_KEY)
+    return balanced_join(rows, cases.select(*CASE_KEY, *CASE_INDICATORS), CASE_KEY, like=rows_by_case)
 
 
 def allocate(rows: DataFrame) -> DataFrame:
@@ -68,9 +69,9 @@ def allocate(rows: DataFrame) -> DataFrame:
     return rows.withColumn("allocated_installment", finance.allocation())
 
 
-def debt_proposal(fact: DataFrame, cases: DataFrame) -> DataFrame:
+def debt_proposal(fact: DataFrame, cases: DataFrame, rows_by_case: KeyCounts | None = None) -> DataFrame:
     """The proposed monthly instalment of every fact row that has a department."""
-    return allocate(attach_indicators(fact, cases))
+    return allocate(attach_indicators(fact, cases, rows_by_case))
 
 
 def totals_by_type(counts: Column | bool = True) -> Column:

@@ -146,14 +146,14 @@ def floor_of_build(store: Store) -> Decimal:
     return Decimal(completed[-1].label.removeprefix(_BUILD_LABEL))
 
 
-def stored_layers(tables: Tables) -> dict[str, DataFrame]:
+def stored_layers(tables: Tables, *, salted: bool = True) -> dict[str, DataFrame]:
     """The layers that have been written, by name."""
-    return {layer: tables[layer] for layer in LAYERS if layer in tables}
+    return {layer: tables.read(layer, salted=salted) for layer in LAYERS if layer in tables}
 
 
-def register_views(store: Store) -> None:
-    """Make the stored layers available to ``spark.sql`` under their names."""
-    for layer, rows in stored_layers(store).items():
+def register_views(store: Store, *, salted: bool = True) -> None:
+    """Make the stored layers available to ``spark.sql`` under their names. Unless ``salted``, this reads no rows."""
+    for layer, rows in stored_layers(store, salted=salted).items():
         rows.createOrReplaceTempView(layer)
 
 

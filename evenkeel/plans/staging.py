@@ -111,14 +111,18 @@ def clean_debts(raw_debts: DataFrame) -> DataFrame:
     return normalize(raw_debts, DEBT_CLEANERS).withColumn("is_valid", _meets_all(requirements))
 
 
-def count_occurrences(debts: DataFrame) -> DataFrame:
+def count_occurrences(debts: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """Add to cleaned debts how many rows share their ID, valid or not. Null IDs count as one group.
 
     A window would send all missing and placeholder IDs to one task each. Instead the IDs are counted
     map-side, and only the repeated ones are joined back, so the other records are not shuffled.
+
+    Args:
+        repeated: every ``debt_id`` that occurs more than once with its ``count``, if these are known already.
     """
-    repeated = debts.groupBy("debt_id").count().where("count > 1")
-    counted = sparse_join(debts, repeated, ["debt_id"], null_safe=True)
+    if repeated is None:
+        repeated = debts.groupBy("debt_id").count().where("count > 1")
+    counted = sparse_join(debts, repeated, ["debt_id"], null_safe=True, counted=True)
     occurrences = F.coalesce("count", F.lit(1)).alias("id_occurrences")
     return counted.select(*debts.drop("is_valid").columns, occurrences, "is_valid")
 

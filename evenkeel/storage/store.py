@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenkeel.operators.joins import balanced_join, matching
-from evenkeel.operators.sieve import sift
+from evenkeel.operators.sieve import Sieve, may_match, sift
 from evenkeel.operators.skipping import skip_to
 from evenkeel.session import concurrently
 from evenkeel.storage.folder import ClaimedFolder, Folder
@@ -105,7 +105,9 @@ class Tables:
         keys: DataFrame | None = None,
         *,
         exact: bool = True,
+        sieve: Sieve | None = may_match,
         since_micros: int | None = None,
+        salted: bool = True,
     ) -> DataFrame:
         """The table at ``version``, by default the latest. Later writes do not affect the result.
 
@@ -114,25 +116,26 @@ class Tables:
 
         Args:
             exact: if false, some rows of other keys may come too, which saves a shuffle where a join follows anyway.
+            sieve: how to ``sift`` the rows if they need not be exact.
             since_micros: leave unread what was written by transactions that began before this time.
+            salted: if false, a merged table is not scanned for hot keys right away; adaptive execution splits them
+                when the rows are used.
         """
         live = self._live_writes(table, version)
         if live[0].shows:
-            return self.read(*live[0].shows, keys, exact=exact, since_micros=since_micros)
+            return self.read(*live[0].shows, keys, exact=exact, sieve=sieve, since_micros=since_micros, salted=salted)
         rows = self._scan(live, "rows", StructType.fromJson(live[0].schema))
         if since_micros is not None:
             rows = rows.where(F.col("commit_id") >= since_micros)
         if keys is not None:
             if live[0].key and live[0].key[0] in keys.columns:
                 rows = skip_to(rows, keys, live[0].key[0])
-            rows = matching(rows, keys) if exact else sift(rows, keys)
+            rows = matching(rows, keys) if exact else sift(rows, keys, sieve)
         if merges := [write for write in live if write.mode == MERGE]:
             key = merges[0].key
             replaced = self._scan(merges, "replaced", rows.select(*key).schema)
-            last = replaced.groupBy(*key).agg(F.max("commit_id").alias("_replaced_by"))
-            marked = balanced_join(rows, last, key, "left", null_safe=True)
-            rows = marked.where("_replaced_by is null or commit_id >= _replaced_by")
-        return rows.drop("commit_id", "_replaced_by")
+            rows = _without_replaced(rows, replaced, key, salted)
+        return rows.drop("commit_id")
 
     def schema(self, table: str) -> StructType:
         """The columns of the table's latest version."""
@@ -168,6 +171,17 @@ class Tables:
         return rows.select(*columns)
 
 
+def _without_replaced(rows: DataFrame, replaced: DataFrame, key: Sequence[str], salted: bool) -> DataFrame:
+    """The ``rows`` whose key no later commit has ``replaced``; null matches null."""
+    if salted:
+        last = replaced.groupBy(*key).agg(F.max("commit_id").alias("_replaced_by"))
+        marked = balanced_join(rows, last, key, "left", null_safe=True)
+        return marked.where("_replaced_by is null or commit_id >= _replaced_by").drop("_replaced_by")
+    # Spark splits a skewed join by itself only if neither side is aggregated.
+    same_key = [rows[name].eqNullSafe(replaced[name]) for name in key]
+    return rows.join(replaced, [*same_key, rows["commit_id"] < replaced["commit_id"]], "left_anti")
+
+
 def _folder_name(write: Write, kind: str) -> str:
     return f"{write.table}/{kind}/commit_id={write.commit_id}"
 

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -42,3 +43,34 @@ def shuffled(spark, as_if_large):
         return result, sum(counts, _computed(result))
 
     return run
+
+
+def _tables_in(rows: DataFrame) -> list[str]:
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    files = (leaves.apply(no) for no in range(leaves.size()) if leaves.apply(no).nodeName() == "LogicalRelation")
+    paths = (leaf.relation().location().rootPaths().head().toString() for leaf in files)
+    return [name for path in paths for name in re.findall(r"(\w+)(?:/rows/|\.parquet)", path)]
+
+
+@pytest.fixture
+def scanned(spark, as_if_large):
+    """Run an action; return its result and, by input or stored table, the number of scans in its queries."""
+
+    def run(action) -> tuple[object, Counter]:
+        frame, tables = type(spark.range(0)), []
+
+        def noted(query):
+            def noted_query(rows: DataFrame):
+                tables.extend(_tables_in(rows))
+                return query(rows)
+
+            return noted_query
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(frame, "write", property(noted(frame.write.fget)))
+            for name in ("count", "collect", "toArrow"):
+                patch.setattr(frame, name, noted(getattr(frame, name)))
+            result = action()
+        return result, Counter(tables)
+
+    return run

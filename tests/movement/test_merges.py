@@ -2,10 +2,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenkeel.operators import sieve
-from evenkeel.operators.joins import equi_join
+from evenkeel.operators.joins import KeyCounts, equi_join, hot_keys
 from evenkeel.plans import layers
 from evenkeel.plans.incremental import merge_debts
-from evenkeel.sources.tables import read_raw
+from evenkeel.session import small_table
+from evenkeel.sources.tables import read_raw, read_table
 from tests.support import add_file, assert_same, debt, form, rows, specified, table
 
 
@@ -31,3 +32,52 @@ def test_a_merge_shuffles_the_amounts_of_only_the_people_concerned(spark, store,
     add_file(tmp_path, "raw_debts", batch)
     for layer in layers.LAYERS:
         assert_same(store[layer], specified(tmp_path, layer))
+
+
+def test_a_merge_scans_no_table_for_what_it_has_worked_out_already(spark, store, tmp_path, scanned, monkeypatch):
+    # Made up for the test: missing, blank and repeated IDs, unreadable amounts and a catch-all debtor.
+    odd = [debt(None, "P1"), debt(" ", None), debt("twice", "P2"), debt("twice", "P2"), debt("bad", "P3", None)]
+    batch = [*odd, debt("D0", "P9"), *[debt("copied", "P4")] * 9, *(debt(f"N{no}", "P1") for no in range(20))]
+    add_file(tmp_path, "raw_forms", [form(f"P{no % 5}") for no in range(7)] + [form("P1", department=None), form(None)])
+    add_file(tmp_path, "raw_debts", odd + [debt(f"D{no % 39}", f"P{no % 6}") for no in range(41)] + [debt("one", "P4")])
+    layers.build_layers(store, *read_raw(spark, str(tmp_path)))
+    for folder in (tmp_path, tmp_path / "late"):
+        add_file(folder, "raw_debts", [*batch, debt("one", None)])
+    filtered, to_arrow = [], type(spark.range(0)).toArrow
+
+    def noted_filter(words):
+        filtered.append(words)
+        return to_arrow(words)
+
+    monkeypatch.setattr(type(spark.range(0)), "toArrow", noted_filter)
+    _, scans = scanned(lambda: merge_debts(store, read_table(spark, str(tmp_path / "late"), "raw_debts")))
+
+    assert scans["raw_debts"] == 4
+    assert scans["stage_debts"] == 5
+    assert scans["person_month"] == 1 and scans["debt_proposal"] == 0
+    # One filter each for the stored IDs, the repeated IDs, the people and the withdrawn debts.
+    assert len(filtered) == 4
+    for layer in layers.LAYERS:
+        assert_same(spark.table(layer), specified(tmp_path, layer))
+
+
+def test_counts_show_the_same_hot_keys_as_the_rows(spark, as_if_large):
+    keyed = spark.range(100).selectExpr("case when id < 40 then null when id < 48 then 0 else id div 7 end as key")
+    counted = hot_keys(KeyCounts(keyed.groupBy("key").count()), ["key"])
+    assert counted == hot_keys(keyed, ["key"])
+    assert sorted(salts for _, salts in counted.salts) == [4, 256]
+
+
+def test_an_unsalted_read_gives_the_same_rows_and_scans_nothing_ahead(spark, store, scanned):
+    def keyed(*pairs):
+        return small_table(spark, pairs, "key string, value int")
+
+    store.overwrite("values", keyed((None, 0), ("a", 0), ("a", 0), ("b", 0), ("c", 0), ("c", 0)))
+    with store.transaction() as transaction:
+        transaction.upsert("values", keyed((None, 1), ("a", 1), ("a", 1)), ["key"])
+        transaction.merge("values", keyed((None, 2)), keyed((None, 2), ("b", 2)).select("key"))
+        transaction.upsert("values", keyed(), ["key"])
+    values, scans = scanned(lambda: store.read("values", salted=False))
+    assert not scans
+    assert rows(values) == rows(store["values"])
+    assert_same(values, [(None, 2), ("a", 1), ("a", 1), ("c", 0), ("c", 0)])

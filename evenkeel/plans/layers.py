@@ -26,6 +26,8 @@ STAGING_LAYERS = ("stage_forms", "stage_debts")
 QUARANTINE_LAYERS = ("quarantine_forms", "quarantine_debts")
 CHECKED_LAYERS = ("debt_fact", "person_month", "debt_proposal", SUMMARY)
 LAYERS = STAGING_LAYERS + QUARANTINE_LAYERS + CHECKED_LAYERS
+# The layers that follow from the debts alone.
+_DEBT_LAYERS = ("stage_debts", "quarantine_debts")
 
 # The result of every check that ever ran. Builds and merges are numbered together, from 1.
 CHECK_RESULTS = "check_results"
@@ -86,7 +88,7 @@ def _write_together(transaction: Transaction, recipes: dict[str, Recipe], layers
         if layer == SUMMARY:
             replace_summary(transaction, indicators.type_shares(transaction["debt_proposal"]))
         else:
-            transaction.overwrite(layer, recipes[layer](transaction))
+            transaction.overwrite_counted(layer, recipes[layer](transaction))
 
     concurrently(transaction.spark, *(partial(write, layer) for layer in layers))
 
@@ -111,12 +113,16 @@ def gated_build(
     """Write and check one layer after the other, stopping at the first that fails.
 
     The stored summary is replaced only once it has passed, like every layer before it. Any other layer that
-    fails stays written so that it can be inspected, and those after it keep their earlier contents.
+    fails stays written so that it can be inspected, and those after it keep their earlier contents. If the debts
+    are those that the last build stored, the new versions of their two layers share that build's files.
     """
     recipes, label = _recipes(staged_forms, staged_debts, floor), f"{_BUILD_LABEL}{floor}"
     with store.transaction(label) as transaction:
-        _write_together(transaction, recipes, STAGING_LAYERS)
-        _write_together(transaction, recipes, QUARANTINE_LAYERS)
+        unchanged = _DEBT_LAYERS if _was_built_from(transaction, staged_debts) else ()
+        for layer in unchanged:
+            transaction.keep(layer)
+        for group in (STAGING_LAYERS, QUARANTINE_LAYERS):
+            _write_together(transaction, recipes, [layer for layer in group if layer not in unchanged])
 
     outcomes = {layer: "skipped" if layer in CHECKED_LAYERS else "passed" for layer in LAYERS}
     for layer in CHECKED_LAYERS:
@@ -133,7 +139,13 @@ def gated_build(
     return BuildReport(outcomes, {})
 
 
-def builds_of(store: Store, layer: str) -> list[Write]:
+def _was_built_from(tables: Tables, staged_debts: DataFrame) -> bool:
+    """Whether ``staged_debts`` is the stored layer itself, and the debts' layers are still as a build left them."""
+    as_built = all(layer in tables and tables.writes(layer)[-1] in builds_of(tables, layer) for layer in _DEBT_LAYERS)
+    return as_built and staged_debts.sameSemantics(tables["stage_debts"])
+
+
+def builds_of(store: Tables, layer: str) -> list[Write]:
     """The versions of a layer that full builds wrote, oldest first."""
     return [write for write in store.writes(layer) if (write.label or "").startswith(_BUILD_LABEL)]
 
@@ -192,7 +204,12 @@ def control_totals(store: Store) -> DataFrame:
 
 def describe_build(store: Store, report: BuildReport) -> DataFrame:
     """Each layer's outcome and the rows it holds at present, 0 if it was never written."""
-    stored = stack("layer_name", {layer: rows.groupBy().count() for layer, rows in stored_layers(store).items()})
+
+    def count_of(layer: str, rows: DataFrame) -> DataFrame:
+        known = store.writes(layer)[-1].row_count
+        return rows.groupBy().count() if known is None else small_table(store.spark, [(known,)], "count bigint")
+
+    stored = stack("layer_name", {layer: count_of(layer, rows) for layer, rows in stored_layers(store).items()})
     outcomes = small_table(store.spark, report.outcomes.items(), "layer_name string, outcome string")
     row_count = F.coalesce("count", F.lit(0)).alias("row_count")
     return outcomes.join(stored, "layer_name", "left").select("layer_name", "outcome", row_count)

@@ -9,6 +9,7 @@ from evenkeel.operators.joins import balanced_join, many_to_many_join
 from evenkeel.operators.sieve import may_match
 from evenkeel.operators.sizing import is_small
 from evenkeel.policy import CAPACITY_TOLERANCE
+from evenkeel.storage.scratch import materialize
 
 
 def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -50,5 +51,7 @@ def beyond_capacity(proposal: DataFrame, tolerance: float = CAPACITY_TOLERANCE)
 def quarantine_leaks(fact: DataFrame, quarantined_debts: DataFrame) -> DataFrame:
     """Each fact row with the ``reason`` of every quarantined record that has the same debt ID."""
     reasons = quarantined_debts.select("debt_id", "reason")
-    suspects = fact if is_small(fact) or is_small(reasons) else fact.where(may_match(reasons.select("debt_id")))
-    return many_to_many_join(suspects, reasons, ["debt_id"], like=(fact, reasons))
+    if not (is_small(fact) or is_small(reasons)):
+        # The few suspects are stored, so that the search for hot keys does not scan the whole fact once more.
+        fact = materialize(fact.where(may_match(reasons.select("debt_id"))))
+    return many_to_many_join(fact, reasons, ["debt_id"])

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from evenkeel.policy import BANDS, CREDITOR_TYPES, DEPARTMENTS
 from evenkeel.quality import rules
 from evenkeel.quality.conversions import failing_cases
 from evenkeel.session import concurrently, small_table
+from evenkeel.storage.scratch import materialize, scratch_scope
 from evenkeel.storage.store import Tables
 
 Layers = Mapping[str, DataFrame] | Tables
@@ -22,12 +24,19 @@ class Check:
     """A named query for violations. ``layer`` is the table whose build it gates.
 
     A check with a ``tally`` can count its violations by that aggregate, in one pass with others on the same layer.
+    One with a ``weight`` lists its violations in groups, and that column says how many each stands for.
     """
 
     name: str
     layer: str | None
     violations: Callable[[Layers], DataFrame]
     tally: Callable[[], Column] | None = None
+    weight: str | None = None
+
+    def count(self, layers: Layers) -> int:
+        """The number of violations, from a query of its own."""
+        found = self.violations(layers)
+        return (found.agg(F.sum(self.weight)).first()[0] or 0) if self.weight else found.count()
 
 
 def not_null(layer: str, column: str) -> Check:
@@ -49,7 +58,16 @@ def accepted_values(layer: str, column: str, accepted: Sequence[str]) -> Check:
 
 
 def relationships(layer: str, column: str, parent: str) -> Check:
-    return Check(f"{layer}.{column}.relationships", layer, lambda t: rules.orphans(t[layer], column, t[parent]))
+    def orphaned_values(t: Layers) -> DataFrame:
+        # One scan condenses the layer to a row per value, which is all that is sampled and joined.
+        values = materialize(t[layer].groupBy(column).agg(F.count("*").alias("occurrences")))
+        return rules.orphans(values, column, t[parent])
+
+    return Check(f"{layer}.{column}.relationships", layer, orphaned_values, weight="occurrences")
+
+
+def _leaked_ids(t: Layers) -> DataFrame:
+    return rules.quarantine_leaks(t["debt_fact"].select("debt_id"), t["quarantine_debts"])
 
 
 SUITE = (
@@ -67,7 +85,7 @@ SUITE = (
     accepted_values("settlement_summary", "department", DEPARTMENTS),
     not_null("settlement_summary", "proposed_installment"),
     Check("within_capacity", "debt_proposal", lambda t: rules.beyond_capacity(t["debt_proposal"])),
-    Check("quarantine_leak", "debt_fact", lambda t: rules.quarantine_leaks(t["debt_fact"], t["quarantine_debts"])),
+    Check("quarantine_leak", "debt_fact", _leaked_ids),
     Check("conversions", None, lambda t: failing_cases(t["stage_forms"].sparkSession)),
 )
 
@@ -79,7 +97,8 @@ def run_checks(spark: SparkSession, layers: Layers, checks: Sequence[Check] = SU
     share its partitions, and each be left with a few very large ones.
     """
     queried = [check for check in checks if not check.tally]
-    counted = concurrently(spark, *(check.violations(layers).count for check in queried))
+    with scratch_scope():
+        counted = concurrently(spark, *(partial(check.count, layers) for check in queried))
     known = [(check.name, 0) for check in checks] + [(check.name, count) for check, count in zip(queried, counted)]
     found = [small_table(spark, known, "check_name string, found bigint")]
     tallies = defaultdict(list)

@@ -21,7 +21,7 @@ from itertools import count
 from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,6 +62,7 @@ class Write:
         key: for a merge, the columns by which it replaces earlier rows; for an overwrite, those it is sorted by.
         shows: for a link, the table and version whose rows it shows.
         label: the label of its transaction.
+        row_count: for an overwrite that was counted, the rows it holds.
     """
 
     table: str
@@ -74,6 +75,7 @@ class Write:
     label: str | None = None
     size_bytes: int = 0
     committed_micros: int = 0
+    row_count: int | None = None
 
 
 def _now_micros() -> int:
@@ -206,6 +208,13 @@ class Transaction(Tables):
         """Start a version that holds only ``rows``."""
         self._record(Write(table, next(self._ids), OVERWRITE, rows.schema.jsonValue(), file_format), rows, partition_by)
 
+    def overwrite_counted(self, table: str, rows: DataFrame) -> None:
+        """``overwrite``, counting the rows as they are written, so that the version knows its ``row_count``."""
+        written = Observation()
+        self.overwrite(table, rows.observe(written, F.count("*").alias("rows")))
+        write = self.writes(table)[-1]
+        self._writes[self._writes.index(write)] = replace(write, row_count=written.get["rows"])
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows``, which must have the table's columns, and return them as stored."""
         return self._extend(Write(table, next(self._ids), APPEND, rows.schema.jsonValue()), rows)
@@ -239,6 +248,13 @@ class Transaction(Tables):
         schema, shows = self.schema(source).jsonValue(), (source, len(self.writes(source)) - 1)
         self._writes.append(Write(table, next(self._ids), OVERWRITE, schema, shows=shows))
 
+    def keep(self, table: str) -> None:
+        """Start a version that shares the files of the latest one. Unlike a link, it can be extended."""
+        latest = self._live_writes(table, None)[-1]
+        if latest.mode != OVERWRITE:
+            raise ValueError(f"{table} has been extended since it was last written as a whole")
+        self._writes.append(latest)
+
     def abandon(self) -> None:
         """Remove the folders that this transaction wrote."""
         for folder in self._claimed:

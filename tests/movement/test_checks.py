@@ -1,4 +1,5 @@
-from evenkeel.quality.suite import not_null, relationships, run_checks, unique
+from evenkeel.quality.suite import SUITE, not_null, relationships, run_checks, unique
+from evenkeel.session import small_table
 from tests.support import rows
 
 
@@ -10,3 +11,16 @@ def test_checks_that_shuffle_keys_do_not_share_one_query(spark, as_if_large, cap
     assert [row[1] for row in rows(results)] == [1, 3, 10]
     results.explain()
     assert "hashpartitioning(key" not in capsys.readouterr().out
+
+
+def test_checks_that_join_scan_the_fact_once_and_count_every_repeated_row(spark, store, scanned):
+    fact = [("A", "stranger")] * 10 + [("B", "other"), ("C", "P"), (None, None), ("", "")]
+    quarantined = [("A", "repeated"), ("A", "repeated"), (None, "missing"), ("D", None)]
+    store.overwrite("debt_fact", small_table(spark, fact, "debt_id string, person_id string"))
+    store.overwrite("stage_forms", small_table(spark, [("P",), ("P",), (None,)], "person_id string"))
+    store.overwrite("quarantine_debts", small_table(spark, quarantined, "debt_id string, reason string"))
+    expected = {"debt_fact.person_id.relationships": 12, "quarantine_leak": 20}
+
+    results, scans = scanned(lambda: run_checks(spark, store, [check for check in SUITE if check.name in expected]))
+    assert {name: violations for name, violations, _ in rows(results)} == expected
+    assert scans["debt_fact"] == len(expected)

summary_lineage: shuffle most debts once after admission

Symptom: The lineage shuffled about ten times the size of its input.
Evidence: On 2.7 million debts it wrote and read 675 MB. After admission the debts went through five shuffles, for totals by file, type and person and for two joins, and the totals hardly shrank them.
Fix: For people with one form and few debts, one shuffle by person serves the join, the totals and both credits. Refilers and large debtors are set apart by a bounded Bloom filter and keep the totalled, salted plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1200 -> 1110 s, shuffle 7.15 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.84 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 604 -> 789 MB; at 6 GB of input CPU 6961 -> 4545 s, shuffle 46.88 -> 29.22 GB, spill 6.76 -> 0.00 GB, read 11.23 -> 11.20 GB, longest task 41 -> 24 s, peak JVM execution memory of a task 772 -> 956 MB; with hot keys, at 1 GB of input CPU 1087 -> 1031 s, shuffle 6.49 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.78 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 554 -> 805 MB.

@@ -1,25 +1,81 @@
 """Which delivered files each row of the settlement summary rests on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.finance import money_total
-from evenkeel.operators.stacking import stack
+from evenkeel.operators.sieve import may_match
+from evenkeel.operators.stacking import stack, union_all
 from evenkeel.plans import indicators
 from evenkeel.plans.portfolio import Portfolio, once_per_form
-from evenkeel.schema import CASE_KEY, DEBT_AMOUNTS, DEBTS, FORM_FIELDS, FORMS, SUMMARY_KEY
+from evenkeel.policy import CREDITOR_TYPES
+from evenkeel.schema import CASE_KEY, DEBT_AMOUNTS, DEBTS, FORM_FIELDS, FORMS, MONEY_TOTAL, SUMMARY_KEY
 from evenkeel.storage.scratch import materialize, materialize_all
 
+_LINEAGE_KEY = (*SUMMARY_KEY, "dataset", "source_file")
+_CREDIT_COLUMNS = (*_LINEAGE_KEY, "fact_rows", "records", *DEBT_AMOUNTS, "total_debt", "capacity")
+# Someone with a few thousand debts is all but certain to occur twice in a sample of this share of the debts.
+_SAMPLED_SHARE = 0.005
+
 
 def summary_lineage(portfolio: Portfolio) -> DataFrame:
     """Credit each proposal row once to its debt's file and once to its form's, and total them by summary row.
 
-    ``fact_rows`` counts the rows credited and ``source_records`` the file's records behind them. Debts and forms are
-    counted per person and file before they meet, so the proposal rows themselves are never formed.
+    ``fact_rows`` counts the rows credited and ``source_records`` the file's records behind them.
     """
     forms, debts = materialize_all(
-        portfolio.forms.select(*FORM_FIELDS, "source_file"), portfolio.totalled_by("creditor_type", "source_file").debts
+        portfolio.forms.select(*FORM_FIELDS, "source_file"),
+        portfolio.debts.select("person_id", *DEBT_AMOUNTS, "creditor_type", "source_file"),
     )
+    ordinary, others = _split_people(Portfolio(forms, debts, portfolio.floor))
+    credited = _credit_each_debt(ordinary).unionByName(_credit_totals(others))
+    return (
+        indicators.allocate(credited)
+        .groupBy(*_LINEAGE_KEY)
+        .agg(
+            F.sum("fact_rows").alias("fact_rows"),
+            F.sum("records").alias("source_records"),
+            money_total("balance").alias("total_debt"),
+            money_total("installment").alias("current_installment"),
+            F.sum("allocated_installment").alias("proposed_installment"),
+        )
+    )
+
+
+def _split_people(portfolio: Portfolio) -> tuple[Portfolio, Portfolio]:
+    """The ordinary people, who surely have at most one form and whose debts are few, and all others.
+
+    Someone whom the sample or the filter sets apart without need gets the same credits, only at a higher cost.
+    """
+    forms, debts = portfolio.forms, portfolio.debts
+    counts = union_all(rows.groupBy("person_id").count() for rows in (forms, debts.sample(_SAMPLED_SHARE, seed=0)))
+    set_apart = may_match(materialize(counts.where("count > 1").select("person_id")))
+    return tuple(Portfolio(forms.where(own), debts.where(own), portfolio.floor) for own in (~set_apart, set_apart))
+
+
+def _credit_each_debt(portfolio: Portfolio) -> DataFrame:
+    """The credits of ordinary people. Each debt is one proposal row, and one shuffle serves the join and the totals."""
+    forms = portfolio.forms.where("department is not null").withColumnRenamed("source_file", FORMS)
+    facts = portfolio.debts.withColumnRenamed("source_file", DEBTS).join(forms, "person_id")
+    person = Window.partitionBy("person_id")
+    owed, paid = (F.sum(name).over(person).cast(MONEY_TOTAL) for name in DEBT_AMOUNTS)
+    # A form counts once for each creditor type. Any order will do to number a type's debts, so none is sorted for.
+    so_far = person.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    types = (F.col("creditor_type") == kind for kind in CREDITOR_TYPES)
+    debt_no = F.coalesce(*(F.when(has_type, F.count_if(has_type).over(so_far)) for has_type in types))
+    totalled = facts.withColumns({"total_debt": owed, "current_installment": paid, "debt_no": debt_no})
+    judged = indicators.with_indicators(totalled, portfolio.floor)
+    credited = judged.unpivot(judged.drop(DEBTS, FORMS).columns, [DEBTS, FORMS], "dataset", "source_file")
+    is_new_record = (F.col("dataset") == DEBTS) | (F.col("debt_no") == 1)
+    return credited.withColumns({"fact_rows": F.lit(1), "records": is_new_record.cast("int")}).select(*_CREDIT_COLUMNS)
+
+
+def _credit_totals(portfolio: Portfolio) -> DataFrame:
+    """The credits of any people, however many debts and forms they have.
+
+    Both are counted per person and file before they meet, so the proposal rows themselves are never formed.
+    """
+    forms, debts = materialize_all(portfolio.forms, portfolio.totalled_by("creditor_type", "source_file").debts)
     stored = Portfolio(forms, debts, portfolio.floor)
     cases = materialize(stored.proposed_cases().select(*CASE_KEY, *indicators.CASE_INDICATORS, "forms"))
 
@@ -30,14 +86,4 @@ def summary_lineage(portfolio: Portfolio) -> DataFrame:
         FORMS: stored.pair(owed, indicators.attach_indicators(filed, cases)).withColumn("records", F.col("forms")),
     }
     credited = stack("dataset", by_dataset).withColumns({name: once_per_form(name) for name in DEBT_AMOUNTS})
-    return (
-        indicators.allocate(credited)
-        .groupBy(*SUMMARY_KEY, "dataset", "source_file")
-        .agg(
-            F.sum(F.col("debts") * F.col("forms")).alias("fact_rows"),
-            F.sum("records").alias("source_records"),
-            money_total("balance").alias("total_debt"),
-            money_total("installment").alias("current_installment"),
-            F.sum("allocated_installment").alias("proposed_installment"),
-        )
-    )
+    return credited.withColumn("fact_rows", F.col("debts") * F.col("forms")).select(*_CREDIT_COLUMNS)
